@@ -1,0 +1,28 @@
+"""Running independent fits side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_FITS = 6
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``work`` for each item, in order, with the Spark jobs of several items under way at once.
+
+    Boosting is a chain of short jobs that leaves a cluster idle between them. The threads only
+    submit jobs, and do so under the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
