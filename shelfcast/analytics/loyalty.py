@@ -11,24 +11,28 @@ from shelfcast.functions.grouping import sum_if
 def preferred_store_demand(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Each store's units in all, from listed customers, and from those who prefer the store.
 
-    Lines are counted per customer and store before any join, so neither the anonymous buyer nor
-    a heavily used card makes a hot key, and repeated listings multiply nothing.
+    Lines are counted per customer and store before any join, so a heavily used card makes no hot
+    key and repeated listings multiply nothing. Anonymous lines never reach the customer joins.
     """
     visit = ["customer_id", "store_id"]
-    listed = customers.select("customer_id", F.lit(True).alias("listed")).distinct()
+    sold = lines.where(F.col("store_id").isNotNull())
     preferences = customers.select(*visit, F.lit(True).alias("preferred")).distinct()
-    return (
-        lines.where(F.col("store_id").isNotNull())
-        .groupBy(*visit)
+    known = (
+        sold.groupBy(*visit)
         .agg(F.count("*").alias("units"))
         .join(preferences, visit, "left")
-        .join(listed, "customer_id", "left")
+        .join(customers.select("customer_id").distinct(), "customer_id")
         .groupBy("store_id")
         .agg(
-            F.sum("units").alias("units"),
-            sum_if(F.col("listed"), "units").alias("known_units"),
-            F.count("listed").alias("known_customers"),
+            F.sum("units").alias("known_units"),
+            F.count("*").alias("known_customers"),
             sum_if(F.col("preferred"), "units").alias("preferred_units"),
         )
+    )
+    return (
+        sold.groupBy("store_id")
+        .agg(F.count("*").alias("units"))
+        .join(known, "store_id", "left")
+        .fillna(0)
         .withColumn("preferred_share", F.try_divide("preferred_units", "known_units"))
     )

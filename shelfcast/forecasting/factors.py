@@ -29,6 +29,20 @@ def demand_factors(sales: WeeklySeries, iterations: int = 10) -> DataFrame:
     return _labelled(skus, "sku", "sku").unionByName(_labelled(stores, "store_id", "store"))
 
 
+def estimate_rates(pairs: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add ``weekly_units`` to (sku, store_id) rows; null where either side has no factor."""
+
+    def side(kind: str, member: str) -> DataFrame:
+        own = factors.where(F.col("kind") == kind)
+        return own.select(F.col("member_id").alias(member), F.col("factor").alias(f"{kind}_factor"))
+
+    return (
+        pairs.join(side("sku", "sku"), "sku", "left")
+        .join(side("store", "store_id"), "store_id", "left")
+        .select(*pairs.columns, (F.col("sku_factor") * F.col("store_factor")).alias("weekly_units"))
+    )
+
+
 def _balance(series: DataFrame, member: str) -> DataFrame:
     """One side's factors, given each series' rate and its ``factor`` from the other side."""
     factor = F.coalesce(F.try_divide(F.sum("rate"), F.sum("factor")), F.lit(0.0))

@@ -31,8 +31,7 @@ def strict_date(text: Column, date_format: str) -> Column:
 
 def week_of_year(day: Column) -> Column:
     """The ISO week, with the rare week 53 counted as 52 so that all years have the same weeks."""
-    week = F.weekofyear(day)
-    return F.when(week > WEEKS_PER_YEAR, WEEKS_PER_YEAR).otherwise(week)
+    return F.when(day.isNotNull(), F.least(F.weekofyear(day), F.lit(WEEKS_PER_YEAR)))
 
 
 def add_weeks(day: Column, weeks: Column | int) -> Column:

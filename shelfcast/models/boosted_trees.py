@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,7 @@ class TreeTrainer:
 
     def fit(self, settings: TreeSettings) -> TreeModel:
         inputs, cells = self._prepare(settings)
-        return TreeModel(inputs, _estimator(settings, cells.rows).fit(cells.table))
+        return TreeModel(inputs, _estimator(settings, cells.target.rows).fit(cells.table))
 
     def fit_all(self, candidates: Sequence[TreeSettings]) -> list[TreeModel]:
         for settings in candidates:
@@ -62,7 +63,7 @@ class TreeTrainer:
             codes = CategoryCodes.fit(self._train, self._columns, settings.max_bin)
             inputs = TreeInputs(self._columns, codes, settings.missing_value)
             cells = inputs.cells(self._train)
-            if not cells.rows:
+            if not cells.target.rows:
                 raise NoTrainRowsError()
             self._prepared[key] = inputs, cells
         return self._prepared[key]
@@ -80,15 +81,22 @@ class TreeModel(FittedModel):
 
     def error_curve(self, cells: Cells) -> list[float | None]:
         """The mean squared error of the rows behind ``cells`` after each tree, in one pass."""
-        if not cells.rows:
+        if not cells.target.rows:
             return [None] * self.ensemble.getNumTrees
         between_cells = self.ensemble.evaluateEachIteration(cells.table, "squared")
         return [error + cells.inner_mse for error in between_cells]
 
-    def importances(self) -> dict[str, float]:
-        """Each predictor's share of the reduction in squared error made by all splits."""
-        shares = self.ensemble.featureImportances.toArray().tolist()
-        return dict(zip(self.inputs.columns.predictors, shares, strict=True))
+    def importances(self, train: Cells) -> dict[str, float]:
+        """Each predictor's share of the reduction in train error; all 0 if no tree has a split.
+
+        A tree counts for the error that it really removed. MLlib's own figure ignores the learning
+        rate, and so credits later trees again and again for the same remaining error.
+        """
+        removed = -np.diff([train.target.variance, *self.error_curve(train)])
+        per_tree = [tree.featureImportances.toArray() for tree in self.ensemble.trees]
+        credit = removed.clip(min=0) @ per_tree
+        shares = credit / (credit.sum() or 1.0)
+        return dict(zip(self.inputs.columns.predictors, shares.tolist(), strict=True))
 
     def write_parts(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         self.ensemble.write().session(spark).save(join_path(folder, "trees"))

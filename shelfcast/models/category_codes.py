@@ -72,40 +72,31 @@ class CategoryCodes:
         placed = totals.withColumns({"lift": lift, "band": _band(lift, max_codes)})
         narrow = [each.source_column for each in summaries if each.categories <= max_codes]
         is_narrow = F.col("source_column").isin(narrow)
+        # At most ``max_codes`` rows per column.
         few = placed.where(is_narrow | F.col("category").isNull()).collect()
 
         by_column = {}
         for summary in summaries:
             name = summary.source_column
             own = [row for row in few if row.source_column == name]
-            by_column[name] = (
-                _listed_code(own)
-                if name in narrow
-                else ColumnCode(None, own[0].band if own else 0, summary.lookup_bytes)
-            )
+            listed, fallback = _listing(own) if name in narrow else (None, own[0].band if own else 0)
+            by_column[name] = ColumnCode(listed, fallback, summary.lookup_bytes)
         return cls(by_column, placed.where(~is_narrow).select("source_column", "category", "band"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``code_column(name)`` for every categorical column."""
         for name, code in self.by_column.items():
-            category, output = F.col(name).cast("string"), code_column(name)
-            if code.listed is None:
-                lookup = self.bands.where(F.col("source_column") == name).select(
-                    F.col("category").alias("_category"), F.col("band").alias(output)
-                )
-                lookup = broadcast_if_small(lookup, code.lookup_bytes)
-                rows = rows.join(lookup, category == F.col("_category"), "left").drop("_category")
-                found = F.col(output)
-            else:
-                place = F.array_position(F.lit(code.listed).cast("array<string>"), category)
-                found = F.get(F.lit(list(range(len(code.listed)))), place.cast("int") - 1)
-            rows = rows.withColumn(output, F.coalesce(found, F.lit(code.fallback)))
+            matching = F.col(name).cast("string") == F.col("_category")
+            rows = (
+                rows.join(self._lookup(name), matching, "left")
+                .withColumn(code_column(name), F.coalesce("_code", F.lit(code.fallback)))
+                .drop("_category", "_code")
+            )
         return rows
 
-    def attribute(self, name: str) -> dict[str, Any]:
-        """The column metadata that tells MLlib whether a code is unordered."""
-        choices = len(self.by_column[name].listed or ())
-        return {"ml_attr": {"type": "nominal", "num_vals": choices}} if choices > 1 else {}
+    def choices(self, name: str) -> int:
+        """The number of unordered codes that a column has; 0 if its codes are ordered bands."""
+        return len(self.by_column[name].listed or ())
 
     def write_parts(self, folder: str) -> dict[str, Any]:
         self.bands.write.parquet(join_path(folder, "bands"))
@@ -116,6 +107,15 @@ class CategoryCodes:
         bands = spark.read.schema(_BAND_SCHEMA).parquet(join_path(folder, "bands"))
         return cls({name: ColumnCode(**code) for name, code in content.items()}, bands)
 
+    def _lookup(self, name: str) -> DataFrame:
+        code = self.by_column[name]
+        if code.listed is None:
+            table = self.bands.where(F.col("source_column") == name).select("band", "category")
+        else:
+            spark = self.bands.sparkSession
+            table = small_table(spark, enumerate(code.listed), "code int, category string")
+        return broadcast_if_small(table.toDF("_code", "_category"), code.lookup_bytes)
+
 
 def code_column(name: str) -> str:
     return f"_code_{name}"
@@ -158,7 +158,8 @@ def _band(lift: Column, max_codes: int) -> Column:
     return F.greatest(F.least(band, F.lit(outermost)), F.lit(-outermost)).cast("int")
 
 
-def _listed_code(categories: list[Row]) -> ColumnCode:
+def _listing(categories: list[Row]) -> tuple[list[str | None], int]:
+    """The categories in the order of their codes, and the code to fall back on."""
     ordered = sorted(categories, key=lambda row: (row.lift, row.category is None, row.category))
     fallback = min(ordered, key=lambda row: (row.category is not None, abs(row.lift)))
-    return ColumnCode([row.category for row in ordered], ordered.index(fallback), 0)
+    return [row.category for row in ordered], ordered.index(fallback)

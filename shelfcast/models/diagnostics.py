@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.config import ModelColumns
 from shelfcast.functions.grouping import per_level
 from shelfcast.models.base import Regressor
-from shelfcast.models.boosted_trees import TreeModel, TreeTrainer
+from shelfcast.models.boosted_trees import TreeTrainer
 from shelfcast.models.concurrency import side_by_side
 from shelfcast.models.evaluation import Baseline, mean_squared_error
 from shelfcast.models.tree_settings import TreeSettings
@@ -22,9 +23,9 @@ def error_by_tree_count(split: Split, settings: TreeSettings) -> DataFrame:
     """Fit one ensemble, and give its train and holdout error when cut off after each tree."""
     trainer = TreeTrainer(split.train, split.columns)
     model = trainer.fit(settings)
-    on_train = model.error_curve(trainer.cells(settings))
-    on_holdout = model.error_curve(model.inputs.cells(split.inference))
-    baseline = Baseline.of(split)
+    train, holdout = trainer.cells(settings), model.inputs.cells(split.inference)
+    on_train, on_holdout = model.error_curve(train), model.error_curve(holdout)
+    baseline = Baseline.between(train.target, holdout.target)
     return small_table(
         split.train.sparkSession,
         [
@@ -36,9 +37,13 @@ def error_by_tree_count(split: Split, settings: TreeSettings) -> DataFrame:
     )
 
 
-def predictor_importance(model: TreeModel, train: DataFrame) -> DataFrame:
-    """The predictors ranked by importance, each with its number of distinct train values."""
-    ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+def predictor_importance(
+    train: DataFrame, columns: ModelColumns, settings: TreeSettings
+) -> DataFrame:
+    """Fit one ensemble, and rank its predictors, each with its number of distinct train values."""
+    trainer = TreeTrainer(train, columns)
+    importances = trainer.fit(settings).importances(trainer.cells(settings))
+    ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
     ranks = small_table(
         train.sparkSession,
         [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)],

@@ -45,8 +45,11 @@ class Baseline:
 
     @classmethod
     def of(cls, split: Split) -> Baseline:
-        train = TargetSummary.of(split.train, split.columns.target)
-        inference = TargetSummary.of(split.inference, split.columns.target)
+        target = split.columns.target
+        return cls.between(*(TargetSummary.of(rows, target) for rows in (split.train, split.inference)))
+
+    @classmethod
+    def between(cls, train: TargetSummary, inference: TargetSummary) -> Baseline:
         mse = inference.mse_of_constant(train.mean) if train.rows else None
         return cls(train.rows, inference.rows, mse)
 

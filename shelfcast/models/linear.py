@@ -24,15 +24,17 @@ class LeastSquares(Regressor):
 
     def fit(self, train: DataFrame, columns: ModelColumns) -> LinearModel:
         values = [model_number(name) for name in (*columns.numeric, columns.target)]
-        rows, means, covariances = train.agg(
+        rows, means, varies, covariances = train.agg(
             F.count("*"),
             F.array(*(F.avg(x) for x in values)),
+            F.array(*(F.min(x) < F.max(x) for x in values)),
             F.array(*(F.array(*(F.covar_pop(x, y) for y in values)) for x in values)),
         ).first()
         if not rows:
             raise NoTrainRowsError()
 
-        covariance = np.array(covariances)
+        # Merging the tasks' moments leaves floating-point noise even on a constant column.
+        covariance = np.array(covariances) * np.outer(varies, varies)
         kept = _independent(covariance[:-1, :-1])
         slopes = np.zeros(len(columns.numeric))
         slopes[kept] = np.linalg.solve(covariance[np.ix_(kept, kept)], covariance[kept, -1])

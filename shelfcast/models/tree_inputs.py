@@ -11,13 +11,14 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import model_number
 from shelfcast.models.category_codes import CategoryCodes, code_column
+from shelfcast.models.evaluation import TargetSummary
 from shelfcast.sources.workspace import materialize
 
 FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
@@ -28,7 +29,7 @@ class Cells:
     """Merged rows. ``inner_mse`` is the variance within cells, which no model can explain."""
 
     table: DataFrame
-    rows: int
+    target: TargetSummary
     inner_mse: float | None
 
 
@@ -65,11 +66,15 @@ class TreeInputs:
             )
             .sortWithinPartitions(*self.slots)
         )
-        weight = F.col(WEIGHT)
-        count, inner_mse = merged.agg(
-            F.sum(weight), F.sum(weight * F.col("_variance")) / F.sum(weight)
+        weight, label = F.col(WEIGHT), F.col(LABEL)
+        mean, square, inner = (
+            F.sum(weight * value) / F.sum(weight)
+            for value in (label, label * label, F.col("_variance"))
+        )
+        count, *moments, inner_mse = merged.agg(
+            F.sum(weight), mean, square - mean * mean + inner, inner
         ).first()
-        return Cells(self._assemble(merged), count or 0, inner_mse)
+        return Cells(self._assemble(merged), TargetSummary(count or 0, *moments), inner_mse)
 
     def write_parts(self, folder: str) -> dict[str, Any]:
         return {
@@ -91,7 +96,15 @@ class TreeInputs:
         return self.codes.encode(rows).withColumns(numbers)
 
     def _assemble(self, coded: DataFrame) -> DataFrame:
-        for name in self.columns.categorical:
-            coded = coded.withMetadata(code_column(name), self.codes.attribute(name))
-        assembler = VectorAssembler(inputCols=self.slots, outputCol=FEATURES)
-        return assembler.transform(coded).drop(*self.slots)
+        """Pack the slots into a vector whose metadata tells MLlib which of them are unordered."""
+        unordered = [
+            {"idx": index, "name": name, "num_vals": self.codes.choices(name)}
+            for index, name in enumerate(self.columns.categorical)
+            if self.codes.choices(name) > 1
+        ]
+        attributes = {"num_attrs": len(self.slots)}
+        if unordered:
+            attributes["attrs"] = {"nominal": unordered}
+        vector = array_to_vector(F.array(*(F.col(slot).cast("double") for slot in self.slots)))
+        described = vector.alias(FEATURES, metadata={"ml_attr": attributes})
+        return coded.select("*", described).drop(*self.slots)

@@ -28,15 +28,19 @@ _DEEPEST_TREE = 30
 class TreeSettings:
     """How to grow an ensemble.
 
-    ``max_bin`` also bounds the number of codes per categorical column. ``subsample`` draws whole
-    cells of equal rows. ``missing_value`` stands in for a null numeric predictor, which is
-    otherwise an error. MLlib gives the first tree its full weight whatever the ``learning_rate``.
+    * ``learning_rate`` is MLlib's step size. The first tree has its full weight, and later ones
+      follow a gradient of twice the residual, so far fewer trees are needed than elsewhere.
+    * ``min_child_samples`` is the least number of rows in a leaf. Without such a floor, splits on
+      subsets of categories soon fit the noise of a small chain.
+    * ``max_bin`` also bounds the number of codes per categorical column.
+    * ``subsample`` draws whole cells of equal rows.
+    * ``missing_value`` stands in for a null numeric predictor, which is otherwise an error.
     """
 
     max_depth: int
     learning_rate: float
     n_estimators: int
-    min_child_samples: float = 1
+    min_child_samples: float = 20
     num_leaves: int | None = None
     min_info_gain: float = 0.0
     max_bin: int = 64
@@ -79,10 +83,8 @@ class TreeSettings:
 
 
 # Named after the libraries whose style they follow, so that existing configurations keep working:
-# a few bold trees, or more cautious ones with a floor on the size of a leaf.
+# trees bounded by depth, or slower-learning ones bounded by their number of leaves.
 PRESETS = {
-    "xgboost": TreeSettings(max_depth=5, learning_rate=0.3, n_estimators=10),
-    "lgbm": TreeSettings(
-        max_depth=5, learning_rate=0.1, n_estimators=15, min_child_samples=20, num_leaves=32
-    ),
+    "xgboost": TreeSettings(max_depth=4, learning_rate=0.15, n_estimators=12),
+    "lgbm": TreeSettings(max_depth=5, learning_rate=0.1, n_estimators=15, num_leaves=32),
 }

@@ -65,10 +65,12 @@ def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
 
     is_new = F.col("known").isNull() | ~old_grid.holds(F.col("date"))
     differs = (F.col("units") > 0) & ~content.eqNullSafe(F.col("before"))
-    changes = target.where(is_new | differs).select(
-        *DEMAND_COLUMNS,
-        F.when(is_new, "insert").otherwise("update").alias("change_type"),
-        F.when(~is_new, F.coalesce("before.units", F.lit(0))).alias("previous_units"),
+    changes = materialize(
+        target.where(is_new | differs).select(
+            *DEMAND_COLUMNS,
+            F.when(is_new, "insert").otherwise("update").alias("change_type"),
+            F.when(~is_new, F.coalesce("before.units", F.lit(0))).alias("previous_units"),
+        )
     )
     # An earlier first date on another weekday moves the whole grid, and no old row survives.
     same_weekday = old_grid.start.weekday() == grid.start.weekday()

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.analytics import estimates, hierarchy, intermittency, loyalty, promotions, store_mix
+from shelfcast.analytics import (
+    estimates,
+    hierarchy,
+    holidays,
+    intermittency,
+    loyalty,
+    promotions,
+    store_mix,
+)
 from shelfcast.plans.dataset import RetailData
 
 
@@ -38,6 +46,12 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.uplift_by_category(RetailData.at(spark, data_dir).demand())
 
 
+def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times its ordinary units each sku sells in the weeks of its listed holidays."""
+    data = RetailData.at(spark, data_dir)
+    return holidays.uplift_by_sku(data.series(categories=False), data.raw("item_holidays"))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent each sku's units change when its price changes by one percent."""
     return promotions.elasticity_by_sku(RetailData.at(spark, data_dir).demand(categories=False))

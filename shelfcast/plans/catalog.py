@@ -6,8 +6,6 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame
-
 from shelfcast.plans import (
     analysis,
     data_quality,
@@ -16,11 +14,12 @@ from shelfcast.plans import (
     forecasts,
     modelling,
     preparation,
+    streams,
     upkeep,
 )
 
 
-def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
     """The public functions that the modules themselves define."""
     return {
         name: job
@@ -33,3 +32,4 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 JOBS = jobs_in(
     preparation, feature_tables, modelling, diagnosis, forecasts, analysis, data_quality, upkeep
 )
+STREAMS = jobs_in(streams)

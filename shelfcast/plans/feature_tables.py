@@ -57,7 +57,7 @@ def promoted_stores_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promoted_count_to_cutoff(
-    spark: SparkSession, data_dir: str, cutoff: date = STANDARD_MODEL.train.last
+    spark: SparkSession, data_dir: str, cutoff: date | str = str(STANDARD_MODEL.train.last)
 ) -> DataFrame:
     """Every panel row with the number of its subclass's skus promoted by the end of training."""
     feature = PromotedCount("sku", "subclass", cutoff, keep_unpromoted=True)

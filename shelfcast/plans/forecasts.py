@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.columns import FORECAST_COLUMNS
+from shelfcast.columns import FORECAST_COLUMNS, SERIES_KEYS
 from shelfcast.config import STANDARD_MODEL
 from shelfcast.features.builtin import PromotionKind
 from shelfcast.forecasting.baselines import seasonal_naive
-from shelfcast.forecasting.factors import demand_factors
+from shelfcast.forecasting.factors import demand_factors, estimate_rates
 from shelfcast.forecasting.planning import compare_discounts, forecast_coming_weeks
 from shelfcast.forecasting.recursive import forecast_recursively
 from shelfcast.forecasting.smoothing import intermittent_smoothing, simple_smoothing
 from shelfcast.forecasting.top_down import top_down
 from shelfcast.models.intervals import WithIntervals
 from shelfcast.models.training import regressor_for
+from shelfcast.operators.calendar import attach_week_start
 from shelfcast.plans.dataset import RetailData
 from shelfcast.sources.workspace import materialize, save_output
 
@@ -47,6 +49,20 @@ def sku_store_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_factors(RetailData.at(spark, data_dir).series(categories=False))
 
 
+def new_listing_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first weekly rate for each sku and store pair that is in the feed but has no history."""
+    data = RetailData.at(spark, data_dir)
+    history = data.series(categories=False)
+    new_pairs = (
+        attach_week_start(data.feed, data.calendar)
+        .dropna(subset=SERIES_KEYS)
+        .groupBy(*SERIES_KEYS)
+        .agg(F.min("date").alias("first_sale_date"))
+        .join(history.rows.select(*SERIES_KEYS).distinct(), list(SERIES_KEYS), "left_anti")
+    )
+    return estimate_rates(new_pairs, demand_factors(history))
+
+
 def future_weeks_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FORECAST_COLUMNS
+from shelfcast.columns import FORECAST_COLUMNS, LISTING_KEYS, SERIES_KEYS
 from shelfcast.config import STANDARD_MODEL, DateRange, ModelConfig
+from shelfcast.features import FeatureSet
+from shelfcast.features.holidays import HolidayDays
+from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES
 from shelfcast.models import tuning
 from shelfcast.models.base import PREDICTION
 from shelfcast.models.linear import LeastSquares
 from shelfcast.models.per_group import PerGroup
 from shelfcast.models.runs import RunStore
 from shelfcast.models.training import fit_and_score, regressor_for, score
+from shelfcast.models.tree_settings import PRESETS
+from shelfcast.operators.selection import split_by_date
 from shelfcast.plans.dataset import RetailData
-from shelfcast.sources.workspace import output_folder
+from shelfcast.sources.workspace import materialize, output_folder
 
 SWEPT_VALUES = {"max_depth": (3, 4), "learning_rate": (0.1, 0.001), "n_estimators": (20, 25)}
 
@@ -31,15 +37,16 @@ _RUN_FIGURES = ("train_rows", "inference_rows", "baseline_mse", "mse")
 
 
 def train_and_forecast(
-    spark: SparkSession, data_dir: str, config: ModelConfig = ModelConfig()
+    spark: SparkSession, data_dir: str, config: ModelConfig | Mapping[str, Any] = ModelConfig()
 ) -> DataFrame:
     """Fit one model for all series, by default boosted trees, and predict the inference weeks."""
-    split = RetailData.at(spark, data_dir).featured().split(config, carry=FORECAST_COLUMNS[:-1])
+    config = ModelConfig.of(config)
+    split = RetailData.at(spark, data_dir).featured().split(config, carry=LISTING_KEYS)
     return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
 
 
 def train_and_forecast_second_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same forecast from the more cautious boosted-tree preset."""
+    """The same forecast from the other boosted-tree preset."""
     return train_and_forecast(spark, data_dir, ModelConfig(model="lgbm"))
 
 
@@ -54,6 +61,23 @@ def one_hot_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_forecast(spark, data_dir, ModelConfig(model=LinearRegression(), params=params))
 
 
+def recent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-week-ahead predictions from the standard model with holidays and recent demand added."""
+    data = RetailData.at(spark, data_dir)
+    standard = data.featured()
+    plug_ins = FeatureSet.of(
+        {**RECENT_DEMAND_FEATURES, "holidays": HolidayDays(data.raw("item_holidays"))}
+    )
+    # The first weeks of a series have no past, which the trees see as a level below any real one.
+    config = STANDARD_MODEL.with_params({**STANDARD_MODEL.params, "missing_value": -1}).held_out()
+    features = FeatureSet((*plug_ins.features, *standard.features.features))
+    # Gathering each series before its zero weeks are made spares the lags a shuffle of the panel.
+    panel = standard.panel.transform(lambda rows: rows.repartition(*SERIES_KEYS))
+    table = materialize(features.apply(panel.dense()))
+    split = split_by_date(table, config, features.model_columns(config))
+    return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
+
+
 def per_dept_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every inference row with a model fitted on its own department alone."""
     config = ModelConfig(model=PerGroup(regressor_for(STANDARD_MODEL), "dept"))
@@ -84,6 +108,15 @@ def parameter_sweep(
     return store.runs(runs).select(run_no.alias("run_no"), *_tree_parameters(), *_RUN_FIGURES)
 
 
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Track both tree presets and the linear model on weeks that none has seen, best first."""
+    store = RunStore(spark, output_folder(spark, out_dir))
+    split = RetailData.at(spark, data_dir).featured().split(ModelConfig().held_out())
+    runs = tuning.compare(store, split, [ModelConfig(model) for model in (*PRESETS, LeastSquares)])
+    skill = 1 - F.try_divide("mse", "baseline_mse")
+    return store.runs(runs).select("model", *_RUN_FIGURES, skill.alias("skill")).orderBy("mse")
+
+
 def best_run_selection(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,8 @@
 WITH moments AS (
     SELECT
         avg(a) AS mean_a, avg(b) AS mean_b, avg(y) AS mean_y,
-        var_pop(a) AS aa, var_pop(b) AS bb,
+        CASE WHEN min(a) < max(a) THEN var_pop(a) ELSE 0 END AS aa,
+        CASE WHEN min(b) < max(b) THEN var_pop(b) ELSE 0 END AS bb,
         covar_pop(a, b) AS ab, covar_pop(a, y) AS ay, covar_pop(b, y) AS yb
     FROM (
         SELECT _discount_rate AS a, _promoted_sku_subclass AS b, units AS y

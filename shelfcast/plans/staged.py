@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES_KEYS
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.features.feature_set import FeatureConfig, FeatureSet
 from shelfcast.models.training import Forecast, fit_and_score, regressor_for
@@ -68,7 +69,7 @@ def data_stages(
     yield featured
 
     rows = featured.table if sku_limit is None else skus_below(featured.table, sku_limit)
-    split = split_by_date(rows, config, features.model_columns(config))
+    split = split_by_date(rows, config, features.model_columns(config), carry=SERIES_KEYS)
     scope = f"{split.columns}, sku limit {sku_limit}"
     yield folder.stage("train", lambda: split.train, featured, f"{config.train}, {scope}")
     yield folder.stage("inference", lambda: split.inference, featured, f"{config.inference}, {scope}")

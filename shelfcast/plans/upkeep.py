@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import STANDARD_FEATURES, STANDARD_MODEL
+from shelfcast.features import FeatureSet
 from shelfcast.forecasting.baselines import moving_average
 from shelfcast.operators import incremental
 from shelfcast.operators.demand import distinct_lines, weekly_demand
 from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.plans.dataset import RetailData
+from shelfcast.plans.staged import data_stages, describe_stages
 from shelfcast.sources.files import join_path
-from shelfcast.sources.stages import save_table
+from shelfcast.sources.stages import StageFolder, save_table
 from shelfcast.sources.weekly_table import WeeklyTable
 from shelfcast.sources.workspace import materialize, output_folder
 
@@ -23,6 +26,13 @@ REBUILD_AND_APPEND = (("feed", "overwrite"), ("history", "overwrite"), ("feed",
 PUBLISHED_ORIGINS = (2, 0, 1, 0)
 
 
+def finish_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the six stages from demand to the model's sets, reusing those already finished."""
+    folder = StageFolder(spark, output_folder(spark, out_dir), resume=True)
+    data, features = RetailData.at(spark, data_dir), FeatureSet.of(STANDARD_FEATURES)
+    return describe_stages(list(data_stages(data, features, STANDARD_MODEL, folder)))
+
+
 def stage_overwrite_append(
     spark: SparkSession,
     data_dir: str,

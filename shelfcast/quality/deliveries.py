@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import (
@@ -15,7 +17,7 @@ from shelfcast.functions.text import (
     null_if_missing,
 )
 from shelfcast.sources.files import join_path
-from shelfcast.sources.master_files import INFERRED_KIND, named
+from shelfcast.sources.master_files import INFERRED_KIND, named, read_master_file
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.tables import TRANSACTION_FIELDS
 from shelfcast.sources.transaction_files import FILE_PATTERN, field_text, typed_fields
@@ -69,8 +71,13 @@ def sort_delivery(lines: DataFrame, folder: str, pattern: str = FILE_PATTERN) ->
     )
 
 
-def profile_columns(master: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of a master file that was read with inferred types."""
+def profile_master_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Read each named CSV file with inferred types, and report what every column holds."""
+    profiles = (_profile(read_master_file(spark, path), name) for name, path in paths.items())
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile(master: DataFrame, table_name: str) -> DataFrame:
     profiles = (
         F.struct(
             F.lit(table_name).alias("table_name"),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.files import create_json, exists, join_path, read_json
+from shelfcast.sources.files import create_json, exists, join_path, list_names, read_json
 
 logger = logging.getLogger(__name__)
 
@@ -20,11 +20,22 @@ _RECEIPT = "_STAGE.json"
 def save_table(
     table: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write Parquet in a Spark save mode, and return everything that the folder then holds."""
+    """Write Parquet in a Spark save mode, and return everything that the folder then holds.
+
+    Only an earlier table is ever overwritten: a mistyped path to other files is refused.
+    """
+    if mode.lower() == "overwrite" and _holds_other_files(table.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not a table written by Spark")
     table.write.parquet(str(path), mode=mode, partitionBy=list(partition_by))
     return table.sparkSession.read.schema(table.schema).parquet(str(path)).select(*table.columns)
 
 
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    if exists(spark, join_path(path, "_SUCCESS")):
+        return False
+    return not all(name.startswith("part-") or "=" in name for name in list_names(spark, path))
+
+
 @dataclass(frozen=True)
 class Stage:
     """A finished stage. ``build_id`` changes whenever its rows are written anew."""

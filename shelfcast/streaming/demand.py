@@ -65,7 +65,7 @@ def running_demand(feed: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def maintain_demand(
-    feed: DataFrame, calendar: DataFrame, demand: WeeklyTable, progress: Progress
+    feed: DataFrame, demand: WeeklyTable, progress: Progress, *, calendar: DataFrame
 ) -> StreamingQuery:
     """Upsert every series week that a batch changes."""
     return start_updates(
@@ -75,11 +75,11 @@ def maintain_demand(
 
 def maintain_alerts(
     feed: DataFrame,
-    calendar: DataFrame,
-    usual: UsualDemand,
     alerts: WeeklyTable,
     progress: Progress,
     *,
+    calendar: DataFrame,
+    usual: UsualDemand,
     min_units: int = 3,
     min_ratio: float = 4,
 ) -> StreamingQuery:
@@ -106,10 +106,11 @@ def maintain_alerts(
 
 def maintain_scores(
     feed: DataFrame,
-    calendar: DataFrame,
-    scorer: WeekScorer,
     scores: WeeklyTable,
     progress: Progress,
+    *,
+    calendar: DataFrame,
+    scorer: WeekScorer,
 ) -> StreamingQuery:
     """Keep actual and predicted units side by side, scoring a week again whenever it changes."""
     return start_updates(

@@ -25,10 +25,11 @@ LATENESS_SCHEMA = (
 
 def maintain_promoted_counts(
     lines: DataFrame,
-    calendar: DataFrame,
-    products: DataFrame,
     counts: WeeklyTable,
     progress: Progress,
+    *,
+    calendar: DataFrame,
+    products: DataFrame,
 ) -> StreamingQuery:
     """Keep the promoted units and the exact numbers of promoted skus and stores per subclass week.
 
@@ -57,7 +58,7 @@ def maintain_promoted_counts(
 
 
 def maintain_lateness(
-    feed: DataFrame, calendar: DataFrame, lateness: WeeklyTable, progress: Progress
+    feed: DataFrame, lateness: WeeklyTable, progress: Progress, *, calendar: DataFrame
 ) -> StreamingQuery:
     """Keep, for each sales week, how many of its lines came how late, and how complete it was then.
 
