@@ -1,7 +1,8 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with each other and with DuckDB's."""
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert [each.null_count for each in actual] == [each.null_count for each in expected]
 
 
+def bag(table: DataFrame, *columns: str) -> Counter:
+    """The rows of a table, or of some of its columns, as a multiset of tuples."""
+    return Counter(map(tuple, (table.select(*columns) if columns else table).collect()))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
