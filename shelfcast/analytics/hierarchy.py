@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import week_of_year
 from shelfcast.functions.grouping import per_level, sum_if
 from shelfcast.functions.pricing import is_promoted
+from shelfcast.operators.dimensions import attach_hierarchies
+from shelfcast.operators.grid import GridSales
 from shelfcast.operators.series import WeeklySeries
+from shelfcast.sources.workspace import materialize
 
 _PRODUCT_LEVELS = {"all": None, "dept": "dept", "class": "class", "subclass": "subclass"}
 _LOCATION_LEVELS = {"all": None, "region": "region_id"}
@@ -37,20 +40,26 @@ def hierarchy_totals(panel: WeeklySeries) -> DataFrame:
     return WeeklySeries.of(weekly, panel.grid, members, dict.fromkeys(totals, 0)).dense()
 
 
-def best_sellers(panel: WeeklySeries, top: int = 10) -> DataFrame:
+def best_sellers(
+    sales: GridSales, stores: DataFrame, products: DataFrame, top: int = 10
+) -> DataFrame:
     """The ``top`` skus of each region and year with their share; ties go to the smaller sku."""
     market = ["region_id", "sales_year"]
-    skus = (
-        panel.observed()
+    series_years = (
+        sales.rows.where(F.col("units") > 0)
+        .groupBy(*sales.keys, F.year("date").alias("sales_year"))
+        .agg(F.sum("units").alias("units"))
+    )
+    skus = materialize(
+        attach_hierarchies(series_years, stores, products)
         .where(F.col("region_id").isNotNull())
-        .groupBy("region_id", F.year("date").alias("sales_year"), "sku")
+        .groupBy(*market, "sku")
         .agg(F.sum("units").alias("units"))
     )
     totals = skus.groupBy(*market).agg(F.sum("units").alias("market_units"))
     by_units = Window.partitionBy(*market).orderBy(F.desc("units"), "sku")
     return (
-        skus.where(F.col("units") > 0)
-        .withColumn("sku_rank", F.row_number().over(by_units))
+        skus.withColumn("sku_rank", F.row_number().over(by_units))
         .where(F.col("sku_rank") <= top)
         .join(totals, market)
         .withColumn("unit_share", F.col("units") / F.col("market_units"))
@@ -59,7 +68,7 @@ def best_sellers(panel: WeeklySeries, top: int = 10) -> DataFrame:
 
 
 def seasonal_profile(panel: WeeklySeries, group: str = "subclass") -> DataFrame:
-    """Each group's mean units per series in every week of the year, relative to its overall mean."""
+    """Each group's mean units per series by week of the year, relative to its overall mean."""
     by_week = (
         panel.totalled_by([group], units=F.sum("units"))
         .dense()

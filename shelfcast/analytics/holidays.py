@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.features.holidays import HolidayDays
+from shelfcast.operators.grid import GridSales
 from shelfcast.operators.series import WeeklySeries
 
 
-def uplift_by_sku(sales: WeeklySeries, item_holidays: DataFrame) -> DataFrame:
+def uplift_by_sku(sales: GridSales, item_holidays: DataFrame) -> DataFrame:
     """Each sku's mean chain-wide units in its holiday weeks against its other weeks.
 
-    Only the weeks from the sku's first to its last sale count, and only skus with a holiday in them.
+    Only the weeks from a sku's first to its last sale count, and it needs a holiday in them.
     """
     feature = HolidayDays(item_holidays)
     sold_on, sku = F.when(F.col("units") > 0, F.col("date")), Window.partitionBy("sku")
     on_sale = F.col("date").between(F.min(sold_on).over(sku), F.max(sold_on).over(sku))
-    weeks = sales.totalled_by(["sku"], units=F.sum("units")).dense().withColumn("on_sale", on_sale)
+    totals = sales.rows.groupBy("sku", "date").agg(F.sum("units").alias("units"))
+    weeks = WeeklySeries.of(totals, sales.grid, ["sku"], {"units": 0}).dense()
     is_holiday = F.col(feature.output_column) > 0
     return (
-        feature.build(weeks.where("on_sale"))
+        feature.build(weeks.withColumn("on_sale", on_sale).where("on_sale"))
         .groupBy("sku")
         .agg(
             F.count_if(is_holiday).alias("holiday_weeks"),

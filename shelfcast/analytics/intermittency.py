@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import WEEK, WeeklySeries
+from shelfcast.operators.grid import WEEK
+from shelfcast.operators.series import WeeklySeries
 
 # The cut-offs of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 RARE_INTERVAL = Fraction("1.32")
@@ -47,7 +48,7 @@ def demand_patterns(sales: WeeklySeries) -> DataFrame:
 
 
 def long_zero_runs(sales: WeeklySeries, min_weeks: int = 8) -> DataFrame:
-    """Long gaps between two sales of a series, with the units that it usually sells in that time."""
+    """Long gaps between two sales of a series, with what it usually sells in that time."""
     series = Window.partitionBy(*sales.keys)
     lifespan = F.max(WEEK).over(series) - F.min(WEEK).over(series) + 1
     gaps = sales.rows.where(F.col("units") > 0).withColumns(

@@ -13,7 +13,8 @@ from shelfcast.columns import SERIES_KEYS
 from shelfcast.functions.grouping import sum_if
 from shelfcast.functions.pricing import discount_or_zero, is_promoted, log_price_ratio
 from shelfcast.operators.dimensions import memberships
-from shelfcast.operators.series import OPENS_SERIES, WEEK, WeeklySeries
+from shelfcast.operators.grid import WEEK
+from shelfcast.operators.series import OPENS_SERIES, WeeklySeries
 
 
 def uplift_by_category(demand: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def promotion_pressure(panel: WeeklySeries) -> DataFrame:
     )
     weeks = WeeklySeries.of(counts, panel.grid, market, {"promoted_skus": 0}).dense()
     share = F.col("promoted_skus") / F.col("sku_count")
-    return weeks.select(*market, "date", "sku_count", "promoted_skus", share.alias("promoted_share"))
+    return weeks.withColumn("promoted_share", share).select(
+        *market, "date", "sku_count", "promoted_skus", "promoted_share"
+    )
 
 
 def cannibalisation(sales: WeeklySeries, stores: DataFrame, products: DataFrame) -> DataFrame:

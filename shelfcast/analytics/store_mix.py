@@ -18,7 +18,7 @@ _ATTEMPTS = 4
 
 
 def sales_mix(sales: DataFrame, level: str = "dept") -> DataFrame:
-    """(store_id, units, profile): each selling store's share of units in every member of a level."""
+    """(store_id, units, profile): each selling store's shares of units over a hierarchy level."""
     totals = materialize(
         sales.where(F.col(level).isNotNull() & (F.col("units") > 0))
         .groupBy("store_id", level)

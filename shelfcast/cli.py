@@ -89,7 +89,7 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 
 def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
-    """The job's keyword arguments. A value is JSON where the job's default is a number or a list."""
+    """The job's keyword arguments. Values are JSON, unless the option is one that takes text."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     options = {"out_dir": arguments.out} if parameters.pop("out_dir", None) else {}
     for setting in arguments.set:

@@ -1,4 +1,4 @@
-"""A plug-in feature that brings a table of its own: the days on which a sku is in special demand."""
+"""A plug-in feature with a table of its own: the days on which a sku is in special demand."""
 
 from __future__ import annotations
 

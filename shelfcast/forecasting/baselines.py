@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEKS_PER_QUARTER, WEEKS_PER_YEAR
-from shelfcast.operators.series import WEEK, WeeklySeries, mean_units_up_to, units_in
+from shelfcast.operators.grid import WEEK, GridSales, mean_units_up_to, units_in
+from shelfcast.operators.series import WeeklySeries
 
 MEAN_WEEKS = 8
 
 
-def seasonal_naive(sales: WeeklySeries, horizon: int = WEEKS_PER_QUARTER) -> DataFrame:
+def seasonal_naive(sales: GridSales, horizon: int = WEEKS_PER_QUARTER) -> DataFrame:
     """Forecast each coming week as the units of 52 weeks before it; 0 if that is not known."""
     grid = sales.grid
     year_ago = [grid.weeks + step - WEEKS_PER_YEAR for step in range(horizon)]
@@ -27,20 +30,17 @@ def seasonal_naive(sales: WeeklySeries, horizon: int = WEEKS_PER_QUARTER) -> Dat
 
 
 def moving_average(
-    sales: WeeklySeries, origin_week: int, horizon: int = 4, weeks: int = MEAN_WEEKS
+    sales: GridSales, origin_weeks: Iterable[int], horizon: int = 4, weeks: int = MEAN_WEEKS
 ) -> DataFrame:
-    """Forecast the weeks after an origin as the recent mean up to it. No history gives no rows."""
-    grid = sales.grid
-    ahead = F.sequence(F.lit(origin_week + 1), F.lit(origin_week + horizon))
+    """Forecast the weeks after each origin as the recent mean up to it, if there is any history."""
     return (
-        sales.per_series(forecast=mean_units_up_to(origin_week, weeks))
-        .where(F.lit(origin_week >= 0))
-        .withColumn("week", F.explode(ahead))
+        sales.per_series(starts=_recent_means(origin_weeks, weeks))
+        .transform(_weeks_after_origins, horizon)
         .select(
             *sales.keys,
-            grid.dates_of(F.col("week")).alias("date"),
-            F.lit(grid.date_of(origin_week)).alias("origin_date"),
-            "forecast",
+            sales.grid.dates_of(F.col("week")).alias("date"),
+            sales.grid.dates_of(F.col("origin")).alias("origin_date"),
+            F.col("mean").alias("forecast"),
         )
     )
 
@@ -52,16 +52,9 @@ def backtest_rules(
     grid = sales.grid
     weeks = [grid.last_week - horizon * back for back in range(1, origins + 1)]
     sale = F.when(F.col(WEEK).isNotNull(), F.struct(WEEK, "units"))
-    starts = (
-        F.struct(F.lit(week).alias("origin"), mean_units_up_to(week, MEAN_WEEKS).alias("mean"))
-        for week in weeks
-    )
-    tests = (
-        sales.per_series(sold=F.map_from_entries(F.collect_list(sale)), starts=F.array(*starts))
-        .select("sold", F.inline("starts"))
-        .where(F.col("origin") >= 0)
-        .withColumn("week", F.explode(F.sequence(F.col("origin") + 1, F.col("origin") + horizon)))
-    )
+    tests = sales.per_series(
+        sold=F.map_from_entries(F.collect_list(sale)), starts=_recent_means(weeks, MEAN_WEEKS)
+    ).transform(_weeks_after_origins, horizon)
 
     def units(week: Column) -> Column:
         return F.coalesce(F.try_element_at("sold", week), F.lit(0)).cast("double")
@@ -85,3 +78,23 @@ def backtest_rules(
             F.avg(F.abs(error)).alias("mae"),
         )
     )
+
+
+def _recent_means(origin_weeks: Iterable[int], weeks: int) -> Column:
+    """Aggregate: an array of (origin, mean), with the mean units of the weeks up to each origin."""
+    return F.array(
+        *(
+            F.struct(F.lit(origin).alias("origin"), mean_units_up_to(origin, weeks).alias("mean"))
+            for origin in sorted(set(origin_weeks))
+        )
+    )
+
+
+def _weeks_after_origins(series: DataFrame, horizon: int) -> DataFrame:
+    """A row with ``origin``, ``mean`` and ``week`` for each week after each of the ``starts``."""
+    origin = F.col("origin")
+    return (
+        series.select("*", F.inline("starts"))
+        .where(origin >= 0)
+        .withColumn("week", F.explode(F.sequence(origin + 1, origin + horizon)))
+    )

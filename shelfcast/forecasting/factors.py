@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import WeeklySeries
+from shelfcast.operators.grid import GridSales
 from shelfcast.sources.workspace import materialize
 
 
-def demand_factors(sales: WeeklySeries, iterations: int = 10) -> DataFrame:
+def demand_factors(sales: GridSales, iterations: int = 10) -> DataFrame:
     """(kind, member_id, series_count, factor) for every sku and store.
 
     Iterative proportional fitting over the observed series: starting from store factors of 1,

@@ -29,7 +29,8 @@ def forecast_coming_weeks(
         panel.grid.dates_of(F.col("horizon") + panel.grid.last_week),
         F.lit(None),
     )
-    return model.predict(features.apply(planned)).select(*LISTING_KEYS, "date", "horizon", PREDICTION)
+    scored = model.predict(features.apply(planned))
+    return scored.select(*LISTING_KEYS, "date", "horizon", PREDICTION)
 
 
 def compare_discounts(

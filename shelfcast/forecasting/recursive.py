@@ -9,7 +9,8 @@ from shelfcast.config import ModelColumns
 from shelfcast.features import FeatureSet
 from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES
 from shelfcast.models.base import PREDICTION, Regressor
-from shelfcast.operators.series import WeeklySeries, units_in
+from shelfcast.operators.grid import units_in
+from shelfcast.operators.series import WeeklySeries
 
 _FEATURES = FeatureSet.of(RECENT_DEMAND_FEATURES)
 _PREDICTORS = tuple(feature.output_column for feature in _FEATURES.features)
@@ -44,7 +45,8 @@ def forecast_recursively(
             else F.lit(0.0)
             for feature in _FEATURES.features
         }
-        state = model.predict(state.withColumns(inputs)).withColumnRenamed(PREDICTION, f"step_{step}")
+        scored = model.predict(state.withColumns(inputs))
+        state = scored.withColumnRenamed(PREDICTION, f"step_{step}")
         assumed[week] = F.col(f"step_{step}")
         steps.append(
             F.struct(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import WEEK, WeeklySeries
+from shelfcast.operators.grid import WEEK, units_between
+from shelfcast.operators.series import WeeklySeries
 
 SMOOTHING_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5)
 
@@ -25,41 +26,44 @@ def simple_smoothing(
     """
     if not all(0 < weight <= 1 for weight in weights):
         raise ValueError(f"Smoothing weights have to lie above 0 and at most at 1: {weights}")
-    sale = F.when(F.col(WEEK) > 0, F.struct(F.col(WEEK).alias("week"), "units"))
-    series = sales.per_series(
-        first_units=F.coalesce(F.sum(F.when(F.col(WEEK) == 0, F.col("units"))), F.lit(0)),
-        later_sales=F.sort_array(F.collect_list(sale)),
-    )
-    fits = F.array(*(_smooth(float(weight), sales.grid.weeks) for weight in sorted(weights)))
+    week, last_week = F.col(WEEK), sales.grid.last_week
+    between = F.when((week > 0) & (week < last_week), F.struct(week.alias("week"), "units"))
+    stops = F.sort_array(F.collect_list(between))
+    if last_week > 0:
+        final_units = units_between(last_week, last_week).alias("units")
+        stops = F.array_append(stops, F.struct(F.lit(last_week).alias("week"), final_units))
+    series = sales.per_series(first_units=units_between(0, 0), stops=stops)
+
+    fits = F.array(*(_smooth(float(weight)) for weight in sorted(weights)))
     least_sse = F.array_min(F.col("fits.sse"))
     best = F.slice(F.filter("fits", lambda fit: fit["sse"] <= least_sse * _TIE), 1, 1)
     return series.withColumn("fits", fits).select(*sales.keys, F.inline(best))
 
 
-def _smooth(alpha: float, week_count: int) -> Column:
-    """The struct (alpha, sse, forecast) of one series under one weight."""
-    keep = 1.0 - alpha
-
-    def state(week: Column, level: Column, sse: Column) -> Column:
-        return F.struct(week.alias("week"), level.alias("level"), sse.alias("sse"))
+def _smooth(alpha: float) -> Column:
+    """The struct (alpha, sse, forecast) of one series under one weight.
 
-    def coast(before: Column, week: Column) -> tuple[Column, Column]:
-        """Level and sse just before ``week``: zero weeks shrink the level geometrically."""
-        decay = F.pow(F.lit(keep), week - before["week"] - 1)
-        level = before["level"]
-        return level * decay, before["sse"] + level * level * (1 - decay * decay) / (1 - keep**2)
+    The fold stops only at selling weeks and at the last week. Over the zero weeks before a stop,
+    the level decays geometrically, and so their squared errors have a closed sum.
+    """
+    keep = 1.0 - alpha
 
-    def absorb(before: Column, sale: Column) -> Column:
-        level, sse = coast(before, sale["week"])
-        error = sale["units"] - level
-        return state(sale["week"], level + alpha * error, sse + error * error)
+    def with_decay(stop: Column, index: Column) -> Column:
+        previous_week = F.coalesce(F.get("stops", index - 1)["week"], F.lit(0))
+        decay = F.pow(F.lit(keep), stop["week"] - previous_week - 1)
+        return F.struct(stop["units"].cast("double").alias("units"), decay.alias("decay"))
 
-    def finish(last: Column) -> Column:
-        level, sse = coast(last, F.lit(week_count))
+    def state(sse: Column, level: Column) -> Column:
         return F.struct(F.lit(alpha).alias("alpha"), sse.alias("sse"), level.alias("forecast"))
 
-    start = state(F.lit(0), F.col("first_units").cast("double"), F.lit(0.0))
-    return F.aggregate("later_sales", start, absorb, finish)
+    def advance(before: Column, stop: Column) -> Column:
+        start, level = before["forecast"], before["forecast"] * stop["decay"]
+        zero_weeks = (start * start - level * level) * (1 / (1 - keep**2))
+        error = stop["units"] - level
+        return state(before["sse"] + zero_weeks + error * error, level + alpha * error)
+
+    first_week = state(F.lit(0.0), F.col("first_units").cast("double"))
+    return F.aggregate(F.transform("stops", with_decay), first_week, advance)
 
 
 def intermittent_smoothing(sales: WeeklySeries, alpha: float = 0.1) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import WEEKS_PER_YEAR
 from shelfcast.functions.grouping import join_null_safe
 from shelfcast.operators.dimensions import attach_hierarchies
-from shelfcast.operators.series import WeeklySeries, units_between, units_in
+from shelfcast.operators.grid import GridSales, units_between, units_in
 from shelfcast.sources.workspace import materialize
 
 _GROUP = ("subclass", "region_id")
 
 
 def top_down(
-    sales: WeeklySeries, stores: DataFrame, products: DataFrame, horizon: int = 4
+    sales: GridSales, stores: DataFrame, products: DataFrame, horizon: int = 4
 ) -> DataFrame:
     """Forecast each subclass and region by its units a year before, split by last year's shares.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -44,14 +45,15 @@ class TreeTrainer:
         self._train = train
         self._columns = columns
         self._prepared: dict[tuple, tuple[TreeInputs, Cells]] = {}
+        self._preparing = Lock()
 
     def fit(self, settings: TreeSettings) -> TreeModel:
         inputs, cells = self._prepare(settings)
+        if not cells.target.rows:
+            raise NoTrainRowsError()
         return TreeModel(inputs, _estimator(settings, cells.target.rows).fit(cells.table))
 
     def fit_all(self, candidates: Sequence[TreeSettings]) -> list[TreeModel]:
-        for settings in candidates:
-            self._prepare(settings)
         return side_by_side(self._train.sparkSession, self.fit, candidates)
 
     def cells(self, settings: TreeSettings) -> Cells:
@@ -59,13 +61,11 @@ class TreeTrainer:
 
     def _prepare(self, settings: TreeSettings) -> tuple[TreeInputs, Cells]:
         key = (settings.max_bin, settings.missing_value)
-        if key not in self._prepared:
-            codes = CategoryCodes.fit(self._train, self._columns, settings.max_bin)
-            inputs = TreeInputs(self._columns, codes, settings.missing_value)
-            cells = inputs.cells(self._train)
-            if not cells.target.rows:
-                raise NoTrainRowsError()
-            self._prepared[key] = inputs, cells
+        with self._preparing:
+            if key not in self._prepared:
+                codes = CategoryCodes.fit(self._train, self._columns, settings.max_bin)
+                inputs = TreeInputs(self._columns, codes, settings.missing_value)
+                self._prepared[key] = inputs, inputs.cells(self._train)
         return self._prepared[key]
 
 

@@ -79,7 +79,10 @@ class CategoryCodes:
         for summary in summaries:
             name = summary.source_column
             own = [row for row in few if row.source_column == name]
-            listed, fallback = _listing(own) if name in narrow else (None, own[0].band if own else 0)
+            if name in narrow:
+                listed, fallback = _listing(own)
+            else:
+                listed, fallback = None, own[0].band if own else 0
             by_column[name] = ColumnCode(listed, fallback, summary.lookup_bytes)
         return cls(by_column, placed.where(~is_narrow).select("source_column", "category", "band"))
 

@@ -47,7 +47,8 @@ class OneHotRegressor(Regressor):
         matrix = materialize(encoded.select(_FEATURES, model_number(columns.target).alias(_LABEL)))
         if matrix.isEmpty():
             raise NoTrainRowsError()
-        return OneHotModel(layout, PipelineModel([self._estimator.fit(matrix)]), self._missing_value)
+        fitted = PipelineModel([self._estimator.fit(matrix)])
+        return OneHotModel(layout, fitted, self._missing_value)
 
 
 @dataclass(frozen=True)

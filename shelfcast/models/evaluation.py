@@ -46,7 +46,9 @@ class Baseline:
     @classmethod
     def of(cls, split: Split) -> Baseline:
         target = split.columns.target
-        return cls.between(*(TargetSummary.of(rows, target) for rows in (split.train, split.inference)))
+        return cls.between(
+            TargetSummary.of(split.train, target), TargetSummary.of(split.inference, target)
+        )
 
     @classmethod
     def between(cls, train: TargetSummary, inference: TargetSummary) -> Baseline:
@@ -85,7 +87,7 @@ def series_mean_error(split: Split) -> DataFrame:
 def errors_by_level(
     predictions: DataFrame, levels: Sequence[str], baseline: float, target: str = "units"
 ) -> DataFrame:
-    """Errors overall and for every member of each level, beside those of a constant ``baseline``."""
+    """Errors overall and for each member of each level, beside those of a constant forecast."""
     error = F.col(target) - F.col(PREDICTION)
     sums = {
         "row_count": F.lit(1),
@@ -96,7 +98,8 @@ def errors_by_level(
         "baseline_mse": squared(F.col(target) - baseline),
     }
     finest = predictions.groupBy(*levels).agg(*(F.sum(x).alias(name) for name, x in sums.items()))
-    members = per_level({"all": None, **{name: name for name in levels}}, "hierarchy_level", "member_id")
+    sources = {"all": None, **{name: name for name in levels}}
+    members = per_level(sources, "hierarchy_level", "member_id")
     totals = (
         finest.select(members, *sums)
         .groupBy("hierarchy_level", "member_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, Regressor, model_number
-from shelfcast.operators.series import WeekGrid
+from shelfcast.operators.grid import WeekGrid
 from shelfcast.sources.files import join_path
 from shelfcast.sources.workspace import materialize
 
@@ -47,7 +47,8 @@ class WithIntervals(Regressor):
         outcomes = materialize(
             model.predict(later).select(PREDICTION, model_number(columns.target).alias("actual"))
         )
-        borders = sorted(set(outcomes.agg(F.percentile_approx(PREDICTION, _TIER_BORDERS)).first()[0]))
+        (cuts,) = outcomes.agg(F.percentile_approx(PREDICTION, _TIER_BORDERS)).first()
+        borders = sorted(set(cuts))
         ladder = F.percentile_approx("actual", [step / _STEPS for step in range(_STEPS + 1)])
         tiers = sorted(outcomes.groupBy(_tier(borders)).agg(ladder).collect())
         bounds = [self._narrowest(quantiles) for _, quantiles in tiers]

@@ -79,7 +79,7 @@ def sales_by_group(
     product_level: str = "subclass",
     location_level: str = "region_id",
 ) -> DataFrame:
-    """Weekly sales at a higher level of both hierarchies; a row counts once in each of its groups."""
+    """Weekly sales at a higher level of both hierarchies; a row counts once in each group."""
     return (
         attach_hierarchies(
             sales,

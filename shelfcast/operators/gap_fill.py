@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.series import WeekGrid, WeeklySeries, expand_spans, mark_spans
+from shelfcast.operators.grid import WeekGrid
+from shelfcast.operators.series import WeeklySeries, expand_spans, mark_spans
 
 NOTHING_SOLD = {"units": 0}
 

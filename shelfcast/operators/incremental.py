@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DEMAND_COLUMNS, SERIES_KEYS, WEEK_KEYS
+from shelfcast.functions.grouping import join_null_safe
 from shelfcast.operators.demand import combine_demand, distinct_lines, weekly_sales
 from shelfcast.operators.gap_fill import sales_series
-from shelfcast.operators.series import WeekGrid
+from shelfcast.operators.grid import WeekGrid
 from shelfcast.sources.files import join_path
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.weekly_table import WeeklyTable
@@ -37,11 +38,16 @@ def merge_delivery(demand: WeeklyTable, feed: DataFrame, calendar: DataFrame) ->
 
     label = uuid.uuid4().hex
     fresh = save_table(fresh, join_path(deliveries, label), mode="errorifexists")
-    demand.merge(
-        weekly_sales(fresh, calendar, "promo_cat"),
-        lambda stored, added: combine_demand(stored.unionByName(added)),
-        label,
+    demand.merge(weekly_sales(fresh, calendar, "promo_cat"), _add_demand, label)
+
+
+def _add_demand(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Only the stored rows that gain units are regrouped; the rest pass through."""
+    untouched, touched = (
+        join_null_safe(stored, added.select(*WEEK_KEYS), WEEK_KEYS, how)
+        for how in ("left_anti", "left_semi")
     )
+    return untouched.unionByName(combine_demand(touched.unionByName(added)))
 
 
 def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:

@@ -11,17 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DAYS_PER_WEEK, add_weeks, whole_weeks
-from shelfcast.functions.grouping import sum_if
+from shelfcast.operators.grid import WEEK, GridSales, WeekGrid
 
-# A row's position in the grid, from 0; null for a row whose date is not on the grid.
-WEEK = "_week"
 # True on exactly one row of each series, so that counting it counts series.
 OPENS_SERIES = "_opens_series"
 
@@ -30,51 +27,13 @@ _BOOKKEEPING = (WEEK, OPENS_SERIES, _SPAN_FIRST, _SPAN_LAST)
 
 
 @dataclass(frozen=True)
-class WeekGrid:
-    """``weeks`` dates, seven days apart, from ``start``."""
-
-    start: date
-    weeks: int
-
-    @classmethod
-    def spanning(cls, table: DataFrame, date_column: str = "date") -> WeekGrid:
-        """The grid from a table's earliest date up to its latest; empty if it has no dates."""
-        first, last = table.agg(F.min(date_column), F.max(date_column)).first()
-        if first is None:
-            return cls(date(1970, 1, 1), 0)
-        return cls(first, (last - first).days // DAYS_PER_WEEK + 1)
-
-    @property
-    def last_week(self) -> int:
-        return self.weeks - 1
-
-    @property
-    def end(self) -> date:
-        return self.date_of(self.last_week)
-
-    def date_of(self, week: int) -> date:
-        return self.start + timedelta(weeks=week)
-
-    def dates_of(self, week: Column) -> Column:
-        return add_weeks(F.lit(self.start), week)
-
-    def holds(self, day: Column) -> Column:
-        aligned = F.datediff(day, F.lit(self.start)) % DAYS_PER_WEEK == 0
-        return day.between(self.start, self.end) & aligned
-
-
-@dataclass(frozen=True)
-class WeeklySeries:
-    """Series on a common grid, held as their observed rows.
+class WeeklySeries(GridSales):
+    """Series on a common grid, held as one row per observed week.
 
     ``measures`` maps each column that varies by week to its value in an empty week; any other
-    column describes the whole series. An input row that is off the grid stays in ``rows`` with a
-    null date and empty measures, because it still shows that its series exists.
+    column describes the whole series.
     """
 
-    rows: DataFrame
-    grid: WeekGrid
-    keys: tuple[str, ...]
     measures: Mapping[str, Any]
     date_column: str = "date"
 
@@ -103,12 +62,6 @@ class WeeklySeries:
         """One row per series and grid week. This step moves no data between tasks."""
         return expand_spans(self.rows, self.measures, self.date_column, F.lit(self.grid.start))
 
-    def per_series(self, **aggregates: Column) -> DataFrame:
-        """One row per series, with the named aggregates of its observed rows."""
-        return self.rows.groupBy(*self.keys).agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items())
-        )
-
     def totalled_by(self, keys: Sequence[str], **totals: Column) -> WeeklySeries:
         """Coarser series of weekly ``totals``, each with the ``series_count`` that went into it."""
         weekly = self.rows.groupBy(*keys, self.date_column).agg(
@@ -121,22 +74,6 @@ class WeeklySeries:
         return WeeklySeries.of(counted, self.grid, keys, dict.fromkeys(totals, 0), self.date_column)
 
 
-def units_between(first_week: int, last_week: int) -> Column:
-    """Aggregate: the units of a stretch of grid weeks. Weeks outside the grid hold nothing."""
-    return sum_if(F.col(WEEK).between(first_week, last_week), "units")
-
-
-def units_in(weeks: Sequence[int]) -> Column:
-    """Aggregate: an array with the units of each listed grid week."""
-    return F.array(*(sum_if(F.col(WEEK) == week, "units") for week in weeks))
-
-
-def mean_units_up_to(last_week: int, length: int) -> Column:
-    """Aggregate: the mean units of ``length`` weeks ending at ``last_week``, or of all if fewer."""
-    weeks = max(1, min(length, last_week + 1))
-    return units_between(last_week - weeks + 1, last_week) / weeks
-
-
 def mark_spans(
     table: DataFrame,
     keys: Sequence[str],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.analytics import (
     estimates,
@@ -13,6 +14,7 @@ from shelfcast.analytics import (
     promotions,
     store_mix,
 )
+from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.plans.dataset import RetailData
 
 
@@ -23,7 +25,8 @@ def hierarchy_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skus_per_region(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The best-selling skus of each region and year."""
-    return hierarchy.best_sellers(RetailData.at(spark, data_dir).panel(categories=False), top)
+    data = RetailData.at(spark, data_dir)
+    return hierarchy.best_sellers(data.sales(), data.stores, data.products, top)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times its ordinary units each sku sells in the weeks of its listed holidays."""
     data = RetailData.at(spark, data_dir)
-    return holidays.uplift_by_sku(data.series(categories=False), data.raw("item_holidays"))
+    return holidays.uplift_by_sku(data.sales(), data.raw("item_holidays"))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +79,10 @@ def preferred_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Groups of stores that sell a similar mix of departments."""
-    sales = RetailData.at(spark, data_dir).panel(categories=False).observed()
-    return store_mix.cluster_stores(store_mix.sales_mix(sales), clusters)
+    data = RetailData.at(spark, data_dir)
+    totals = data.sales().per_series(units=F.sum("units"))
+    mix = store_mix.sales_mix(attach_hierarchies(totals, data.stores, data.products))
+    return store_mix.cluster_stores(mix, clusters)
 
 
 def approx_panel_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from shelfcast.operators import dimensions
 from shelfcast.operators.calendar import attach_week_start, weekly_calendar
 from shelfcast.operators.demand import clean_lines, weekly_demand, weekly_sales
 from shelfcast.operators.gap_fill import sales_series
+from shelfcast.operators.grid import GridSales, WeekGrid
 from shelfcast.operators.selection import Split, split_by_date
-from shelfcast.operators.series import WeekGrid, WeeklySeries
+from shelfcast.operators.series import WeeklySeries
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import materialize
 
@@ -59,6 +60,10 @@ class RetailData:
         """The weeks from the first sale to the last, found from a single column of the lines."""
         return WeekGrid.spanning(attach_week_start(self.lines, self.calendar))
 
+    def sales(self) -> GridSales:
+        """The lines themselves on the grid, for jobs that only add units up."""
+        return GridSales.of_lines(attach_week_start(self.lines, self.calendar), self.grid)
+
     def demand(self, categories: bool = True) -> DataFrame:
         """Weekly demand. Leaving out the promotion ``categories`` spares a column and a sort."""
         return (weekly_demand if categories else weekly_sales)(self.lines, self.calendar)

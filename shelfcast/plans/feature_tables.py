@@ -25,7 +25,7 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def filter_sku_range(spark: SparkSession, data_dir: str, limit: int = 400) -> DataFrame:
-    """The feature rows of the skus numbered below a limit; their features still reflect all skus."""
+    """The feature rows of the skus numbered below a limit, with features from all skus."""
     return skus_below(RetailData.at(spark, data_dir).featured().table, limit)
 
 
@@ -82,7 +82,7 @@ def encoder_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each train and inference row's sparse one-hot vector, and describe it in plain columns."""
+    """Save each train and inference row's sparse one-hot vector, and spell out what it holds."""
     split = RetailData.at(spark, data_dir).featured().split(STANDARD_MODEL)
     encoded = OneHotLayout.fit(split.train, split.columns).encode(split.labelled())
     keys = ("split", *WEEK_KEYS, split.columns.target)

@@ -25,7 +25,7 @@ _TREES = regressor_for(STANDARD_MODEL)
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' next quarter as a repeat of the same weeks a year before."""
-    return seasonal_naive(RetailData.at(spark, data_dir).series(categories=False))
+    return seasonal_naive(RetailData.at(spark, data_dir).sales())
 
 
 def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +41,18 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def top_down_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next four weeks of each subclass and region, shared out among its skus and stores."""
     data = RetailData.at(spark, data_dir)
-    return top_down(data.series(categories=False), data.stores, data.products)
+    return top_down(data.sales(), data.stores, data.products)
 
 
 def sku_store_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A factor per sku and per store, whose product estimates the weekly units of any pair."""
-    return demand_factors(RetailData.at(spark, data_dir).series(categories=False))
+    return demand_factors(RetailData.at(spark, data_dir).sales())
 
 
 def new_listing_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first weekly rate for each sku and store pair that is in the feed but has no history."""
     data = RetailData.at(spark, data_dir)
-    history = data.series(categories=False)
+    history = data.sales()
     new_pairs = (
         attach_week_start(data.feed, data.calendar)
         .dropna(subset=SERIES_KEYS)

@@ -16,7 +16,8 @@ FOLDER = Path(__file__).parent
 
 def plain_sql(name: str, *further_folders: Path) -> str:
     """The named statement, made self-contained by putting all that it uses before it."""
-    files = {path.stem: path for folder in (FOLDER, *further_folders) for path in folder.glob("*.sql")}
+    folders = (FOLDER, *further_folders)
+    files = {path.stem: path for folder in folders for path in folder.glob("*.sql")}
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:

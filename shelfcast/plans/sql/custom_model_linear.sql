@@ -14,8 +14,9 @@ WITH moments AS (
 fit AS (
     SELECT
         CASE WHEN aa > 0 THEN ab / aa ELSE 0 END AS b_on_a,
-        CASE WHEN bb - b_on_a * ab > 1e-10 * bb THEN (yb - b_on_a * ay) / (bb - b_on_a * ab) ELSE 0 END
-            AS slope_b,
+        bb - b_on_a * ab AS unexplained,
+        CASE WHEN bb > 0 AND unexplained > 1e-10 * bb THEN (yb - b_on_a * ay) / unexplained
+            ELSE 0 END AS slope_b,
         CASE WHEN aa > 0 THEN (ay - slope_b * ab) / aa ELSE 0 END AS slope_a,
         mean_y - slope_a * mean_a - slope_b * mean_b AS intercept
     FROM moments

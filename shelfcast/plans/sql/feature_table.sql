@@ -1,6 +1,9 @@
 -- uses: sales_panel
 WITH promoted AS (
-    SELECT subclass, count(DISTINCT sku) AS skus FROM sales_panel WHERE discount > 0 GROUP BY subclass
+    SELECT subclass, count(DISTINCT sku) AS skus
+    FROM sales_panel
+    WHERE discount > 0
+    GROUP BY subclass
 )
 SELECT
     sales_panel.*,

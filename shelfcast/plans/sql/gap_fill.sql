@@ -5,8 +5,9 @@ WITH series AS (
 grid AS (
     SELECT
         sku, store_id,
-        unnest((SELECT generate_series(min(date), max(date), INTERVAL 7 DAY) FROM weekly_demand))::DATE
-            AS date
+        unnest(
+            (SELECT generate_series(min(date), max(date), INTERVAL 7 DAY) FROM weekly_demand)
+        )::DATE AS date
     FROM series
 )
 SELECT sku, store_id, date, coalesce(units, 0) AS units, promo_cat, discount

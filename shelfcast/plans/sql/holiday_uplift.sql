@@ -5,7 +5,10 @@ WITH weeks AS (
     GROUP BY sku, date
 ),
 lives AS (
-    SELECT sku, min(date) AS first_sale, max(date) AS last_sale FROM weeks WHERE sold > 0 GROUP BY sku
+    SELECT sku, min(date) AS first_sale, max(date) AS last_sale
+    FROM weeks
+    WHERE sold > 0
+    GROUP BY sku
 )
 SELECT
     sku,

@@ -1,6 +1,8 @@
 -- uses: gap_fill
 WITH RECURSIVE fitted AS (
-    SELECT 0 AS iteration, sku, store_id, avg(units) AS rate, 0::DOUBLE AS speed, 1::DOUBLE AS strength
+    SELECT
+        0 AS iteration, sku, store_id, avg(units) AS rate,
+        0::DOUBLE AS speed, 1::DOUBLE AS strength
     FROM gap_fill
     GROUP BY sku, store_id
     UNION ALL
@@ -15,7 +17,8 @@ WITH RECURSIVE fitted AS (
         SELECT
             *,
             coalesce(
-                sum(rate) OVER (PARTITION BY sku) / nullif(sum(strength) OVER (PARTITION BY sku), 0),
+                sum(rate) OVER (PARTITION BY sku)
+                    / nullif(sum(strength) OVER (PARTITION BY sku), 0),
                 0
             ) AS new_speed
         FROM fitted

@@ -17,7 +17,9 @@ fits AS (
     FROM series
 ),
 contenders AS (
-    SELECT * FROM fits QUALIFY fit.sse <= 1.000000001 * min(fit.sse) OVER (PARTITION BY sku, store_id)
+    SELECT *
+    FROM fits
+    QUALIFY fit.sse <= 1.000000001 * min(fit.sse) OVER (PARTITION BY sku, store_id)
 )
 SELECT sku, store_id, alpha, fit.sse AS sse, fit.level AS forecast
 FROM contenders

@@ -72,7 +72,9 @@ def data_stages(
     split = split_by_date(rows, config, features.model_columns(config), carry=SERIES_KEYS)
     scope = f"{split.columns}, sku limit {sku_limit}"
     yield folder.stage("train", lambda: split.train, featured, f"{config.train}, {scope}")
-    yield folder.stage("inference", lambda: split.inference, featured, f"{config.inference}, {scope}")
+    yield folder.stage(
+        "inference", lambda: split.inference, featured, f"{config.inference}, {scope}"
+    )
 
 
 def forecast_from_files(

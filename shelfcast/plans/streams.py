@@ -1,4 +1,4 @@
-"""Ready-made streaming jobs. Master data and history come from ``data_dir``, lines from an inbox."""
+"""Ready-made streams. Master data and history come from ``data_dir``, new lines from an inbox."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def demand_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> StreamJob:
     """The new weeks in which a series sells several times what it did over the past year."""
     data = RetailData.at(spark, data_dir)
-    usual = demand.UsualDemand.of(data.series(categories=False))
+    usual = demand.UsualDemand.of(data.sales())
     maintain = partial(demand.maintain_alerts, calendar=data.calendar, usual=usual)
     return StreamJob(spark, _folder(spark, out_dir, "demand_alerts"), demand.ALERT_SCHEMA, maintain)
 

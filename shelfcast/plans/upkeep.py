@@ -1,10 +1,11 @@
-"""Jobs that update stored tables. Given the same ``out_dir`` again, they carry on from its state."""
+"""Jobs that update stored tables. Given the same ``out_dir`` again, they carry on from there."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import STANDARD_FEATURES, STANDARD_MODEL
 from shelfcast.features import FeatureSet
@@ -78,12 +79,15 @@ def forecast_table_upsert(
     out_dir: str | None = None,
     weeks_back: Sequence[int] = PUBLISHED_ORIGINS,
 ) -> DataFrame:
-    """Publish a moving-average run per origin into a table that keeps each week's freshest forecast."""
-    sales = RetailData.at(spark, data_dir).series(categories=False).transform(materialize)
+    """Publish moving-average runs into a table that keeps each week's freshest forecast."""
+    sales = RetailData.at(spark, data_dir).sales()
+    origins = [sales.grid.last_week - back for back in weeks_back]
+    runs = materialize(moving_average(sales, origins))
     folder = join_path(output_folder(spark, out_dir), "current_forecast")
     forecasts = WeeklyTable(spark, folder, incremental.FORECAST_SCHEMA, period="week")
-    for back in weeks_back:
-        incremental.publish_forecast(forecasts, moving_average(sales, sales.grid.last_week - back))
+    for origin in origins:
+        run = runs.where(F.col("origin_date") == sales.grid.date_of(origin))
+        incremental.publish_forecast(forecasts, run)
     return forecasts.read()
 
 

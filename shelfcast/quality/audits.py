@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES_KEYS, WEEK_KEYS
-from shelfcast.functions.grouping import per_level, sum_if
+from shelfcast.functions.grouping import join_null_safe, per_level, sum_if
 from shelfcast.functions.pricing import is_promoted
 from shelfcast.operators.demand import weekly_sales
 from shelfcast.operators.dimensions import memberships
+from shelfcast.operators.grid import WeekGrid
 from shelfcast.operators.selection import Split
-from shelfcast.operators.series import WeekGrid
 from shelfcast.sources.workspace import materialize
 
 
@@ -83,24 +83,27 @@ def conflicting_listings(
 
 
 def mixed_promotions(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The series weeks with several promotion categories: the one kept, and the deepest one."""
+    """The series weeks with several promotion categories: the one kept, and the deepest one.
+
+    Categories are compared by sorting, so only the few lines that have one take that path.
+    """
     category, discount = F.col("promo_cat"), F.col("discount")
     deepest_first = F.struct(discount.isNull(), -discount, category)
-    return (
-        weekly_sales(lines, calendar, "promo_cat")
+    mixed = (
+        weekly_sales(lines.where(category.isNotNull()), calendar, "promo_cat")
         .groupBy(*WEEK_KEYS)
         .agg(
-            F.sum("units").alias("units"),
-            F.count(category).alias("categories"),
+            F.count("*").alias("categories"),
             F.min(category).alias("promo_cat"),
-            F.min(F.when(category.isNotNull(), deepest_first))["promo_cat"].alias("deepest_cat"),
+            F.min(deepest_first)["promo_cat"].alias("deepest_cat"),
         )
         .where(F.col("categories") > 1)
     )
+    return join_null_safe(weekly_sales(lines, calendar).drop("discount"), mixed, WEEK_KEYS)
 
 
 def categories_without_history(split: Split) -> DataFrame:
-    """The categories of inference rows that never sold in train, so a model knows little of them."""
+    """The categories of inference rows that never sold in the train rows."""
     units, in_train = F.col(split.columns.target), F.col("split") == "train"
     levels = {name: name for name in split.columns.categorical}
     return (

@@ -9,18 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.text import (
-    csv_fields,
-    decimal_number,
-    is_blank,
-    matches_wildcard,
-    null_if_missing,
-)
+from shelfcast.functions.text import decimal_number, is_blank, matches_wildcard, null_if_missing
 from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import INFERRED_KIND, named, read_master_file
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.tables import TRANSACTION_FIELDS
-from shelfcast.sources.transaction_files import FILE_PATTERN, field_text, typed_fields
+from shelfcast.sources.transaction_files import FILE_PATTERN, field_text, typed_fields, with_fields
 
 VALID = "valid"
 
@@ -56,7 +50,7 @@ def check_lines(lines: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
         .when(value["discount"].isNull() | decimal_number(value["discount"]).between(0, 1), VALID)
         .otherwise("bad_discount")
     )
-    return lines.withColumn("fields", csv_fields(F.col("line_text"))).withColumn("verdict", verdict)
+    return with_fields(lines, "line_text").withColumn("verdict", verdict)
 
 
 def sort_delivery(lines: DataFrame, folder: str, pattern: str = FILE_PATTERN) -> SortedDelivery:

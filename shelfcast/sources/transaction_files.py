@@ -22,6 +22,15 @@ from shelfcast.sources.tables import TRANSACTION_FIELDS
 FILE_PATTERN = "transactions_*.csv"
 
 
+def with_fields(lines: DataFrame, text_column: str) -> DataFrame:
+    """Add each line's ``fields``.
+
+    They come out of a generator, which Spark never inlines. As a plain column, the splitting would
+    be copied into every filter on a field, and run once for each mention.
+    """
+    return lines.withColumn("fields", F.explode(F.array(csv_fields(F.col(text_column)))))
+
+
 def field_text(fields: Column, name: str) -> Column:
     """The raw text of a named field; null if the line is too short to have it."""
     return F.get(fields, list(TRANSACTION_FIELDS).index(name))
@@ -50,11 +59,10 @@ def file_selection(pattern: str, recursive: bool) -> dict[str, str | bool]:
 
 
 def parse_transaction_text(text: DataFrame, missing_text: str = MISSING_TEXT) -> DataFrame:
-    """One typed row, with its ``shard_name``, per non-blank line of a batch or streamed text scan."""
-    lines = text.where(~is_blank(F.col("value"))).select(
-        file_name().alias("shard_name"), csv_fields(F.col("value")).alias("fields")
-    )
-    return lines.select("shard_name", *typed_fields(F.col("fields"), missing_text))
+    """One typed row, with its ``shard_name``, per non-blank line of a batch or streamed scan."""
+    lines = text.where(~is_blank(F.col("value"))).withColumn("shard_name", file_name())
+    typed = typed_fields(F.col("fields"), missing_text)
+    return with_fields(lines, "value").select("shard_name", *typed)
 
 
 def read_transaction_files(

@@ -39,7 +39,9 @@ class WeeklyTable:
     ``period`` (week, month, quarter or year) is the unit of rewriting, fixed for the table's life.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, period: str = "month") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, period: str = "month"
+    ) -> None:
         if period not in ("week", "month", "quarter", "year"):
             raise ValueError(f"Unknown period {period!r}")
         self.spark = spark
@@ -63,7 +65,7 @@ class WeeklyTable:
         return self._read(current, current.folders)
 
     def overwrite(self, rows: DataFrame, only_around: DataFrame | None = None) -> None:
-        """Make ``rows`` the content: of all periods, or of those in which ``only_around`` has rows."""
+        """Make ``rows`` the content of all periods, or of those that ``only_around`` touches."""
         current = self.revision()
         if only_around is None:
             self._publish(current, rows, current.folders)

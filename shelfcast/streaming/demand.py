@@ -16,7 +16,7 @@ from shelfcast.models import FittedModel
 from shelfcast.operators.calendar import attach_week_start
 from shelfcast.operators.demand import demand_measures
 from shelfcast.operators.dimensions import attach_hierarchies
-from shelfcast.operators.series import WeeklySeries, mean_units_up_to
+from shelfcast.operators.grid import GridSales, mean_units_up_to
 from shelfcast.sources.weekly_table import WeeklyTable
 from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.runtime import Progress, first_arrivals, start_updates
@@ -36,7 +36,7 @@ class UsualDemand:
     until: date
 
     @classmethod
-    def of(cls, history: WeeklySeries) -> UsualDemand:
+    def of(cls, history: GridSales) -> UsualDemand:
         level = mean_units_up_to(history.grid.last_week, WEEKS_PER_YEAR)
         return cls(materialize(history.per_series(level=level)), history.grid.end)
 

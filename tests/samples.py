@@ -31,7 +31,8 @@ def week(number: int) -> date:
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLE_COLUMNS[name].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -126,7 +127,8 @@ def messy_chain(weeks: int, seed: int = 5) -> dict[str, list[tuple]]:
     lines += [("1", "3", "5", "1", 0.2, "10")]
 
     sent = datetime(2021, 2, 1, 23, 30)
-    fed = [line for week_no in (2, 3, 50, weeks - 1, weeks, weeks + 2) for line in sales(week_no, 1)]
+    fed_weeks = (2, 3, 50, weeks - 1, weeks, weeks + 2)
+    fed = [line for week_no in fed_weeks for line in sales(week_no, 1)]
     feed = [(number, sent + timedelta(hours=number), *line) for number, line in enumerate(fed)]
 
     calendar = [day for day in calendar_days(FIRST_MONDAY, weeks + 8) if day[0] != "03-05-18"]
@@ -142,7 +144,8 @@ def messy_chain(weeks: int, seed: int = 5) -> dict[str, list[tuple]]:
     products += [(None, 1, 1, 1, 1.0), ("prod_id", None, None, None, None)]
     customers = [("1", "10"), ("1", "10"), ("2", "10"), ("2", "9"), ("3", None), ("3", "")]
     customers += [("99999999999", "77"), (None, "10"), ("customer_id", "store_pref")]
-    names = ("transactions_1.csv", "transactions_.csv", "TRANSACTIONS_2.CSV", "transactions_3.csv.tmp")
+    names = ["transactions_1.csv", "transactions_.csv"]
+    names += ["TRANSACTIONS_2.CSV", "transactions_3.csv.tmp"]
     return {
         "transaction_lines": lines,
         "transaction_feed": feed + feed[::7],

@@ -85,13 +85,14 @@ def test_renaming_ids_and_reshuffling_rows_changes_no_prediction(train, model):
     renamed = train.withColumn("store", F.md5("store")).repartition(5)
     other = BoostedTrees(max_depth=3, n_estimators=5).fit(renamed, COLUMNS)
     expected = sorted(row.prediction for row in model.predict(train).collect())
-    assert sorted(row.prediction for row in other.predict(renamed).collect()) == pytest.approx(expected)
+    predicted = sorted(row.prediction for row in other.predict(renamed).collect())
+    assert predicted == pytest.approx(expected)
 
 
 def test_unseen_categories_are_treated_like_null(spark, model):
     rows = [("new", "winter", "y", 1.0, 0), (None, None, None, 1.0, 0)]
-    ((prediction,), count), = bag(model.predict(small_table(spark, rows, ROWS)), "prediction").items()
-    assert count == 2 and 0 < prediction < 3
+    unseen, null = model.predict(small_table(spark, rows, ROWS)).collect()
+    assert 0 < unseen.prediction == null.prediction < 3
 
 
 def test_a_saved_model_predicts_the_same(spark, train, model, tmp_path):
@@ -118,7 +119,8 @@ def test_importance_is_the_share_of_explained_error(spark):
 
 @pytest.mark.parametrize(("rare_rows", "leaves"), [(19, 1), (20, 2)])
 def test_the_smallest_leaf_counts_rows_not_cells(spark, rare_rows, leaves):
-    rows = small_table(spark, [("rare", 9)] * rare_rows + [("usual", 1)] * 70, "a string, units long")
+    table = [("rare", 9)] * rare_rows + [("usual", 1)] * 70
+    rows = small_table(spark, table, "a string, units bigint")
     fitted = BoostedTrees("lgbm", n_estimators=1).fit(rows, ModelColumns(("a",), (), "units"))
     assert len(bag(fitted.predict(rows), "prediction")) == leaves
 
@@ -154,7 +156,8 @@ def test_a_missing_number_needs_a_stand_in(spark):
 
 
 def test_parameters_go_by_several_names():
-    assert BoostedTrees(maxDepth=2, eta=0.5).params == BoostedTrees(max_depth=2, stepSize=0.5).params
+    one, other = BoostedTrees(maxDepth=2, eta=0.5), BoostedTrees(max_depth=2, stepSize=0.5)
+    assert one.params == other.params
 
 
 @pytest.mark.parametrize(

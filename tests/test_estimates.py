@@ -72,12 +72,14 @@ def test_heavy_skus_stand_out_among_more_skus_than_the_sketch_holds(spark):
 
 def test_estimates_of_nothing(spark, empty_dir):
     assert bag(analysis.approx_panel_size(spark, empty_dir)) == {(0, 0, 0, 0): 1}
-    for job in (analysis.approx_promotion_reach, analysis.approx_heavy_skus, analysis.store_clusters):
+    jobs = (analysis.approx_promotion_reach, analysis.approx_heavy_skus, analysis.store_clusters)
+    for job in jobs:
         assert job(spark, empty_dir).collect() == []
 
 
 def test_stores_sit_in_the_nearest_of_four_tight_clusters(spark, data_dir):
-    sold = exact(data_dir, "sales_panel").groupby(["store_id", "dept"]).units.sum().unstack().fillna(0)
+    panel = exact(data_dir, "sales_panel")
+    sold = panel.groupby(["store_id", "dept"]).units.sum().unstack(fill_value=0)
     profiles = sold.div(sold.sum(axis=1), axis=0)
 
     found = analysis.store_clusters(spark, data_dir).toPandas().set_index("store_id").sort_index()
@@ -92,7 +94,8 @@ def test_stores_sit_in_the_nearest_of_four_tight_clusters(spark, data_dir):
 
 @pytest.mark.parametrize(("other_dept", "clusters"), [("tea", 1), ("jam", 2)])
 def test_equal_profiles_share_a_cluster(spark, other_dept, clusters):
-    sales = [("a", "tea", 1), ("b", "tea", 7), ("b", None, 3), ("c", other_dept, 2), ("d", "tea", 0)]
+    sales = [("a", "tea", 1), ("b", "tea", 7), ("b", None, 3), ("d", "tea", 0)]
+    sales.append(("c", other_dept, 2))
     mix = sales_mix(small_table(spark, sales, "store_id string, dept string, units bigint"))
 
     found = {row.store_id: row for row in cluster_stores(mix).collect()}

@@ -36,7 +36,8 @@ def first_sku(table, column):
 
 
 def test_built_in_features_by_hand(panel):
-    table = FeatureSet.of({**STANDARD_FEATURES, "Month_Of_Year": {}, "ELASTICITY": None}).apply(panel)
+    config = {**STANDARD_FEATURES, "Month_Of_Year": {}, "ELASTICITY": None}
+    table = FeatureSet.of(config).apply(panel)
 
     assert first_sku(table, "_week_of_year") == ["51", "52", "52", "1"]
     assert first_sku(table, "_month_of_year") == [12, 12, 12, 1]
@@ -54,7 +55,8 @@ def test_unpromoted_groups_can_be_kept_and_later_promotions_ignored(panel, cutof
 
 def test_learned_features_carry_their_history_to_new_rows(panel):
     learned = FeatureSet.of(STANDARD_FEATURES).learn(panel)
-    assert bag(learned.apply(panel.where("discount IS NULL")), "_promoted_sku_subclass") == {(1,): 7}
+    unpromoted = panel.where("discount IS NULL")
+    assert bag(learned.apply(unpromoted), "_promoted_sku_subclass") == {(1,): 7}
 
 
 def test_features_apply_in_order_and_can_build_on_each_other(panel):

@@ -53,14 +53,16 @@ def test_csv_fields(check):
 
 
 def test_wildcards_take_all_else_literally(check):
-    cases = {"a_1.csv": True, "a_.csv": True, "a_1xcsv": False, "A_1.csv": False, "a_1.csv\n": False}
+    cases = {"a_1.csv": True, "a_.csv": True}
+    cases |= {"a_1xcsv": False, "A_1.csv": False, "a_1.csv\n": False}
     check(lambda name: text.matches_wildcard(name, "a_*.csv"), "string", cases)
 
 
 def test_two_digit_dates(check):
     readable = {"01-08-18": date(2018, 1, 8), "12-31-95": date(2095, 12, 31)}
     unreadable = ["1-8-18", "02-30-19", "13-07-20", "01-08-2018", "01-08-18 ", "tbd", None]
-    check(lambda day: dates.strict_date(day, "MM-dd-yy"), "string", readable | dict.fromkeys(unreadable))
+    cases = readable | dict.fromkeys(unreadable)
+    check(lambda day: dates.strict_date(day, "MM-dd-yy"), "string", cases)
 
 
 def test_date_formats_have_to_be_numeric(spark):

@@ -56,7 +56,11 @@ def test_the_corner_shop_by_hand(spark, corner_shop_dir):
     for row in filled.orderBy("date").collect():
         series.setdefault((row.sku, row.store_id), []).append(row.units)
 
-    assert series == {("1", "10"): [2, 0, 1, 0], ("2", "10"): [0, 0, 0, 1], ("3", "20"): [0, 1, 0, 0]}
+    assert series == {
+        ("1", "10"): [2, 0, 1, 0],
+        ("2", "10"): [0, 0, 0, 1],
+        ("3", "20"): [0, 1, 0, 0],
+    }
     assert bag(filled.dropna()) == {("1", "10", date(2020, 12, 28), 1, "0", 0.5): 1}
 
 

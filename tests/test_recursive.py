@@ -21,7 +21,8 @@ class KnownRule(Regressor):
 def test_the_recursion_agrees_with_a_loop(spark, origin):
     units = [1, *np.random.default_rng(0).poisson(1, 58).tolist(), 1]
     sold = [("1", "10", week(number), count) for number, count in enumerate(units) if count]
-    sales = sales_series(small_table(spark, sold, "sku string, store_id string, date date, units long"))
+    schema = "sku string, store_id string, date date, units bigint"
+    sales = sales_series(small_table(spark, sold, schema))
     rule = KnownRule()
 
     rows = forecast_recursively(sales, rule, origin, horizon=6).orderBy("horizon").collect()

@@ -49,11 +49,13 @@ def test_every_stage_is_saved_on_the_way_to_the_forecast(spark, files, messy_dir
 
     stated = {"demand": "weekly_demand", "filled": "gap_fill", "panel": "sales_panel"}
     for stage, name in {**stated, "features": "feature_table"}.items():
-        assert_same_rows(spark.read.parquet(str(tmp_path / stage)), run_sql(messy_dir, plain_sql(name)))
+        saved = spark.read.parquet(str(tmp_path / stage))
+        assert_same_rows(saved, run_sql(messy_dir, plain_sql(name)))
     sets = {}
     for stage in ("train", "inference"):
         both = plain_sql("train_inference_split")
-        sets[stage] = run_sql(messy_dir, f"SELECT * EXCLUDE split FROM ({both}) WHERE split = '{stage}'")
+        one = f"SELECT * EXCLUDE split FROM ({both}) WHERE split = '{stage}'"
+        sets[stage] = run_sql(messy_dir, one)
         assert_same_rows(spark.read.parquet(str(tmp_path / stage)), sets[stage])
 
     assert_same_rows(forecast.predictions.drop("prediction"), sets["inference"])
@@ -69,7 +71,9 @@ def test_a_failed_job_resumes_without_its_transactions(spark, files, tmp_path):
     assert before.keys() == {"demand", "filled"}
 
     remaining = replace(files, transactions=nowhere)
-    forecast = forecast_from_files(spark, remaining, out, {}, SMALL_MODEL, sku_limit=10, resume=True)
+    forecast = forecast_from_files(
+        spark, remaining, out, {}, SMALL_MODEL, sku_limit=10, resume=True
+    )
 
     assert before.items() <= written(out).items()
     assert set(bag(forecast.predictions, "sku")) == {("1",), ("2",), ("3",), ("5",), ("07",)}

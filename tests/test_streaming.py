@@ -46,7 +46,8 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
     command = ["ingest", "--inbox", str(inbox), "--out", str(out), "--files-per-batch", "1"]
-    for names in (["transactions_9.csv", "transactions_a b.csv"], [], ["transactions_1.csv", "x.csv"]):
+    arrivals = (["transactions_9.csv", "transactions_a b.csv"], [], ["transactions_1.csv", "x.csv"])
+    for names in arrivals:
         for name in names:
             (inbox / name).write_text("\n".join(line or "" for line in FAULTY_LINES))
         main(command)
@@ -81,7 +82,8 @@ def test_promoted_members_count_once_over_all_batches(spark, corner_shop_dir, tm
         return ("1", week_index, sku, "nan", discount, store)
 
     job = streams.promoted_counts(spark, corner_shop_dir, tmp_path)
-    ignored = [line("1", "10", 0.0), line("1", "10", NAN), line("9", "10"), line("1", "10", 0.1, "04")]
+    ignored = [line("1", "10", 0.0), line("1", "10", NAN)]
+    ignored += [line("9", "10"), line("1", "10", week_index="04")]
     deliver(job, [line("1", "10"), line("1", "10"), line("3", "nan"), *ignored])
     table = deliver(job, [line("1", "77"), line("2", "10")])
 
@@ -102,7 +104,7 @@ def test_lateness_tells_late_lines_from_resent_ones(spark, corner_shop_dir, tmp_
     }
 
 
-def test_an_alert_appears_at_the_threshold_and_then_grows(spark, corner_shop_dir, tmp_path, deliver):
+def test_an_alert_appears_at_the_threshold_and_grows(spark, corner_shop_dir, tmp_path, deliver):
     job = streams.demand_alerts(spark, corner_shop_dir, tmp_path)
     in_history = [fed(number, "3") for number in range(10, 15)]
     nameless = [fed(number, "4", sku="nan") for number in range(20, 25)]
