@@ -16,6 +16,10 @@ from shelfcast.operators.dimensions import memberships
 from shelfcast.operators.grid import WEEK
 from shelfcast.operators.series import OPENS_SERIES, WeeklySeries
 
+# What is totalled over a set of series: their number, their usual weekly units, and how many of
+# them usually sell. The last tells a total of exactly 0 from the noise of subtracting doubles.
+_SHELF_TOTALS = ("series", "usual", "sellers")
+
 
 def uplift_by_category(demand: DataFrame) -> DataFrame:
     """Units in each sku's promoted weeks against its ordinary weeks in the same stores."""
@@ -87,52 +91,59 @@ def cannibalisation(sales: WeeklySeries, stores: DataFrame, products: DataFrame)
     in any week, the unpromoted series are the whole shelf less the promoted ones, and a week in
     which the shelf sold nothing has no rivals.
     """
-    promoted, opens, weeks = is_promoted(), F.col(OPENS_SERIES), sales.grid.weeks
-    series = Window.partitionBy(*sales.keys)
-    usual = F.try_divide(
-        sum_if(~promoted, "units").over(series), weeks - F.count_if(promoted).over(series)
-    )
-    shelved = (
-        sales.rows.withColumn("usual", F.coalesce(usual, F.lit(0.0)))
-        .join(stores, "store_id", "left_semi")
-        .join(memberships(products, "sku", "subclass"), "sku")
-    )
-
-    # What a series adds to its shelf in each unpromoted week. Counting the series that usually
-    # sell tells an expectation of exactly 0 from the noise that subtracting doubles leaves.
-    per_week = {
-        "row_count": F.lit(1),
-        "expected": F.col("usual"),
-        "sellers": (F.col("usual") > 0).cast("int"),
-    }
-    shelf_weeks = shelved.groupBy("store_id", "subclass", WEEK).agg(
-        sum_if(~promoted, "units").alias("units"),
-        *(sum_if(promoted, x).alias(f"promoted_{name}") for name, x in per_week.items()),
-        *(sum_if(opens, x).alias(f"opened_{name}") for name, x in per_week.items()),
+    shelf, promoted, opened = F.col("shelf"), F.col("promoted"), F.col("opened")
+    this_week = F.struct(
+        promoted["series"].alias("rivals"),
+        F.col("units"),
+        *((shelf[name] - promoted[name]).alias(name) for name in _SHELF_TOTALS),
     )
-    shelf = Window.partitionBy("store_id", "subclass")
-    shelf_weeks = shelf_weeks.withColumns(
-        {f"shelf_{name}": F.sum(f"opened_{name}").over(shelf) for name in per_week}
+    # Summed over a shelf's rows, this is the shelf in all weeks less the shelf in its selling ones.
+    quiet_weeks = F.struct(
+        F.lit(0).alias("rivals"),
+        F.lit(0).alias("units"),
+        *((opened[name] * sales.grid.weeks - shelf[name]).alias(name) for name in _SHELF_TOTALS),
     )
-
-    def entry(rivals: Column, units: Column, whole: str, times: int, less: str) -> Column:
-        amounts = (
-            (F.col(f"{whole}_{name}") * times - F.col(f"{less}_{name}")).alias(name)
-            for name in per_week
-        )
-        return F.struct(rivals.alias("rivals"), units.alias("units"), *amounts)
-
-    this_week = entry(F.col("promoted_row_count"), F.col("units"), "shelf", 1, "promoted")
-    # Summed over a shelf, this is the shelf in all weeks less the shelf in its selling weeks.
-    quiet_weeks = entry(F.lit(0), F.lit(0), "opened", weeks, "shelf")
     return (
-        shelf_weeks.select("subclass", F.inline(F.array(this_week, quiet_weeks)))
+        _shelf_weeks(sales, stores, products)
+        .select("subclass", F.inline(F.array(this_week, quiet_weeks)))
         .groupBy("subclass", "rivals")
         .agg(
-            F.sum("row_count").alias("row_count"),
+            F.sum("series").alias("row_count"),
             F.sum("units").alias("units"),
-            F.when(F.sum("sellers") > 0, F.sum("expected")).otherwise(0.0).alias("expected_units"),
+            F.when(F.sum("sellers") > 0, F.sum("usual")).otherwise(0.0).alias("expected_units"),
         )
         .where(F.col("row_count") > 0)
         .withColumn("demand_ratio", F.try_divide("units", "expected_units"))
     )
+
+
+def _shelf_weeks(sales: WeeklySeries, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Each shelf's selling weeks, with their unpromoted ``units`` and three structs of totals.
+
+    ``shelf`` covers all its series, ``promoted`` those promoted in the week, and ``opened`` those
+    that are first seen in it.
+    """
+    promoted, series = is_promoted(), Window.partitionBy(*sales.keys)
+    usual = F.try_divide(
+        sum_if(~promoted, "units").over(series),
+        sales.grid.weeks - F.count_if(promoted).over(series),
+    )
+
+    def totals(condition: Column) -> Column:
+        return F.struct(*(sum_if(condition, name).alias(name) for name in _SHELF_TOTALS))
+
+    shelf = Window.partitionBy("store_id", "subclass")
+    whole_shelf = (F.sum(F.col("opened")[name]).over(shelf).alias(name) for name in _SHELF_TOTALS)
+    return (
+        sales.rows.withColumn("usual", F.coalesce(usual, F.lit(0.0)))
+        .withColumns({"series": F.lit(1), "sellers": (F.col("usual") > 0).cast("int")})
+        .join(stores, "store_id", "left_semi")
+        .join(memberships(products, "sku", "subclass"), "sku")
+        .groupBy("store_id", "subclass", WEEK)
+        .agg(
+            sum_if(~promoted, "units").alias("units"),
+            totals(promoted).alias("promoted"),
+            totals(F.col(OPENS_SERIES)).alias("opened"),
+        )
+        .withColumn("shelf", F.struct(*whole_shelf))
+    )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.concurrency import side_by_side
+from shelfcast.concurrency import side_by_side
 from shelfcast.sources.small_tables import collect_small
 from shelfcast.sources.workspace import materialize
 

@@ -10,17 +10,35 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import STANDARD_FEATURES
+from shelfcast.config import STANDARD_FEATURES, ModelConfig
+from shelfcast.models.runs import RunStore
+from shelfcast.models.training import regressor_for
+from shelfcast.models.tuning import sweep
 from shelfcast.plans.catalog import JOBS, STREAMS
-from shelfcast.plans.staged import RawFiles, forecast_from_files
+from shelfcast.plans.staged import RawFiles, forecast_from_files, split_from_files
+from shelfcast.quality.deliveries import sort_delivery
 from shelfcast.session import build_session
 from shelfcast.sources.files import join_path
 from shelfcast.sources.stages import save_table
+from shelfcast.sources.transaction_files import read_numbered_lines
 from shelfcast.streaming.ingest import ingest_files
 from shelfcast.streaming.runtime import Progress
 
+_ARGUMENTS = {
+    "config": {"help": "JSON file that names the files, the features and the model"},
+    "--data": {"required": True, "help": "folder of raw Parquet tables"},
+    "--inbox": {"required": True, "help": "folder in which files land"},
+    "--out": {"required": True, "help": "folder for tables and models"},
+    "--save": {"metavar": "PATH", "help": "write the result here as Parquet"},
+    "--set": {"action": "append", "default": [], "metavar": "OPTION=VALUE", "help": "job option"},
+    "--resume": {"action": "store_true", "help": "reuse finished stages"},
+    "--run-id": {"help": "score with this run's saved model instead of fitting"},
+    "--every": {"help": 'keep running at an interval such as "5 minutes"'},
+    "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -37,34 +55,43 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run a batch job. Its result is saved in OUT/results/JOB, or shown if there is no --out."""
+    """Run a batch job. Its first result rows are shown, or all are written to --save."""
     job = JOBS[arguments.job]
     options = _options(job, arguments)
     result = job(_session(arguments), arguments.data, **options)
-    if arguments.out:
-        save_table(result, join_path(arguments.out, "results", arguments.job))
+    if arguments.save:
+        save_table(result, arguments.save)
     else:
         result.show(truncate=False)
 
 
 def _forecast(arguments: argparse.Namespace) -> None:
     """Run the whole forecast from CSV files, as a JSON file configures it."""
-    config = json.loads(Path(arguments.config).read_text(encoding="utf-8"))
-    unknown = set(config) - {"files", "features", "model", "sku_limit"}
-    if unknown:
-        raise SystemExit(f"Unknown keys in {arguments.config}: {sorted(unknown)}")
-    forecast = forecast_from_files(
-        _session(arguments),
-        RawFiles(**config["files"]),
-        arguments.out,
-        config.get("features", STANDARD_FEATURES),
-        config.get("model", {}),
-        sku_limit=config.get("sku_limit"),
-        resume=arguments.resume,
-    )
+    job, _ = _configured_job(arguments)
+    forecast = forecast_from_files(_session(arguments), **job, run_id=arguments.run_id)
     print(f"Mean squared error: {forecast.mse}")
 
 
+def _sweep(arguments: argparse.Namespace) -> None:
+    """Track a run for each parameter set under "sweep" in a JSON file, or for the model's own."""
+    job, parameter_sets = _configured_job(arguments)
+    spark = _session(arguments)
+    store = RunStore(spark, arguments.out)
+    runs = sweep(store, split_from_files(spark, **job), job["model_config"], parameter_sets)
+    _show_runs(store.runs(runs))
+
+
+def _list_runs(arguments: argparse.Namespace) -> None:
+    """Show the runs tracked in OUT, lowest error first."""
+    _show_runs(RunStore(_session(arguments), arguments.out).runs())
+
+
+def _validate(arguments: argparse.Namespace) -> None:
+    """Sort the lines of all files in an inbox into OUT/valid and OUT/quarantine."""
+    lines = read_numbered_lines(_session(arguments), arguments.inbox)
+    sort_delivery(lines, arguments.out).summary().groupBy("verdict").sum("line_count").show()
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep a table current from Parquet files that land in an inbox."""
     define = STREAMS[arguments.job]
@@ -88,6 +115,32 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master)
 
 
+def _show_runs(runs: DataFrame) -> None:
+    shown = runs.select("run_id", "recorded_at", "model", "mse", "baseline_mse", "params")
+    shown.orderBy(runs["mse"].asc_nulls_last()).show(100, truncate=False)
+
+
+def _configured_job(arguments: argparse.Namespace) -> tuple[dict[str, Any], list[dict]]:
+    """The arguments of the staged job, and the parameter sets to sweep."""
+    config = json.loads(Path(arguments.config).read_text(encoding="utf-8"))
+    unknown = set(config) - {"files", "features", "model", "sku_limit", "sweep"}
+    if unknown:
+        raise SystemExit(f"Unknown keys in {arguments.config}: {sorted(unknown)}")
+    model = ModelConfig.of(config.get("model", {}))
+    parameter_sets = config.get("sweep", [model.params])
+    for params in parameter_sets:
+        regressor_for(model.with_params(params))
+    job = {
+        "files": RawFiles(**config["files"]),
+        "out_dir": arguments.out,
+        "feature_config": config.get("features", STANDARD_FEATURES),
+        "model_config": model,
+        "sku_limit": config.get("sku_limit"),
+        "resume": arguments.resume,
+    }
+    return job, parameter_sets
+
+
 def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments. Values are JSON, unless the option is one that takes text."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
@@ -106,25 +159,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
+        for argument in arguments:
+            added.add_argument(argument, **_ARGUMENTS[argument])
         return added
 
     command("list", _list_jobs)
-    run, forecast = command("run", _run), command("forecast", _forecast)
-    stream, ingest = command("stream", _stream), command("ingest", _ingest)
-
-    for each, jobs in ((run, JOBS), (stream, STREAMS)):
-        each.add_argument("job", choices=jobs, metavar="JOB")
-        each.add_argument("--data", required=True, help="folder of raw Parquet tables")
-        each.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    for each in (run, forecast, stream, ingest):
-        each.add_argument("--out", required=each is not run, help="folder for tables and models")
-    for each in (stream, ingest):
-        each.add_argument("--inbox", required=True, help="folder in which files land")
-        each.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-        each.add_argument("--files-per-batch", type=int)
-    forecast.add_argument("config", help="JSON file with files, features and model")
-    forecast.add_argument("--resume", action="store_true", help="reuse finished stages")
+    run = command("run", _run, "--data", "--set", "--save")
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--out", help=_ARGUMENTS["--out"]["help"])
+    command("forecast", _forecast, "config", "--out", "--resume", "--run-id")
+    command("sweep", _sweep, "config", "--out", "--resume")
+    command("runs", _list_runs, "--out")
+    command("validate", _validate, "--inbox", "--out")
+    pacing = ("--every", "--files-per-batch")
+    command("ingest", _ingest, "--inbox", "--out", *pacing)
+    stream = command("stream", _stream, "--data", "--inbox", "--out", "--set", *pacing)
+    stream.add_argument("job", choices=STREAMS, metavar="JOB")
     return parser

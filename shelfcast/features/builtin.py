@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.features.base import CATEGORICAL, NUMERIC, Feature, RowFeature
 from shelfcast.functions.dates import week_of_year
 from shelfcast.functions.pricing import is_promoted, log_price_ratio, price_ratio
+from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes
 from shelfcast.sources.workspace import materialize
 
 
@@ -90,17 +91,18 @@ class PromotedCount(Feature):
         self._counts: DataFrame | None = None
 
     def learn(self, history: DataFrame) -> PromotedCount:
-        """Count once and write the counts down.
+        """Count once, write the counts down and measure them.
 
-        Spark then knows their size before it plans the join, and need not shuffle the panel on
-        a handful of group keys to find out that they could have been broadcast.
+        A few large groups are then broadcast, and the panel is shuffled only if there are many.
         """
         promoted = history.where(is_promoted())
         if self.cutoff:
             promoted = promoted.where(F.col("date") <= self.cutoff)
         members = F.count_distinct(self.member).alias(self.output_column)
+        counts = materialize(promoted.groupBy(self.group).agg(members))
+        (size,) = counts.agg(lookup_bytes(self.group)).first()
         learned = copy.copy(self)
-        learned._counts = materialize(promoted.groupBy(self.group).agg(members))
+        learned._counts = broadcast_if_small(counts, size or 0)
         return learned
 
     def build(self, data: DataFrame) -> DataFrame:

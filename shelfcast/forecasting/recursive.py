@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
@@ -39,10 +39,7 @@ def forecast_recursively(
     steps = []
     for step, week in enumerate(ahead, 1):
         inputs = {
-            feature.output_column: sum(assumed[week - lag] for lag in feature.lags)
-            / len(feature.lags)
-            if week >= max(feature.lags)
-            else F.lit(0.0)
+            feature.output_column: _mean_before(assumed, week, feature.lags)
             for feature in _FEATURES.features
         }
         scored = model.predict(state.withColumns(inputs))
@@ -58,3 +55,10 @@ def forecast_recursively(
             )
         )
     return state.select(*sales.keys, F.inline(F.array(*steps)))
+
+
+def _mean_before(units: dict[int, Column], week: int, lags: range) -> Column:
+    """A demand feature's value in a week: 0, as in training, where it reaches before the grid."""
+    if week < max(lags):
+        return F.lit(0.0)
+    return sum(units[week - lag] for lag in lags) / len(lags)

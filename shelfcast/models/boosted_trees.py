@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import side_by_side
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, NoTrainRowsError, Regressor
 from shelfcast.models.category_codes import CategoryCodes
-from shelfcast.models.concurrency import side_by_side
 from shelfcast.models.tree_inputs import FEATURES, LABEL, WEIGHT, Cells, TreeInputs
 from shelfcast.models.tree_settings import PRESETS, TreeSettings
 from shelfcast.sources.files import join_path

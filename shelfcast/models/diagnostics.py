@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import side_by_side
 from shelfcast.config import ModelColumns
 from shelfcast.functions.grouping import per_level
 from shelfcast.models.base import Regressor
 from shelfcast.models.boosted_trees import TreeTrainer
-from shelfcast.models.concurrency import side_by_side
 from shelfcast.models.evaluation import Baseline, mean_squared_error
 from shelfcast.models.tree_settings import TreeSettings
 from shelfcast.operators.selection import Split

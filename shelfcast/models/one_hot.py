@@ -30,24 +30,27 @@ def one_hot_vocabulary(train: DataFrame, columns: ModelColumns) -> DataFrame:
     Each categorical column has a block of slots, one per non-null value in code-point order.
     Each numeric column follows with a single slot.
     """
-    text, nothing = (lambda name: F.col(name).cast("string")), F.lit(None).cast("string")
-    entries = [(text(name), text(name).isNotNull()) for name in columns.categorical]
-    entries += [(nothing, F.col(name) != 0) for name in columns.numeric]
-    uses = F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(block).alias("block"), value.alias("category"), used.alias("used"))
-                for block, (value, used) in enumerate(entries)
-            )
+    blocks = {name: block for block, name in enumerate(columns.predictors)}
+
+    def use_of(name: str) -> Column:
+        if name in columns.categorical:
+            category, used = F.col(name), F.col(name).isNotNull()
+        else:
+            category, used = F.lit(None), F.col(name) != 0
+        return F.struct(
+            F.lit(blocks[name]).alias("block"),
+            category.cast("string").alias("category"),
+            used.alias("used"),
         )
-    )
+
+    # A numeric column has its slot even if it is zero throughout.
     numeric_slots = small_table(
         train.sparkSession,
-        [(block, None, False) for block in range(len(columns.categorical), len(entries))],
+        [(blocks[name], None, False) for name in columns.numeric],
         "block int, category string, used boolean",
     )
     counts = (
-        train.select(uses)
+        train.select(F.inline(F.array(*map(use_of, blocks))))
         .where("used")
         .unionByName(numeric_slots)
         .groupBy("block", "category")

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import side_by_side
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, Regressor
-from shelfcast.models.concurrency import side_by_side
 from shelfcast.sources.files import join_path
 from shelfcast.sources.small_tables import collect_small
 

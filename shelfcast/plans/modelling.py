@@ -41,7 +41,7 @@ def train_and_forecast(
 ) -> DataFrame:
     """Fit one model for all series, by default boosted trees, and predict the inference weeks."""
     config = ModelConfig.of(config)
-    split = RetailData.at(spark, data_dir).featured().split(config, carry=LISTING_KEYS)
+    split = RetailData.at(spark, data_dir).featured().split(config, carry=(*LISTING_KEYS, "units"))
     return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
 
 

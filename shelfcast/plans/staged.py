@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES_KEYS
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.features.feature_set import FeatureConfig, FeatureSet
-from shelfcast.models.training import Forecast, fit_and_score, regressor_for
+from shelfcast.models.runs import RunStore
+from shelfcast.models.training import Forecast, fit_and_score, regressor_for, score
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.operators.selection import Split, skus_below, split_by_date
 from shelfcast.plans.dataset import RetailData
+from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import read_master_file
 from shelfcast.sources.stages import Stage, StageFolder
 from shelfcast.sources.tables import TABLE_COLUMNS
@@ -77,7 +79,7 @@ def data_stages(
     )
 
 
-def forecast_from_files(
+def split_from_files(
     spark: SparkSession,
     files: RawFiles,
     out_dir: str,
@@ -86,8 +88,8 @@ def forecast_from_files(
     *,
     sku_limit: int | None = None,
     resume: bool = False,
-) -> Forecast:
-    """Run the data stages, fit the configured model and save its predictions, all in ``out_dir``.
+) -> Split:
+    """Save all data stages in ``out_dir``, and return the train and inference sets.
 
     Both configurations are checked before any file is read. With ``resume``, the stages that an
     earlier attempt on the same files finished are reused; otherwise all are replaced.
@@ -96,11 +98,34 @@ def forecast_from_files(
     columns = features.model_columns(config)
     regressor_for(config)
 
-    folder = StageFolder(spark, out_dir, resume)
-    data = RetailData(partial(files.read, spark))
+    data, folder = RetailData(partial(files.read, spark)), StageFolder(spark, out_dir, resume)
     *_, train, inference = data_stages(data, features, config, folder, sku_limit)
-    split = Split(train.table, inference.table, columns)
-    return fit_and_score(split, config, folder.path("predictions"))
+    return Split(train.table, inference.table, columns)
+
+
+def forecast_from_files(
+    spark: SparkSession,
+    files: RawFiles,
+    out_dir: str,
+    feature_config: FeatureSet | FeatureConfig = STANDARD_FEATURES,
+    model_config: ModelConfig | Mapping[str, Any] = ModelConfig(),
+    *,
+    sku_limit: int | None = None,
+    resume: bool = False,
+    run_id: str | None = None,
+) -> Forecast:
+    """Run ``split_from_files``, fit the configured model, and save its predictions.
+
+    With the ``run_id`` of a run tracked in ``out_dir``, its model is used and nothing is fitted.
+    """
+    saved = RunStore(spark, out_dir).load_model(run_id) if run_id else None
+    split = split_from_files(
+        spark, files, out_dir, feature_config, model_config, sku_limit=sku_limit, resume=resume
+    )
+    path = join_path(out_dir, "predictions")
+    if saved:
+        return score(saved, split.inference, split.columns.target, path)
+    return fit_and_score(split, ModelConfig.of(model_config), path)
 
 
 def describe_stages(stages: Sequence[Stage]) -> DataFrame:

@@ -41,10 +41,16 @@ class StreamJob:
         self._maintain = maintain
 
     def start(
-        self, inbox: str, interval: str | None = None, files_per_batch: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
+        """Start or resume the stream; ``Progress`` explains the options."""
         lines = watch_lines(self.table.spark, inbox, self.source, files_per_batch)
-        return self._maintain(lines, self.table, Progress(self._checkpoint, interval))
+        progress = Progress(self._checkpoint, interval, state_partitions)
+        return self._maintain(lines, self.table, progress)
 
 
 def live_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> StreamJob:

@@ -36,5 +36,6 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def lookup_bytes(key_column: str) -> Column:
-    """Aggregate: the size of a lookup table from this text column to a number."""
-    return F.sum(F.coalesce(F.octet_length(key_column), F.lit(0)) + _ROW_OVERHEAD_BYTES)
+    """Aggregate: the size of a lookup table from this column to a number."""
+    key_bytes = F.octet_length(F.col(key_column).cast("string"))
+    return F.sum(F.coalesce(key_bytes, F.lit(0)) + _ROW_OVERHEAD_BYTES)

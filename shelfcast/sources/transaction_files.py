@@ -7,7 +7,7 @@ would stop Spark's CSV reader at its column limit, is just another row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import (
@@ -18,6 +18,7 @@ from shelfcast.functions.text import (
     null_if_missing,
 )
 from shelfcast.sources.tables import TRANSACTION_FIELDS
+from shelfcast.sources.workspace import materialize
 
 FILE_PATTERN = "transactions_*.csv"
 
@@ -80,3 +81,26 @@ def read_transaction_files(
     """
     text = spark.read.options(**file_selection(pattern, recursive)).text(str(folder))
     return parse_transaction_text(text, missing_text)
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(shard_name, line_no, line_text) for every line of every file in a folder, for validation.
+
+    A large file is read in blocks by many tasks. Lines are counted within their block, and then
+    shifted by the lengths of the blocks before it.
+    """
+    block = ["shard_name", "block_start"]
+    lines = materialize(
+        spark.read.text(str(folder)).select(
+            file_name().alias("shard_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("length"), F.max("place").alias("last"))
+    last_line_no = F.sum("length").over(Window.partitionBy("shard_name").orderBy("block_start"))
+    shifts = blocks.select(*block, (last_line_no - F.col("last")).alias("shift"))
+    return lines.join(shifts, block).select(
+        "shard_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.grouping import join_null_safe
-from shelfcast.sources.files import create_json, join_path, list_names, read_json
+from shelfcast.sources.files import create_json, exists, join_path, list_names, read_json
 from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.workspace import cached
 
@@ -48,13 +48,18 @@ class WeeklyTable:
         self.folder = str(folder)
         self._schema = schema
         self._period = period
+        self._last_seen = 0
 
     def revision(self) -> Revision:
         """The latest state; number 0 for a table that was never written."""
-        published = list_names(self.spark, join_path(self.folder, "revisions"))
-        if not published:
-            return Revision()
-        content = read_json(self.spark, join_path(self.folder, "revisions", published[-1]))
+        if not self._last_seen:
+            published = list_names(self.spark, join_path(self.folder, "revisions"))
+            if not published:
+                return Revision()
+            self._last_seen = int(published[-1].removesuffix(".json"))
+        while exists(self.spark, self._revision_path(self._last_seen + 1)):
+            self._last_seen += 1
+        content = read_json(self.spark, self._revision_path(self._last_seen))
         if content.pop(_PERIOD) != self._period:
             raise ValueError(f"The table in {self.folder} is not partitioned by {self._period}")
         return Revision(**content)
@@ -105,6 +110,9 @@ class WeeklyTable:
             if current.folders.get(period) != name
         ]
 
+    def _revision_path(self, number: int) -> str:
+        return join_path(self.folder, "revisions", f"{number:010d}.json")
+
     def _period_of(self) -> Column:
         start = F.trunc("date", self._period).cast("string")
         return F.coalesce(start, F.raise_error("A row of a weekly table has no date"))
@@ -144,5 +152,5 @@ class WeeklyTable:
             {**kept, **dict.fromkeys(self._periods_in(name), name)},
             [*base.labels, label] if label else base.labels,
         )
-        path = join_path(self.folder, "revisions", f"{number:010d}.json")
-        create_json(self.spark, path, {_PERIOD: self._period, **asdict(revision)})
+        content = {_PERIOD: self._period, **asdict(revision)}
+        create_json(self.spark, self._revision_path(number), content)

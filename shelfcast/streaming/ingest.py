@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.sources.tables import table_schema
 from shelfcast.sources.transaction_files import FILE_PATTERN, file_selection, parse_transaction_text
-from shelfcast.streaming.runtime import Progress
+from shelfcast.streaming.runtime import Progress, file_reader
 
 
 def ingest_files(
@@ -24,9 +24,7 @@ def ingest_files(
 
     Files have to appear whole: write them under another name, then rename them.
     """
-    reader = spark.readStream.options(**file_selection(pattern, recursive))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_reader(spark, files_per_batch).options(**file_selection(pattern, recursive))
     lines = parse_transaction_text(reader.text(str(landing)))
     return progress.applied_to(lines.writeStream.format("parquet")).start(str(target))
 

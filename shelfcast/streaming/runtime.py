@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shelfcast.operators.demand import clean_lines
 from shelfcast.sources.tables import table_schema
@@ -22,6 +23,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -29,25 +31,34 @@ class Progress:
     """Where a stream saves its progress (a shared folder of its own), and how it is paced.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without, it works through
-    what has arrived and ends, which suits a scheduler.
+    what has arrived and ends, which suits a scheduler. ``state_partitions`` counts only on the
+    first start, and defaults to the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def applied_to(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger)
 
 
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file.
+
+    By default Spark skips a file that is a week older than the newest, as a late delivery may be.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_lines(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The cleaned lines of Parquet files that land in a folder, laid out like the named table."""
-    reader = spark.readStream.schema(table_schema(table)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clean_lines(reader.parquet(str(folder)))
+    reader = file_reader(spark, files_per_batch).schema(table_schema(table))
+    return clean_lines(reader.parquet(str(folder), recursiveFileLookup=True))
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -78,18 +89,26 @@ def start_updates(
                 store(changed)
 
     writer = totals.writeStream.outputMode(mode).foreachBatch(process)
-    with _unless_set(totals.sparkSession, _STATE_ON_DISK):
-        return progress.applied_to(writer).start()
+    spark = totals.sparkSession
+    with _STARTING:
+        settings = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+        if progress.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(progress.state_partitions)
+        with _lent(spark, settings):
+            return progress.applied_to(writer).start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A query copies them when it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
+def _lent(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in lent:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from shelfcast.plans.data_quality import validate_shards
 from shelfcast.quality.deliveries import profile_master_files
 from shelfcast.sources.master_files import read_master_file
-from shelfcast.sources.transaction_files import read_transaction_files
+from shelfcast.sources.transaction_files import read_numbered_lines, read_transaction_files
 from tests.comparison import bag
 from tests.samples import FAULTY_LINES
 
@@ -55,6 +55,18 @@ def test_compressed_files_and_another_missing_marker(spark, tmp_path):
     assert bag(rows, "customer_id", "promo_cat", "discount") == {(None, "nan", None): 1}
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    files = {"long.csv": [f"line {n}" if n % 9 else "" for n in range(2000)], "short.tmp": ["x"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+
+    assert bag(read_numbered_lines(session, tmp_path)) == {
+        (name, number, line): 1 for name in files for number, line in enumerate(files[name], 1)
+    }
+
+
 def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
     assert read_transaction_files(spark, tmp_path).count() == 0
 

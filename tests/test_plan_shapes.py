@@ -25,6 +25,12 @@ def test_zero_weeks_are_made_after_every_shuffle_and_join(spark, chain_dir):
     assert "Exchange" not in after_expansion and "Join" not in after_expansion
 
 
+def test_features_never_shuffle_the_panel_on_a_few_group_keys(spark, chain_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert not shuffles(physical_plan(RetailData.at(session, chain_dir).featured().table))
+
+
 def test_filling_adds_neither_shuffle_nor_sort_to_weekly_demand(spark, chain_dir):
     plan = physical_plan(RetailData.at(spark, chain_dir).series().dense())
     assert shuffles(plan) == ["sku, store_id", "sku, store_id, date, promo_cat"]

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from shelfcast.cli import main
 from shelfcast.config import STANDARD_FEATURES
+from shelfcast.models.runs import RunStore
 from shelfcast.operators.selection import OverlappingRangesWarning
 from shelfcast.plans.catalog import JOBS, STREAMS
 from shelfcast.plans.sql import plain_sql
@@ -111,10 +112,34 @@ def test_the_command_line_forecasts_from_a_configuration_file(spark, files, tmp_
     assert {"sku", "store_id", "date", "_month_of_year", "prediction"} <= set(predictions.columns)
 
 
+def test_the_command_line_sweeps_and_reuses_a_run(spark, files, tmp_path, capsys):
+    config = {"files": asdict(files), "sweep": [{"n_estimators": 1}, {"n_estimators": 2}]}
+    (tmp_path / "job.json").write_text(json.dumps(config))
+    job = [str(tmp_path / "job.json"), "--out", str(tmp_path / "out"), "--resume"]
+
+    main(["sweep", *job])
+    first, second = RunStore(spark, tmp_path / "out").runs().orderBy("mse").collect()
+    capsys.readouterr()
+    main(["runs", "--out", str(tmp_path / "out")])
+    main(["forecast", *job, "--run-id", second.run_id])
+
+    listing, error = capsys.readouterr().out.split("Mean squared error: ")
+    assert listing.index(first.run_id) < listing.index(second.run_id)
+    assert float(error) == pytest.approx(second.mse)
+
+
+def test_the_command_line_validates_a_landing_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "transactions_1.csv").write_text("1,0,1,nan,nan,10\n1,0\n")
+    main(["validate", "--inbox", str(tmp_path / "in"), "--out", str(tmp_path)])
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert bag(quarantine) == {("transactions_1.csv", 2, "1,0", "field_count"): 1}
+
+
 def test_the_command_line_runs_a_job_with_options(spark, corner_shop_dir, tmp_path):
-    command = ["run", "stage_preview", "--data", corner_shop_dir, "--out", str(tmp_path)]
+    command = ["run", "stage_preview", "--data", corner_shop_dir, "--save", str(tmp_path)]
     main([*command, "--set", "rows=2"])
-    assert spark.read.parquet(str(tmp_path / "results" / "stage_preview")).count() == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 2
     with pytest.raises(SystemExit, match="no option 'colour'"):
         main([*command, "--set", "colour=red"])
 

@@ -1,5 +1,6 @@
 """Streams that are restarted between deliveries. All delivered lines are made up."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -32,7 +33,7 @@ def deliver(tmp_path):
 
     def run(job, rows):
         write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", job.source, rows)
-        job.start(inbox).awaitTermination()
+        job.start(inbox, state_partitions=2).awaitTermination()
         return job.table.read()
 
     return run
@@ -42,14 +43,16 @@ def fed(line_id, week_index, sku="1", store="10", sent_at=datetime(2021, 1, 12))
     return (line_id, sent_at, "1", week_index, sku, "nan", NAN, store)
 
 
-def test_files_are_ingested_once_across_restarts(spark, tmp_path):
+def test_files_of_any_age_are_ingested_once_across_restarts(spark, tmp_path):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
     command = ["ingest", "--inbox", str(inbox), "--out", str(out), "--files-per-batch", "1"]
     arrivals = (["transactions_9.csv", "transactions_a b.csv"], [], ["transactions_1.csv", "x.csv"])
-    for names in arrivals:
+    for age, names in enumerate(arrivals):
         for name in names:
             (inbox / name).write_text("\n".join(line or "" for line in FAULTY_LINES))
+            written = datetime(2021 - age, 1, 1).timestamp()
+            os.utime(inbox / name, (written, written))
         main(command)
 
     expected = read_transaction_files(spark, inbox)
@@ -75,6 +78,8 @@ def test_live_demand_survives_a_crash_between_sink_and_checkpoint(
     table = deliver(streams.live_demand(spark, messy_dir, tmp_path), feed[2::3] + feed[:1] * 500)
     assert_same_rows(table, run_sql(messy_dir, plain_sql("feed_demand")))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert len(list(tmp_path.glob("live_demand/progress/state/0/[0-9]*"))) == 2
 
 
 def test_promoted_members_count_once_over_all_batches(spark, corner_shop_dir, tmp_path, deliver):
