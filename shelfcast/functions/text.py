@@ -11,9 +11,11 @@ MISSING_TEXT = "nan"
 WHOLE_NUMBER = r"[+-]?[0-9]+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-# A field and the comma that ends it. Only a field wholly inside quotes may hold commas.
-_CSV_FIELD = r'("[^"]*"|[^,]*),'
-_QUOTED = r'\A"([^"]*)"\z'
+_CSV_FIELD = r"""(?x)
+    (?: " (?= [^"]* ", ) )?+     # an opening quote, if its partner ends the field
+    ( (?<=") [^"]* | [^,]* )     # the content, which may hold commas only after such a quote
+    "? ,
+"""
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -53,8 +55,7 @@ def whole_number(text: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """All fields of one CSV line, however many there are, without their enclosing quotes."""
-    delimited = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    unquoted = F.transform(delimited, lambda field: F.regexp_replace(field, _QUOTED, "$1"))
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 

@@ -28,11 +28,11 @@ from shelfcast.sources.files import join_path
 from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes, small_table
 from shelfcast.sources.workspace import materialize
 
-# A category's mean is drawn towards the overall mean as if by this many further rows.
+# A category's mean is drawn towards the median category's as if by this many further rows.
 _PRIOR_ROWS = 20
-# Bands are 1/40 of the target's standard deviation wide near the overall mean, and widen to a
-# quarter of their distance from it further out, where demand has a long tail.
-_LINEAR_SPAN = 0.1
+# About ten bands cover the middle four fifths of the categories. Further out, where demand has a
+# long tail, a band is a quarter as wide as its distance from the median.
+_LINEAR_SPAN = 0.3
 _BANDS_PER_SPAN = 4
 
 _BAND_SCHEMA = "source_column string, category string, band int"
@@ -43,7 +43,7 @@ class ColumnCode:
     """How one column is coded. ``listed`` is None if it is banded.
 
     Null and unseen categories share ``fallback``: null's own code if train had nulls, and
-    otherwise the code closest to average demand.
+    otherwise that of a category with typical demand.
     """
 
     listed: list[str | None] | None
@@ -68,7 +68,7 @@ class CategoryCodes:
         if not summaries:
             raise NoTrainRowsError()
 
-        lift = _standardised_lift(summaries[0])
+        lift = F.coalesce(*map(_lift, summaries))
         placed = totals.withColumns({"lift": lift, "band": _band(lift, max_codes)})
         narrow = [each.source_column for each in summaries if each.categories <= max_codes]
         is_narrow = F.col("source_column").isin(narrow)
@@ -126,33 +126,36 @@ def code_column(name: str) -> str:
 
 def _category_totals(train: DataFrame, columns: ModelColumns) -> DataFrame:
     levels = per_level({name: name for name in columns.categorical}, "source_column", "category")
-    target = F.col("_target")
     return (
         train.withColumn("_target", model_number(columns.target))
-        .select(target, levels)
+        .select("_target", levels)
         .groupBy("source_column", "category")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(target).alias("total"),
-            F.sum(target * target).alias("squares"),
-        )
+        .agg(F.count("*").alias("rows"), F.sum("_target").alias("total"))
     )
 
 
 def _column_summaries(totals: DataFrame) -> list[Row]:
-    """One row per categorical column; every one of them sums over all train rows."""
-    sums = (F.sum(name).alias(name) for name in ("rows", "total", "squares"))
+    """One row per categorical column, with its size and how its categories' means are spread."""
+    means = F.percentile_approx(F.col("total") / F.col("rows"), [0.0, 0.1, 0.5, 0.9, 1.0])
     summaries = totals.groupBy("source_column").agg(
-        F.count("*").alias("categories"), lookup_bytes("category").alias("lookup_bytes"), *sums
+        F.count("*").alias("categories"),
+        lookup_bytes("category").alias("lookup_bytes"),
+        means.alias("means"),
     )
     return sorted(summaries.collect())
 
 
-def _standardised_lift(overall: Row) -> Column:
-    """How far a category's mean lies from the overall mean, in standard deviations."""
-    mean = overall.total / overall.rows
-    deviation = math.sqrt(max(overall.squares / overall.rows - mean * mean, 0.0)) or 1.0
-    return (F.col("total") - F.col("rows") * mean) / (F.col("rows") + _PRIOR_ROWS) / deviation
+def _lift(summary: Row) -> Column:
+    """How far a category's mean lies from its column's median, in units of their usual spread.
+
+    Quantiles keep one extreme sale from squeezing all other categories into a single band. They
+    are approximate, so they are cut to a few digits to give the same codes on every run.
+    """
+    least, low, median, high, most = summary.means
+    spread = float(f"{high - low or most - least or 1:.2g}")
+    centre = spread * math.floor(100 * median / spread) / 100
+    lift = (F.col("total") - F.col("rows") * centre) / (F.col("rows") + _PRIOR_ROWS) / spread
+    return F.when(F.col("source_column") == summary.source_column, lift)
 
 
 def _band(lift: Column, max_codes: int) -> Column:

@@ -39,19 +39,18 @@ def field_text(fields: Column, name: str) -> Column:
 
 def typed_fields(fields: Column, missing_text: str = MISSING_TEXT) -> list[Column]:
     """The six columns of the transaction schema, by position. Further fields are ignored."""
-    readers = {
-        "string": lambda text: null_if_missing(text, missing_text),
-        "double": decimal_number,
-    }
-    return [
-        readers[kind](field_text(fields, name)).alias(name)
-        for name, kind in TRANSACTION_FIELDS.items()
-    ]
+    columns = []
+    for name, kind in TRANSACTION_FIELDS.items():
+        text = null_if_missing(field_text(fields, name), missing_text)
+        columns.append((decimal_number(text) if kind == "double" else text).alias(name))
+    return columns
 
 
 def file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def file_selection(pattern: str, recursive: bool) -> dict[str, str | bool]:

@@ -10,6 +10,7 @@ from shelfcast.config import ModelColumns
 from shelfcast.models import FittedModel
 from shelfcast.models.base import NoTrainRowsError
 from shelfcast.models.boosted_trees import BoostedTrees, TreeTrainer
+from shelfcast.models.category_codes import CategoryCodes
 from shelfcast.models.evaluation import mean_squared_error
 from shelfcast.models.tree_inputs import FEATURES
 from shelfcast.sources.small_tables import small_table
@@ -81,6 +82,17 @@ def test_many_categories_are_banded_and_few_are_listed(model):
     assert codes.bands.count() == 200
 
 
+def test_one_huge_sale_does_not_flatten_the_bands_of_all_stores(spark, train):
+    spiked = train.union(small_table(spark, [("0", "summer", "x", 1.0, 10**7)], ROWS))
+    bands = CategoryCodes.fit(spiked, COLUMNS, max_codes=64).bands.collect()
+    weak, strong = (
+        [row.band for row in bands if int(row.category) % 3 == kind and row.category != "0"]
+        for kind in (0, 1)
+    )
+    assert max(weak) < min(strong)
+    assert max(row.band for row in bands) == 31 > max(strong)
+
+
 def test_renaming_ids_and_reshuffling_rows_changes_no_prediction(train, model):
     renamed = train.withColumn("store", F.md5("store")).repartition(5)
     other = BoostedTrees(max_depth=3, n_estimators=5).fit(renamed, COLUMNS)

@@ -1,5 +1,6 @@
 import math
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def test_csv_fields(check):
     check(text.csv_fields, "string", cases)
 
 
+def test_csv_fields_of_every_short_line(check):
+    def by_hand(line):
+        closing = line.find('"', 1)
+        if line.startswith('"') and closing > 0 and line[closing + 1 : closing + 2] in ("", ","):
+            field, rest = line[1:closing], line[closing + 1 :]
+        else:
+            field = line.partition(",")[0]
+            rest = line[len(field) :]
+        return [field, *by_hand(rest[1:])] if rest else [field]
+
+    lines = ("".join(chars) for length in range(8) for chars in product('a,"', repeat=length))
+    check(text.csv_fields, "string", {line: by_hand(line) for line in lines})
+
+
 def test_wildcards_take_all_else_literally(check):
     cases = {"a_1.csv": True, "a_.csv": True}
     cases |= {"a_1xcsv": False, "A_1.csv": False, "a_1.csv\n": False}
