@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES_KEYS
 from shelfcast.functions.grouping import sum_if
 from shelfcast.functions.pricing import discount_or_zero, is_promoted, log_price_ratio
-from shelfcast.operators.dimensions import memberships
-from shelfcast.operators.grid import WEEK
+from shelfcast.operators.dimensions import attach_hierarchies, memberships
+from shelfcast.operators.grid import WEEK, GridSales
 from shelfcast.operators.series import OPENS_SERIES, WeeklySeries
 
 # What is totalled over a set of series: their number, their usual weekly units, and how many of
@@ -64,20 +64,21 @@ def elasticity_by_sku(sales: DataFrame) -> DataFrame:
     )
 
 
-def promotion_pressure(panel: WeeklySeries) -> DataFrame:
+def promotion_pressure(sales: GridSales, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The share of a subclass's skus that is on promotion, for every region and week."""
     market = ("region_id", "subclass")
-    # Besides its promoted dates, every sku is listed under a null date. One distinct count then
+    # Besides its promoted dates, every series is listed under a null date. One distinct count then
     # gives both the promoted skus of each week and the size of the whole range.
     dates = F.array(F.when(is_promoted(), F.col("date")), F.lit(None))
+    sightings = sales.rows.select(*sales.keys, F.explode(F.array_distinct(dates)).alias("date"))
     counts = (
-        panel.rows.dropna(subset=market)
-        .select(*market, "sku", F.explode(F.array_distinct(dates)).alias("date"))
+        attach_hierarchies(sightings.distinct(), stores, products)
+        .dropna(subset=market)
         .groupBy(*market, "date")
         .agg(F.count_distinct("sku").alias("promoted_skus"))
         .withColumn("sku_count", F.max("promoted_skus").over(Window.partitionBy(*market)))
     )
-    weeks = WeeklySeries.of(counts, panel.grid, market, {"promoted_skus": 0}).dense()
+    weeks = WeeklySeries.of(counts, sales.grid, market, {"promoted_skus": 0}).dense()
     share = F.col("promoted_skus") / F.col("sku_count")
     return weeks.withColumn("promoted_share", share).select(
         *market, "date", "sku_count", "promoted_skus", "promoted_share"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.models.runs import RunStore
-from shelfcast.models.training import regressor_for
+from shelfcast.models.training import checked_config
 from shelfcast.models.tuning import sweep
 from shelfcast.plans.catalog import JOBS, STREAMS
 from shelfcast.plans.staged import RawFiles, forecast_from_files, split_from_files
@@ -129,7 +129,7 @@ def _configured_job(arguments: argparse.Namespace) -> tuple[dict[str, Any], list
     model = ModelConfig.of(config.get("model", {}))
     parameter_sets = config.get("sweep", [model.params])
     for params in parameter_sets:
-        regressor_for(model.with_params(params))
+        checked_config(model.with_params(params))
     job = {
         "files": RawFiles(**config["files"]),
         "out_dir": arguments.out,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ class Forecast:
 
 
 def regressor_for(config: ModelConfig) -> Regressor:
-    """The configured model. Unknown model and parameter names fail here, before any work."""
+    """The configured model."""
     model = config.model
     if isinstance(model, str):
         return BoostedTrees(model, **config.params)
@@ -45,6 +47,13 @@ def regressor_for(config: ModelConfig) -> Regressor:
     raise ValueError(f"{model!r} is not a model name, a Regressor or an MLlib estimator")
 
 
+def checked_config(config: ModelConfig | Mapping[str, Any]) -> ModelConfig:
+    """Read a configuration, and fail now on an unknown model or parameter, not after hours."""
+    config = ModelConfig.of(config)
+    regressor_for(config)
+    return config
+
+
 def fit_and_score(split: Split, config: ModelConfig, path: str | None = None) -> Forecast:
     """Fit the configured model on the train rows and ``score`` the inference rows."""
     regressor = regressor_for(config)

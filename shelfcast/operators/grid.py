@@ -73,6 +73,7 @@ class GridSales:
             day.alias("date"),
             whole_weeks(F.datediff(day, F.lit(grid.start))).alias(WEEK),
             on_grid.cast("bigint").alias("units"),
+            F.when(on_grid, F.col("discount")).alias("discount"),
         )
         return GridSales(rows, grid, SERIES_KEYS)
 

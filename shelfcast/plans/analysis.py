@@ -62,7 +62,8 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_promoted_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each subclass that is on promotion, by region and week."""
-    return promotions.promotion_pressure(RetailData.at(spark, data_dir).panel(categories=False))
+    data = RetailData.at(spark, data_dir)
+    return promotions.promotion_pressure(data.sales(), data.stores, data.products)
 
 
 def cannibalisation_effect(spark: SparkSession, data_dir: str) -> DataFrame:

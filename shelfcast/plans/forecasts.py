@@ -18,7 +18,7 @@ from shelfcast.models.intervals import WithIntervals
 from shelfcast.models.training import regressor_for
 from shelfcast.operators.calendar import attach_week_start
 from shelfcast.plans.dataset import RetailData
-from shelfcast.sources.workspace import materialize, save_output
+from shelfcast.sources.workspace import save_output
 
 _TREES = regressor_for(STANDARD_MODEL)
 
@@ -82,7 +82,7 @@ def discount_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
     """The last known weeks, forecast one after the other from the demand before them."""
-    sales = RetailData.at(spark, data_dir).series(categories=False).transform(materialize)
+    sales = RetailData.at(spark, data_dir).series(categories=False)
     return forecast_recursively(sales, _TREES, sales.grid.last_week - horizon, horizon)
 
 

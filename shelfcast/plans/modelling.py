@@ -19,7 +19,7 @@ from shelfcast.models.base import PREDICTION
 from shelfcast.models.linear import LeastSquares
 from shelfcast.models.per_group import PerGroup
 from shelfcast.models.runs import RunStore
-from shelfcast.models.training import fit_and_score, regressor_for, score
+from shelfcast.models.training import checked_config, fit_and_score, regressor_for, score
 from shelfcast.models.tree_settings import PRESETS
 from shelfcast.operators.selection import split_by_date
 from shelfcast.plans.dataset import RetailData
@@ -40,7 +40,7 @@ def train_and_forecast(
     spark: SparkSession, data_dir: str, config: ModelConfig | Mapping[str, Any] = ModelConfig()
 ) -> DataFrame:
     """Fit one model for all series, by default boosted trees, and predict the inference weeks."""
-    config = ModelConfig.of(config)
+    config = checked_config(config)
     split = RetailData.at(spark, data_dir).featured().split(config, carry=(*LISTING_KEYS, "units"))
     return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
 

@@ -14,7 +14,7 @@ from shelfcast.columns import SERIES_KEYS
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.features.feature_set import FeatureConfig, FeatureSet
 from shelfcast.models.runs import RunStore
-from shelfcast.models.training import Forecast, fit_and_score, regressor_for, score
+from shelfcast.models.training import Forecast, checked_config, fit_and_score, score
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.operators.selection import Split, skus_below, split_by_date
@@ -94,10 +94,8 @@ def split_from_files(
     Both configurations are checked before any file is read. With ``resume``, the stages that an
     earlier attempt on the same files finished are reused; otherwise all are replaced.
     """
-    features, config = FeatureSet.of(feature_config), ModelConfig.of(model_config)
+    features, config = FeatureSet.of(feature_config), checked_config(model_config)
     columns = features.model_columns(config)
-    regressor_for(config)
-
     data, folder = RetailData(partial(files.read, spark)), StageFolder(spark, out_dir, resume)
     *_, train, inference = data_stages(data, features, config, folder, sku_limit)
     return Split(train.table, inference.table, columns)

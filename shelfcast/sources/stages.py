@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,6 +53,7 @@ class StageFolder:
     A receipt written after the rows marks a stage as finished, and names the build of its parent
     and the settings that it was made from. With ``resume``, a stage is reused only while both
     still hold, so half-written, outdated and differently configured stages are all rebuilt.
+    Without ``resume``, the job makes a fresh start, which at once outdates all earlier stages.
     """
 
     def __init__(self, spark: SparkSession, folder: str, resume: bool = False) -> None:
@@ -62,6 +64,17 @@ class StageFolder:
     def path(self, name: str) -> str:
         return join_path(self._folder, name)
 
+    @cached_property
+    def _start(self) -> str:
+        """The latest fresh start, which stands in as the parent of stages that have none."""
+        starts = join_path(self._folder, "_starts")
+        earlier = list_names(self._spark, starts)
+        if self._resume and earlier:
+            return earlier[-1]
+        name = f"{len(earlier):010d}-{uuid.uuid4().hex}"
+        create_json(self._spark, join_path(starts, name), {})
+        return name
+
     def stage(
         self,
         name: str,
@@ -71,7 +84,7 @@ class StageFolder:
     ) -> Stage:
         """The stage ``name``. ``build`` is called only if it has to be written."""
         receipt_path = join_path(self.path(name), _RECEIPT)
-        origin = {"parent": parent.build_id if parent else None, "settings": settings}
+        origin = {"parent": parent.build_id if parent else self._start, "settings": settings}
         if self._resume and exists(self._spark, receipt_path):
             receipt = read_json(self._spark, receipt_path)
             if receipt["origin"] == origin:

@@ -41,7 +41,7 @@ def files(tmp_path_factory):
 
 
 def written(folder):
-    return {stage.name: set(stage.glob("*.parquet")) for stage in folder.iterdir()}
+    return {stage.name: set(stage.glob("*.parquet")) for stage in folder.glob("[a-z]*")}
 
 
 def test_every_stage_is_saved_on_the_way_to_the_forecast(spark, files, messy_dir, tmp_path):

@@ -49,6 +49,16 @@ def test_a_stage_is_reused_only_while_parent_and_settings_hold(spark, tmp_path):
     assert resumed.stage("child", lambda: rebuilt.table, rebuilt, "b").table.count() == 5
 
 
+def test_resuming_never_reaches_back_before_a_fresh_start(spark, tmp_path):
+    StageFolder(spark, tmp_path).stage("demand", lambda: spark.range(1))
+    with pytest.raises(PySparkException):
+        StageFolder(spark, tmp_path).stage("demand", lambda: spark.table("missing"))
+
+    resumed = StageFolder(spark, tmp_path, resume=True).stage("demand", lambda: spark.range(2))
+
+    assert not resumed.reused and resumed.table.count() == 2
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     root = workspace.shared_folder(spark).removeprefix("file:")
