@@ -1 +1 @@
-"""Descriptive analyses of demand. Zero weeks count in them, but are never generated as rows."""
+"""Descriptive analyses of demand. A series' zero weeks count, but never become rows."""

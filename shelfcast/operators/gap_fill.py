@@ -42,8 +42,16 @@ def fill_gaps(
     *,
     fill: Mapping[str, Any] = NOTHING_SOLD,
     grid: WeekGrid | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """A row for each week of each of the ``sales_series``. Dates between grid weeks are lost."""
+    """A row for each week of each of the ``sales_series``. Dates between grid weeks are lost.
+
+    Spark sizes tasks by the sales that they read, not by the zero weeks that they write. Where
+    sales are very sparse, name the number of ``tasks`` to share the series among.
+    """
+    grid = grid or WeekGrid.spanning(sales, date_column)
+    if tasks:
+        sales = sales.repartition(tasks, product_column, location_column)
     return sales_series(
         sales, date_column, product_column, location_column, fill=fill, grid=grid
     ).dense()

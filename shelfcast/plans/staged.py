@@ -61,7 +61,7 @@ def data_stages(
     """
     demand = folder.stage("demand", data.demand)
     yield demand
-    filled = folder.stage("filled", lambda: fill_gaps(demand.table), demand)
+    filled = folder.stage("filled", lambda: _fill_on_all_cores(demand.table), demand)
     yield filled
     panel = folder.stage(
         "panel", lambda: attach_hierarchies(filled.table, data.stores, data.products), filled
@@ -79,6 +79,11 @@ def data_stages(
     )
 
 
+def _fill_on_all_cores(demand: DataFrame) -> DataFrame:
+    cores = demand.sparkSession.sparkContext.defaultParallelism
+    return fill_gaps(demand, tasks=max(cores, len(demand.inputFiles())))
+
+
 def split_from_files(
     spark: SparkSession,
     files: RawFiles,

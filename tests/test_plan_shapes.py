@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.plans import analysis, data_quality, diagnosis, feature_tables, forecasts
 from shelfcast.plans.dataset import RetailData
+from shelfcast.sources.workspace import materialize
 
 
 def physical_plan(table):
@@ -38,6 +40,12 @@ def test_filling_adds_neither_shuffle_nor_sort_to_weekly_demand(spark, chain_dir
     assert re.search(r"HashAggregate.*partial_count", plan)
 
 
+def test_sparse_sales_can_be_filled_by_many_tasks_in_one_shuffle(spark, chain_dir):
+    filled = fill_gaps(materialize(RetailData.at(spark, chain_dir).demand()), tasks=5)
+    assert shuffles(physical_plan(filled)) == ["sku, store_id"]
+    assert len(materialize(filled).inputFiles()) == 5
+
+
 def test_lag_features_reuse_the_partitioning_of_the_series(spark, chain_dir):
     plan = physical_plan(feature_tables.custom_feature_recent_demand(spark, chain_dir))
     assert shuffles(plan) == ["sku, store_id", "sku, store_id, date"]
