@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.workspace import materialize
@@ -14,15 +14,18 @@ from shelfcast.sources.workspace import materialize
 _ROW_BITS = 33
 
 
-def number_rows(table: DataFrame, order_by: Sequence[str], output_column: str) -> DataFrame:
+def number_rows(
+    table: DataFrame,
+    order_by: Sequence[str | Column],
+    output_column: str,
+    save: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add each row's position in the given order, from 0 and without holes.
 
     Rows are sorted into ranges and numbered within them; only one count per range is collected.
-    The ranges are written down first, so a retried task cannot draw their borders differently.
+    ``save`` writes the ranges down first, so a retried task cannot draw their borders differently.
     """
-    ranges = materialize(
-        table.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id())
-    )
+    ranges = save(table.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(ranges.groupBy(range_no).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
