@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import batches
@@ -73,9 +73,8 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     key, tie = spare_name(pieces, "key"), spare_name(pieces, "tie")
-    keyed = materialize(
-        pieces.withColumns({key: F.monotonically_increasing_id(), tie: F.xxhash64(*_hashable(pieces))})
-    )
+    marks = {key: F.monotonically_increasing_id(), tie: F.xxhash64(*_hashable(pieces))}
+    keyed = materialize(pieces.withColumns(marks))
     length = F.col(length_column)
     size = F.when(length.between(1, capacity), length.cast("int")).otherwise(
         F.raise_error(f"Every length must be from 1 to {capacity}")
@@ -92,7 +91,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["token_ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
@@ -120,7 +119,9 @@ class _Round:
         self._floor = min(floors)
         self._pieces_per_opened = capacity // longest
         unmatched = max(-self._floor, 0)
-        self.opened = min(_least_needed(sizes, capacity), -(-unmatched // self._pieces_per_opened))
+        # Sequences are opened only for the longer pieces, as short ones may yet fill their gaps.
+        needed = _least_needed([row for row in sizes if 2 * row.size >= longest], capacity)
+        self.opened = min(needed, -(-unmatched // self._pieces_per_opened))
 
     @classmethod
     def of(cls, entries: DataFrame, capacity: int) -> _Round | None:
@@ -136,14 +137,16 @@ class _Round:
         before = F.col("depth") + (F.col("rank") - F.col("first")) * F.col("change")
         after = before + F.col("change")
         # No piece reaches down to the floor, so the levels from there on are not made.
-        low, high = F.greatest(F.least(before, after), F.lit(self._floor)), F.greatest(before, after)
+        low = F.greatest(F.least(before, after), F.lit(self._floor))
+        high = F.greatest(before, after)
         levels = (
             ranked.join(runs, ["is_piece", "size"])
             .where(low < high)
             .withColumn("level", F.explode(F.sequence(low + 1, high)))
         )
         sweep = Window.partitionBy("level").orderBy("rank")
-        swept = levels.withColumns({"gap": F.lag("key").over(sweep), "room": F.lag("size").over(sweep)})
+        successor = {"gap": F.lag("key").over(sweep), "room": F.lag("size").over(sweep)}
+        swept = levels.withColumns(successor)
         # The pieces without a gap lie on the levels 0, -1, -2, ..., longest first.
         new = F.call_function("div", -F.col("level"), F.lit(self._pieces_per_opened))
         return swept.where("is_piece").select(
@@ -198,5 +201,5 @@ def _left_over(settled: DataFrame) -> DataFrame:
     )
 
 
-def _hashable(table: DataFrame) -> list:
+def _hashable(table: DataFrame) -> list[Column]:
     return [table[place] for place, (_, kind) in enumerate(table.dtypes) if "map<" not in kind]
