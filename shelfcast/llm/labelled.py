@@ -72,7 +72,8 @@ def draw_sample(
         for each in (0, 1)
     )
     size = F.octet_length("text")
-    earlier = Window.partitionBy(label).orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(label).orderBy(draw, "text")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fits = (F.sum(size).over(earlier) <= bounds.bytes_per_class) & (
         F.count("*").over(earlier) <= bounds.rows_per_class
     )

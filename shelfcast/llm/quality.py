@@ -25,17 +25,19 @@ Curve = tuple[tuple[float, float], ...]
 SEGMENT_BYTES = 1024
 LEVEL = 3
 
-# Added to a text's length, so that a few bytes of difference say little about a very short one.
-_DAMPING_BYTES = 256
+# Every text counts as if it had this many more bytes of typical text, since a few bytes of
+# difference say little about a very short one.
+_PRIOR_BYTES = 200
 _CALIBRATE_ON_EVERY = 3
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """``curve`` turns a text's advantage, which is 0 for an empty one, into a probability."""
+    """``curve`` turns a text's advantage into a probability. An empty text is ``typical``."""
 
     bad_dictionary: bytes
     good_dictionary: bytes
+    typical: float = 0.0
     curve: Curve = ((-1.0, 0.0), (1.0, 1.0))
 
     def advantage(self, texts: pa.Array) -> np.ndarray:
@@ -46,13 +48,10 @@ class CompressionClassifier:
             ).compress
             for content in (self.bad_dictionary, self.good_dictionary)
         )
-        return np.array(
-            [
-                sum(len(bad(part)) - len(good(part)) for part in _segments([text]))
-                / (len(text) + _DAMPING_BYTES)
-                for text in _as_bytes(texts)
-            ]
-        )
+        contents = _as_bytes(texts)
+        saved = [sum(len(bad(part)) - len(good(part)) for part in _segments([c])) for c in contents]
+        sizes = np.array([len(content) for content in contents])
+        return (np.array(saved) + self.typical * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """A slight tilt keeps texts in order where the curve is flat."""
@@ -72,7 +71,8 @@ def train_quality(
 
     With fewer than two examples of a class, every text scores the share of good labels.
     """
-    return fit_quality(draw_sample(docs, labels, label_column, bounds, text_column), dictionary_bytes)
+    sample = draw_sample(docs, labels, label_column, bounds, text_column)
+    return fit_quality(sample, dictionary_bytes)
 
 
 def fit_quality(sample: LabelledSample, dictionary_bytes: int) -> TextClassifier:
@@ -83,8 +83,9 @@ def fit_quality(sample: LabelledSample, dictionary_bytes: int) -> TextClassifier
     unseen = np.concatenate([rows[::_CALIBRATE_ON_EVERY] for rows in members])
     seen = (sample.texts.take(np.setdiff1d(rows, unseen)) for rows in members)
     model = CompressionClassifier(*(_dictionary(texts, dictionary_bytes) for texts in seen))
-    advantages = model.advantage(sample.texts.take(unseen))
-    return replace(model, curve=_isotonic(advantages, sample.labels[unseen], sample.share))
+    texts, labels = sample.texts.take(unseen), sample.labels[unseen]
+    model = replace(model, typical=float(np.median(model.advantage(texts))))
+    return replace(model, curve=_isotonic(model.advantage(texts), labels, sample.share))
 
 
 def _as_bytes(texts: pa.Array) -> list[bytes]:

@@ -27,9 +27,12 @@ from shelfcast.llm.labelled import (
 )
 from shelfcast.llm.word_windows import WordWindows
 
+Batch = tuple[WordWindows, np.ndarray]
+
 INPUTS = ("word", "character")
 
 _WINDOWS_AT_ONCE = 256
+_BATCHES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class NetworkSettings:
 
     Each input keeps the ``common`` most frequent features of the sample and up to ``telling`` more
     whose G statistic against the label reaches ``significance``. Others are embedded as zeros.
+    Training ends after ``steps`` batches or ``epochs`` passes, whichever comes first.
     """
 
     window: int = 32
@@ -46,15 +50,16 @@ class NetworkSettings:
     hidden: int = 8
     common: int = 128
     telling: int = 4096
-    significance: float = 16.0
+    significance: float = 10.83
     steps: int = 240
+    epochs: int = 10
     batch_bytes: int = 64 * 1024
     learning_rate: float = 0.02
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
-            raise ValueError("stride must be from 1 to the window length, or words would be skipped")
+            raise ValueError("stride must be from 1 to the window length, or words are skipped")
 
 
 class ToxicityNetwork:
@@ -86,7 +91,8 @@ class ToxicityNetwork:
         slope, intercept = self.weights["calibration"]
         errors = (importance * (sigmoid(slope * evidence + intercept) - labels)).astype(table.dtype)
         gradients, d_inputs = backward(np.repeat(errors * slope, windows.counts) * shares)
-        d_table = _sum_rows(d_inputs.mT.reshape(-1, table.shape[1]), windows.steps.ravel(), len(table))
+        d_rows = d_inputs.mT.reshape(-1, table.shape[1])
+        d_table = _sum_rows(d_rows, windows.steps.ravel(), len(table))
         gradients["calibration"] = np.array([errors @ evidence, errors.sum()])
         return gradients | embedding_gradients(d_table)
 
@@ -141,12 +147,13 @@ def fit_toxicity(sample: LabelledSample, settings: NetworkSettings) -> TextClass
     importance = 0.5 * len(batches) / np.bincount(sample.labels)
     means = {name: np.zeros_like(weight) for name, weight in network.weights.items()}
     squares = dict.fromkeys(network.weights, 0.0)
-    for step, pick in enumerate(random.permutation(settings.steps) % len(batches), start=1):
+    n_steps = min(settings.steps, settings.epochs * len(batches))
+    for step, pick in enumerate(random.permutation(n_steps) % len(batches), start=1):
         windows, labels = batches[pick]
-        rate = settings.learning_rate * min(1, 2 - 2 * (step - 1) / settings.steps)
+        rate = settings.learning_rate * min(1, 2 - 2 * (step - 1) / n_steps)
         rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in network.gradients(windows, labels, importance[labels]).items():
-            # An embedding table shares one scale, or rare features would learn single texts by heart.
+            # An embedding table shares one scale, or rare features would learn texts by heart.
             square = np.square(gradient).max(initial=0) if name in INPUTS else np.square(gradient)
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.01 * (square - squares[name])
@@ -156,9 +163,7 @@ def fit_toxicity(sample: LabelledSample, settings: NetworkSettings) -> TextClass
 
 
 def _initial_network(
-    batches: list[tuple[WordWindows, np.ndarray]],
-    settings: NetworkSettings,
-    random: np.random.Generator,
+    batches: list[Batch], settings: NetworkSettings, random: np.random.Generator
 ) -> ToxicityNetwork:
     """A random network with one path from the features' log-count ratios to its verdict.
 
@@ -179,26 +184,37 @@ def _initial_network(
 
 
 def _vocabulary(
-    batches: list[tuple[WordWindows, np.ndarray]], name: str, settings: NetworkSettings
+    batches: list[Batch], name: str, settings: NetworkSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """An input's features, and the log of how much likelier each telling one is in a toxic text."""
-    partial = []
-    for windows, labels in batches:
-        texts, features = windows.per_text(*windows.features()[name])
-        distinct, numbers, counts = np.unique(features, return_inverse=True, return_counts=True)
-        partial.append((distinct, np.int32(counts), np.int32(np.bincount(numbers, labels[texts]))))
-    features, *columns = map(np.concatenate, zip(*partial, strict=True))
-    encoded = pa.array(features).dictionary_encode()
-    seen, toxic = (np.bincount(encoded.indices.to_numpy(), column) for column in columns)
-
-    share = np.concatenate([labels for _, labels in batches]).mean()
-    observed, expected = np.stack([seen - toxic, toxic]), np.outer([1 - share, share], seen)
+    features, observed = _text_counts(batches, name)
+    share, seen = np.concatenate([labels for _, labels in batches]).mean(), observed.sum(axis=0)
+    expected = np.outer([1 - share, share], seen)
     surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     ratios = np.diff(np.log((observed + 1) / (expected + 1)), axis=0)[0]
     significant = surprise >= settings.significance
     telling = np.argsort(-surprise, kind="stable")[: min(settings.telling, significant.sum())]
     kept = np.union1d(telling, np.argsort(-seen, kind="stable")[: settings.common])
-    return encoded.dictionary.to_numpy()[kept], (np.maximum(ratios - 1, 0) * significant)[kept]
+    return features[kept], (np.maximum(ratios - 1, 0) * significant)[kept]
+
+
+def _text_counts(batches: list[Batch], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The features found in more than one text, and in how many clean and toxic ones."""
+    features, counts = np.empty(0, np.uint64), np.empty((0, 2), np.int64)
+    for start in range(0, len(batches), _BATCHES_AT_ONCE):
+        found, classes = [], []
+        for windows, labels in batches[start : start + _BATCHES_AT_ONCE]:
+            texts, own = windows.per_text(*windows.features()[name])
+            found.append(own)
+            classes.append(labels[texts])
+        # Features are numbered as they first appear, so the known ones keep their places.
+        encoded = pa.array(np.concatenate([features, *found])).dictionary_encode()
+        cells = 2 * encoded.indices.to_numpy()[len(features) :] + np.concatenate(classes)
+        more = np.bincount(cells, minlength=2 * len(encoded.dictionary)).reshape(-1, 2)
+        more[: len(counts)] += counts
+        features, counts = encoded.dictionary.to_numpy(), more
+    repeated = counts.sum(axis=1) > 1
+    return features[repeated], counts[repeated].T
 
 
 def _add_odds(logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Texts as a recurrent network reads them: overlapping windows of words, and each word's features."""
+"""Texts as a recurrent network reads them: overlapping windows of words, and their features."""
 
 from __future__ import annotations
 

@@ -98,7 +98,8 @@ def test_the_sample_is_bounded_per_class_and_repeatable(spark):
     labels = labels_table(spark, [*labels, (0, 0), (1, None), (2, 7), (None, 1), (999, 1)])
     bounds = SampleBounds(rows_per_class=30, bytes_per_class=400, bytes_per_text=100)
     first, second = (
-        draw_sample(documents(spark, rows, parts), labels, "toxic", bounds, "text") for parts in (1, 4)
+        draw_sample(documents(spark, rows, partitions), labels, "toxic", bounds, "text")
+        for partitions in (1, 4)
     )
     assert np.bincount(first.labels).tolist() in ([30, 13], [29, 13])
     assert first.share == pytest.approx(0.1)
