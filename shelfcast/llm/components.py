@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.joins import salted_lookup
 from shelfcast.llm.scratch import Save
 
 
@@ -19,10 +20,11 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     edges = save(ends.toDF("high", "low").where(high != low).distinct())
     while not _are_stars(edges):
         # Large star: a node's larger neighbours move to its smallest one.
-        moved = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
-        edges = moved.select("high", F.coalesce(least, low).alias("low"))
+        smallest = _least_neighbours(edges).toDF("low", "least")
+        moved = salted_lookup(edges, smallest, "low", spread_by="high", how="left")
+        edges = save(moved.select("high", F.coalesce(least, low).alias("low")))
         # Small star: so do the node itself and its smaller neighbours.
-        moved = edges.join(_least_neighbours(edges), "high")
+        moved = salted_lookup(edges, _least_neighbours(edges), "high", spread_by="low")
         edges = moved.select(F.when(low == least, high).otherwise(low), least)
         edges = save(edges.toDF("high", "low").distinct())
     return edges.toDF("node", "component")

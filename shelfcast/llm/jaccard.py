@@ -7,8 +7,8 @@ shingles. The classes are exact, yet a family of near copies never costs all its
 1. Under each prefix shingle, every group is tried against one leader. That connects most families.
 2. All other candidates are then tried, except those that the first step already connected.
 
-Joins on a hot shingle or text are plain lookups, which adaptive execution splits. The one join that
-pairs rows with each other is cut into tiles.
+Lookups by class and by text are salted. Other lookup tables are written down first, which lets
+adaptive execution split their hot keys. The join that pairs rows with each other is cut into tiles.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import content_digest, document_id, id_and_text, readable_text
-from shelfcast.llm.joins import one_row_per_key
+from shelfcast.llm.joins import one_row_per_key, salted_lookup
 from shelfcast.llm.prefixes import BITMAP_WORDS, BLOCK_BYTES, Similarity, prefix_table
 from shelfcast.llm.scratch import Save, scratch_tables
 from shelfcast.sources.workspace import materialize
 
 TILE_ENTRIES = 256
 
-_GROUP = ["group", "size", "private", "prefix"]
+_GROUPED_BY = ["size", "private", "prefix"]
+_GROUP = ["group", *_GROUPED_BY]
 
 
 def find_near_duplicates(
@@ -47,19 +48,21 @@ def find_near_duplicates(
     identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
     with scratch_tables(docs.sparkSession) as save:
         rows = save(prefix_table(id_and_text(docs, text_column), similarity, block_bytes))
-        shared_columns = (F.first(name).alias(name) for name in (*_GROUP[1:], "bitmap", "text"))
+        shared_columns = (F.first(name).alias(name) for name in (*_GROUPED_BY, "bitmap", "text"))
         nodes = save(
             rows.where(F.col("text").isNotNull())
             .groupBy("digest")
             .agg(F.min(identity).alias("first"), *shared_columns)
-            .withColumns({"node": F.monotonically_increasing_id(), "group": F.xxhash64(*_GROUP[1:])})
+            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("group", F.xxhash64(*_GROUPED_BY))
         )
         components = _GroupedJoin(nodes, similarity, save).components()
-        classes = _with_components(nodes.select("node", "digest", "first"), components)
+        classes = save(_with_components(nodes.select("node", "digest", "first"), components))
         leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
+        classes = salted_lookup(classes, leaders, "component", spread_by="node")
         leader = F.coalesce("leader", identity)
         return materialize(
-            rows.join(classes.join(leaders, "component"), "digest", "left").select(
+            salted_lookup(rows, classes, "digest", spread_by="doc_id", how="left").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 leader["doc_id"].alias("component_id"),
@@ -121,12 +124,12 @@ class _GroupedJoin:
     def _leader_pairs(self) -> DataFrame:
         """Pair every node with the most promising text under each of its prefix shingles."""
         groups = self._nodes.groupBy(*_GROUP).agg(F.min("node").alias("head"))
-        entries = self._entries(groups)
+        entries = self._entries(self._save(groups))
         best = F.max(F.struct("promise", "head", "size", "reach")).alias("leader")
         leaders = entries.where(F.col("promise") >= 1).groupBy("shingle").agg(best)
         own = entries.select("shingle", "group", F.struct("size", "reach").alias("own"))
         group_pairs = (
-            own.join(leaders, "shingle")
+            own.join(self._save(leaders), "shingle")
             .where(_within_reach(F.col("own"), F.col("leader")))
             .select("group", F.col("leader.head").alias("b"))
             .distinct()
@@ -149,7 +152,7 @@ class _GroupedJoin:
         )
         entry = F.struct("cell", "component", "size", "reach", "previous").alias("entry")
         return (
-            entries.join(shingles.where("mixed AND n_promising > 0"), "shingle")
+            entries.join(self._save(shingles.where("mixed AND n_promising > 0")), "shingle")
             .where(_within_reach(entry, F.col("best_case")))
             .select(
                 "shingle",
@@ -214,7 +217,8 @@ class _GroupedJoin:
             shingles = lru_cache(maxsize=4)(similarity.shingles)
             for batch in batches:
                 texts = zip(batch["text_a"], batch["text_b"], strict=True)
-                linked = [similarity.links(shingles(a.as_py()), shingles(b.as_py())) for a, b in texts]
+                sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in texts)
+                linked = [similarity.links(a, b) for a, b in sets]
                 yield batch.select(["a", "b"]).filter(linked)
 
         texts = self._nodes.select("node", "text")

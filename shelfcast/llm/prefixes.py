@@ -60,11 +60,12 @@ class Similarity:
 
     def shingles(self, text: str) -> set[tuple[bytes, ...]]:
         words = text.encode().lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.width, len(words)))), strict=False))
+        shifted = (words[skip:] for skip in range(min(self.width, len(words))))
+        return set(zip(*shifted, strict=False))
 
     def links(self, first: set, second: set) -> bool:
         common = len(first & second)
-        return 0 < 100 * common >= self.percent * (len(first) + len(second) - common)
+        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
 
 def prefix_table(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
@@ -80,7 +81,8 @@ def prefix_table(texts: DataFrame, similarity: Similarity, block_bytes: int) ->
     block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
     blocks = texts.withColumns({"digest": content_digest(F.col("text")), "block": block})
     parcels = blocks.groupBy("block").applyInArrow(lambda docs: tasks.count_block(docs), _PARCELS)
-    replies = parcels.groupBy("bucket").applyInArrow(lambda sent: tasks.total_bucket(sent), _PARCELS)
+    buckets = parcels.groupBy("bucket")
+    replies = buckets.applyInArrow(lambda received: tasks.total_bucket(received), _PARCELS)
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     return answered.applyInArrow(lambda docs, totals: tasks.cut_prefixes(docs, totals), _PREFIXES)
 
@@ -128,14 +130,15 @@ class _PrefixTasks:
         buckets = np.repeat(replies["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
         places = find_in(self._labels(shingles), buckets << 32 | keys)
         shared = places < len(keys)
-        shingles, counts, owners = shingles[shared], totals[places[shared]], owners_of(sizes)[shared]
+        shingles, counts = shingles[shared], totals[places[shared]]
+        owners = owners_of(sizes)[shared]
 
         n_shared = np.bincount(owners, minlength=len(sizes))
         least_overlap = -(-sizes * self._similarity.percent // 100)
         lengths = np.clip(n_shared - least_overlap + 1, 0, n_shared)
         # The sort is stable, so shingles of equal count stay in the order of their hashes.
         rarest_first = shingles[np.argsort(owners << 32 | counts, kind="stable")]
-        prefixes = rarest_first[places_within(n_shared) < lengths[owners]].view(np.int64)
+        prefixes = rarest_first[places_within(n_shared) < lengths[owners]]
         bitmaps = np.zeros((len(sizes), BITMAP_WORDS), np.uint64)
         words = (shingles >> 6).astype(np.int64) % BITMAP_WORDS
         np.bitwise_xor.at(bitmaps, (owners, words), np.uint64(1) << (shingles & 63))
@@ -148,7 +151,7 @@ class _PrefixTasks:
                 "size": sizes,
                 "private": sizes - n_shared,
                 "prefix": _lists(prefixes, lengths).take(live),
-                "bitmap": _lists(bitmaps.view(np.int64), np.full_like(sizes, BITMAP_WORDS)).take(live),
+                "bitmap": _lists(bitmaps, np.full_like(sizes, BITMAP_WORDS)).take(live),
                 "text": docs["text"].take(live),
             }
         )
@@ -188,4 +191,5 @@ def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values.ravel())
+    signed = values.ravel().view(np.int64)
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), signed)

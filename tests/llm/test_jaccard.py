@@ -56,14 +56,16 @@ def drifting_families(seed):
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, seed, width, percent):
     monkeypatch.setattr(jaccard, "TILE_ENTRIES", 4)
     rows = drifting_families(seed)
-    found = find_near_duplicates(documents(spark, rows), Similarity(width, percent), block_bytes=20_000)
+    similarity = Similarity(width, percent)
+    found = find_near_duplicates(documents(spark, rows), similarity, block_bytes=20_000)
     assert bag(found, *COLUMNS) == brute_force(rows, width, percent)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
     words = [f"w{number}" for number in range(104)]
     borderline = [(20, " ".join(words)), (21, "\v".join(words[:84])), (22, " ".join(words[21:]))]
-    rows = [*ODD_ROWS, *borderline, (23, "É a"), (24, "é a"), (25, "a a a a a a"), (26, "A a a a a")]
+    cased = [(23, "É a"), (24, "é a"), (25, "a a a a a a"), (26, "A a a a a")]
+    rows = [*ODD_ROWS, *borderline, *cased]
     found = bag(find_near_duplicates(documents(spark, rows)), *COLUMNS)
     assert found == brute_force(rows)
     assert {(21, 80, 20), (22, 79, 22), (24, 1, 24), (26, 1, 25), (2, 0, 2)} <= set(found)
