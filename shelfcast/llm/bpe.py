@@ -97,7 +97,8 @@ class BytePairCodec:
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model, decoder = config["model"], (config["decoder"] or {}).get("type")
         options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, options)) or decoder not in (None, "ByteLevel"):
+        is_plain = model["type"] == "BPE" and not any(map(model.get, options))
+        if not is_plain or decoder not in (None, "ByteLevel"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         self._splitter = WordSplitter(config)

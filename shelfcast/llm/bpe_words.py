@@ -79,9 +79,10 @@ class WordSplitter:
         if any(step not in harmless for step in normalisers):
             raise ValueError(f"Unsupported normaliser: {config['normalizer']}")
 
-        added = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
+        tokens = config["added_tokens"]
+        added = sorted((token["content"] for token in tokens), key=len, reverse=True)
         flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if normalisers else []))
-        if any(" " in each["content"] or any(map(each.get, flags)) for each in config["added_tokens"]):
+        if any(" " in token["content"] or any(map(token.get, flags)) for token in tokens):
             raise ValueError("Added tokens must be plain strings without spaces")
         self._added = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})")
         settled = "".join(rf"\x{{{low:x}}}-\x{{{high:x}}}" for low, high in SETTLED_RANGES)

@@ -49,10 +49,8 @@ def find_copies(
         )
     )
     doc_id = F.col("doc_id")
-    identifier = F.struct(
-        doc_id.isNull(), (doc_id if keep == "smallest" else F.bitwise_not(doc_id)).alias("order"),
-        doc_id, "row"
-    )
+    order = doc_id if keep == "smallest" else F.bitwise_not(doc_id)
+    identifier = F.struct(doc_id.isNull(), order.alias("order"), doc_id, "row")
     leaves = rows.withColumns({"keeper": identifier, "group_size": F.lit(1)})
     groups = materialize(merge_runs(leaves, fan_in))
     _compare_copies(texts, groups)

@@ -41,7 +41,8 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
         return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
     row, bits = spare_name(rows, "sieve_row"), spare_name(rows, "sieve_bits")
-    bitmap = wanted.groupBy(row_of(wanted[0]).alias(row)).agg(F.bit_or(bit_of(wanted[0])).alias(bits))
+    member = wanted[0]
+    bitmap = wanted.groupBy(row_of(member).alias(row)).agg(F.bit_or(bit_of(member)).alias(bits))
     marked = (row_of(key) == F.col(row)) & (F.col(bits).bitwiseAND(bit_of(key)) != 0)
     return rows.join(F.broadcast(bitmap), marked, "left_semi")
 

@@ -66,7 +66,8 @@ def nearest_neighbours(
     queries, vectors = (_usable(table, id_column, vector_column) for table in (queries, vectors))
     with scratch_tables(spark) as save:
         queries, vectors = save(queries), save(_first_copies(vectors, k + 1))
-        shapes = [each.agg(F.count("*"), F.max(F.size("vector"))).first() for each in (queries, vectors)]
+        shape = F.count("*"), F.max(F.size("vector"))
+        shapes = [table.agg(*shape).first() for table in (queries, vectors)]
         (n_queries, n_vectors), widths = zip(*shapes, strict=True)
         if not (n_queries and n_vectors):
             return _ranked(small_table(spark, [], _MATCHES), k)
@@ -83,7 +84,8 @@ def nearest_neighbours(
         entry_bytes = settings.tables * (n_vectors + n_queries * probes) * 8 * scorer.dimension
         cell = F.pmod("tile", F.lit(entry_bytes // _CELL_BYTES + 1))
         cells = tiled.withColumn("cell", cell).groupBy("cell")
-        return materialize(_ranked(cells.applyInArrow(lambda rows: scorer.search(rows), _MATCHES), k))
+        matches = cells.applyInArrow(lambda entries: scorer.search(entries), _MATCHES)
+        return materialize(_ranked(matches, k))
 
 
 class _Scorer:
@@ -137,7 +139,7 @@ class _Scorer:
         order = order[np.lexsort((-scores[order], query_ids[order]))]
         counts = np.unique(query_ids[order], return_counts=True)[1]
         best = order[places_within(counts) < self.k]
-        return pa.table({"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]})
+        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores}).take(best)
 
 
 def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -149,13 +151,15 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
     """Ties go to smaller ids, so later copies of a vector can never be among anyone's nearest."""
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    return vectors.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
+    numbered = vectors.distinct().withColumn("place", place)
+    return numbered.where(F.col("place") <= count).drop("place")
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = distinct.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _with_buckets(
@@ -166,14 +170,15 @@ def _with_buckets(
             for part in pa.table(batch).to_batches(max_chunksize=1 + (1 << 16) // probes):
                 buckets = hashing.buckets(scorer.units(part["vector"]), probes)
                 offsets = np.arange(len(buckets) + 1, dtype=np.int32) * buckets[0].size
-                yield part.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
+                lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
+                yield part.append_column("buckets", lists)
 
     vector_type = table.schema["vector"].dataType.simpleString()
     return table.mapInArrow(add_buckets, f"id long, vector {vector_type}, buckets array<long>")
 
 
 def _tiles(hashed: DataFrame, tile_rows: int, save: Save) -> DataFrame:
-    """A row per vector and ``tile``. Both sides of a crowded bucket are split, and all parts meet."""
+    """A row per vector and ``tile``. Both sides of a crowded bucket are split; all parts meet."""
     entries = hashed.select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
     is_query = F.col("is_query")
     sides = {"query_parts": is_query, "vector_parts": ~is_query}

@@ -157,7 +157,8 @@ def _with_spans(
         F.collect_set(F.when(F.col("action") == action, F.col("term"))).alias(action)
         for action in (GENERALISED, REMOVED)
     ]
-    lists = materialize(postings.join(terms, "term").groupBy(key).agg(F.struct(*by_action).alias(own)))
+    hits = postings.join(terms, "term")
+    lists = materialize(hits.groupBy(key).agg(F.struct(*by_action).alias(own)))
 
     def term_spans(rest: Column, action: str) -> Column:
         words = F.array_join(F.col(own)[action], "|")

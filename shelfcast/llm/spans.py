@@ -86,7 +86,7 @@ def replace(text: Column, spans: Column, filler: Callable[[Column, Column], Colu
             lambda reached: with_cuts(text, lambda cut, n: rebuild(cut, n, ordered, reached)),
         )
 
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], -s["end"], s.alias("span")))
     return let(
         F.sort_array(keyed)["span"],
         lambda ordered: F.when(F.size(ordered) > 0, rebuild_ordered(ordered)).otherwise(text),
@@ -99,7 +99,7 @@ def _scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Colum
     def one_pass(totals: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0)))
+            totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - reach), F.lit(0)))
         )
 
     def all_passes(bound: Column) -> Column:

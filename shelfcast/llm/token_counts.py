@@ -70,7 +70,8 @@ def count_tokens(
     texts = id_and_text(docs, text_column).withColumns(
         {"digest": content_digest(F.col("text")), "holder": F.xxhash64("doc_id")}
     )
-    keys = materialize(texts.withColumn("n_bytes", F.octet_length("text").cast("long")).drop("text"))
+    n_bytes = F.octet_length("text").cast("long")
+    keys = materialize(texts.withColumn("n_bytes", n_bytes).drop("text"))
 
     with scratch_tables(spark) as save:
         distinct = keys.groupBy("digest").agg(F.min("holder").alias("holder"))

@@ -30,7 +30,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, corpus_dir))
         assert docs.dtypes == schema
-        survivors.append(sorted(n for (n,) in bag(docs.where("doc_id BETWEEN 100 AND 104"), "doc_id")))
+        remaining = docs.where("doc_id BETWEEN 100 AND 104").collect()
+        survivors.append(sorted(row.doc_id for row in remaining))
     assert survivors == [[101, 102, 103, 104], [102, 103, 104], [102, 104], [102, 104]]
     assert bag(docs.where("doc_id = 104"), "text", "n_chars") == {("write to [EMAIL]", 16): 1}
 

@@ -24,9 +24,10 @@ from tests.llm.corpora import ODD_ROWS, plan_of, prose
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00", "'s", "'LL", "12"),
-    *("a", "aaa", "The", "é", "e\u0301", "İ", "ΟΣ", "ß", "😀", "漢", "\u1100", "\u1161", "!!", "</w>"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("a", "aaa", "The", "é", "e\u0301", "İ", "ΟΣ", "ß", "😀", "漢", "\u1100", "\u1161"),
+    *("!!", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 both_files = pytest.mark.parametrize("path", [WORDS, BYTES], ids=["words", "bytes"])
 
@@ -50,7 +51,7 @@ def assert_like_the_library(path, texts):
 
 @both_files
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_texts(path, texts):
     assert_like_the_library(path, texts)
 

@@ -34,7 +34,9 @@ def test_a_hot_text_is_merged_through_several_rounds(spark):
     assert bag(found, *COLUMNS) == by_hand(rows, min)
 
 
-@pytest.mark.parametrize(("n_runs", "fan_in", "rounds"), [(1, 2, 1), (8, 2, 3), (9, 2, 4), (9, 8, 2)])
+@pytest.mark.parametrize(
+    ("n_runs", "fan_in", "rounds"), [(1, 2, 1), (8, 2, 3), (9, 2, 4), (9, 8, 2)]
+)
 def test_each_round_is_one_exchange_of_sorted_runs(spark, n_runs, fan_in, rounds):
     runs = spark.range(n_runs).selectExpr(
         "id AS run", "id % 2 AS digest", "struct(id) AS keeper", "1 AS group_size", "0 AS witness"

@@ -46,7 +46,8 @@ def by_hand(text):
 
 
 def found_in(spark, texts):
-    rows = documents(spark, list(enumerate(texts))).select("doc_id", identifier_spans(F.col("text")))
+    docs = documents(spark, list(enumerate(texts)))
+    rows = docs.select("doc_id", identifier_spans(F.col("text")))
     return [list(map(tuple, spans)) for _, spans in sorted(rows.collect())]
 
 

@@ -73,7 +73,8 @@ def test_empty_table_and_bad_weights(no_docs):
 
 
 def test_manifest(spark, corpus_dir):
-    texts = {row.doc_id: row.text.encode() for row in read_corpus_table(spark, corpus_dir).collect()}
+    docs = read_corpus_table(spark, corpus_dir).collect()
+    texts = {row.doc_id: row.text.encode() for row in docs}
     rows = queries.shard_manifest(spark, corpus_dir).collect()
     described = {row.doc_id: (row.size, row.text_crc32) for row in rows}
     assert described == {n: (len(text) + 16, zlib.crc32(text)) for n, text in texts.items()}
