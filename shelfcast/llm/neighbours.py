@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the ``k`` best found.
 
-    A query never finds its own id, and ties go to the smaller id. Rows take no part if their id is
-    null or their vector is null, zero, or holds a null or non-finite number. Shorter vectors are
-    padded with zeros. A repeated id counts once, with its best score.
+    A query gets ``k`` rows, or all other vectors if there are fewer. It never finds its own id, and
+    ties go to the smaller id. Rows take no part if their id is null or their vector is null, zero,
+    or holds a null or non-finite number. Shorter vectors are padded with zeros. A repeated id
+    counts once, with its best score.
     """
     spark = vectors.sparkSession
     queries, vectors = (_usable(table, id_column, vector_column) for table in (queries, vectors))
@@ -76,16 +78,19 @@ def nearest_neighbours(
         bits = max(1, round(math.log2(n_vectors / settings.bucket_rows)))
         hashing = CrossPolytopeHash(scorer.dimension, bits, settings.tables, settings.seed)
         probes = _tune_probes(queries, vectors, scorer, hashing, settings)
-        sides = [
-            _with_buckets(table, scorer, hashing, count).withColumn("is_query", F.lit(is_query))
-            for table, count, is_query in ((vectors, 1, False), (queries, probes, True))
-        ]
-        tiled = _tiles(save(sides[0].union(sides[1])), settings.tile_rows, save)
-        entry_bytes = settings.tables * (n_vectors + n_queries * probes) * 8 * scorer.dimension
-        cell = F.pmod("tile", F.lit(entry_bytes // _CELL_BYTES + 1))
-        cells = tiled.withColumn("cell", cell).groupBy("cell")
-        matches = cells.applyInArrow(lambda entries: scorer.search(entries), _MATCHES)
-        return materialize(_ranked(matches, k))
+        index, found = save(_with_buckets(vectors, scorer, hashing, probes=1)), []
+        while n_queries:
+            probing = save(_with_buckets(queries, scorer, hashing, probes))
+            n_entries = settings.tables * (n_vectors + n_queries * probes)
+            tiled = _tiles(probing, index, settings.tile_rows, save)
+            found.append(save(_ranked(_search_tiles(tiled, n_entries, scorer), k)))
+            if probes >= hashing.n_buckets:
+                break
+            # A query far from all vectors may have met fewer than k, and probes further.
+            served = found[-1].where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+            queries = queries.join(served, "id", "left_anti")
+            n_queries, probes = queries.count(), min(4 * probes, hashing.n_buckets)
+        return materialize(_ranked(reduce(DataFrame.union, found), k))
 
 
 class _Scorer:
@@ -177,8 +182,17 @@ def _with_buckets(
     return table.mapInArrow(add_buckets, f"id long, vector {vector_type}, buckets array<long>")
 
 
-def _tiles(hashed: DataFrame, tile_rows: int, save: Save) -> DataFrame:
+def _search_tiles(tiled: DataFrame, n_entries: int, scorer: _Scorer) -> DataFrame:
+    """Most tiles are small, so each call of the scorer gets a cell of many."""
+    n_cells = n_entries * 8 * scorer.dimension // _CELL_BYTES + 1
+    cells = tiled.withColumn("cell", F.pmod("tile", F.lit(n_cells))).groupBy("cell")
+    return cells.applyInArrow(lambda entries: scorer.search(entries), _MATCHES)
+
+
+def _tiles(queries: DataFrame, index: DataFrame, tile_rows: int, save: Save) -> DataFrame:
     """A row per vector and ``tile``. Both sides of a crowded bucket are split; all parts meet."""
+    asking = queries.withColumn("is_query", F.lit(True))
+    hashed = asking.union(index.withColumn("is_query", F.lit(False)))
     entries = hashed.select("id", "vector", "is_query", F.explode("buckets").alias("bucket"))
     is_query = F.col("is_query")
     sides = {"query_parts": is_query, "vector_parts": ~is_query}

@@ -58,6 +58,15 @@ def test_recall_with_crowded_buckets_and_copies(spark):
     assert sorted(row.vec_id for row in found if row.query_id == 580) == [1, 4, 7, 10]
 
 
+def test_a_query_far_from_all_vectors_still_gets_its_neighbours(spark):
+    cluster = 1 + 0.01 * np.random.default_rng(2).standard_normal((400, 8))
+    vectors = table(spark, [*enumerate(cluster.tolist()), (400, [-1.0] * 8)])
+    found = nearest_neighbours(vectors, vectors, 3)
+    assert set(dict(found.groupBy("query_id").count().collect()).items()) == {
+        (number, 3) for number in range(401)
+    }
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300]), (4, [2.0, 0.0])]
