@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from importlib.metadata import version
 from pathlib import Path
@@ -66,7 +67,7 @@ def count_tokens(
     """
     spark = docs.sparkSession
     counter = TokenCounter(tokenizer_path)
-    cache = join_path(cache_dir, f"tokenizer={counter.version_digest}")
+    cache = join_path(cache_dir, counter.version_digest)
     texts = id_and_text(docs, text_column).withColumns(
         {"digest": content_digest(F.col("text")), "holder": F.xxhash64("doc_id")}
     )
@@ -80,7 +81,8 @@ def count_tokens(
         counts = looked_up.dropna().select("digest", "n_tokens", F.lit(True).alias("cache_hit"))
         if not misses.isEmpty():
             fresh = save(_texts_of(misses, texts).mapInArrow(counter.count_batches, _CACHE_SCHEMA))
-            fresh.write.parquet(cache, mode="append")
+            # Each append has a subfolder: jobs that shared one would share its staging area.
+            fresh.write.parquet(join_path(cache, uuid.uuid4().hex))
             counts = counts.unionByName(fresh.withColumn("cache_hit", F.lit(False)))
         counts = materialize(counts)
 
@@ -91,7 +93,7 @@ def count_tokens(
 def _stored_counts(spark: SparkSession, cache: str) -> DataFrame:
     if not exists(spark, cache):
         return small_table(spark, [], _CACHE_SCHEMA)
-    entries = spark.read.schema(_CACHE_SCHEMA).parquet(cache)
+    entries = spark.read.schema(_CACHE_SCHEMA).parquet(cache, recursiveFileLookup=True)
     return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 

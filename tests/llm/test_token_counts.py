@@ -8,7 +8,7 @@ import tokenizers
 
 from shelfcast.llm import queries
 from shelfcast.llm.corpus import read_corpus_table, tokenizer_file
-from shelfcast.llm.token_counts import count_tokens
+from shelfcast.llm.token_counts import TokenCounter, count_tokens
 from tests.comparison import bag
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -21,26 +21,30 @@ def encode():
     return sentencepiece.SentencePieceProcessor(model_file=PIECES).encode
 
 
+def entries(spark, cache_dir):
+    return spark.read.parquet(str(cache_dir), recursiveFileLookup=True)
+
+
 def test_odd_rows_are_counted_as_the_library_counts_them(spark, odd_docs, encode, tmp_path):
     texts = [(number, text or "") for number, text in ODD_ROWS]
     expected = Counter((n, len(text.encode()), len(encode(text)), False) for n, text in texts)
     assert bag(count_tokens(odd_docs, PIECES, str(tmp_path))) == expected
-    assert spark.read.parquet(str(tmp_path)).count() == len({text for _, text in texts})
+    assert entries(spark, tmp_path).count() == len({text for _, text in texts})
 
 
 def test_hits_come_from_the_cache_and_only_misses_are_appended(spark, encode, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     count_tokens(documents(spark, [(1, "seen before")]), PIECES, first)
     # A count that no tokenizer would give, stored twice as two racing jobs would.
-    forged = spark.read.parquet(first).selectExpr("digest", "999L AS n_tokens", "tokenizer")
-    forged.union(forged).write.parquet(second, partitionBy="tokenizer")
+    forged = entries(spark, first).selectExpr("digest", "999L AS n_tokens")
+    forged.union(forged).write.parquet(f"{second}/{TokenCounter(PIECES).version_digest}/earlier")
 
     docs = documents(spark, [(5, "seen before"), (6, "new"), (7, "new")])
     counted = bag(count_tokens(docs, PIECES, second), "doc_id", "n_tokens", "cache_hit")
     new = len(encode("new"))
     assert counted == Counter([(5, 999, True), (6, new, False), (7, new, False)])
     assert bag(count_tokens(docs, PIECES, second), "cache_hit") == {(True,): 3}
-    assert spark.read.parquet(second).count() == 3
+    assert entries(spark, second).count() == 3
 
 
 def test_another_tokenizer_does_not_share_entries(spark, tmp_path):
