@@ -44,14 +44,15 @@ class TreeTrainer:
     def __init__(self, train: DataFrame, columns: ModelColumns) -> None:
         self._train = train
         self._columns = columns
-        self._prepared: dict[tuple, tuple[TreeInputs, Cells]] = {}
+        self._prepared: dict[float | None, tuple[TreeInputs, Cells]] = {}
         self._preparing = Lock()
 
     def fit(self, settings: TreeSettings) -> TreeModel:
         inputs, cells = self._prepare(settings)
         if not cells.target.rows:
             raise NoTrainRowsError()
-        return TreeModel(inputs, _estimator(settings, cells.target.rows).fit(cells.table))
+        estimator = _estimator(self.in_effect(settings), cells.target.rows)
+        return TreeModel(inputs, estimator.fit(cells.table))
 
     def fit_all(self, candidates: Sequence[TreeSettings]) -> list[TreeModel]:
         return side_by_side(self._train.sparkSession, self.fit, candidates)
@@ -59,11 +60,14 @@ class TreeTrainer:
     def cells(self, settings: TreeSettings) -> Cells:
         return self._prepare(settings)[1]
 
+    def in_effect(self, settings: TreeSettings) -> TreeSettings:
+        return settings.in_effect(self._prepare(settings)[0].codes.most_categories)
+
     def _prepare(self, settings: TreeSettings) -> tuple[TreeInputs, Cells]:
-        key = (settings.max_bin, settings.missing_value)
+        key = settings.missing_value
         with self._preparing:
             if key not in self._prepared:
-                codes = CategoryCodes.fit(self._train, self._columns, settings.max_bin)
+                codes = CategoryCodes.fit(self._train, self._columns)
                 inputs = TreeInputs(self._columns, codes, settings.missing_value)
                 self._prepared[key] = inputs, inputs.cells(self._train)
         return self._prepared[key]
@@ -71,10 +75,11 @@ class TreeTrainer:
 
 @dataclass(frozen=True)
 class TreeModel(FittedModel):
-    """A fitted ensemble with its category codes."""
+    """A fitted ensemble with its category codes. A loaded one also has MLlib's table of nodes."""
 
     inputs: TreeInputs
     ensemble: GBTRegressionModel
+    saved_nodes: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.ensemble.transform(self.inputs.vectors(rows)).drop(FEATURES)
@@ -105,7 +110,8 @@ class TreeModel(FittedModel):
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, content: dict) -> TreeModel:
         ensemble = GBTRegressionModel.read().session(spark).load(join_path(folder, "trees"))
-        return cls(TreeInputs.read_parts(spark, folder, content), ensemble)
+        nodes = spark.read.parquet(join_path(folder, "trees", "data")).select("treeID", "nodeData")
+        return cls(TreeInputs.read_parts(spark, folder, content), ensemble, nodes)
 
 
 def _estimator(settings: TreeSettings, train_rows: int) -> GBTRegressor:
@@ -119,7 +125,7 @@ def _estimator(settings: TreeSettings, train_rows: int) -> GBTRegressor:
         weightCol=WEIGHT,
         predictionCol=PREDICTION,
         lossType="squared",
-        maxDepth=settings.depth if can_split else 0,
+        maxDepth=settings.max_depth if can_split else 0,
         minWeightFractionPerNode=leaf_share if can_split else 0.0,
         stepSize=settings.learning_rate,
         maxIter=settings.n_estimators,

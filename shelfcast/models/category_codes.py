@@ -1,52 +1,41 @@
-"""One small code per categorical column, for tree models.
+"""A number for every category of every categorical column, for tree models.
 
 MLlib's trees hold a dense array of bins for every row, so one-hot input would cost memory and time
-in proportion to the number of skus and stores. These codes cost one number per column instead:
+in proportion to the number of skus and stores. A code costs one number per column instead. It is
+marked as unordered, so that a node can send any set of categories one way, down to a single sku.
 
-* A column with few categories lists them, and the trees split on any subset of the list.
-* A column with many is reduced to bands of categories with about the same mean target. For squared
-  error, the best split of a node's categories is a cut in the order of their means (Fisher, "On
-  grouping for maximum homogeneity", 1958); the bands fix that order once, on all train rows.
-
-Neither depends on how ids are spelled or sorted. The bands stay a distributed table, since the
-number of stores has no bound.
+The codes stay a distributed table, since the number of stores has no bound.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.functions.grouping import per_level
 from shelfcast.models.base import NoTrainRowsError, model_number
+from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.files import join_path
 from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes, small_table
-from shelfcast.sources.workspace import materialize
-
-# A category's mean is drawn towards the median category's as if by this many further rows.
-_PRIOR_ROWS = 20
-# About ten bands cover the middle four fifths of the categories. Further out, where demand has a
-# long tail, a band is a quarter as wide as its distance from the median.
-_LINEAR_SPAN = 0.3
-_BANDS_PER_SPAN = 4
 
-_BAND_SCHEMA = "source_column string, category string, band int"
+_VOCABULARY_SCHEMA = "source_column string, category string, place bigint"
 
 
 @dataclass(frozen=True)
 class ColumnCode:
-    """How one column is coded. ``listed`` is None if it is banded.
+    """One column's ``count`` categories, which start at ``first_place`` in the vocabulary.
 
-    Null and unseen categories share ``fallback``: null's own code if train had nulls, and
-    otherwise that of a category with typical demand.
+    Null and unseen categories share the code ``fallback``: null's own if train had nulls, and
+    otherwise that of the category with the median mean target. A code without train rows would go
+    to the higher side of every split, and make each new sku a best seller.
     """
 
-    listed: list[str | None] | None
+    first_place: int
+    count: int
     fallback: int
     lookup_bytes: int
 
@@ -56,116 +45,62 @@ class CategoryCodes:
     """The codes learned from one set of train rows."""
 
     by_column: dict[str, ColumnCode]
-    bands: DataFrame
+    vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: ModelColumns, max_codes: int) -> CategoryCodes:
-        """Learn at most ``max_codes`` codes per column, for all columns in one pass."""
+    def fit(cls, train: DataFrame, columns: ModelColumns) -> CategoryCodes:
+        """Number all columns' values in one pass, by mean target and so whatever their spelling."""
         if not columns.categorical:
-            return cls({}, small_table(train.sparkSession, [], _BAND_SCHEMA))
-        totals = materialize(_category_totals(train, columns))
-        summaries = _column_summaries(totals)
-        if not summaries:
+            return cls({}, small_table(train.sparkSession, [], _VOCABULARY_SCHEMA))
+        levels = {name: name for name in columns.categorical}
+        means = (
+            train.withColumn("_target", model_number(columns.target))
+            .select("_target", per_level(levels, "source_column", "category"))
+            .groupBy("source_column", "category")
+            .agg(F.avg("_target").alias("mean"))
+        )
+        vocabulary = number_rows(means, ["source_column", "mean", "category"], "place").drop("mean")
+        first, count = F.min("place"), F.count("*")
+        null_code = F.min(F.when(F.col("category").isNull(), F.col("place"))) - first
+        summaries = vocabulary.groupBy("source_column").agg(
+            first, count, F.coalesce(null_code, F.floor((count - 1) / 2)), lookup_bytes("category")
+        )
+        by_column = {name: ColumnCode(*figures) for name, *figures in sorted(summaries.collect())}
+        if not by_column:
             raise NoTrainRowsError()
+        return cls(by_column, vocabulary)
+
+    @property
+    def most_categories(self) -> int:
+        return max((code.count for code in self.by_column.values()), default=0)
 
-        lift = F.coalesce(*map(_lift, summaries))
-        placed = totals.withColumns({"lift": lift, "band": _band(lift, max_codes)})
-        narrow = [each.source_column for each in summaries if each.categories <= max_codes]
-        is_narrow = F.col("source_column").isin(narrow)
-        # At most ``max_codes`` rows per column.
-        few = placed.where(is_narrow | F.col("category").isNull()).collect()
-
-        by_column = {}
-        for summary in summaries:
-            name = summary.source_column
-            own = [row for row in few if row.source_column == name]
-            if name in narrow:
-                listed, fallback = _listing(own)
-            else:
-                listed, fallback = None, own[0].band if own else 0
-            by_column[name] = ColumnCode(listed, fallback, summary.lookup_bytes)
-        return cls(by_column, placed.where(~is_narrow).select("source_column", "category", "band"))
+    def listing(self, name: str) -> DataFrame:
+        """``category`` and ``code`` of a column's non-null train values."""
+        own = self.vocabulary.where(F.col("source_column") == name).dropna()
+        code = (F.col("place") - self.by_column[name].first_place).cast("int")
+        return own.select("category", code.alias("code"))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``code_column(name)`` for every categorical column."""
         for name, code in self.by_column.items():
+            lookup = self.listing(name).toDF("_category", "_code")
             matching = F.col(name).cast("string") == F.col("_category")
             rows = (
-                rows.join(self._lookup(name), matching, "left")
+                rows.join(broadcast_if_small(lookup, code.lookup_bytes), matching, "left")
                 .withColumn(code_column(name), F.coalesce("_code", F.lit(code.fallback)))
                 .drop("_category", "_code")
             )
         return rows
 
-    def choices(self, name: str) -> int:
-        """The number of unordered codes that a column has; 0 if its codes are ordered bands."""
-        return len(self.by_column[name].listed or ())
-
     def write_parts(self, folder: str) -> dict[str, Any]:
-        self.bands.write.parquet(join_path(folder, "bands"))
+        self.vocabulary.write.parquet(join_path(folder, "vocabulary"))
         return {name: asdict(code) for name, code in self.by_column.items()}
 
     @classmethod
     def read_parts(cls, spark: SparkSession, folder: str, content: dict) -> CategoryCodes:
-        bands = spark.read.schema(_BAND_SCHEMA).parquet(join_path(folder, "bands"))
-        return cls({name: ColumnCode(**code) for name, code in content.items()}, bands)
-
-    def _lookup(self, name: str) -> DataFrame:
-        code = self.by_column[name]
-        if code.listed is None:
-            table = self.bands.where(F.col("source_column") == name).select("band", "category")
-        else:
-            spark = self.bands.sparkSession
-            table = small_table(spark, enumerate(code.listed), "code int, category string")
-        return broadcast_if_small(table.toDF("_code", "_category"), code.lookup_bytes)
+        vocabulary = spark.read.schema(_VOCABULARY_SCHEMA).parquet(join_path(folder, "vocabulary"))
+        return cls({name: ColumnCode(**code) for name, code in content.items()}, vocabulary)
 
 
 def code_column(name: str) -> str:
     return f"_code_{name}"
-
-
-def _category_totals(train: DataFrame, columns: ModelColumns) -> DataFrame:
-    levels = per_level({name: name for name in columns.categorical}, "source_column", "category")
-    return (
-        train.withColumn("_target", model_number(columns.target))
-        .select("_target", levels)
-        .groupBy("source_column", "category")
-        .agg(F.count("*").alias("rows"), F.sum("_target").alias("total"))
-    )
-
-
-def _column_summaries(totals: DataFrame) -> list[Row]:
-    """One row per categorical column, with its size and how its categories' means are spread."""
-    means = F.percentile_approx(F.col("total") / F.col("rows"), [0.0, 0.1, 0.5, 0.9, 1.0])
-    summaries = totals.groupBy("source_column").agg(
-        F.count("*").alias("categories"),
-        lookup_bytes("category").alias("lookup_bytes"),
-        means.alias("means"),
-    )
-    return sorted(summaries.collect())
-
-
-def _lift(summary: Row) -> Column:
-    """How far a category's mean lies from its column's median, in units of their usual spread.
-
-    Quantiles keep one extreme sale from squeezing all other categories into a single band. They
-    are approximate, so they are cut to a few digits to give the same codes on every run.
-    """
-    least, low, median, high, most = summary.means
-    spread = float(f"{high - low or most - least or 1:.2g}")
-    centre = spread * math.floor(100 * median / spread) / 100
-    lift = (F.col("total") - F.col("rows") * centre) / (F.col("rows") + _PRIOR_ROWS) / spread
-    return F.when(F.col("source_column") == summary.source_column, lift)
-
-
-def _band(lift: Column, max_codes: int) -> Column:
-    outermost = (max_codes - 1) // 2
-    band = F.rint(F.asinh(lift / _LINEAR_SPAN) * _BANDS_PER_SPAN)
-    return F.greatest(F.least(band, F.lit(outermost)), F.lit(-outermost)).cast("int")
-
-
-def _listing(categories: list[Row]) -> tuple[list[str | None], int]:
-    """The categories in the order of their codes, and the code to fall back on."""
-    ordered = sorted(categories, key=lambda row: (row.lift, row.category is None, row.category))
-    fallback = min(ordered, key=lambda row: (row.category is not None, abs(row.lift)))
-    return [row.category for row in ordered], ordered.index(fallback)

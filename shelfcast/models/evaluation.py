@@ -28,7 +28,11 @@ class TargetSummary:
 
     @classmethod
     def of(cls, table: DataFrame, target: str) -> TargetSummary:
-        return cls(*table.agg(F.count("*"), F.avg(target), F.var_pop(target)).first())
+        return cls(*table.agg(*cls.aggregates(target)).first())
+
+    @staticmethod
+    def aggregates(target: str) -> list[Column]:
+        return [F.count("*"), F.avg(target), F.var_pop(target)]
 
     def mse_of_constant(self, prediction: float) -> float | None:
         """The error of predicting the same value for every row; None if there are no rows."""

@@ -2,8 +2,8 @@
 
 Under squared error, rows with equal predictors act on a tree exactly like one row that has their
 mean as label and their number as weight. Boosting passes over its input once per level of every
-tree, so the rows are merged into such *cells* first. With coded categories, the number of cells
-levels off as the chain grows, and only the coding and the merging see all rows.
+tree, so the rows are merged into such *cells* first. Their number follows the series and hardly the
+length of the history, as the same week of different years mostly falls into one cell.
 """
 
 from __future__ import annotations
@@ -98,9 +98,9 @@ class TreeInputs:
     def _assemble(self, coded: DataFrame) -> DataFrame:
         """Pack the slots into a vector whose metadata tells MLlib which of them are unordered."""
         unordered = [
-            {"idx": index, "name": name, "num_vals": self.codes.choices(name)}
+            {"idx": index, "name": name, "num_vals": count}
             for index, name in enumerate(self.columns.categorical)
-            if self.codes.choices(name) > 1
+            if (count := self.codes.by_column[name].count) > 1
         ]
         attributes = {"num_attrs": len(self.slots)}
         if unordered:

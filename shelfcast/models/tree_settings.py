@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from typing import Any
@@ -19,20 +20,53 @@ ALIASES = {
     "maxBins": "max_bin",
     "subsamplingRate": "subsample",
     "minInfoGain": "min_info_gain",
+    "lossType": "objective",
 }
 
+# The names that those three libraries give to the squared error, which is the only objective here.
+SQUARED_ERROR = (
+    "reg:squarederror",
+    "reg:linear",
+    "regression",
+    "regression_l2",
+    "l2",
+    "mean_squared_error",
+    "mse",
+    "l2_root",
+    "root_mean_squared_error",
+    "rmse",
+    "squared",
+)
+
+# Parameters of XGBoost and LightGBM that MLlib has no equivalent for.
+UNSUPPORTED = (
+    "colsample_bytree",
+    "gamma",
+    "n_jobs",
+    "reg_alpha",
+    "reg_lambda",
+    "verbose",
+    "verbosity",
+)
+
 _DEEPEST_TREE = 30
 
 
+class ModelParameterWarning(UserWarning):
+    """A parameter will not have the effect that it has in other boosting libraries."""
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How to grow an ensemble.
 
     * ``learning_rate`` is MLlib's step size. The first tree has its full weight, and later ones
       follow a gradient of twice the residual, so far fewer trees are needed than elsewhere.
+      Above 0.5 every step overshoots, and at 1 the error no longer falls.
     * ``min_child_samples`` is the least number of rows in a leaf. Without such a floor, splits on
       subsets of categories soon fit the noise of a small chain.
-    * ``max_bin`` also bounds the number of codes per categorical column.
+    * ``num_leaves`` bounds the depth, since MLlib grows whole levels: 31 allows 4, and 32 allows 5.
+    * ``max_bin`` is raised to the number of categories of the widest column, so none is merged.
     * ``subsample`` draws whole cells of equal rows.
     * ``missing_value`` stands in for a null numeric predictor, which is otherwise an error.
     """
@@ -47,6 +81,7 @@ class TreeSettings:
     subsample: float = 1.0
     colsample_bynode: float = 1.0
     missing_value: float | None = None
+    objective: str = SQUARED_ERROR[0]
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -58,21 +93,38 @@ class TreeSettings:
             "max_bin": self.max_bin >= 3,
             "subsample": 0 < self.subsample <= 1,
             "colsample_bynode": 0 < self.colsample_bynode <= 1,
+            "objective": self.objective in SQUARED_ERROR,
         }
         wrong = {name: getattr(self, name) for name, is_valid in valid.items() if not is_valid}
         if wrong:
             raise ValueError(f"Model parameters out of range: {wrong}")
 
     def updated(self, params: Mapping[str, Any]) -> TreeSettings:
-        """These settings with ``params``, under any of their spellings, applied."""
-        named = {ALIASES.get(name, name): value for name, value in params.items()}
+        """These settings with ``params``, under any of their spellings, applied.
+
+        Unknown names are an error. What cannot be honoured is named in a warning.
+        """
+        usable = {name: value for name, value in params.items() if name not in UNSUPPORTED}
+        named = {ALIASES.get(name, name): value for name, value in usable.items()}
         known = {field.name for field in fields(self)}
         if not known.issuperset(named):
             unknown = sorted(set(named) - known)
             raise ValueError(f"Unknown model parameters {unknown}; choose from {sorted(known)}")
-        if len(named) < len(params):
+        if len(named) < len(usable):
             raise ValueError(f"A model parameter is given under two names: {sorted(params)}")
-        return replace(self, **named)
+
+        new = replace(self, **named)
+        for name in sorted(params.keys() - usable.keys()):
+            _warn(f"{name} is unsupported and ignored: MLlib has no equivalent")
+        if new.depth < new.max_depth:
+            _warn(f"num_leaves={new.num_leaves} allows a depth of {new.depth}, not {new.max_depth}")
+        if new.learning_rate > 0.5:
+            _warn(f"learning_rate={new.learning_rate} overshoots; 0.5 is a full step in MLlib")
+        return new
+
+    def in_effect(self, most_categories: int) -> TreeSettings:
+        """The settings that a fit really uses."""
+        return replace(self, max_depth=self.depth, max_bin=max(self.max_bin, most_categories))
 
     @property
     def depth(self) -> int:
@@ -82,6 +134,10 @@ class TreeSettings:
         return min(self.max_depth, int(self.num_leaves).bit_length() - 1)
 
 
+def _warn(message: str) -> None:
+    warnings.warn(message, ModelParameterWarning, stacklevel=4)
+
+
 # Named after the libraries whose style they follow, so that existing configurations keep working:
 # trees bounded by depth, or slower-learning ones bounded by their number of leaves.
 PRESETS = {

@@ -10,9 +10,9 @@ from shelfcast.config import ModelColumns
 from shelfcast.models import FittedModel
 from shelfcast.models.base import NoTrainRowsError
 from shelfcast.models.boosted_trees import BoostedTrees, TreeTrainer
-from shelfcast.models.category_codes import CategoryCodes
 from shelfcast.models.evaluation import mean_squared_error
 from shelfcast.models.tree_inputs import FEATURES
+from shelfcast.models.tree_settings import ModelParameterWarning
 from shelfcast.sources.small_tables import small_table
 from tests.comparison import bag
 
@@ -76,21 +76,27 @@ def test_held_out_error_is_close_to_the_noise(spark, model):
     assert mean_squared_error(model.predict(held_out), "units") < 1.2 * noise
 
 
-def test_many_categories_are_banded_and_few_are_listed(model):
+def test_every_category_has_a_code_of_its_own(model):
     codes = model.inputs.codes
-    assert [codes.choices(name) for name in COLUMNS.categorical] == [0, 3, 1]
-    assert codes.bands.count() == 200
+    assert [codes.by_column[name].count for name in COLUMNS.categorical] == [200, 3, 1]
+    assert sorted(row.code for row in codes.listing("store").collect()) == list(range(200))
 
 
-def test_one_huge_sale_does_not_flatten_the_bands_of_all_stores(spark, train):
-    spiked = train.union(small_table(spark, [("0", "summer", "x", 1.0, 10**7)], ROWS))
-    bands = CategoryCodes.fit(spiked, COLUMNS, max_codes=64).bands.collect()
-    weak, strong = (
-        [row.band for row in bands if int(row.category) % 3 == kind and row.category != "0"]
-        for kind in (0, 1)
-    )
-    assert max(weak) < min(strong)
-    assert max(row.band for row in bands) == 31 > max(strong)
+@pytest.mark.parametrize("count", [64, 65, 1000])
+@pytest.mark.parametrize(("varied", "other"), [("sku", "store_id"), ("store_id", "sku")])
+def test_ids_with_equal_means_and_opposite_seasons_are_told_apart(spark, count, varied, other):
+    summer_sellers = np.random.default_rng(count).random(count) < 0.6
+    rows = [
+        (str(number), str(partner), season, 10 * int(summer == (season == "summer")))
+        for number, summer in enumerate(summer_sellers)
+        for partner in range(3)
+        for season in ("summer", "winter")
+    ]
+    schema = f"{varied} string, {other} string, season string, units bigint"
+    table = small_table(spark, rows, schema)
+    columns = ModelColumns(("sku", "store_id", "season"), (), "units")
+    fitted = BoostedTrees(max_depth=2, n_estimators=1).fit(table, columns)
+    assert mean_squared_error(fitted.predict(table), "units") < 1e-9
 
 
 def test_renaming_ids_and_reshuffling_rows_changes_no_prediction(train, model):
@@ -138,7 +144,8 @@ def test_the_smallest_leaf_counts_rows_not_cells(spark, rare_rows, leaves):
 
 
 def test_the_second_preset_bounds_its_leaves(train):
-    fitted = BoostedTrees("lgbm", max_depth=9, n_estimators=2).fit(train, COLUMNS)
+    with pytest.warns(ModelParameterWarning, match="allows a depth of 5, not 9"):
+        fitted = BoostedTrees("lgbm", max_depth=9, n_estimators=2).fit(train, COLUMNS)
     leaves = fitted.ensemble.setLeafCol("leaves").transform(fitted.inputs.vectors(train))
     for tree in np.array([row.leaves for row in leaves.drop(FEATURES).collect()]).T:
         sizes = np.unique(tree, return_counts=True)[1]
@@ -172,6 +179,19 @@ def test_parameters_go_by_several_names():
     assert one.params == other.params
 
 
+def test_parameters_without_an_equivalent_are_reported_by_name():
+    foreign = {"colsample_bytree": 0.5, "gamma": 1, "n_jobs": 4, "reg_lambda": 2}
+    with pytest.warns(ModelParameterWarning, match="unsupported") as warned:
+        trees = BoostedTrees("lgbm", objective="regression", **foreign)
+    assert [str(each.message).split()[0] for each in warned] == list(foreign)
+    assert trees.params == BoostedTrees("lgbm").params | {"objective": "regression"}
+
+
+def test_a_learning_rate_that_cannot_converge_is_reported():
+    with pytest.warns(ModelParameterWarning, match="overshoots"):
+        BoostedTrees(learning_rate=1.0)
+
+
 @pytest.mark.parametrize(
     ("preset", "params", "message"),
     [
@@ -179,6 +199,7 @@ def test_parameters_go_by_several_names():
         ("lgbm", {"depth": 3}, "Unknown model parameters"),
         ("lgbm", {"eta": 0.1, "learning_rate": 0.2}, "two names"),
         ("lgbm", {"n_estimators": 0}, "out of range"),
+        ("xgboost", {"objective": "count:poisson"}, "out of range"),
     ],
 )
 def test_bad_names_and_values_are_rejected(preset, params, message):
