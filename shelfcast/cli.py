@@ -16,6 +16,7 @@ from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.models.runs import RunStore
 from shelfcast.models.training import checked_config
 from shelfcast.models.tuning import sweep
+from shelfcast.operators.incremental import compact
 from shelfcast.plans.catalog import JOBS, STREAMS
 from shelfcast.plans.staged import RawFiles, forecast_from_files, split_from_files
 from shelfcast.quality.deliveries import sort_delivery
@@ -23,11 +24,13 @@ from shelfcast.session import build_session
 from shelfcast.sources.files import join_path
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.transaction_files import read_numbered_lines
+from shelfcast.sources.weekly_table import WeeklyTable
 from shelfcast.streaming.ingest import ingest_files
 from shelfcast.streaming.runtime import Progress
 
 _ARGUMENTS = {
     "config": {"help": "JSON file that names the files, the features and the model"},
+    "table": {"help": "folder of an updatable table, such as OUT/current_demand"},
     "--data": {"required": True, "help": "folder of raw Parquet tables"},
     "--inbox": {"required": True, "help": "folder in which files land"},
     "--out": {"required": True, "help": "folder for tables and models"},
@@ -111,6 +114,11 @@ def _ingest(arguments: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Fold the updates of a stored table into it, while no job is writing to it."""
+    compact(WeeklyTable.open(_session(arguments), arguments.table))
+
+
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master)
 
@@ -174,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sweep", _sweep, "config", "--out", "--resume")
     command("runs", _list_runs, "--out")
     command("validate", _validate, "--inbox", "--out")
+    command("compact", _compact, "table")
     pacing = ("--every", "--files-per-batch")
     command("ingest", _ingest, "--inbox", "--out", *pacing)
     stream = command("stream", _stream, "--data", "--inbox", "--out", "--set", *pacing)

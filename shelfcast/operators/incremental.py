@@ -30,31 +30,46 @@ def merge_delivery(demand: WeeklyTable, feed: DataFrame, calendar: DataFrame) ->
     with. They therefore count as seen exactly if their units are in the table. Lines of a week
     that the calendar lacks are not kept, and can be sent again once it has grown.
     """
-    deliveries = join_path(demand.folder, "deliveries")
     fresh = distinct_lines(feed.join(F.broadcast(calendar), "week_index", "left_semi"))
-    if merged := [join_path(deliveries, label) for label in demand.revision().labels]:
-        seen = demand.spark.read.schema("line_id bigint").parquet(*merged)
-        fresh = fresh.join(seen, "line_id", "left_anti")
+    if labels := demand.revision().labels:
+        fresh = fresh.join(_seen_ids(demand, labels), "line_id", "left_anti")
 
     label = uuid.uuid4().hex
-    fresh = save_table(fresh, join_path(deliveries, label), mode="errorifexists")
-    demand.merge(weekly_sales(fresh, calendar, "promo_cat"), _add_demand, label)
+    fresh = save_table(fresh, _delivery_path(demand, label), mode="errorifexists")
+    added = weekly_sales(fresh, calendar, "promo_cat")
+    demand.merge(added, WEEK_KEYS, lambda old, new: combine_demand(old.unionByName(new)), label)
 
 
-def _add_demand(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """Only the stored rows that gain units are regrouped; the rest pass through."""
-    untouched, touched = (
-        join_null_safe(stored, added.select(*WEEK_KEYS), WEEK_KEYS, how)
-        for how in ("left_anti", "left_semi")
-    )
-    return untouched.unionByName(combine_demand(touched.unionByName(added)))
+def compact(table: WeeklyTable) -> None:
+    """Fold a table's deltas into its periods, and the ids of all its deliveries into one folder.
+
+    Run it now and then, between updates: every delta is one more folder for readers to open.
+    """
+
+    def merge_deliveries(labels: list[str]) -> list[str]:
+        if len(labels) < 2:
+            return labels
+        label = uuid.uuid4().hex
+        _seen_ids(table, labels).write.parquet(_delivery_path(table, label))
+        return [label]
+
+    table.compact(merge_deliveries)
+
+
+def _delivery_path(table: WeeklyTable, label: str) -> str:
+    return join_path(table.folder, "deliveries", label)
+
+
+def _seen_ids(table: WeeklyTable, labels: list[str]) -> DataFrame:
+    paths = (_delivery_path(table, label) for label in labels)
+    return table.spark.read.schema("line_id bigint").parquet(*paths)
 
 
 def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
     """Bring a stored zero-filled table in line with demand that has grown, and list the changes.
 
     A filled table is fixed by its grid, its series and its selling weeks, so only those are
-    compared; the zero rows are never joined. Periods without a change are not rewritten.
+    compared; the zero rows are never joined. Only the changed rows are written.
     """
     stored = filled.read()
     old_grid, grid = WeekGrid.spanning(stored), WeekGrid.spanning(demand)
@@ -78,23 +93,24 @@ def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
             F.when(~is_new, F.coalesce("before.units", F.lit(0))).alias("previous_units"),
         )
     )
-    # An earlier first date on another weekday moves the whole grid, and no old row survives.
-    same_weekday = old_grid.start.weekday() == grid.start.weekday()
-    filled.overwrite(target.select(*DEMAND_COLUMNS), only_around=changes if same_weekday else None)
+    if old_grid.start.weekday() == grid.start.weekday():
+        filled.upsert(changes.select(*DEMAND_COLUMNS), WEEK_KEYS)
+    else:
+        # An earlier first date on another weekday moves the whole grid, and no old row survives.
+        filled.overwrite(target.select(*DEMAND_COLUMNS))
     return changes
 
 
 def publish_forecast(forecasts: WeeklyTable, run: DataFrame) -> None:
     """Upsert one forecast run. A stored row gives way only to one from a later origin."""
 
-    def keep_freshest(stored: DataFrame, published: DataFrame) -> DataFrame:
-        both = stored.withColumn("incumbent", F.lit(1)).unionByName(
-            published.withColumn("incumbent", F.lit(0))
-        )
-        precedence = F.unix_date("origin_date") * 2 + F.col("incumbent")
-        return both.groupBy(*WEEK_KEYS).agg(
+    def fresher_rows(stored: DataFrame, published: DataFrame) -> DataFrame:
+        incumbents = stored.select(*WEEK_KEYS, F.col("origin_date").alias("incumbent"))
+        latest = published.groupBy(*WEEK_KEYS).agg(
             F.max("origin_date").alias("origin_date"),
-            F.max_by("forecast", precedence).alias("forecast"),
+            F.max_by("forecast", "origin_date").alias("forecast"),
         )
+        wins = F.col("incumbent").isNull() | (F.col("origin_date") > F.col("incumbent"))
+        return join_null_safe(latest, incumbents, WEEK_KEYS, "left").where(wins).drop("incumbent")
 
-    forecasts.merge(run, keep_freshest)
+    forecasts.merge(run, WEEK_KEYS, fresher_rows)

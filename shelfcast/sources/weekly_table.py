@@ -1,42 +1,49 @@
-"""A Parquet table of dated rows that can be updated without being rewritten whole.
+"""A Parquet table of dated rows in which an update costs only what it changes.
 
-Rows are partitioned by calendar period. An update writes the periods that it touches to a new
-folder, and then publishes a small numbered file that says which folder holds each period. Until
-that file exists nothing has changed, so a job may die at any point and simply be run again, and a
-reader is never disturbed. Spark's own partition overwrite gives neither guarantee.
+An update writes its rows to a new folder, a *delta*, and then publishes a small numbered file that
+lists the folders in use. Until that file exists nothing has changed, so a job may die at any point
+and simply be run again, and a reader is never disturbed. On reading, the latest rows of each key
+win. ``compact`` folds the deltas into the settled rows, which are partitioned by calendar period.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.grouping import join_null_safe
 from shelfcast.sources.files import create_json, exists, join_path, list_names, read_json
 from shelfcast.sources.small_tables import small_table
-from shelfcast.sources.workspace import cached
+from shelfcast.sources.stages import save_table
+from shelfcast.sources.workspace import materialize
 
-_PERIOD = "period"
+_PERIOD, _REVISION = "period", "_revision"
 
 
 @dataclass(frozen=True)
 class Revision:
-    """One published state: the folder that holds each period, and the labels of all updates."""
+    """One published state.
+
+    It names the folder of each settled period, the deltas since, the columns that they replace
+    rows by, and the labels that updates were given.
+    """
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    deltas: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
 
 
 class WeeklyTable:
     """The table in ``folder``. It has one writer at a time, and its rows have a non-null ``date``.
 
-    ``period`` (week, month, quarter or year) is the unit of rewriting, fixed for the table's life.
+    ``period`` (week, month, quarter or year) is the unit of compaction, fixed for the table's life.
     """
 
     def __init__(
@@ -50,6 +57,15 @@ class WeeklyTable:
         self._period = period
         self._last_seen = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> WeeklyTable:
+        """An existing table, with the schema and period that it was written with."""
+        published = list_names(spark, join_path(folder, "revisions"))
+        if not published:
+            raise FileNotFoundError(f"{folder} holds no updatable table")
+        latest = read_json(spark, join_path(folder, "revisions", published[-1]))
+        return cls(spark, folder, latest["schema"], latest[_PERIOD])
+
     def revision(self) -> Revision:
         """The latest state; number 0 for a table that was never written."""
         if not self._last_seen:
@@ -60,62 +76,74 @@ class WeeklyTable:
         while exists(self.spark, self._revision_path(self._last_seen + 1)):
             self._last_seen += 1
         content = read_json(self.spark, self._revision_path(self._last_seen))
+        content.pop("schema", None)
         if content.pop(_PERIOD) != self._period:
             raise ValueError(f"The table in {self.folder} is not partitioned by {self._period}")
         return Revision(**content)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later updates do not show in the returned DataFrame."""
-        current = self.revision()
-        return self._read(current, current.folders)
+        return self._read(self.revision())
 
-    def overwrite(self, rows: DataFrame, only_around: DataFrame | None = None) -> None:
-        """Make ``rows`` the content of all periods, or of those that ``only_around`` touches."""
+    def overwrite(self, rows: DataFrame) -> None:
         current = self.revision()
-        if only_around is None:
-            self._publish(current, rows, current.folders)
-        elif periods := self._periods_of(only_around):
-            self._publish(current, rows.where(self._period_of().isin(periods)), periods)
+        self._publish(replace(current, folders=self._settle(current, rows), deltas=[]))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``changes`` in place of all stored rows with the same keys; null matches null.
+
+        The keys include ``date``. No stored row is read or written.
+        """
+        self._add_delta(self.revision(), changes, keys)
 
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str | None = None,
     ) -> None:
-        """Replace the periods that ``changes`` touches with ``combine(their rows, changes)``."""
+        """Upsert ``combine(the stored rows with the keys of the changes, changes)``."""
+        current, changes = self.revision(), materialize(changes)
+        if periods := self._periods_of(changes):
+            stored = self._read(current, periods)
+            matches = join_null_safe(stored, changes.select(*keys), keys, "left_semi")
+            self._add_delta(current, combine(matches, changes), keys, label)
+
+    def compact(self, relabel: Callable[[list[str]], list[str]] = list) -> None:
+        """Rewrite the periods that have deltas. That changes no row, and makes reading cheaper."""
         current = self.revision()
-        with cached(changes):
-            if periods := self._periods_of(changes):
-                rows = combine(self._read(current, periods), changes)
-                self._publish(current, rows, periods, label)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``changes`` in place of all stored rows with the same keys; null matches null."""
-
-        def replace_matches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return join_null_safe(stored, fresh.select(*keys), keys, "left_anti").unionByName(fresh)
-
-        self.merge(changes, replace_matches)
+        if current.deltas:
+            periods = self._periods_of(self._deltas(current))
+            folders = current.folders | self._settle(current, self._read(current, periods))
+            labels = relabel(current.labels)
+            self._publish(replace(current, folders=folders, deltas=[], labels=labels))
 
     def superseded_paths(self) -> list[str]:
         """Folders that the latest state no longer uses, for a retention job to expire."""
         current = self.revision()
-        data = join_path(self.folder, "data")
-        return [
-            join_path(data, name, f"{_PERIOD}={period}")
-            for name in list_names(self.spark, data)
-            if int(name.partition("-")[0]) <= current.number
+
+        def published(kind: str) -> list[str]:
+            names = list_names(self.spark, join_path(self.folder, kind))
+            return [name for name in names if int(name.partition("-")[0]) <= current.number]
+
+        periods = [
+            self._period_path(name, period)
+            for name in published("data")
             for period in self._periods_in(name)
             if current.folders.get(period) != name
         ]
+        folded = (name for name in published("deltas") if name not in current.deltas)
+        return periods + [join_path(self.folder, "deltas", name) for name in folded]
 
     def _revision_path(self, number: int) -> str:
         return join_path(self.folder, "revisions", f"{number:010d}.json")
 
+    def _period_path(self, name: str, period: str) -> str:
+        return join_path(self.folder, "data", name, f"{_PERIOD}={period}")
+
     def _period_of(self) -> Column:
-        start = F.trunc("date", self._period).cast("string")
-        return F.coalesce(start, F.raise_error("A row of a weekly table has no date"))
+        return F.trunc(_checked_date(), self._period).cast("string")
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
         return [period for (period,) in rows.select(self._period_of()).distinct().collect()]
@@ -124,21 +152,30 @@ class WeeklyTable:
         partitions = list_names(self.spark, join_path(self.folder, "data", name))
         return [partition.removeprefix(f"{_PERIOD}=") for partition in partitions]
 
-    def _read(self, revision: Revision, periods: Collection[str]) -> DataFrame:
+    def _deltas(self, revision: Revision) -> DataFrame:
+        paths = (join_path(self.folder, "deltas", name) for name in revision.deltas)
+        return self.spark.read.schema(f"{self._schema}, {_REVISION} int").parquet(*paths)
+
+    def _read(self, revision: Revision, periods: Collection[str] | None = None) -> DataFrame:
         paths = [
-            join_path(self.folder, "data", name, f"{_PERIOD}={period}")
+            self._period_path(name, period)
             for period, name in revision.folders.items()
-            if period in periods
+            if periods is None or period in periods
         ]
-        if not paths:
-            return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _publish(
-        self, base: Revision, rows: DataFrame, replaced: Collection[str], label: str | None = None
-    ) -> None:
-        number = base.number + 1
-        name = f"{number:010d}-{uuid.uuid4().hex}"
+        reader = self.spark.read.schema(self._schema)
+        settled = reader.parquet(*paths) if paths else small_table(self.spark, [], self._schema)
+        if not revision.deltas:
+            return settled
+        changed, keys = self._deltas(revision), revision.keys
+        if periods is not None:
+            changed = changed.where(self._period_of().isin(periods))
+        unchanged = join_null_safe(settled, changed.select(*keys), keys, "left_anti")
+        is_latest = F.col(_REVISION) == F.max(_REVISION).over(Window.partitionBy(*keys))
+        latest = changed.withColumn(_REVISION, is_latest).where(_REVISION).drop(_REVISION)
+        return unchanged.unionByName(latest)
+
+    def _settle(self, base: Revision, rows: DataFrame) -> dict[str, str]:
+        name = _new_name(base)
         # Rebalancing gives few files per period, yet shares a crowded period among many tasks.
         (
             rows.to(StructType.fromDDL(self._schema))
@@ -146,11 +183,31 @@ class WeeklyTable:
             .hint("rebalance", _PERIOD)
             .write.parquet(join_path(self.folder, "data", name), partitionBy=_PERIOD)
         )
-        kept = {period: held for period, held in base.folders.items() if period not in replaced}
-        revision = Revision(
-            number,
-            {**kept, **dict.fromkeys(self._periods_in(name), name)},
-            [*base.labels, label] if label else base.labels,
+        return dict.fromkeys(self._periods_in(name), name)
+
+    def _add_delta(
+        self, base: Revision, rows: DataFrame, keys: Sequence[str], label: str | None = None
+    ) -> None:
+        if "date" not in keys or (base.deltas and set(keys) != set(base.keys)):
+            raise ValueError(f"Keys include date, and stay the same until a compaction: {keys}")
+        name = _new_name(base)
+        stamped = rows.to(StructType.fromDDL(self._schema)).withColumns(
+            {"date": _checked_date(), _REVISION: F.lit(base.number + 1)}
         )
-        content = {_PERIOD: self._period, **asdict(revision)}
-        create_json(self.spark, self._revision_path(number), content)
+        delta = save_table(stamped, join_path(self.folder, "deltas", name), "errorifexists")
+        if not delta.isEmpty():
+            labels = [*base.labels, label] if label else base.labels
+            self._publish(replace(base, deltas=[*base.deltas, name], keys=[*keys], labels=labels))
+
+    def _publish(self, changed: Revision) -> None:
+        revision = replace(changed, number=changed.number + 1)
+        content = {"schema": self._schema, _PERIOD: self._period, **asdict(revision)}
+        create_json(self.spark, self._revision_path(revision.number), content)
+
+
+def _new_name(base: Revision) -> str:
+    return f"{base.number + 1:010d}-{uuid.uuid4().hex}"
+
+
+def _checked_date() -> Column:
+    return F.coalesce("date", F.raise_error("A row of a weekly table has no date"))

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.operators.incremental import (
     DEMAND_SCHEMA,
     FORECAST_SCHEMA,
+    compact,
     publish_forecast,
     refresh_filled,
 )
@@ -16,7 +18,7 @@ from shelfcast.plans.sql import plain_sql
 from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.weekly_table import WeeklyTable
 from tests.comparison import assert_same_rows, bag, run_sql
-from tests.samples import CORNER_SHOP, NAN, calendar_days, week, write_table
+from tests.samples import CORNER_SHOP, NAN, calendar_days, messy_chain, week, write_table
 
 
 def delivery(folder, feed, weeks=6):
@@ -40,6 +42,29 @@ def test_a_line_counts_once_over_all_deliveries(spark, corner_shop_dir, tmp_path
     assert after.total() == merged.total()
 
 
+def test_a_late_line_in_every_month_costs_one_row_each(spark, messy_dir, tmp_path):
+    out, late = tmp_path / "out", tmp_path / "late"
+    upkeep.late_lines_merge(spark, messy_dir, out)
+    sent = datetime(2021, 3, 1)
+    lines = [(-n, sent, "1", str(n), "1", "nan", NAN, "10") for n in range(1, 160, 4)]
+    chain = messy_chain(weeks=160)
+    feed = lines + chain["transaction_feed"]
+    write_table(late / "transaction_feed.parquet", "transaction_feed", feed)
+    write_table(late / "calendar_days.parquet", "calendar_days", chain["calendar_days"])
+    stored = set(out.rglob("*.parquet"))
+
+    merged = bag(upkeep.late_lines_merge(spark, late, out))
+
+    written = set(out.rglob("*.parquet")) - stored
+    # Each line is kept once as a seen id, and changes one weekly row.
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 2 * len(lines)
+
+    table = WeeklyTable.open(spark, out / "current_demand")
+    compact(table)
+    assert len(table.revision().labels) == 1
+    assert bag(upkeep.late_lines_merge(spark, late, out)) == merged
+
+
 def test_a_line_of_an_unknown_week_can_be_sent_again(spark, corner_shop_dir, tmp_path):
     out, early = tmp_path / "out", [(7, datetime(2021, 2, 2), "1", "7", "1", "nan", NAN, "10")]
     merged = bag(upkeep.late_lines_merge(spark, corner_shop_dir, out))

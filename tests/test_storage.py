@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfcast.cli import main
 from shelfcast.sources import small_tables, workspace
 from shelfcast.sources.files import create_json, read_json
 from shelfcast.sources.small_tables import broadcast_if_small, collect_small, small_table
@@ -16,6 +17,7 @@ from shelfcast.sources.weekly_table import WeeklyTable
 from tests.comparison import bag
 
 SCHEMA = "sku string, date date, units bigint"
+KEYS = ["sku", "date"]
 JANUARY, FEBRUARY = date(2021, 1, 4), date(2021, 2, 1)
 
 
@@ -99,37 +101,57 @@ def test_an_unwritten_table_is_empty(spark, tmp_path):
     assert (rows.columns, rows.count()) == (["sku", "date", "units"], 0)
 
 
-def test_an_upsert_rewrites_only_its_periods_and_leaves_readers_alone(spark, table):
+def test_an_upsert_writes_only_its_rows_and_leaves_readers_alone(spark, table):
     before, folders = table.read(), table.revision().folders
 
     changes = small_table(spark, [(None, FEBRUARY, 5), ("b", FEBRUARY, 6)], SCHEMA)
-    table.upsert(changes, ["sku", "date"])
+    table.upsert(changes, KEYS)
 
     assert set(bag(table.read())) == {("a", JANUARY, 1), (None, FEBRUARY, 5), ("b", FEBRUARY, 6)}
     assert set(bag(before)) == {("a", JANUARY, 1), (None, FEBRUARY, 2)}
-    assert table.revision().folders["2021-01-01"] == folders["2021-01-01"]
-    assert [Path(path).parts[-2:] for path in table.superseded_paths()] == [
-        (folders["2021-02-01"], "period=2021-02-01")
-    ]
+    assert table.revision().folders == folders
+    assert bag(spark.read.parquet(f"{table.folder}/deltas/*"), *changes.columns) == bag(changes)
+
+
+def test_compaction_changes_no_row_and_rewrites_only_the_updated_periods(spark, table):
+    table.upsert(small_table(spark, [(None, FEBRUARY, 5), ("b", FEBRUARY, 6)], SCHEMA), KEYS)
+    table.upsert(small_table(spark, [("b", FEBRUARY, 7)] * 2, SCHEMA), KEYS)
+    rows, earlier = bag(table.read()), table.revision()
+    assert rows == {("a", JANUARY, 1): 1, (None, FEBRUARY, 5): 1, ("b", FEBRUARY, 7): 2}
+
+    main(["compact", table.folder])
+
+    assert bag(table.read()) == rows and not table.revision().deltas
+    assert table.revision().folders["2021-01-01"] == earlier.folders["2021-01-01"]
+    expired = [Path(path).name for path in table.superseded_paths()]
+    assert expired == ["period=2021-02-01", *earlier.deltas]
+
+
+def test_deltas_share_their_keys_and_their_rows_have_dates(spark, table):
+    table.upsert(small_table(spark, [("a", JANUARY, 9)], SCHEMA), KEYS)
+    with pytest.raises(ValueError, match="stay the same"):
+        table.upsert(small_table(spark, [("a", JANUARY, 9)], SCHEMA), ["date"])
+    with pytest.raises(PySparkException, match="has no date"):
+        table.upsert(small_table(spark, [("a", None, 9)], SCHEMA), KEYS)
 
 
 def test_a_failed_update_changes_nothing_and_can_be_retried(spark, table):
     before, changes = bag(table.read()), small_table(spark, [("a", JANUARY, 9)], SCHEMA)
     with pytest.raises(PySparkException, match="disk on fire"):
-        table.merge(changes, lambda old, _: old.where(F.raise_error("disk on fire").isNull()))
+        table.merge(changes, KEYS, lambda old, _: old.where(F.raise_error("disk on fire").isNull()))
     assert bag(table.read()) == before
 
-    table.upsert(changes, ["sku", "date"])
+    table.upsert(changes, KEYS)
     assert set(bag(table.read(), "units")) == {(9,), (2,)}
 
 
 def test_the_slower_of_two_writers_fails_rather_than_losing_an_update(spark, table):
     def overtaken(stored, changes):
-        table.upsert(small_table(spark, [("c", JANUARY, 3)], SCHEMA), ["sku", "date"])
+        table.upsert(small_table(spark, [("c", JANUARY, 3)], SCHEMA), KEYS)
         return changes
 
     with pytest.raises(FileExistsError):
-        table.merge(small_table(spark, [("a", JANUARY, 9)], SCHEMA), overtaken)
+        table.merge(small_table(spark, [("a", JANUARY, 9)], SCHEMA), KEYS, overtaken)
     assert set(bag(table.read(), "units")) == {(1,), (2,), (3,)}
 
 
