@@ -12,7 +12,6 @@ from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, NoTrainRowsError, Regressor, model_number
 from shelfcast.models.one_hot import OneHotLayout
 from shelfcast.sources.files import join_path
-from shelfcast.sources.workspace import materialize
 
 _FEATURES, _LABEL = "_features", "_label"
 
@@ -43,8 +42,8 @@ class OneHotRegressor(Regressor):
 
     def fit(self, train: DataFrame, columns: ModelColumns) -> OneHotModel:
         layout = OneHotLayout.fit(train, columns)
-        encoded = layout.encode(train, _FEATURES, self._missing_value)
-        matrix = materialize(encoded.select(_FEATURES, model_number(columns.target).alias(_LABEL)))
+        label = model_number(columns.target).alias(_LABEL)
+        matrix = layout.encode(train, _FEATURES, self._missing_value, keep=[label])
         if matrix.isEmpty():
             raise NoTrainRowsError()
         fitted = PipelineModel([self._estimator.fit(matrix)])

@@ -7,21 +7,25 @@ the number of stores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import model_number
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.files import join_path
 from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes, small_table
+from shelfcast.sources.stages import save_table
+from shelfcast.sources.workspace import materialize
 
 _NO_SLOT = -1
+# How MLlib marks a stored vector as sparse.
+_SPARSE = 0
 
 
 def one_hot_vocabulary(train: DataFrame, columns: ModelColumns) -> DataFrame:
@@ -87,9 +91,30 @@ class OneHotLayout:
         return cls(vocabulary, columns, sum(block.slots for block in blocks), block_bytes)
 
     def encode(
+        self,
+        rows: DataFrame,
+        output_column: str = "features",
+        missing_value: float | None = None,
+        *,
+        keep: Sequence[str | Column] | None = None,
+        path: str | None = None,
+    ) -> DataFrame:
+        """Write each row's sparse vector beside its ``keep`` columns, or all, and read them back.
+
+        Spark cannot cast a struct to MLlib's vector type, but Parquet stores the two alike. Without
+        a ``path``, the matrix is a working table.
+        """
+        parts = self.vector_parts(rows, output_column, missing_value)
+        matrix = parts if keep is None else parts.select(*keep, output_column)
+        types = {output_column: VectorUDT()}
+        if path is None:
+            return materialize(matrix, read_as=types)
+        return save_table(matrix, path, read_as=types)
+
+    def vector_parts(
         self, rows: DataFrame, output_column: str = "features", missing_value: float | None = None
     ) -> DataFrame:
-        """Add each row's sparse vector. A null or unseen category leaves its block zero."""
+        """Add each row's vector as a struct. A null or unseen category leaves its block zero."""
         located, indices, values = rows, [], []
         for name in self.columns.categorical:
             slot = f"_slot_{name}"
@@ -110,10 +135,11 @@ class OneHotLayout:
             indices.append(F.when(number != 0, index).otherwise(_NO_SLOT))
             values.append(number)
 
-        vector = sparse_vector(
-            self.width,
-            F.array_remove(F.array(*indices), _NO_SLOT),
-            F.array_remove(F.array(*values), 0.0),
+        vector = F.struct(
+            F.lit(_SPARSE).cast("tinyint").alias("type"),
+            F.lit(self.width).alias("size"),
+            F.array_remove(F.array(*indices), _NO_SLOT).alias("indices"),
+            F.array_remove(F.array(*values), 0.0).alias("values"),
         )
         return located.select(*rows.columns, vector.alias(output_column))
 
@@ -128,18 +154,6 @@ class OneHotLayout:
         return cls(vocabulary, columns, content["width"], content["bytes"])
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector from ascending indices and their values.
-
-    Spark cannot cast a struct to the vector type, but its JSON reader can produce one, which keeps
-    the rows inside the JVM.
-    """
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
-    wrapped = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), wrapped)["vector"]
-
-
 def describe_vector(vector: Column) -> list[Column]:
     """A sparse vector in plain columns: its width, its non-zero slots and the sum of its values."""
     parts = F.unwrap_udt(vector)

@@ -16,6 +16,7 @@ from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES
 from shelfcast.models.one_hot import OneHotLayout, describe_vector, one_hot_vocabulary
 from shelfcast.operators.selection import Split, skus_below
 from shelfcast.plans.dataset import RetailData
+from shelfcast.sources.files import join_path
 from shelfcast.sources.workspace import materialize, output_folder, save_output
 
 
@@ -84,9 +85,10 @@ def encoder_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each train and inference row's sparse one-hot vector, and spell out what it holds."""
     split = RetailData.at(spark, data_dir).featured().split(STANDARD_MODEL)
-    encoded = OneHotLayout.fit(split.train, split.columns).encode(split.labelled())
     keys = ("split", *WEEK_KEYS, split.columns.target)
-    matrix = save_output(encoded.select(*keys, "features"), out_dir, "design_matrix")
+    path = join_path(output_folder(spark, out_dir), "design_matrix")
+    layout = OneHotLayout.fit(split.train, split.columns)
+    matrix = layout.encode(split.labelled(), keep=keys, path=path)
     return matrix.select(*keys, *describe_vector(F.col("features")))
 
 

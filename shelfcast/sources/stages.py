@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import warnings
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from shelfcast.sources.files import create_json, exists, join_path, list_names, read_json
 
@@ -19,16 +20,23 @@ _RECEIPT = "_STAGE.json"
 
 
 def save_table(
-    table: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    table: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    read_as: Mapping[str, DataType] | None = None,
 ) -> DataFrame:
     """Write Parquet in a Spark save mode, and return everything that the folder then holds.
 
     Only an earlier table is ever overwritten: a mistyped path to other files is refused.
+    ``read_as`` gives columns another type that Parquet stores in the same way.
     """
     if mode.lower() == "overwrite" and _holds_other_files(table.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not a table written by Spark")
     table.write.parquet(str(path), mode=mode, partitionBy=list(partition_by))
-    return table.sparkSession.read.schema(table.schema).parquet(str(path)).select(*table.columns)
+    retyped = {name: StructField(name, kind) for name, kind in (read_as or {}).items()}
+    schema = StructType([retyped.get(field.name, field) for field in table.schema])
+    return table.sparkSession.read.schema(schema).parquet(str(path)).select(*table.columns)
 
 
 def _holds_other_files(spark: SparkSession, path: str) -> bool:
@@ -37,6 +45,18 @@ def _holds_other_files(spark: SparkSession, path: str) -> bool:
     return not all(name.startswith("part-") or "=" in name for name in list_names(spark, path))
 
 
+class MissingSourceWarning(UserWarning):
+    """A stage is reused although it was made from another path, since the new one is not there."""
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where an input lies, and any options that decide what is read from there."""
+
+    path: str
+    options: str = ""
+
+
 @dataclass(frozen=True)
 class Stage:
     """A finished stage. ``build_id`` changes whenever its rows are written anew."""
@@ -50,9 +70,10 @@ class Stage:
 class StageFolder:
     """A folder with one Parquet table per stage.
 
-    A receipt written after the rows marks a stage as finished, and names the build of its parent
-    and the settings that it was made from. With ``resume``, a stage is reused only while both
-    still hold, so half-written, outdated and differently configured stages are all rebuilt.
+    A receipt written after the rows marks a stage as finished, and names the build of its parent,
+    the settings and the sources that it was made from. With ``resume``, a stage is reused only
+    while these still hold, so half-written, outdated and differently configured stages and those
+    of other inputs are all rebuilt. Sources are compared by path and options, and are not read.
     Without ``resume``, the job makes a fresh start, which at once outdates all earlier stages.
     """
 
@@ -81,13 +102,14 @@ class StageFolder:
         build: Callable[[], DataFrame],
         parent: Stage | None = None,
         settings: str = "",
+        sources: Sequence[Source] = (),
     ) -> Stage:
         """The stage ``name``. ``build`` is called only if it has to be written."""
         receipt_path = join_path(self.path(name), _RECEIPT)
         origin = {"parent": parent.build_id if parent else self._start, "settings": settings}
         if self._resume and exists(self._spark, receipt_path):
             receipt = read_json(self._spark, receipt_path)
-            if receipt["origin"] == origin:
+            if receipt["origin"] == origin and self._made_from(sources, receipt, name):
                 logger.info("Reusing stage %s", name)
                 reader = self._spark.read.schema(StructType.fromJson(receipt["schema"]))
                 return Stage(name, reader.parquet(self.path(name)), receipt["build_id"], True)
@@ -96,5 +118,18 @@ class StageFolder:
         table = save_table(build(), self.path(name))
         build_id = uuid.uuid4().hex
         receipt = {"build_id": build_id, "origin": origin, "schema": table.schema.jsonValue()}
-        create_json(self._spark, receipt_path, receipt)
+        create_json(self._spark, receipt_path, receipt | {"sources": list(map(astuple, sources))})
         return Stage(name, table, build_id, False)
+
+    def _made_from(self, sources: Sequence[Source], receipt: dict, name: str) -> bool:
+        """An input that is not there counts as archived, for nothing could be rebuilt from it."""
+        recorded = [Source(*source) for source in receipt.get("sources", [])]
+        if len(recorded) != len(sources):
+            return False
+        changed = [(old, new) for old, new in zip(recorded, sources) if old != new]
+        if any(exists(self._spark, new.path) or old.options != new.options for old, new in changed):
+            return False
+        for old, new in changed:
+            message = f"{new.path} does not exist; reusing stage {name}, made from {old.path}"
+            warnings.warn(message, MissingSourceWarning, stacklevel=3)
+        return True

@@ -9,10 +9,11 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from shelfcast.sources.files import join_path, locate
 from shelfcast.sources.stages import save_table
@@ -51,11 +52,15 @@ def save_output(table: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     return save_table(table, join_path(output_folder(table.sparkSession, out_dir), name))
 
 
-def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    table: DataFrame,
+    partition_by: Sequence[str] = (),
+    read_as: Mapping[str, DataType] | None = None,
+) -> DataFrame:
     """Compute a table once and cut its lineage. The copy is removed when the application ends."""
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
-    saved = save_table(table, path, mode="errorifexists", partition_by=partition_by)
+    saved = save_table(table, path, "errorifexists", partition_by, read_as)
     system, location = locate(spark, path)
     system.deleteOnExit(location)
     return saved

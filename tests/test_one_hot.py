@@ -46,6 +46,11 @@ def test_vectors_are_sparse_and_hold_no_zero(spark, layout, monkeypatch, broadca
     ]
 
 
+def test_vectors_are_built_without_text_or_python(spark, layout):
+    plan = layout.vector_parts(small_table(spark, TRAIN, ROWS))._jdf.queryExecution().executedPlan()
+    assert "json" not in plan.toString() and "Python" not in plan.toString()
+
+
 def test_unseen_categories_leave_their_block_zero(spark, layout):
     assert vectors(spark, layout, [(1, "new", 7, "5", 0.0, 0)]) == [SparseVector(6, {})]
 
