@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -27,6 +27,13 @@ class Feature(ABC):
         """This feature with its statistics fixed on ``history``, ready to be built on new weeks."""
         return self
 
+    def write_statistics(self, folder: str) -> None:
+        """Save what ``learn`` found in a new folder."""
+
+    def read_statistics(self, spark: SparkSession, folder: str) -> Feature:
+        """This feature with the statistics that ``write_statistics`` saved."""
+        return self
+
     def __repr__(self) -> str:
         """The class and its settings. A saved feature stage is rebuilt when this text changes."""
         settings = (f"{k}={v!r}" for k, v in vars(self).items() if not k.startswith("_"))

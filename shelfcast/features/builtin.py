@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.features.base import CATEGORICAL, NUMERIC, Feature, RowFeature
@@ -99,7 +99,15 @@ class PromotedCount(Feature):
         if self.cutoff:
             promoted = promoted.where(F.col("date") <= self.cutoff)
         members = F.count_distinct(self.member).alias(self.output_column)
-        counts = materialize(promoted.groupBy(self.group).agg(members))
+        return self._with_counts(materialize(promoted.groupBy(self.group).agg(members)))
+
+    def write_statistics(self, folder: str) -> None:
+        self._counts.write.parquet(folder)
+
+    def read_statistics(self, spark: SparkSession, folder: str) -> PromotedCount:
+        return self._with_counts(spark.read.parquet(folder))
+
+    def _with_counts(self, counts: DataFrame) -> PromotedCount:
         (size,) = counts.agg(lookup_bytes(self.group)).first()
         learned = copy.copy(self)
         learned._counts = broadcast_if_small(counts, size or 0)

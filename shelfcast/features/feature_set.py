@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import ModelColumns, ModelConfig
 from shelfcast.features.base import CATEGORICAL, NUMERIC, Feature
 from shelfcast.features.builtin import BUILTIN_FEATURES
+from shelfcast.sources.files import join_path
 
 FeatureConfig = Mapping[str, Mapping[str, Any] | Feature | None]
 
@@ -54,6 +55,19 @@ class FeatureSet:
             history = learned[-1].build(history)
         return FeatureSet(tuple(learned))
 
+    def write_statistics(self, folder: str) -> None:
+        """Save what ``learn`` found in a new folder."""
+        for number, feature in enumerate(self.features):
+            feature.write_statistics(join_path(folder, f"feature-{number}"))
+
+    def read_statistics(self, spark: SparkSession, folder: str) -> FeatureSet:
+        """These features as they were learned when ``write_statistics`` saved them."""
+        learned = (
+            feature.read_statistics(spark, join_path(folder, f"feature-{number}"))
+            for number, feature in enumerate(self.features)
+        )
+        return FeatureSet(tuple(learned))
+
     def model_columns(self, config: ModelConfig) -> ModelColumns:
         """The hierarchy columns, then each feature under its declared role, and the target."""
         return ModelColumns(

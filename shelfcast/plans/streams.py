@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.config import STANDARD_MODEL
+from shelfcast.config import STANDARD_FEATURES, STANDARD_MODEL
+from shelfcast.features import FeatureSet
 from shelfcast.models.runs import RunStore
 from shelfcast.models.tuning import track
 from shelfcast.operators.incremental import DEMAND_SCHEMA
@@ -76,11 +79,21 @@ def late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def demand_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> StreamJob:
-    """The new weeks in which a series sells several times what it did over the past year."""
-    data = RetailData.at(spark, data_dir)
-    usual = demand.UsualDemand.of(data.sales())
+    """The new weeks in which a series sells several times what it did over the past year.
+
+    The levels, and the week after which alerts begin, are those of the history at the first start.
+    """
+    data, folder = RetailData.at(spark, data_dir), _folder(spark, out_dir, "demand_alerts")
+
+    def learn(path: str) -> dict[str, str]:
+        usual = demand.UsualDemand.of(data.sales())
+        usual.levels.write.parquet(path)
+        return {"until": usual.until.isoformat()}
+
+    path, note = _learned_once(spark, folder, learn)
+    usual = demand.UsualDemand(spark.read.parquet(path), date.fromisoformat(note["until"]))
     maintain = partial(demand.maintain_alerts, calendar=data.calendar, usual=usual)
-    return StreamJob(spark, _folder(spark, out_dir, "demand_alerts"), demand.ALERT_SCHEMA, maintain)
+    return StreamJob(spark, folder, demand.ALERT_SCHEMA, maintain)
 
 
 def live_scores(
@@ -88,25 +101,42 @@ def live_scores(
 ) -> StreamJob:
     """Actual beside predicted units for the fed weeks, from a run tracked in ``out_dir``.
 
-    Without a ``run_id``, the standard model is fitted and tracked first. The run is noted beside
-    the table, so that every restart scores with the same model.
+    Without a ``run_id``, the standard model is fitted and tracked first. Every restart scores with
+    the same model, and with the feature statistics of the history at the first start.
     """
     data, root = RetailData.at(spark, data_dir), output_folder(spark, out_dir)
-    featured, runs, folder = data.featured(), RunStore(spark, root), join_path(root, "live_scores")
-
-    note = join_path(folder, "run.json")
-    noted = read_json(spark, note)["run_id"] if exists(spark, note) else None
-    if noted and run_id and noted != run_id:
-        raise ValueError(f"The scores in {folder} come from run {noted}, not from {run_id}")
-    run_id = noted or run_id or track(runs, featured.split(STANDARD_MODEL), STANDARD_MODEL).run_id
-    model = runs.load_model(run_id)
-    if not noted:
-        create_json(spark, note, {"run_id": run_id})
-
-    scorer = demand.WeekScorer(data.stores, data.products, featured.features, model)
+    runs, folder = RunStore(spark, root), join_path(root, "live_scores")
+
+    def learn(path: str) -> dict[str, str]:
+        featured = data.featured()
+        chosen = run_id or track(runs, featured.split(STANDARD_MODEL), STANDARD_MODEL).run_id
+        featured.features.write_statistics(path)
+        return {"run_id": chosen, "model_folder": runs.model_folder(chosen)}
+
+    path, note = _learned_once(spark, folder, learn)
+    if run_id not in (None, note["run_id"]):
+        raise ValueError(f"The scores in {folder} come from run {note['run_id']}, not {run_id}")
+    features = FeatureSet.of(STANDARD_FEATURES).read_statistics(spark, path)
+    model = runs.load_model(note["run_id"])
+    scorer = demand.WeekScorer(data.stores, data.products, features, model)
     maintain = partial(demand.maintain_scores, calendar=data.calendar, scorer=scorer)
     return StreamJob(spark, folder, demand.SCORE_SCHEMA, maintain)
 
 
+def _learned_once(
+    spark: SparkSession, folder: str, learn: Callable[[str], dict[str, str]]
+) -> tuple[str, dict[str, str]]:
+    """Where ``learn`` wrote its tables at the stream's first start, and the note that it returned.
+
+    The note is saved last, so a first start that breaks off is simply made again.
+    """
+    note_path = join_path(folder, "learned.json")
+    if not exists(spark, note_path):
+        name = f"learned-{uuid.uuid4().hex}"
+        create_json(spark, note_path, learn(join_path(folder, name)) | {"tables": name})
+    note = read_json(spark, note_path)
+    return join_path(folder, note["tables"]), note
+
+
 def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return join_path(output_folder(spark, out_dir), name)

@@ -18,7 +18,6 @@ from shelfcast.operators.demand import demand_measures
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.grid import GridSales, mean_units_up_to
 from shelfcast.sources.weekly_table import WeeklyTable
-from shelfcast.sources.workspace import materialize
 from shelfcast.streaming.runtime import Progress, first_arrivals, start_updates
 
 ALERT_SCHEMA = "sku string, store_id string, date date, units bigint, expected_units double"
@@ -38,7 +37,7 @@ class UsualDemand:
     @classmethod
     def of(cls, history: GridSales) -> UsualDemand:
         level = mean_units_up_to(history.grid.last_week, WEEKS_PER_YEAR)
-        return cls(materialize(history.per_series(level=level)), history.grid.end)
+        return cls(history.per_series(level=level), history.grid.end)
 
 
 @dataclass(frozen=True)

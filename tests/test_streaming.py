@@ -20,7 +20,7 @@ from shelfcast.sources.transaction_files import read_transaction_files
 from shelfcast.streaming.demand import WeekScorer
 from shelfcast.streaming.ingest import read_ingested
 from tests.comparison import assert_same_rows, bag, run_sql
-from tests.samples import FAULTY_LINES, NAN, messy_chain, write_table
+from tests.samples import CORNER_SHOP, FAULTY_LINES, NAN, messy_chain, write_table, write_tables
 
 NEW_WEEK = date(2021, 1, 11)
 
@@ -123,13 +123,27 @@ def test_an_alert_appears_at_the_threshold_and_grows(spark, corner_shop_dir, tmp
     }
 
 
+def test_alert_levels_stay_those_of_the_first_start(spark, tmp_path, deliver):
+    data = write_tables(tmp_path / "data", CORNER_SHOP)
+    deliver(streams.demand_alerts(spark, data, tmp_path), [fed(number, "4") for number in range(3)])
+    grown = CORNER_SHOP["transaction_lines"] + [fed(0, "4")[2:]] * 50
+    write_tables(tmp_path / "data", CORNER_SHOP | {"transaction_lines": grown})
+
+    table = deliver(streams.demand_alerts(spark, data, tmp_path), [fed(3, "4")])
+
+    assert bag(table) == {("1", "10", NEW_WEEK, 4, 0.75): 1}
+
+
 def test_live_scores_end_as_the_batch_scores_of_one_model(spark, messy_dir, tmp_path, deliver):
     data, feed = RetailData.at(spark, messy_dir), messy_chain(weeks=160)["transaction_feed"]
     featured, config = data.featured(), ModelConfig(LeastSquares)
     run = track(RunStore(spark, tmp_path), featured.split(config), config)
 
     deliver(streams.live_scores(spark, messy_dir, tmp_path, run.run_id), feed[0::2])
-    table = deliver(streams.live_scores(spark, messy_dir, tmp_path), feed[1::2])
+    # The restart gets the master lists alone, so it cannot learn from the history again.
+    for name in ("calendar_days", "stores", "products"):
+        data.raw(name).write.parquet(str(tmp_path / "masters" / f"{name}.parquet"))
+    table = deliver(streams.live_scores(spark, tmp_path / "masters", tmp_path), feed[1::2])
 
     scorer = WeekScorer(data.stores, data.products, featured.features, run.model)
     assert bag(table) == bag(scorer.score(weekly_demand(distinct_lines(data.feed), data.calendar)))
