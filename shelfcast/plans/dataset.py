@@ -7,9 +7,12 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.columns import WEEK_KEYS
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.features import FeatureSet
+from shelfcast.forecasting.stock import ADJUSTED_UNITS, adjust_for_stockouts
 from shelfcast.operators import dimensions
 from shelfcast.operators.calendar import attach_week_start, weekly_calendar
 from shelfcast.operators.demand import clean_lines, weekly_demand, weekly_sales
@@ -17,19 +20,22 @@ from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.grid import GridSales, WeekGrid
 from shelfcast.operators.selection import Split, split_by_date
 from shelfcast.operators.series import WeeklySeries
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.stages import Source
+from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import materialize
 
 
 class RetailData:
     """Cleaned and derived views of the raw tables. A table is opened only when first needed."""
 
-    def __init__(self, raw: Callable[[str], DataFrame]) -> None:
+    def __init__(self, raw: Callable[[str], DataFrame], source: Callable[[str], Source]) -> None:
         self.raw = raw
+        self.source = source
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> RetailData:
-        return cls(partial(read_table, spark, data_dir))
+        raw = partial(read_table, spark, data_dir)
+        return cls(raw, lambda name: Source(table_path(data_dir, name)))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -84,6 +90,21 @@ class RetailData:
         # The standard features learn only from promoted weeks, and a zero week is never promoted.
         return FeaturedPanel(panel, FeatureSet.of(STANDARD_FEATURES).learn(panel.observed()))
 
+    def adjusted_demand(self) -> DataFrame:
+        """The zero-filled series, with expected demand in the weeks that were out of stock."""
+        stock = attach_week_start(self.raw("weekly_stock"), self.calendar)
+        return adjust_for_stockouts(self.demand(categories=False), stock, self.grid)
+
+    def split(self, config: ModelConfig, carry: Sequence[str] = ()) -> Split:
+        """The model's rows with the standard features. Its target may be ``adjusted_units``."""
+        featured = self.featured()
+        table = featured.table
+        if config.target == ADJUSTED_UNITS:
+            hidden = self.adjusted_demand().where("out_of_stock").select(*WEEK_KEYS, ADJUSTED_UNITS)
+            table = table.join(materialize(hidden), list(WEEK_KEYS), "left")
+            table = table.withColumn(ADJUSTED_UNITS, F.coalesce(ADJUSTED_UNITS, "units"))
+        return split_by_date(table, config, featured.features.model_columns(config), carry)
+
 
 @dataclass(frozen=True)
 class FeaturedPanel:

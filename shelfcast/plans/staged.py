@@ -21,14 +21,20 @@ from shelfcast.operators.selection import Split, skus_below, split_by_date
 from shelfcast.plans.dataset import RetailData
 from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import read_master_file
-from shelfcast.sources.stages import Stage, StageFolder
+from shelfcast.sources.stages import Source, Stage, StageFolder
 from shelfcast.sources.tables import TABLE_COLUMNS
 from shelfcast.sources.transaction_files import FILE_PATTERN, read_transaction_files
 
+_MASTER_FIELDS = {"calendar_days": "calendar", "stores": "stores", "products": "products"}
+
 
 @dataclass(frozen=True)
 class RawFiles:
-    """Where the delivered CSV files are: a folder of transaction files, and three master lists."""
+    """Where the delivered CSV files are: a folder of transaction files, and three master lists.
+
+    ``splittable`` names the lists (calendar, stores, products) that have no line break inside a
+    value. Each file of those is read by many tasks.
+    """
 
     transactions: str
     calendar: str
@@ -36,15 +42,25 @@ class RawFiles:
     products: str
     pattern: str = FILE_PATTERN
     recursive: bool = False
+    splittable: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.splittable) - set(_MASTER_FIELDS.values()):
+            raise ValueError(f"Unknown master lists in splittable: {sorted(unknown)}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Masters are read with declared types: inference would turn the id ``07`` into ``7``."""
+        path = self.source(table).path
+        if table == "transaction_lines":
+            return read_transaction_files(spark, path, self.pattern, recursive=self.recursive)
+        multiline = _MASTER_FIELDS[table] not in self.splittable
+        return read_master_file(spark, path, TABLE_COLUMNS[table], multiline=multiline)
+
+    def source(self, table: str) -> Source:
         if table == "transaction_lines":
-            return read_transaction_files(
-                spark, self.transactions, self.pattern, recursive=self.recursive
-            )
-        masters = {"calendar_days": self.calendar, "stores": self.stores, "products": self.products}
-        return read_master_file(spark, masters[table], TABLE_COLUMNS[table])
+            return Source(str(self.transactions), f"{self.pattern}, recursive {self.recursive}")
+        name = _MASTER_FIELDS[table]
+        return Source(str(getattr(self, name)), f"splittable {name in self.splittable}")
 
 
 def data_stages(
@@ -59,12 +75,16 @@ def data_stages(
     Each is computed from the saved rows of the one before. ``sku_limit`` narrows only the last
     two, so the date range and the features still reflect all skus.
     """
-    demand = folder.stage("demand", data.demand)
+    sales_sources = [data.source("transaction_lines"), data.source("calendar_days")]
+    demand = folder.stage("demand", data.demand, sources=sales_sources)
     yield demand
     filled = folder.stage("filled", lambda: _fill_on_all_cores(demand.table), demand)
     yield filled
     panel = folder.stage(
-        "panel", lambda: attach_hierarchies(filled.table, data.stores, data.products), filled
+        "panel",
+        lambda: attach_hierarchies(filled.table, data.stores, data.products),
+        filled,
+        sources=[data.source("stores"), data.source("products")],
     )
     yield panel
     featured = folder.stage("features", lambda: features.apply(panel.table), panel, repr(features))
@@ -101,7 +121,8 @@ def split_from_files(
     """
     features, config = FeatureSet.of(feature_config), checked_config(model_config)
     columns = features.model_columns(config)
-    data, folder = RetailData(partial(files.read, spark)), StageFolder(spark, out_dir, resume)
+    data = RetailData(partial(files.read, spark), files.source)
+    folder = StageFolder(spark, out_dir, resume)
     *_, train, inference = data_stages(data, features, config, folder, sku_limit)
     return Split(train.table, inference.table, columns)
 

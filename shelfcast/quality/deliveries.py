@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,9 +65,17 @@ def sort_delivery(lines: DataFrame, folder: str, pattern: str = FILE_PATTERN) ->
     )
 
 
-def profile_master_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read each named CSV file with inferred types, and report what every column holds."""
-    profiles = (_profile(read_master_file(spark, path), name) for name, path in paths.items())
+def profile_master_files(
+    spark: SparkSession, paths: Mapping[str, str], splittable: Collection[str] = ()
+) -> DataFrame:
+    """Read each named CSV file with inferred types, and report what every column holds.
+
+    Name those without line breaks inside values as ``splittable``, and many tasks read each.
+    """
+    profiles = (
+        _profile(read_master_file(spark, path, multiline=name not in splittable), name)
+        for name, path in paths.items()
+    )
     return reduce(DataFrame.unionByName, profiles)
 
 

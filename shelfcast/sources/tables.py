@@ -38,6 +38,12 @@ TABLE_COLUMNS = {
     },
     "calendar_days": {"calendar_day": "string", "day_of_week": "int"},
     "item_holidays": {"sku": "string", "holidays": "string"},
+    "weekly_stock": {
+        "sku": "string",
+        "store_id": "string",
+        "week_index": "string",
+        "on_hand": "int",
+    },
 }
 
 
@@ -45,6 +51,10 @@ def table_schema(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in TABLE_COLUMNS[name].items())
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(table_schema(name)).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))

@@ -146,7 +146,15 @@ def messy_chain(weeks: int, seed: int = 5) -> dict[str, list[tuple]]:
     customers += [("99999999999", "77"), (None, "10"), ("customer_id", "store_pref")]
     names = ["transactions_1.csv", "transactions_.csv"]
     names += ["TRANSACTIONS_2.CSV", "transactions_3.csv.tmp"]
+    shelves = [(sku, store) for sku in speeds for store in strengths]
+    stock = [
+        (*shelf, index, random.choice([None, -1, 0, 2, 3, 5, 9999]))
+        for shelf in shelves
+        for index in (*map(str, range(weeks + 2)), "07", None)
+        for _ in range(random.choice([0, 1, 1, 2]))
+    ]
     return {
+        "weekly_stock": stock,
         "transaction_lines": lines,
         "transaction_feed": feed + feed[::7],
         "transaction_shards": [

@@ -4,6 +4,7 @@ import gzip
 from decimal import Decimal
 
 from shelfcast.plans.data_quality import validate_shards
+from shelfcast.plans.staged import RawFiles
 from shelfcast.quality.deliveries import profile_master_files
 from shelfcast.sources.master_files import read_master_file
 from shelfcast.sources.transaction_files import read_numbered_lines, read_transaction_files
@@ -81,6 +82,19 @@ def test_a_repeated_header_changes_neither_rows_nor_types(spark, tmp_path):
     assert bag(stores) == {(7, ' 1 Quay, "Rear" Gate\nZé ', 1.5, None): 2, (8, None, 2.0, None): 2}
 
 
+def test_a_master_file_is_split_only_where_the_configuration_says_so(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("store_id\n" + "".join(f"{n}\n" for n in range(3000)))
+    (tmp_path / "products.csv").write_text("prod_id\n" + '"two\nlines"\n' * 3000)
+    paths = (tmp_path / f"{name}.csv" for name in ("calendar", "stores", "products"))
+    files, session = RawFiles(tmp_path, *paths, splittable=["stores"]), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+
+    stores = files.read(session, "stores")
+
+    assert len(bag(stores)) == 3000 and len(bag(stores.selectExpr("spark_partition_id()"))) > 3
+    assert bag(files.read(session, "products")) == {("two\nlines",): 3000}
+
+
 def test_declared_types_keep_ids_as_text(spark, tmp_path):
     (tmp_path / "stores.csv").write_text("store_id,store_region\n07,1\n7,north\n")
     stores = read_master_file(spark, tmp_path / "stores.csv", {"store_region": "bigint"})

@@ -2,19 +2,25 @@
 
 import csv
 import json
+import shutil
 from dataclasses import asdict, replace
+from functools import partial
+from itertools import islice
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from shelfcast.cli import main
-from shelfcast.config import STANDARD_FEATURES
+from shelfcast.config import STANDARD_FEATURES, ModelConfig
+from shelfcast.features import FeatureSet
 from shelfcast.models.runs import RunStore
 from shelfcast.operators.selection import OverlappingRangesWarning
 from shelfcast.plans.catalog import JOBS, STREAMS
+from shelfcast.plans.dataset import RetailData
 from shelfcast.plans.sql import plain_sql
-from shelfcast.plans.staged import RawFiles, forecast_from_files
+from shelfcast.plans.staged import RawFiles, data_stages, forecast_from_files
 from shelfcast.plans.upkeep import finish_stages
+from shelfcast.sources.stages import MissingSourceWarning, StageFolder
 from shelfcast.sources.tables import TABLE_COLUMNS
 from tests.comparison import assert_same_rows, bag, run_sql
 from tests.samples import messy_chain
@@ -72,14 +78,40 @@ def test_a_failed_job_resumes_without_its_transactions(spark, files, tmp_path):
     assert before.keys() == {"demand", "filled"}
 
     remaining = replace(files, transactions=nowhere)
-    forecast = forecast_from_files(
-        spark, remaining, out, {}, SMALL_MODEL, sku_limit=10, resume=True
-    )
+    with pytest.warns(MissingSourceWarning, match="reusing stage demand"):
+        forecast = forecast_from_files(
+            spark, remaining, out, {}, SMALL_MODEL, sku_limit=10, resume=True
+        )
 
     assert before.items() <= written(out).items()
     assert set(bag(forecast.predictions, "sku")) == {("1",), ("2",), ("3",), ("5",), ("07",)}
 
 
+def test_other_inputs_rebuild_the_stages_that_depend_on_them(spark, files, tmp_path):
+    def reused(current):
+        data = RetailData(partial(current.read, spark), current.source)
+        folder = StageFolder(spark, tmp_path / "out", resume=True)
+        stages = data_stages(data, FeatureSet(()), ModelConfig(), folder)
+        return sum(stage.reused for stage in islice(stages, 3))
+
+    assert (reused(files), reused(files)) == (0, 3)
+    changes = [
+        ({"stores": shutil.copy(files.stores, tmp_path)}, 2),
+        ({"products": shutil.copy(files.products, tmp_path)}, 2),
+        ({"calendar": shutil.copy(files.calendar, tmp_path)}, 0),
+        ({"pattern": "transactions_1.csv"}, 0),
+    ]
+    for change, still_valid in changes:
+        files = replace(files, **change)
+        assert reused(files) == still_valid, change
+
+
+def test_resuming_on_other_tables_gives_their_rows(spark, corner_shop_dir, empty_dir, tmp_path):
+    finish_stages(spark, corner_shop_dir, tmp_path)
+    resumed = finish_stages(spark, empty_dir, tmp_path)
+    assert set(bag(resumed, "reused", "row_count")) == {(False, 0)}
+
+
 def test_a_half_written_stage_is_rebuilt_with_all_after_it(spark, corner_shop_dir, tmp_path):
     unbroken = bag(finish_stages(spark, corner_shop_dir, tmp_path).drop("reused"))
     spark.range(1).write.parquet(str(tmp_path / "panel"), mode="overwrite")
