@@ -11,8 +11,10 @@ from shelfcast.features.builtin import PromotionKind
 from shelfcast.forecasting.baselines import seasonal_naive
 from shelfcast.forecasting.factors import demand_factors, estimate_rates
 from shelfcast.forecasting.planning import compare_discounts, forecast_coming_weeks
+from shelfcast.forecasting.reconciliation import reconciled_smoothing
 from shelfcast.forecasting.recursive import forecast_recursively
 from shelfcast.forecasting.smoothing import intermittent_smoothing, simple_smoothing
+from shelfcast.forecasting.stock import next_orders
 from shelfcast.forecasting.top_down import top_down
 from shelfcast.models.intervals import WithIntervals
 from shelfcast.models.training import regressor_for
@@ -44,6 +46,32 @@ def top_down_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_down(data.sales(), data.stores, data.products)
 
 
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week for each series and each subclass and region, adjusted so that the two add up."""
+    data = RetailData.at(spark, data_dir)
+    return reconciled_smoothing(data.series(categories=False), data.stores, data.products)
+
+
+def stockout_adjusted_demand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save the zero-filled series with expected demand in place of out-of-stock zeros."""
+    return save_output(RetailData.at(spark, data_dir).adjusted_demand(), out_dir, "adjusted")
+
+
+def replenishment_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weeks_of_cover: float = 2,
+    service_level: float = 0.95,
+) -> DataFrame:
+    """Save next week's order for every sku and store, from demand corrected for stock-outs."""
+    data = RetailData.at(spark, data_dir)
+    orders = next_orders(data.adjusted_demand(), data.grid, weeks_of_cover, service_level)
+    return save_output(orders, out_dir, "orders")
+
+
 def sku_store_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A factor per sku and per store, whose product estimates the weekly units of any pair."""
     return demand_factors(RetailData.at(spark, data_dir).sales())

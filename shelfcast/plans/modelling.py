@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.ml.regression import LinearRegression
@@ -15,14 +17,19 @@ from shelfcast.features import FeatureSet
 from shelfcast.features.holidays import HolidayDays
 from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES
 from shelfcast.models import tuning
-from shelfcast.models.base import PREDICTION
+from shelfcast.models.base import PREDICTION, NoTrainRowsError
+from shelfcast.models.explanations import explain, split_rules
 from shelfcast.models.linear import LeastSquares
 from shelfcast.models.per_group import PerGroup
+from shelfcast.models.promotion import ModelInUse
 from shelfcast.models.runs import RunStore
 from shelfcast.models.training import checked_config, fit_and_score, regressor_for, score
 from shelfcast.models.tree_settings import PRESETS
+from shelfcast.operators.dimensions import attach_hierarchies
+from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.selection import split_by_date
-from shelfcast.plans.dataset import RetailData
+from shelfcast.plans.dataset import FeaturedPanel, RetailData
+from shelfcast.plans.upkeep import late_lines_merge
 from shelfcast.sources.workspace import materialize, output_folder
 
 SWEPT_VALUES = {"max_depth": (3, 4), "learning_rate": (0.1, 0.001), "n_estimators": (20, 25)}
@@ -41,7 +48,7 @@ def train_and_forecast(
 ) -> DataFrame:
     """Fit one model for all series, by default boosted trees, and predict the inference weeks."""
     config = checked_config(config)
-    split = RetailData.at(spark, data_dir).featured().split(config, carry=(*LISTING_KEYS, "units"))
+    split = RetailData.at(spark, data_dir).split(config, carry=(*LISTING_KEYS, "units"))
     return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
 
 
@@ -108,6 +115,30 @@ def parameter_sweep(
     return store.runs(runs).select(run_no.alias("run_no"), *_tree_parameters(), *_RUN_FIGURES)
 
 
+def tracked_run_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    parameter_sets: Sequence[tuning.Params] = tuple(
+        tuning.paired(**SWEPT_VALUES, objective=["reg:squarederror"] * 2)
+    ),
+) -> DataFrame:
+    """Track a run per parameter set, and read back by run id the predictions behind its error."""
+    store = RunStore(spark, output_folder(spark, out_dir))
+    split = RetailData.at(spark, data_dir).split(STANDARD_MODEL)
+    runs = tuning.sweep(store, split, STANDARD_MODEL, parameter_sets, keep_predictions=True)
+    recorded = dict(store.runs(runs).select("run_id", "mse").collect())
+    parts = (
+        store.predictions(run.run_id).select(
+            F.lit(number).alias("run_no"),
+            *FORECAST_COLUMNS,
+            F.lit(recorded[run.run_id]).cast("double").alias("recorded_mse"),
+        )
+        for number, run in enumerate(runs, 1)
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track both tree presets and the linear model on weeks that none has seen, best first."""
     store = RunStore(spark, output_folder(spark, out_dir))
@@ -155,6 +186,64 @@ def score_saved_model(
     return score(store.load_model(run_id), rows, split.columns.target).predictions.select(*columns)
 
 
+def model_split_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """A saved model's trees as readable rules.
+
+    Without a ``run_id``, the standard model is tracked first, with no floor on the size of a leaf,
+    so that a split is free to set any single sku or store apart.
+    """
+    store = RunStore(spark, output_folder(spark, out_dir))
+    if run_id is None:
+        config = STANDARD_MODEL.with_params({**STANDARD_MODEL.params, "min_child_samples": 1})
+        run_id = tuning.track(store, RetailData.at(spark, data_dir).split(config), config).run_id
+    return split_rules(store.load_model(run_id))
+
+
+def forecast_explanations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Each prediction of a saved model as a base value plus a contribution from every predictor.
+
+    Without a ``run_id``, a run of the standard model is tracked first.
+    """
+    store = RunStore(spark, output_folder(spark, out_dir))
+    split = RetailData.at(spark, data_dir).split(STANDARD_MODEL)
+    model = store.load_model(run_id or tuning.track(store, split, STANDARD_MODEL).run_id)
+    explained = explain(model, split.inference)
+    added = explained.drop(*split.inference.columns, PREDICTION).columns
+    return explained.select(*FORECAST_COLUMNS, *added)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_weeks: int = 8
+) -> DataFrame:
+    """Refit on history plus feed, and replace the model in use only if the latest weeks favour it.
+
+    If ``out_dir`` has no model in use yet, the standard model of the history becomes it first.
+    """
+    data, folder = RetailData.at(spark, data_dir), output_folder(spark, out_dir)
+    history, in_use = data.featured(), ModelInUse(spark, folder)
+    if in_use.run_id() is None:
+        first = tuning.track(in_use.runs, history.split(STANDARD_MODEL), STANDARD_MODEL)
+        in_use.appoint(first.run_id)
+
+    series = sales_series(late_lines_merge(spark, data_dir, folder))
+    panel = series.transform(attach_hierarchies, data.stores, data.products).transform(materialize)
+    grid, first_tested = panel.grid, panel.grid.weeks - test_weeks
+    if first_tested < 1:
+        raise NoTrainRowsError()
+    config = replace(
+        STANDARD_MODEL,
+        train=DateRange(grid.start, grid.date_of(first_tested - 1)),
+        inference=DateRange(grid.date_of(first_tested), grid.end),
+    )
+    contest = in_use.challenge(FeaturedPanel(panel, history.features).split(config), config)
+    outcome = ("champion_prediction", "challenger_prediction", "challenger_wins")
+    return contest.select(*LISTING_KEYS, "date", "units", *outcome)
+
+
 def _tree_parameters() -> list[Column]:
     kinds = {"max_depth": "int", "learning_rate": "double", "n_estimators": "int"}
     return [F.col("params")[name].cast(kind).alias(name) for name, kind in kinds.items()]
