@@ -31,6 +31,7 @@ class MergeTable:
         np.maximum.at(made_at, self._merged, np.arange(len(merges)))
         if (np.maximum(made_at[left], made_at[right]) >= np.arange(len(merges))).any():
             raise ValueError("A merge must rank after every merge that makes one of its parts")
+        self._longest_token = max(map(len, ids))
         keys = _pair_keys(left, right)
         self._ranks = np.append(np.argsort(keys), _NO_MERGE).astype(np.int32)
         self._keys = np.append(np.sort(keys), np.iinfo(np.int64).max)
@@ -56,14 +57,11 @@ class MergeTable:
         result = np.full(len(data), -1, np.int32)
 
         while len(symbols):
-            bounds = np.append(0, np.flatnonzero(ranks == _WORD_END) + 1)
-            lowest = np.minimum.reduceat(ranks, bounds[:-1])
-            lowest = np.repeat(np.where(lowest < _NO_MERGE, lowest, -1), np.diff(bounds))
-            staying = lowest >= 0
+            lowest, staying = self._lowest_nearby(ranks)
             finished = np.flatnonzero(~staying)
             result[origins[finished]] = symbols[finished]
 
-            merging = _without_overlaps(np.flatnonzero(ranks == lowest))
+            merging = _without_overlaps(np.flatnonzero(ranks == lowest), ranks)
             symbols[merging] = ~self._merged[ranks[merging]]
             ranks[merging] = ranks[merging + 1]
             staying[merging + 1] = False
@@ -80,6 +78,25 @@ class MergeTable:
         tokens = result >= 0
         return pack(result[tokens].astype(ID_TYPE), offsets_of(tokens)[offsets])
 
+    def _lowest_nearby(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each symbol, the rank that may merge there or -1, and whether its word is unfinished.
+
+        Only a pair within one token's length can take a symbol away from another. So the stretches
+        of a very long word need not wait for each other, and it takes few rounds more than others.
+        """
+        opens_word = np.append(True, ranks[:-1] == _WORD_END)
+        opens_stretch = opens_word.copy()
+        opens_stretch[:: self._longest_token] = True
+        starts = np.flatnonzero(opens_stretch)
+        own, is_first = np.minimum.reduceat(ranks, starts), opens_word[starts]
+        lowest, later = own.copy(), np.flatnonzero(~is_first)
+        lowest[later] = np.minimum(own[later], own[later - 1])
+        lowest[later - 1] = np.minimum(lowest[later - 1], own[later])
+        lowest[lowest >= _NO_MERGE] = -1
+        unfinished = np.minimum.reduceat(own, np.flatnonzero(is_first)) < _NO_MERGE
+        lengths = np.diff(starts, append=len(ranks))
+        return np.repeat(lowest, lengths), np.repeat(unfinished[np.cumsum(is_first) - 1], lengths)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = _pair_keys(left, right)
         places = np.searchsorted(self._keys, keys)
@@ -146,7 +163,8 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of adjacent places, as in ``aaaa``, every second one from the left."""
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of a run of equal pairs, as in ``aaaa``, every second one, and none while its first waits."""
     firsts = np.where(run_starts(places - np.arange(len(places))), places, 0)
-    return places[(places - np.maximum.accumulate(firsts)) & 1 == 0]
+    firsts = np.maximum.accumulate(firsts)
+    return places[((places - firsts) % 2 == 0) & (ranks[firsts - 1] != ranks[firsts])]

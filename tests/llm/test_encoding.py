@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import random
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -64,7 +65,12 @@ def test_every_character_that_skips_the_librarys_text_rules(path):
 
 @both_files
 def test_very_long_words(path):
-    assert_like_the_library(path, ["a" * 100_001, "!" * 7777, prose(1, 5000).replace(" ", "")])
+    draw = random.Random(0)
+    runs = [
+        "".join(draw.choice(signs) * draw.choice([1, 1, 2, 3, 70, 301]) for _ in range(2000))
+        for signs in ("aehost", "!-=.*_")
+    ]
+    assert_like_the_library(path, ["a" * 100_001, prose(1, 60_000).replace(" ", ""), *runs])
 
 
 @both_files
