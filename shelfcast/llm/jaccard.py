@@ -45,17 +45,10 @@ def find_near_duplicates(
     words links with nothing, not even its copies. Rows with null or repeated ids link like others,
     but a null id names a class only if it has no other. ``leads`` marks one id and text per class.
     """
-    identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    identity = _identity()
     with scratch_tables(docs.sparkSession) as save:
         rows = save(prefix_table(id_and_text(docs, text_column), similarity, block_bytes))
-        shared_columns = (F.first(name).alias(name) for name in (*_GROUPED_BY, "bitmap", "text"))
-        nodes = save(
-            rows.where(F.col("text").isNotNull())
-            .groupBy("digest")
-            .agg(F.min(identity).alias("first"), *shared_columns)
-            .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("group", F.xxhash64(*_GROUPED_BY))
-        )
+        nodes = save(_distinct_texts(rows))
         components = _GroupedJoin(nodes, similarity, save).components()
         classes = save(_with_components(nodes.select("node", "digest", "first"), components))
         leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
@@ -81,31 +74,64 @@ def drop_near_duplicates(
     return one_row_per_key(docs, key, leading.select(F.struct("doc_id", "digest")))
 
 
+def find_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``doc_id`` and ``other_id`` of every two different texts that link, each pair once.
+
+    A text goes by the smallest id among its copies. The result grows with the square of a family of
+    near copies, so use ``find_near_duplicates`` where the classes are enough.
+    """
+    with scratch_tables(docs.sparkSession) as save:
+        rows = prefix_table(id_and_text(docs, text_column), similarity, block_bytes)
+        nodes = save(_distinct_texts(rows))
+        ids = nodes.select("node", "first.doc_id")
+        links = _GroupedJoin(nodes, similarity, save).links()
+        named = links.join(ids.toDF("a", "doc_id"), "a").join(ids.toDF("b", "other_id"), "b")
+        ends = F.sort_array(F.array("doc_id", "other_id"))
+        return materialize(named.select(ends[0].alias("doc_id"), ends[1].alias("other_id")))
+
+
 class _GroupedJoin:
     """The join over *nodes*, the distinct texts that could link.
 
     Groups are told apart by their whole prefix. Their hashed number only finds their members, so a
-    collision could add candidates but not lose any.
+    collision could add candidates but not lose any. A *cell* is a tile's worth of a group's members
+    that are already known to be connected.
     """
 
     def __init__(self, nodes: DataFrame, similarity: Similarity, save: Save) -> None:
         self._nodes = nodes
         self._similarity = similarity
         self._save = save
+        tiles = F.ceil(F.count("*") / TILE_ENTRIES).alias("tiles")
+        self._groups = save(nodes.groupBy(*_GROUP).agg(F.min("node").alias("head"), tiles))
 
     def components(self) -> DataFrame:
         components = connected_components(self._verified(self._leader_pairs()), self._save)
-        members = self._save(
-            _with_components(self._nodes.select("node", "bitmap", *_GROUP), components).withColumn(
-                "cell", F.xxhash64("group", "component")
-            )
-        )
-        cell_pairs = self._save(self._cell_pairs(self._save(self._contested(members))))
+        members = _with_components(self._tiled_members(), components)
+        members = self._save(members.withColumn("cell", F.xxhash64("group", "tile", "component")))
+        cell_pairs = self._save(self._cell_pairs(members))
         if cell_pairs.isEmpty():
             return components
         links = self._verified(self._expanded(cell_pairs, members))
         return connected_components(components.union(links), self._save)
 
+    def links(self) -> DataFrame:
+        cell = F.xxhash64("group", "tile")
+        members = self._save(self._tiled_members().withColumns({"cell": cell, "component": cell}))
+        within = self._expanded(members.selectExpr("cell", "cell AS other").distinct(), members)
+        between = self._expanded(self._cell_pairs(members), members)
+        return self._verified(between.union(within.where("a < b")))
+
+    def _tiled_members(self) -> DataFrame:
+        crowded = self._groups.where("tiles > 1").select("group", "tiles")
+        members = self._nodes.select("node", "bitmap", *_GROUP).join(crowded, "group", "left")
+        return members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+
     def _entries(self, groups: DataFrame) -> DataFrame:
         """A row per prefix shingle.
 
@@ -138,9 +164,9 @@ class _GroupedJoin:
         return members.join(group_pairs, "group").where("a != b").select("a", "b")
 
     def _contested(self, members: DataFrame) -> DataFrame:
-        """The entries of *cells*, groups within a component, that meet another component.
+        """The entries of cells that meet another component under their shingle.
 
-        An ``outsider`` is not in the component of its shingle's leader.
+        An ``outsider`` is not in the component of that shingle's leader.
         """
         entries = self._entries(members.select("cell", "component", *_GROUP).distinct())
         shingles = entries.groupBy("shingle").agg(
@@ -150,13 +176,21 @@ class _GroupedJoin:
             F.count("*").alias("n_all"),
             F.count_if(F.col("promise") >= 1).alias("n_promising"),
         )
-        entry = F.struct("cell", "component", "size", "reach", "previous").alias("entry")
+        words = [F.col("bitmap")[word] for word in range(BITMAP_WORDS)]
+        outlines = members.groupBy("cell").agg(
+            F.min("private").alias("private"),
+            F.array(*map(F.bit_and, words)).alias("all_set"),
+            F.array(*map(F.bit_or, words)).alias("any_set"),
+        )
+        entry = F.struct("component", "size", "reach", "previous", *outlines.columns)
         return (
-            entries.join(self._save(shingles.where("mixed AND n_promising > 0")), "shingle")
-            .where(_within_reach(entry, F.col("best_case")))
+            entries.drop("private")
+            .join(self._save(shingles.where("mixed AND n_promising > 0")), "shingle")
+            .where(_within_reach(F.struct("size", "reach"), F.col("best_case")))
+            .join(outlines, "cell")
             .select(
                 "shingle",
-                entry,
+                entry.alias("entry"),
                 (F.col("promise") >= 1).alias("promising"),
                 (F.col("component") != F.col("leading")).alias("outsider"),
                 "n_all",
@@ -164,12 +198,13 @@ class _GroupedJoin:
             )
         )
 
-    def _cell_pairs(self, contested: DataFrame) -> DataFrame:
+    def _cell_pairs(self, members: DataFrame) -> DataFrame:
         """Pair the outsiders under each shingle with the entries of other components.
 
         Of two entries within each other's reach, the smaller is promising. So promising outsiders
         visit all entries, and the others only the promising ones.
         """
+        contested = self._save(self._contested(members))
         lane = F.when(F.col("all"), F.col("n_all")).otherwise(F.col("n_promising"))
         tiles = F.ceil(lane / TILE_ENTRIES)
         visitors = (
@@ -189,27 +224,36 @@ class _GroupedJoin:
         return (
             visitors.join(hosts, ["shingle", "all", "tile"])
             .where((a["component"] != b["component"]) & _within_reach(a, b) & ~met_before)
+            .where(self._may_be_close(a, b))
             .select(F.least(a["cell"], b["cell"]), F.greatest(a["cell"], b["cell"]))
             .toDF("cell", "other")
             .distinct()
         )
 
     def _expanded(self, cell_pairs: DataFrame, members: DataFrame) -> DataFrame:
-        """The cells' pairs of nodes, less those that are known to differ in too many shingles.
-
-        Two sets differ in all their private shingles, and in one more for each unequal bit.
-        """
-        sides = members.select("cell", F.struct("node", "size", "private", "bitmap"))
-        a, b, percent = F.col("a"), F.col("b"), self._similarity.percent
-        flips = (a["bitmap"][word].bitwiseXOR(b["bitmap"][word]) for word in range(BITMAP_WORDS))
-        apart = a["private"] + b["private"] + sum(map(F.bit_count, flips))
+        bits = (F.col("bitmap").alias(name) for name in ("all_set", "any_set"))
+        sides = members.select("cell", F.struct("node", "size", "private", *bits))
         return (
             cell_pairs.join(sides.toDF("cell", "a"), "cell")
             .join(sides.toDF("other", "b"), "other")
-            .where(apart * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent))
-            .select(a["node"].alias("a"), b["node"].alias("b"))
+            .where(self._may_be_close(F.col("a"), F.col("b")))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         )
 
+    def _may_be_close(self, a: Column, b: Column) -> Column:
+        """Two sets differ in all their private shingles, and in one more for each unequal bit.
+
+        For cells, a bit is unequal if all of one cell's bitmaps have it and none of the other's.
+        """
+        unequal = (
+            one["all_set"][word].bitwiseAND(F.bitwise_not(other["any_set"][word]))
+            for one, other in ((a, b), (b, a))
+            for word in range(BITMAP_WORDS)
+        )
+        apart, percent = a["private"] + b["private"], self._similarity.percent
+        apart += sum(map(F.bit_count, unequal))
+        return apart * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent)
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         similarity = self._similarity
 
@@ -226,6 +270,22 @@ class _GroupedJoin:
         return with_texts.mapInArrow(keep_links, "a long, b long")
 
 
+def _identity() -> Column:
+    """Orders rows by id, with null last, and tells the texts of a repeated id apart."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    alike = (F.first(name).alias(name) for name in (*_GROUPED_BY, "bitmap", "text"))
+    return (
+        rows.where(F.col("text").isNotNull())
+        .groupBy("digest")
+        .agg(F.min(_identity()).alias("first"), *alike)
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("group", F.xxhash64(*_GROUPED_BY))
+    )
+
+
 def _within_reach(a: Column, b: Column) -> Column:
     return (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
 

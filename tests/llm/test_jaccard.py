@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.llm import jaccard
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.jaccard import drop_near_duplicates, find_near_duplicates
+from shelfcast.llm.jaccard import drop_near_duplicates, find_links, find_near_duplicates
 from shelfcast.llm.prefixes import Similarity
 from shelfcast.llm.scratch import scratch_tables
 from shelfcast.sources.small_tables import small_table
@@ -19,19 +19,26 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def brute_force(rows, width=5, percent=80) -> Counter:
+def all_pairs(rows, width, percent):
+    """Each row's shingles, and the places of every two rows that link."""
     sets = []
     for _, text in rows:
         lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({" ".join(words[start : start + width]) for start in starts})
+    pairs = combinations(enumerate(sets), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    return sets, links
+
+
+def brute_force(rows, width=5, percent=80) -> Counter:
+    sets, links = all_pairs(rows, width, percent)
     classes = [{place} for place in range(len(rows))]
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= percent * len(a | b):
-            merged = classes[i] | classes[j]
-            for place in merged:
-                classes[place] = merged
+    for i, j in links:
+        merged = classes[i] | classes[j]
+        for place in merged:
+            classes[place] = merged
     ids = [{rows[place][0] for place in members} - {None} for members in classes]
     return Counter(
         (row[0], len(own), min(known, default=None))
@@ -61,6 +68,15 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, seed, width, perce
     assert bag(found, *COLUMNS) == brute_force(rows, width, percent)
 
 
+def test_the_join_loses_no_link_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_ENTRIES", 3)
+    rows = drifting_families(4)
+    firsts = sorted((n, text) for text, n in {t: n for n, t in sorted(rows, reverse=True)}.items())
+    expected = Counter((firsts[i][0], firsts[j][0]) for i, j in all_pairs(firsts, 5, 80)[1])
+    assert len(expected) == 168
+    assert bag(find_links(documents(spark, rows))) == expected
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = [f"w{number}" for number in range(104)]
     borderline = [(20, " ".join(words)), (21, "\v".join(words[:84])), (22, " ".join(words[21:]))]
