@@ -139,8 +139,9 @@ def _warn(message: str) -> None:
 
 
 # Named after the libraries whose style they follow, so that existing configurations keep working:
-# trees bounded by depth, or slower-learning ones bounded by their number of leaves.
+# trees bounded by depth, or slower-learning ones bounded by their number of leaves. Their sizes
+# were chosen on validation weeks inside the train range, trying up to 100 trees.
 PRESETS = {
-    "xgboost": TreeSettings(max_depth=4, learning_rate=0.15, n_estimators=12),
-    "lgbm": TreeSettings(max_depth=5, learning_rate=0.1, n_estimators=15, num_leaves=32),
+    "xgboost": TreeSettings(max_depth=4, learning_rate=0.15, n_estimators=30),
+    "lgbm": TreeSettings(max_depth=5, learning_rate=0.1, n_estimators=30, num_leaves=32),
 }
