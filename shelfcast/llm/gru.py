@@ -54,13 +54,13 @@ def window_logits(
     salience = np.where(present, weights["attention"] @ outputs, -1e9)
     attention = np.exp(salience - salience.max(axis=0))
     attention /= attention.sum(axis=0)
-    verdicts = weights["output"] @ outputs
-    logits = (attention * verdicts).sum(axis=0)
+    votes = weights["output"] @ outputs
+    logits = (attention * votes).sum(axis=0)
 
     def backward(d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
-        d_verdicts = attention * d_logits
-        d_salience = d_verdicts * (verdicts - logits) * present
-        d_heads = np.stack([d_salience, d_verdicts], axis=1)
+        d_votes = attention * d_logits
+        d_salience = d_votes * (votes - logits) * present
+        d_heads = np.stack([d_salience, d_votes], axis=1)
         d_outputs = np.stack([weights["attention"], weights["output"]], axis=1) @ d_heads
         d_states = np.stack([d_outputs[:, :hidden], d_outputs[::-1, hidden:]], axis=1)
 

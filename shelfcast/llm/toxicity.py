@@ -165,7 +165,7 @@ def fit_toxicity(sample: LabelledSample, settings: NetworkSettings) -> TextClass
 def _initial_network(
     batches: list[Batch], settings: NetworkSettings, random: np.random.Generator
 ) -> ToxicityNetwork:
-    """A random network with one path from the features' log-count ratios to its verdict.
+    """A random network with one path from the features' log-count ratios to its output.
 
     A document's label does not say which of its windows earned it. That head start points
     attention to the likely ones from the first step.

@@ -13,7 +13,6 @@ from shelfcast.llm import queries
 from shelfcast.llm.corpus import read_corpus_table, tokenizer_file
 from shelfcast.llm.packing import assemble_sequences, cut_pieces, pack
 from shelfcast.sources.small_tables import small_table
-from tests.comparison import bag
 from tests.llm.corpora import ODD_ROWS
 
 WORDS = tokenizer_file("word_bpe_49k.json")
