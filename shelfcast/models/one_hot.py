@@ -154,11 +154,16 @@ class OneHotLayout:
         return cls(vocabulary, columns, content["width"], content["bytes"])
 
 
-def describe_vector(vector: Column) -> list[Column]:
-    """A sparse vector in plain columns: its width, its non-zero slots and the sum of its values."""
-    parts = F.unwrap_udt(vector)
+def describe_vector(vector: Column, most_entries: int) -> list[Column]:
+    """A sparse vector in plain columns: its width, its non-zero slots and the sum of its values.
+
+    A row has at most one entry per predictor. Naming each, unlike a fold, stays in generated code.
+    """
+    parts, places = F.unwrap_udt(vector), range(most_entries)
+    slots = (F.get(parts["indices"], place).cast("string") for place in places)
+    values = (F.coalesce(F.get(parts["values"], place), F.lit(0.0)) for place in places)
     return [
         parts["size"].alias("width"),
-        F.array_join(parts["indices"].cast("array<string>"), ",").alias("active_slots"),
-        F.aggregate(parts["values"], F.lit(0.0), lambda total, x: total + x).alias("value_sum"),
+        F.concat_ws(",", *slots).alias("active_slots"),
+        sum(values).alias("value_sum"),
     ]

@@ -89,7 +89,7 @@ def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = join_path(output_folder(spark, out_dir), "design_matrix")
     layout = OneHotLayout.fit(split.train, split.columns)
     matrix = layout.encode(split.labelled(), keep=keys, path=path)
-    return matrix.select(*keys, *describe_vector(F.col("features")))
+    return matrix.select(*keys, *describe_vector(F.col("features"), len(split.columns.predictors)))
 
 
 def _series_with(data: RetailData, config: FeatureConfig) -> DataFrame:
