@@ -130,7 +130,10 @@ def train_toxicity(
 
     Unless the sample has both classes, every text scores the share of toxic labels, or 0.
     """
-    return fit_toxicity(draw_sample(docs, labels, label_column, bounds, text_column), settings)
+    network = fit_toxicity(draw_sample(docs, labels, label_column, bounds, text_column), settings)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the job.
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def fit_toxicity(sample: LabelledSample, settings: NetworkSettings) -> TextClassifier:
