@@ -1,8 +1,9 @@
 """Near duplicates by a grouped prefix join on word shingles (after Bouros et al., 2012).
 
-Texts with the same size and prefix collapse into a group. Groups that share a prefix shingle and
-pass the positional filter are expanded into their members, which are verified on their true
-shingles. The classes are exact, yet a family of near copies never costs all its pairs:
+Exact copies are merged before any text moves. Texts with the same size and prefix then collapse
+into a group. Groups that share a prefix shingle and pass the positional filter are expanded into
+their members, which are verified on their true shingles. The classes are exact, yet a family of
+near copies never costs all its pairs:
 
 1. Under each prefix shingle, every group is tried against one leader. That connects most families.
 2. All other candidates are then tried, except those that the first step already connected.
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import content_digest, document_id, id_and_text, readable_text
-from shelfcast.llm.joins import one_row_per_key, salted_lookup
+from shelfcast.llm.joins import one_row_per_key, salted_lookup, split_by_sieve
 from shelfcast.llm.prefixes import BITMAP_WORDS, BLOCK_BYTES, Similarity, prefix_table
 from shelfcast.llm.scratch import Save, scratch_tables
 from shelfcast.sources.workspace import materialize
 
 TILE_ENTRIES = 256
 
+_ROW_BYTES = 64
 _GROUPED_BY = ["size", "private", "prefix"]
 _GROUP = ["group", *_GROUPED_BY]
 
@@ -45,17 +47,17 @@ def find_near_duplicates(
     words links with nothing, not even its copies. Rows with null or repeated ids link like others,
     but a null id names a class only if it has no other. ``leads`` marks one id and text per class.
     """
-    identity = _identity()
+    texts, identity = id_and_text(docs, text_column), _identity()
     with scratch_tables(docs.sparkSession) as save:
-        rows = save(prefix_table(id_and_text(docs, text_column), similarity, block_bytes))
-        nodes = save(_distinct_texts(rows))
+        rows = save(_row_keys(texts))
+        nodes = save(_distinct_texts(texts, rows, similarity, block_bytes))
         components = _GroupedJoin(nodes, similarity, save).components()
-        classes = save(_with_components(nodes.select("node", "digest", "first"), components))
-        leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
-        classes = salted_lookup(classes, leaders, "component", spread_by="node")
-        leader = F.coalesce("leader", identity)
+        classes = save(_with_components(nodes["node", "doc_id", "digest", "size"], components))
+        leaders = classes.groupBy("component").agg(F.min(identity).alias("leader"))
+        classes = salted_lookup(classes.drop("doc_id"), leaders, "component", spread_by="node")
+        leader = F.when(F.col("size") > 0, F.col("leader")).otherwise(identity)
         return materialize(
-            salted_lookup(rows, classes, "digest", spread_by="doc_id", how="left").select(
+            salted_lookup(rows, classes, "digest", spread_by="row").select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 leader["doc_id"].alias("component_id"),
@@ -85,10 +87,10 @@ def find_links(
     A text goes by the smallest id among its copies. The result grows with the square of a family of
     near copies, so use ``find_near_duplicates`` where the classes are enough.
     """
+    texts = id_and_text(docs, text_column)
     with scratch_tables(docs.sparkSession) as save:
-        rows = prefix_table(id_and_text(docs, text_column), similarity, block_bytes)
-        nodes = save(_distinct_texts(rows))
-        ids = nodes.select("node", "first.doc_id")
+        nodes = save(_distinct_texts(texts, save(_row_keys(texts)), similarity, block_bytes))
+        ids = nodes.select("node", "doc_id")
         links = _GroupedJoin(nodes, similarity, save).links()
         named = links.join(ids.toDF("a", "doc_id"), "a").join(ids.toDF("b", "other_id"), "b")
         ends = F.sort_array(F.array("doc_id", "other_id"))
@@ -104,11 +106,11 @@ class _GroupedJoin:
     """
 
     def __init__(self, nodes: DataFrame, similarity: Similarity, save: Save) -> None:
-        self._nodes = nodes
+        self._nodes = nodes.where(F.col("group").isNotNull())
         self._similarity = similarity
         self._save = save
         tiles = F.ceil(F.count("*") / TILE_ENTRIES).alias("tiles")
-        self._groups = save(nodes.groupBy(*_GROUP).agg(F.min("node").alias("head"), tiles))
+        self._groups = save(self._nodes.groupBy(*_GROUP).agg(F.min("node").alias("head"), tiles))
 
     def components(self) -> DataFrame:
         components = connected_components(self._verified(self._leader_pairs()), self._save)
@@ -149,8 +151,7 @@ class _GroupedJoin:
 
     def _leader_pairs(self) -> DataFrame:
         """Pair every node with the most promising text under each of its prefix shingles."""
-        groups = self._nodes.groupBy(*_GROUP).agg(F.min("node").alias("head"))
-        entries = self._entries(self._save(groups))
+        entries = self._entries(self._groups)
         best = F.max(F.struct("promise", "head", "size", "reach")).alias("leader")
         leaders = entries.where(F.col("promise") >= 1).groupBy("shingle").agg(best)
         own = entries.select("shingle", "group", F.struct("size", "reach").alias("own"))
@@ -275,17 +276,33 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
 
 
-def _distinct_texts(rows: DataFrame) -> DataFrame:
-    alike = (F.first(name).alias(name) for name in (*_GROUPED_BY, "bitmap", "text"))
-    return (
-        rows.where(F.col("text").isNotNull())
-        .groupBy("digest")
-        .agg(F.min(_identity()).alias("first"), *alike)
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("group", F.xxhash64(*_GROUPED_BY))
+def _row_keys(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        "doc_id",
+        content_digest(F.col("text")).alias("digest"),
+        F.xxhash64("text").alias("hash"),
+        F.octet_length("text").alias("n_bytes"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _distinct_texts(
+    texts: DataFrame, rows: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """A numbered row of the prefix table per text, under its smallest id.
+
+    Only texts that may have a copy take the extra shuffle that merges them, and each task sends
+    them once. ``group`` is null for a text that cannot link with a different one.
+    """
+    copied = rows.groupBy("hash").count().where("count > 1").select("hash")
+    likely, single = split_by_sieve(texts, F.xxhash64("text"), copied)
+    merged = likely.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    n_bytes = rows.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
+    table = prefix_table(single.unionByName(merged), similarity, n_bytes // block_bytes + 1)
+    group = F.when(F.col("prefix").isNotNull(), F.xxhash64(*_GROUPED_BY))
+    return table.withColumns({"node": F.monotonically_increasing_id(), "group": group})
+
+
 def _within_reach(a: Column, b: Column) -> Column:
     return (a["size"] <= b["reach"]) & (b["size"] <= a["reach"])
 

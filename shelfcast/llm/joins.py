@@ -32,6 +32,11 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     The wanted keys are hashed into a bitmap of fixed size, which is safe to broadcast. The more
     keys it holds, the more other rows slip through, so an exact step has to follow.
     """
+    return split_by_sieve(rows, key, wanted)[0]
+
+
+def split_by_sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sieve`` gives, and all the others, whose keys are surely not wanted."""
 
     def row_of(value: Column) -> Column:
         return F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(SIEVE_ROWS))
@@ -44,7 +49,8 @@ def sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     member = wanted[0]
     bitmap = wanted.groupBy(row_of(member).alias(row)).agg(F.bit_or(bit_of(member)).alias(bits))
     marked = (row_of(key) == F.col(row)) & (F.col(bits).bitwiseAND(bit_of(key)) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+    bitmap = F.broadcast(bitmap)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 
 def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ from shelfcast.llm.corpus import content_digest
 BLOCK_BYTES = 4 * 1024 * 1024
 BITMAP_WORDS = 8
 
-_ROW_BYTES = 64
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _PARCELS = "bucket int, block int, keys binary, counts binary"
 _PREFIXES = (
@@ -68,17 +67,15 @@ class Similarity:
         return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
 
 
-def prefix_table(texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """For each row: ``doc_id``, the ``digest`` of its text and the ``size`` of its set.
+def prefix_table(texts: DataFrame, similarity: Similarity, n_blocks: int) -> DataFrame:
+    """For each of the distinct ``texts``: its ``doc_id``, its ``digest`` and its set's ``size``.
 
     A prefix starts with the ``private`` shingles, which no other row has and which are only
     counted. ``prefix`` lists the rest of it, and ``bitmap`` has a bit flipped for every shared
     shingle. These two and ``text`` are null for a row that cannot link, as most cannot.
     """
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = total // block_bytes + 1
     tasks = _PrefixTasks(similarity, n_buckets=n_blocks)
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks))
+    block = F.pmod(F.hash("text"), F.lit(n_blocks))
     blocks = texts.withColumns({"digest": content_digest(F.col("text")), "block": block})
     parcels = blocks.groupBy("block").applyInArrow(lambda docs: tasks.count_block(docs), _PARCELS)
     buckets = parcels.groupBy("bucket")

@@ -104,6 +104,21 @@ def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(tried) < 5 * len(rows)
 
 
+def test_floods_of_repeated_rows_are_shingled_once(spark, monkeypatch):
+    text = prose(5, 60)
+    rows = [(7, text)] * 300 + [(None, None)] * 300 + [(9, text), (3, f"{text} more")]
+    shingled, build = [], jaccard.prefix_table
+
+    def recording(texts, *settings):
+        shingled.append(bag(texts, "doc_id"))
+        return build(texts, *settings)
+
+    monkeypatch.setattr(jaccard, "prefix_table", recording)
+    found = bag(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == {(7, 3): 300, (None, None): 300, (9, 3): 1, (3, 3): 1}
+    assert shingled == [{(7,): 1, (None,): 1, (3,): 1}]
+
+
 def test_dropping_keeps_one_whole_row_per_class(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
