@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.llm.joins import salted_lookup
@@ -15,27 +15,43 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     That smallest node has no row itself. Neighbours are only ever aggregated, never listed, the
     number of edges never grows, and a chain of any length takes a logarithmic number of rounds.
     """
-    high, low, least = F.col("high"), F.col("low"), F.col("least")
     ends = links.select(F.greatest(links[0], links[1]), F.least(links[0], links[1]))
-    edges = save(ends.toDF("high", "low").where(high != low).distinct())
-    while not _are_stars(edges):
-        # Large star: a node's larger neighbours move to its smallest one.
-        smallest = _least_neighbours(edges).toDF("low", "least")
-        moved = salted_lookup(edges, smallest, "low", spread_by="high", how="left")
-        edges = save(moved.select("high", F.coalesce(least, low).alias("low")))
-        # Small star: so do the node itself and its smaller neighbours.
-        moved = salted_lookup(edges, _least_neighbours(edges), "high", spread_by="low")
-        edges = moved.select(F.when(low == least, high).otherwise(low), least)
-        edges = save(edges.toDF("high", "low").distinct())
+    edges = save(ends.toDF("high", "low").where("high != low").distinct())
+    while any(flaws := _flaws(edges)):
+        if flaws.chained:
+            edges = save(_large_star(edges))
+        if flaws.forked:
+            edges = save(_small_star(edges))
     return edges.toDF("node", "component")
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each node's larger neighbours to its smallest one."""
+    smallest = _least_neighbours(edges).toDF("low", "least")
+    moved = salted_lookup(edges, smallest, "low", spread_by="high", how="left")
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Move each node and its smaller neighbours to the smallest of them."""
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    moved = salted_lookup(edges, _least_neighbours(edges), "high", spread_by="low")
+    edges = moved.select(F.when(low == least, high).otherwise(low), least)
+    return edges.toDF("high", "low").distinct()
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
+def _flaws(edges: DataFrame) -> Row:
+    """What keeps the graph from being a set of stars. A step without its flaw would do nothing.
+
+    A ``chained`` node has both a larger and a smaller neighbour. A ``forked`` one has several edges
+    to smaller ones, and the large-star step leaves it with as many.
+    """
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("inner"))
-    return nodes.where(F.col("inner")).count() == 0
+    smaller, larger = F.sum("is_high"), F.sum(1 - F.col("is_high"))
+    tests = {"chained": (smaller > 0) & (larger > 0), "forked": smaller > 1}
+    nodes = ends.groupBy("node").agg(*(test.alias(name) for name, test in tests.items()))
+    return nodes.agg(*(F.bool_or(name).alias(name) for name in tests)).first()
