@@ -1,6 +1,6 @@
 """Near duplicates by a grouped prefix join on word shingles (after Bouros et al., 2012).
 
-Exact copies are merged before any text moves. Texts with the same size and prefix then collapse
+Exact copies are merged before they are shingled. Texts with the same size and prefix then collapse
 into a group. Groups that share a prefix shingle and pass the positional filter are expanded into
 their members, which are verified on their true shingles. The classes are exact, yet a family of
 near copies never costs all its pairs:
