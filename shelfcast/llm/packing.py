@@ -1,23 +1,24 @@
 """Best-fit packing of documents into training sequences, in bulk-synchronous rounds.
 
-A round range-sorts the waiting pieces and the open gaps together, largest first. Read in that
-order, a gap is pushed on a stack and a piece pops it: the top is the piece's successor, the
-tightest gap that no piece of higher rank has taken. No task holds that stack. Each entry's *level*
-in it follows from its rank, and a piece's gap is simply the entry before it on its level. Pieces
-that find the stack empty open new sequences or wait, the gaps are updated, and the round repeats.
-
-Equal sizes lie on different levels, so a hot length is spread out. Only the number of entries of
-each size reaches the submitting process.
+Pieces are range-sorted once, and the open gaps after every round. Read together, largest first, a
+gap is pushed on a stack and a piece pops it: the top is the piece's successor, the tightest gap
+that no piece of higher rank has taken. No task holds that stack. Each entry's *level* in it follows
+from its rank, and a piece's gap is simply the entry before it on its level. Pieces that find the
+stack empty open new sequences or wait, the gaps are updated, and the round repeats.
+
+A piece that waits is neither shuffled nor written again. Equal sizes lie on different levels, so a
+hot length is spread out. Only one count per size and range reaches the submitting process.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import batches
@@ -25,12 +26,12 @@ from shelfcast.llm.bpe import ID_TYPE, BytePairCodec
 from shelfcast.llm.corpus import id_and_text, spare_name
 from shelfcast.llm.encoding import encoded_batches
 from shelfcast.llm.scratch import Save, scratch_tables
-from shelfcast.operators.ranking import number_rows
-from shelfcast.sources.small_tables import collect_small, small_table
+from shelfcast.sources.small_tables import small_table
 from shelfcast.sources.workspace import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
-_PLACES = "key long, sequence_id long, offset long"
+_SETTLED = "key long, sequence_id long, offset long, size int, part int, rank long"
+_MOVES = "is_piece boolean, size int, part int, first long, entries long, depth long, change int"
 
 
 def cut_pieces(
@@ -79,14 +80,18 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     size = F.when(length.between(1, capacity), length.cast("int")).otherwise(
         F.raise_error(f"Every length must be from 1 to {capacity}")
     )
-    entries = keyed.select(F.lit(True), size, key, tie).toDF("is_piece", "size", "key", "tie")
-    placed, sequences = [small_table(spark, [], _PLACES)], 0
+    entries = keyed.select(size, key, tie).toDF("size", "key", "tie")
+    rounds, gaps, sequences = [small_table(spark, [], _SETTLED)], [], 0
     with scratch_tables(spark) as save:
-        while step := _Round.of(entries, capacity):
-            settled = save(_settle(step.claims(entries, sequences, save), entries, capacity))
-            placed.append(settled.where("is_piece").select("key", "sequence_id", "offset").dropna())
-            entries, sequences = _left_over(settled), sequences + step.opened
-        places = materialize(reduce(DataFrame.unionByName, placed))
+        ranked, waiting = _range_sorted(entries, ["tie", "key"], save)
+        while waiting:
+            step = _Round(waiting, gaps, capacity)
+            settled = step.settle(ranked, rounds[-1], first_new=sequences)
+            settled, gaps = _range_sorted(settled, ["sequence_id", "offset"], save)
+            rounds.append(settled)
+            waiting, sequences = step.still_waiting, sequences + step.opened
+        every_round = reduce(DataFrame.unionByName, rounds)
+        places = materialize(every_round.select("key", "sequence_id", "offset").dropna())
     return keyed.join(places.withColumnRenamed("key", key), key).drop(key, tie)
 
 
@@ -100,70 +105,117 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+class _Run(NamedTuple):
+    """The ``entries`` of one size in one ``part`` of a sorted table, ranked from ``first`` on."""
+
+    size: int
+    part: int
+    first: int
+    entries: int
+
+    def split(self, count: int) -> tuple[_Run, _Run]:
+        rest = self._replace(first=self.first + count, entries=self.entries - count)
+        return self._replace(entries=count), rest
+
+
+def _range_sorted(table: DataFrame, ties: list[str], save: Save) -> tuple[DataFrame, list[_Run]]:
+    """The table ranked largest first, and its runs: at most one per size plus one per range."""
+    marks = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    ranked = save(table.orderBy(F.desc("size"), *ties).withColumns(marks))
+    runs = ranked.where("size > 0").groupBy("size", "part").agg(F.min("rank"), F.count("*"))
+    return ranked, [_Run(*row) for row in runs.collect()]
+
+
 class _Round:
-    """What the number of pieces and gaps of each size tells about a round.
+    """What the runs of pieces and gaps tell about a round.
 
     A gap with room for the longest waiting piece several times is pushed as often, so that short
     pieces do not need a round each.
     """
 
-    def __init__(self, sizes: list[Row], capacity: int) -> None:
-        lengths = [row.size for row in sizes if row.is_piece]
-        self._capacity, self._shortest, longest = capacity, min(lengths), max(lengths)
-        self._runs, floors, rank, depth = [], [], 0, 0
-        for is_piece, size, count in sorted(sizes, key=lambda row: (-row.size, row.is_piece)):
-            change = -1 if is_piece else max(size // longest, 1)
-            self._runs.append((is_piece, size, rank, depth, change))
-            rank, depth = rank + count, depth + count * change
-            floors += [depth] * is_piece
-        self._floor = min(floors)
-        self._pieces_per_opened = capacity // longest
-        unmatched = max(-self._floor, 0)
+    def __init__(self, pieces: list[_Run], gaps: list[_Run], capacity: int) -> None:
+        lengths = [run.size for run in pieces]
+        self._capacity, self._shortest, self._longest = capacity, min(lengths), max(lengths)
+        self._pieces_per_opened = capacity // self._longest
+        runs = [(True, run) for run in pieces] + [(False, run) for run in gaps]
+        runs.sort(key=lambda entry: (-entry[1].size, entry[0], entry[1].first))
+
+        self._moves, pops, depth, bottom = [], [], 0, 0
+        for is_piece, run in runs:
+            change = -1 if is_piece else max(run.size // self._longest, 1)
+            if is_piece:
+                pops.append((run, depth, bottom))
+            else:
+                self._moves.append((False, *run, depth, change))
+            depth += run.entries * change
+            bottom = min(bottom, depth)
         # Sequences are opened only for the longer pieces, as short ones may yet fill their gaps.
-        needed = _least_needed([row for row in sizes if 2 * row.size >= longest], capacity)
-        self.opened = min(needed, -(-unmatched // self._pieces_per_opened))
-
-    @classmethod
-    def of(cls, entries: DataFrame, capacity: int) -> _Round | None:
-        sizes = collect_small(entries.groupBy("is_piece", "size").count(), 2 * capacity, "sizes")
-        return cls(sizes, capacity) if any(row.is_piece for row in sizes) else None
-
-    def claims(self, entries: DataFrame, first_new: int, save: Save) -> DataFrame:
-        """Each piece with the ``sequence_id`` and ``room`` of the gap that it takes, or nulls."""
-        useful = entries.where(F.col("size") >= self._shortest)
-        ranked = number_rows(useful, [F.desc("size"), "is_piece", "tie", "key"], "rank", save)
-        schema = "is_piece boolean, size int, first long, depth long, change int"
-        runs = F.broadcast(small_table(entries.sparkSession, self._runs, schema))
-        before = F.col("depth") + (F.col("rank") - F.col("first")) * F.col("change")
+        longer = [(is_piece, run) for is_piece, run in runs if 2 * run.size >= self._longest]
+        self.opened = min(_least_needed(longer, capacity), -(bottom // self._pieces_per_opened))
+
+        self._floor = min(depth - run.entries for run, depth, _ in pops)
+        self.still_waiting, new_places = [], self.opened * self._pieces_per_opened
+        # A run's first pieces empty the stack, the next go to new sequences, and the rest wait.
+        for run, depth, bottom in pops:
+            moving, rest = run.split(min(run.entries, depth - min(bottom, -new_places)))
+            if moving.entries:
+                self._moves.append((True, *moving, depth, -1))
+            if rest.entries:
+                self.still_waiting.append(rest)
+
+    def settle(self, pieces: DataFrame, last_round: DataFrame, first_new: int) -> DataFrame:
+        """Lay each sequence's claims end to end. Its last row gives the ``size`` of its new gap."""
+        gaps = last_round.where(F.col("size") >= self._shortest)
+        ends = gaps.select("sequence_id", F.col("size").alias("room"), F.lit(0).alias("size"))
+        claims = self._claims(pieces.where(F.col("size") <= self._longest), gaps, first_new)
+        sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+        left = F.col("room") - F.sum("size").over(sequence)
+        return claims.unionByName(ends, allowMissingColumns=True).select(
+            "key",
+            "sequence_id",
+            (self._capacity - left - F.col("size")).alias("offset"),
+            F.when(F.lead("size").over(sequence).isNull(), left.cast("int")).alias("size"),
+        )
+
+    def _claims(self, pieces: DataFrame, gaps: DataFrame, first_new: int) -> DataFrame:
+        """Each piece that finds a place, with the ``sequence_id`` and ``room`` of its gap."""
+        shared = ("size", "part", "rank")
+        entries = pieces.select(*shared, "key", F.lit(True).alias("is_piece"))
+        entries = entries.union(gaps.select(*shared, "sequence_id", F.lit(False)))
+        moves = F.broadcast(small_table(entries.sparkSession, self._moves, _MOVES))
+        place = F.col("rank") - F.col("first")
+        before = F.col("depth") + place * F.col("change")
         after = before + F.col("change")
         # No piece reaches down to the floor, so the levels from there on are not made.
         low = F.greatest(F.least(before, after), F.lit(self._floor))
         high = F.greatest(before, after)
         levels = (
-            ranked.join(runs, ["is_piece", "size"])
-            .where(low < high)
-            .withColumn("level", F.explode(F.sequence(low + 1, high)))
+            entries.join(moves, ["is_piece", "size", "part"])
+            .where(place.between(0, F.col("entries") - 1) & (low < high))
+            .select(*entries.columns, F.explode(F.sequence(low + 1, high)).alias("level"))
         )
-        sweep = Window.partitionBy("level").orderBy("rank")
+        sweep = Window.partitionBy("level").orderBy(F.desc("size"), "is_piece")
         successor = {"gap": F.lag("key").over(sweep), "room": F.lag("size").over(sweep)}
         swept = levels.withColumns(successor)
         # The pieces without a gap lie on the levels 0, -1, -2, ..., longest first.
         new = F.call_function("div", -F.col("level"), F.lit(self._pieces_per_opened))
         return swept.where("is_piece").select(
-            *entries.columns,
-            F.coalesce("gap", F.when(new < self.opened, new + first_new)).alias("sequence_id"),
+            "key",
+            "size",
+            "rank",
+            F.coalesce("gap", new + first_new).alias("sequence_id"),
             F.coalesce("room", F.lit(self._capacity)).alias("room"),
         )
 
 
-def _least_needed(sizes: list[Row], capacity: int) -> int:
+def _least_needed(runs: list[tuple[bool, _Run]], capacity: int) -> int:
     """A lower bound on the sequences still to open.
 
     The pieces of any size and above need more room, or more places, than such gaps have.
     """
     counts = np.zeros((2, capacity + 1), np.int64)
-    for is_piece, size, count in sizes:
-        counts[int(is_piece), size] = count
+    for is_piece, run in runs:
+        counts[int(is_piece), run.size] += run.entries
     gaps, pieces = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1]
     excess = np.cumsum(((counts[1] - counts[0]) * np.arange(capacity + 1))[::-1]).max()
     by_places = (
@@ -173,33 +225,5 @@ def _least_needed(sizes: list[Row], capacity: int) -> int:
     return int(max(0, -(-excess // capacity), *by_places))
 
 
-def _settle(claims: DataFrame, entries: DataFrame, capacity: int) -> DataFrame:
-    """Lay each sequence's claims end to end. Its last row says how much room is ``left``."""
-    gaps = entries.where(~F.col("is_piece")).withColumns(
-        {"sequence_id": F.col("key"), "room": F.col("size"), "size": F.lit(0)}
-    )
-    sequence = Window.partitionBy(F.coalesce("sequence_id", -1 - F.col("key"))).orderBy(
-        F.desc("size"), "tie", "key"
-    )
-    left = F.col("room") - F.sum("size").over(sequence)
-    return claims.unionByName(gaps).withColumns(
-        {
-            "offset": capacity - left - F.col("size"),
-            "left": F.when(F.lead("key").over(sequence).isNull(), left.cast("int")),
-        }
-    )
-
-
-def _left_over(settled: DataFrame) -> DataFrame:
-    """The entries of the next round: pieces that still wait, and gaps keyed by their sequence."""
-    waits = F.col("sequence_id").isNull()
-    return settled.where(waits | (F.col("left") > 0)).select(
-        waits.alias("is_piece"),
-        F.when(waits, F.col("size")).otherwise(F.col("left")).alias("size"),
-        F.coalesce("sequence_id", "key").alias("key"),
-        F.coalesce("sequence_id", "tie").alias("tie"),
-    )
-
-
 def _hashable(table: DataFrame) -> list[Column]:
     return [table[place] for place, (_, kind) in enumerate(table.dtypes) if "map<" not in kind]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import packing, queries
 from shelfcast.llm.corpus import read_corpus_table, tokenizer_file
 from shelfcast.llm.packing import assemble_sequences, cut_pieces, pack
 from shelfcast.sources.small_tables import small_table
@@ -67,6 +67,36 @@ def test_a_hot_length_packs_tightly_and_alike_for_any_partitioning(spark):
     assert Counter(rows) == Counter(packed(spark, lengths, 128, partitions=5))
 
 
+def test_pieces_that_wait_are_not_written_again(spark, monkeypatch):
+    written, sort = [], packing._range_sorted
+
+    def counting(*arguments):
+        table, runs = sort(*arguments)
+        written.append(table.dropna(subset="key").count())
+        return table, runs
+
+    monkeypatch.setattr(packing, "_range_sorted", counting)
+    lengths = [100] * 3 + [30] * 20 + [7] * 90 + [2] * 300
+    packed(spark, lengths, 128)
+    ranked, *rounds = written
+    assert len(rounds) > 2
+    assert ranked == sum(rounds) == len(lengths)
+
+
+def test_a_length_that_spans_several_ranges_packs_as_in_one(spark):
+    draw = random.Random(2)
+    lengths = [draw.randint(1, 64) for _ in range(100)] + [40] * 300 + [9] * 500
+    in_one_range = packed(spark, lengths, 64)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        rows = packed(spark, lengths, 64)
+    finally:
+        spark.conf.unset(merging)
+    assert Counter(rows) == Counter(in_one_range)
+    assert sequences_used(rows, 64) <= 1.01 * best_fit_decreasing(lengths, 64)
+
+
 def test_tiny_pieces_fill_whole_sequences(spark):
     assert sequences_used(packed(spark, [1] * 5000, 2048), 2048) == 3
 
