@@ -14,19 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import content_digest, document_id, stored_text
-from shelfcast.llm.joins import one_row_per_key, salted_lookup, sieve
+from shelfcast.llm.joins import kept_rows, salted_lookup, sieve
 from shelfcast.sources.workspace import materialize
 
 Normaliser = Callable[[Column], Column]
 
 COLLISION = "Two different texts have the same digest"
+FAN_IN = 8
 
 
 def find_copies(
     docs: DataFrame,
     keep: str = "smallest",
     normalise: Normaliser | None = None,
-    fan_in: int = 8,
+    fan_in: int = FAN_IN,
     text_column: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the binary ``digest`` for every row.
@@ -36,24 +37,7 @@ def find_copies(
     Every merge checks its entries' lengths and second hashes, and all copies are finally compared
     byte for byte. A digest collision raises an error; it never drops a text.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
-    texts = docs.select(document_id(), _content(text_column, normalise).alias("text"))
-    rows = materialize(
-        texts.select(
-            "doc_id",
-            content_digest(F.col("text")).alias("digest"),
-            F.struct(F.octet_length("text"), F.xxhash64("text").alias("hash")).alias("witness"),
-            F.spark_partition_id().alias("run"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    doc_id = F.col("doc_id")
-    order = doc_id if keep == "smallest" else F.bitwise_not(doc_id)
-    identifier = F.struct(doc_id.isNull(), order.alias("order"), doc_id, "row")
-    leaves = rows.withColumns({"keeper": identifier, "group_size": F.lit(1)})
-    groups = materialize(merge_runs(leaves, fan_in))
-    _compare_copies(texts, groups)
+    rows, groups = _rows_and_groups(docs, _content(text_column, normalise), keep, fan_in)
     return salted_lookup(rows, groups.drop("witness"), "digest", spread_by="row").select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -70,9 +54,9 @@ def drop_copies(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
-    kept = find_copies(docs, keep, normalise, text_column=text_column).where("kept")
-    key = F.struct(document_id(), content_digest(_content(text_column, normalise)).alias("digest"))
-    return one_row_per_key(docs, key, kept.select(F.struct("doc_id", "digest")))
+    text = _content(text_column, normalise)
+    _, groups = _rows_and_groups(docs, text, keep, FAN_IN)
+    return kept_rows(docs, text, groups.select("keeper.doc_id", "digest"), _copied(groups))
 
 
 def merge_runs(runs: DataFrame, fan_in: int) -> DataFrame:
@@ -95,6 +79,35 @@ def merge_runs(runs: DataFrame, fan_in: int) -> DataFrame:
     return runs.drop("run")
 
 
+def _rows_and_groups(
+    docs: DataFrame, text: Column, keep: str, fan_in: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's digest, and the verified entry that the merge leaves of each digest."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
+    texts = docs.select(document_id(), text.alias("text"))
+    rows = materialize(
+        texts.select(
+            "doc_id",
+            content_digest(F.col("text")).alias("digest"),
+            F.struct(F.octet_length("text"), F.xxhash64("text").alias("hash")).alias("witness"),
+            F.spark_partition_id().alias("run"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    doc_id = F.col("doc_id")
+    order = doc_id if keep == "smallest" else F.bitwise_not(doc_id)
+    identifier = F.struct(doc_id.isNull(), order.alias("order"), doc_id, "row")
+    leaves = rows.withColumns({"keeper": identifier, "group_size": F.lit(1)})
+    groups = materialize(merge_runs(leaves, fan_in))
+    _compare_copies(texts, groups)
+    return rows, groups
+
+
+def _copied(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("group_size") > 1).select("witness.hash")
+
+
 def _content(text_column: str, normalise: Normaliser | None) -> Column:
     text = stored_text(text_column)
     return normalise(text) if normalise else text
@@ -102,8 +115,7 @@ def _content(text_column: str, normalise: Normaliser | None) -> Column:
 
 def _compare_copies(texts: DataFrame, groups: DataFrame) -> None:
     """Texts are all equal if the least equals the greatest, which each task can pre-aggregate."""
-    copied = groups.where(F.col("group_size") > 1).select("witness.hash")
-    copies = sieve(texts, F.xxhash64("text"), copied)
+    copies = sieve(texts, F.xxhash64("text"), _copied(groups))
     ends = copies.groupBy(content_digest(F.col("text"))).agg(
         (F.min("text") != F.max("text")).alias("differ")
     )

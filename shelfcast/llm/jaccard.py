@@ -14,6 +14,7 @@ adaptive execution split their hot keys. The join that pairs rows with each othe
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.corpus import content_digest, document_id, id_and_text, readable_text
-from shelfcast.llm.joins import one_row_per_key, salted_lookup, split_by_sieve
+from shelfcast.llm.joins import kept_rows, salted_lookup, split_by_sieve
 from shelfcast.llm.prefixes import BITMAP_WORDS, BLOCK_BYTES, Similarity, prefix_table
 from shelfcast.llm.scratch import Save, scratch_tables
 from shelfcast.sources.workspace import materialize
@@ -71,9 +72,17 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), text_column: str = "text"
 ) -> DataFrame:
     """One row of each class, the one with the smallest id, unchanged and with all its columns."""
-    leading = find_near_duplicates(docs, similarity, text_column).where("leads")
-    key = F.struct(document_id(), content_digest(readable_text(text_column)).alias("digest"))
-    return one_row_per_key(docs, key, leading.select(F.struct("doc_id", "digest")))
+    texts = id_and_text(docs, text_column)
+    with scratch_tables(docs.sparkSession) as save:
+        rows = save(_row_keys(texts))
+        nodes = save(_distinct_texts(texts, rows, similarity, BLOCK_BYTES)).where("size > 0")
+        classes = _with_components(nodes, _GroupedJoin(nodes, similarity, save).components())
+        leaders = classes.groupBy("component").agg(F.min(_identity()).alias("leader"))
+        wordless = rows.where("wordless").select("doc_id", "digest").distinct()
+        keepers = materialize(leaders.select("leader.doc_id", "leader.digest").union(wordless))
+        linkable = nodes.where(F.col("group").isNotNull()).select(F.xxhash64("text"))
+        affected = materialize(_copied(rows).union(linkable))
+    return kept_rows(docs, readable_text(text_column), keepers, affected)
 
 
 def find_links(
@@ -282,10 +291,15 @@ def _row_keys(texts: DataFrame) -> DataFrame:
         content_digest(F.col("text")).alias("digest"),
         F.xxhash64("text").alias("hash"),
         F.octet_length("text").alias("n_bytes"),
+        (F.ltrim("text", F.lit(string.whitespace)) == "").alias("wordless"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _copied(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hash").count().where("count > 1").select("hash")
+
+
 def _distinct_texts(
     texts: DataFrame, rows: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
@@ -294,8 +308,7 @@ def _distinct_texts(
     Only texts that may have a copy take the extra shuffle that merges them, and each task sends
     them once. ``group`` is null for a text that cannot link with a different one.
     """
-    copied = rows.groupBy("hash").count().where("count > 1").select("hash")
-    likely, single = split_by_sieve(texts, F.xxhash64("text"), copied)
+    likely, single = split_by_sieve(texts, F.xxhash64("text"), _copied(rows))
     merged = likely.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     n_bytes = rows.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 0
     table = prefix_table(single.unionByName(merged), similarity, n_bytes // block_bytes + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import spare_name
+from shelfcast.llm.corpus import content_digest, document_id, spare_name
 
 SALTS = 1024
 # A sieve has at most this many rows of 64 bits, however many keys it holds.
@@ -53,8 +53,14 @@ def split_by_sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[Dat
     return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 
-def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each value in the one column of ``wanted``."""
-    name = spare_name(rows, "key")
-    matching = rows.withColumn(name, key).join(wanted.toDF(name), name, "left_semi")
-    return matching.dropDuplicates([name]).drop(name)
+def kept_rows(docs: DataFrame, text: Column, keepers: DataFrame, affected: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each ``doc_id`` and text ``digest`` of ``keepers``.
+
+    ``affected`` must list the ``xxhash64`` of every text that loses a row. The other texts need no
+    shuffle. Each task merges its repeated rows first, so that a flood of them is no hot key.
+    """
+    key = spare_name(docs, "key")
+    likely, untouched = split_by_sieve(docs, F.xxhash64(text), affected)
+    keyed = likely.withColumn(key, F.struct(document_id(), content_digest(text).alias("digest")))
+    wanted = keepers.select(F.struct("doc_id", "digest").alias(key))
+    return untouched.union(keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key))
