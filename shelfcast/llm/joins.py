@@ -21,8 +21,9 @@ def salted_lookup(
     only to the salts in use, so rare keys cost no extra rows. ``rows`` is read twice.
     """
     salt = spare_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = salted.select(key, salt).distinct().join(table, key)
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)).cast("short"))
+    in_use = salted.groupBy(key).agg(F.collect_set(salt).alias(salt))
+    copies = in_use.join(table, key).withColumn(salt, F.explode(salt))
     return salted.join(copies, [key, salt], how).drop(salt)
 
 
