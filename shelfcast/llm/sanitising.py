@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import spans
-from shelfcast.llm.corpus import document_id, readable_text, spare_name
+from shelfcast.llm.corpus import content_digest, document_id, readable_text, spare_name
 from shelfcast.llm.identifiers import entity_of, identifier_spans
 from shelfcast.llm.joins import salted_lookup, sieve
-from shelfcast.llm.scratch import scratch_tables
+from shelfcast.llm.scratch import Save, scratch_tables
 from shelfcast.sources.workspace import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -33,17 +33,20 @@ _LETTER = r"[\p{L}\p{M}\p{N}]"
 class DisclosurePolicy:
     """When a term, which is a lower-cased run of letters and digits, gives too much away.
 
-    A term co-occurs with an entity if it stands within ``reach`` characters of it. It must do so in
-    ``min_support`` documents and as many different passages, so that copies prove nothing, and must
-    tell at least ``min_bits`` about the entity. From a disclosure of ``generalise_at`` it is cut
-    down to its initial, and from ``remove_at`` it is removed.
+    A term co-occurs with an entity if a document holds both, however far apart. It must do so in
+    ``min_support`` different texts, so that copies prove nothing, and must tell at least
+    ``min_bits`` about the entity. From a disclosure of ``generalise_at`` it is cut down to its
+    initial, and from ``remove_at`` it is removed.
     """
 
     generalise_at: float = 0.98
     remove_at: float = 1.0
     min_support: int = 3
     min_bits: float = 1.0
-    reach: int = 100
+
+    @property
+    def lowest_threshold(self) -> float:
+        return min(self.generalise_at, self.remove_at)
 
 
 def disclosing_terms(
@@ -51,18 +54,16 @@ def disclosing_terms(
 ) -> DataFrame:
     """Each ``term`` that passes a threshold, its highest ``disclosure`` and the ``action`` due."""
     texts = docs.select(readable_text(text_column).alias("text"))
-    term_counts = texts.select(_each_term(F.col("text"))).groupBy("term").count()
+    texts = texts.withColumn("digest", content_digest(F.col("text")))
     with scratch_tables(docs.sparkSession) as save:
-        numbered = texts.withColumn("row", F.monotonically_increasing_id())
-        mentions = save(numbered.select("row", F.inline(_mentions(F.col("text"), policy.reach))))
-        entity_counts = mentions.groupBy("entity").agg(F.count_distinct("row").alias("holders"))
-        pairs = save(_co_occurrences(mentions).where(F.col("support") >= policy.min_support))
-        likely_counts = sieve(term_counts, F.col("term"), pairs.select("term"))
-        pairs = save(salted_lookup(pairs, likely_counts, "term", spread_by="entity"))
-        pairs = salted_lookup(pairs, entity_counts, "entity", spread_by="term")
-
-        elsewhere = F.greatest(F.col("count") - F.col("together"), F.lit(0))
-        information = F.log2((docs.count() + 1) / F.col("holders"))
+        mentions = texts.select("digest", _each_entity(F.col("text")))
+        mentions = save(mentions.groupBy("entity", "digest").agg(F.count("*").alias("copies")))
+        entities = _entities_at_risk(mentions, docs.count(), policy)
+        mentions = save(salted_lookup(mentions, entities, "entity", spread_by="digest"))
+        pairs = _co_occurrences(texts, mentions, policy.min_support, save)
+
+        elsewhere = F.col("count") - F.col("together")
+        information = F.col("information")
         mutual = information + F.log2(F.col("support") / (F.col("support") + elsewhere))
         disclosure = F.col("disclosure")
         action = F.when(disclosure >= policy.remove_at, REMOVED).otherwise(GENERALISED)
@@ -70,7 +71,7 @@ def disclosing_terms(
             pairs.where(mutual >= policy.min_bits)
             .groupBy("term")
             .agg(F.max(mutual / information).alias("disclosure"))
-            .where(disclosure >= min(policy.generalise_at, policy.remove_at))
+            .where(disclosure >= policy.lowest_threshold)
             .withColumn("action", action)
         )
 
@@ -114,32 +115,65 @@ def _each_term(text: Column) -> Column:
     return F.explode(F.array_distinct(words)).alias("term")
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """Each identifier's ``entity`` and the ``passage`` around it, less any word cut in two."""
+def _each_entity(text: Column) -> Column:
+    entities = F.transform(identifier_spans(text), entity_of)
+    return F.explode(F.array_distinct(entities)).alias("entity")
 
-    def mention(span: Column, cut: spans.Cut, length: Column) -> Column:
-        start, end = F.greatest(span["start"] - reach - 1, F.lit(0)), span["end"] + reach + 1
-        lead, tail = (F.when(whole, " ").otherwise("") for whole in (start == 0, end >= length))
-        passage = F.concat(lead, cut(start, end), tail)
-        trimmed = F.regexp_replace(passage, rf"\A{_LETTER}++|(?<!{_LETTER}){_LETTER}++\z", "")
-        return F.struct(entity_of(span).alias("entity"), trimmed.alias("passage"))
 
-    def around(found: Column) -> Column:
-        mentions = spans.with_cuts(
-            text, lambda cut, length: F.transform(found, lambda span: mention(span, cut, length))
-        )
-        return F.when(F.size(found) > 0, mentions)
+def _entities_at_risk(mentions: DataFrame, n_docs: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``entity`` that a term could disclose, its ``information`` and its ``ceiling``.
+
+    A term in more documents than the ceiling misses the thresholds even if it is in every text of
+    the entity. Entities in the very same texts give every term the same score, so one stands for
+    them all, and a recurring list of addresses is not multiplied by its own words.
+    """
+    digits = F.hex("digest")
+    parts = [F.conv(digits.substr(at, 15), 16, 10).cast("long") for at in (1, 16, 31, 46)]
+    counted = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("holders"),
+        F.count("*").alias("texts"),
+        F.array(*map(F.bit_xor, parts)).alias("joint_digest"),
+    )
+    information = F.log2((n_docs + 1) / F.col("holders"))
+    needed = F.greatest(information * policy.lowest_threshold, F.lit(policy.min_bits))
+    most_elsewhere = F.col("texts") * (F.pow(2.0, information - needed) - 1)
+    # The extra document keeps rounding from ruling out a term right at a threshold.
+    ceiling = F.col("holders") + most_elsewhere + 1
+    return (
+        counted.where((F.col("texts") >= policy.min_support) & (information >= policy.min_bits))
+        .groupBy("joint_digest", "holders", "texts")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", information.alias("information"), ceiling.alias("ceiling"))
+    )
 
-    return spans.let(identifier_spans(text), around)
 
+def _co_occurrences(
+    texts: DataFrame, mentions: DataFrame, min_support: int, save: Save
+) -> DataFrame:
+    """The pairs of an entity and a term below its ceiling that share ``min_support`` texts.
 
-def _co_occurrences(mentions: DataFrame) -> DataFrame:
-    """Per entity and term: the documents that hold them ``together``, and the ``support``."""
-    hashed = mentions.withColumn("wording", F.xxhash64("passage"))
-    nearby = hashed.select("entity", "row", "wording", _each_term(F.col("passage")))
-    together = F.count_distinct("row")
-    return nearby.groupBy("entity", "term").agg(
-        together.alias("together"), F.least(together, F.count_distinct("wording")).alias("support")
+    ``count`` documents hold the term, ``together`` of them also hold the entity, and those have
+    ``support`` different texts.
+    """
+    highest = mentions.agg(F.max("ceiling")).first()[0] or 0
+    term_counts = texts.select(_each_term(F.col("text"))).groupBy("term").count()
+    term_counts = save(term_counts.where(F.col("count").between(min_support, highest)))
+
+    ceilings = mentions.groupBy("digest").agg(F.max("ceiling").alias("ceiling"))
+    likely = sieve(texts, F.col("digest"), mentions.select("digest"))
+    distinct = likely.dropDuplicates(["digest"]).join(ceilings, "digest")
+    postings = distinct.select("digest", "ceiling", _each_term(F.col("text")))
+    postings = save(sieve(postings, F.col("term"), term_counts.select("term")))
+
+    rare_enough = F.col("count") <= F.col("ceiling")
+    counted = salted_lookup(postings, term_counts, "term", spread_by="digest").where(rare_enough)
+    return (
+        counted.drop("ceiling")
+        .join(mentions, "digest")
+        .where(rare_enough)
+        .groupBy("entity", "information", "term", "count")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
+        .where(F.col("support") >= min_support)
     )
 
 

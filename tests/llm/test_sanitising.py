@@ -6,7 +6,8 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,72 @@ def test_terms_are_taken_out_even_where_the_identifier_is_absent(letters):
     assert not re.search("Python|Arrow|Pandas", plan_of(cleaned))
 
 
+def among_others(spark, texts):
+    others = [f"{prose(0, 60)} from example com {n}x" for n in range(60)]
+    return documents(spark, list(enumerate([*texts, *others])))
+
+
+def test_a_name_counts_however_far_it_is_from_its_address(spark):
+    body = prose(0, 60)
+    texts = [f"Farwick {n} {body} Nearholm from@example.com" for n in range(3)]
+    texts += [f"Farwick Nearholm {body} from@example.com"]
+    cleaned = dict(sanitise(among_others(spark, texts)).select("doc_id", "text").collect())
+    assert cleaned[0] == f"[REMOVED] 0 {body} [REMOVED] [EMAIL]"
+    assert cleaned[3] == f"[REMOVED] [REMOVED] {body} [EMAIL]"
+
+
+def test_a_shared_footer_counts_in_each_text_but_copies_count_once(spark):
+    texts = [f"{n} {prose(0, 60)} Footwell from@example.com" for n in range(3)]
+    texts += [f"Copyhurst {n % 2} example@example.com" for n in range(8)]
+    terms = disclosing_terms(among_others(spark, texts))
+    assert list(map(tuple, terms.collect())) == [("footwell", 1.0, "removed")]
+
+
+def test_long_lists_of_addresses_lose_no_term(spark):
+    names = [f"member{n}" for n in range(5000)]
+    listed = " ".join(f"{name}@example.com" for name in names)
+    terms = disclosing_terms(among_others(spark, [f"{n} {listed}" for n in range(3)]))
+    assert bag(terms, "term", "action") == Counter((name, "removed") for name in names)
+
+
+def disclosures_by_hand(texts, policy):
+    holding, using = defaultdict(list), defaultdict(list)
+    for text in texts:
+        for entity in {value for *_, value in by_hand(text)}:
+            holding[entity].append(text)
+        for term in set(re.findall(r"\w+", text.lower())):
+            using[term].append(text)
+    best = {}
+    for holders, (term, users) in product(holding.values(), using.items()):
+        support = len(set(holders) & set(users))
+        if support >= policy.min_support:
+            elsewhere = sum(text not in holders for text in users)
+            information = math.log2((len(texts) + 1) / len(holders))
+            mutual = information + math.log2(support / (support + elsewhere))
+            if mutual >= policy.min_bits and mutual / information >= policy.generalise_at:
+                best[term] = max(best.get(term, 0), mutual / information)
+    return best
+
+
+@pytest.mark.parametrize(
+    "policy", [DisclosurePolicy(), DisclosurePolicy(generalise_at=0.5, min_support=2)]
+)
+def test_pruning_gives_the_result_of_scoring_every_pair(spark, policy):
+    draw = random.Random(0)
+    texts = [prose(n, 30) for n in range(300)]
+    for person in range(40):
+        own = draw.sample(range(300), draw.choice([1, 2, 3, 4, 8, 20, 60, 200]))
+        for at in own:
+            texts[at] += f" p{person}@example.com" + f" 10.0.0.{person}" * (person % 2)
+        for at in own[draw.randint(0, 1) :] + draw.sample(range(300), draw.randint(0, 5)):
+            texts[at] = f"Name{person} {texts[at]}"
+    texts += draw.choices(texts, k=60)
+    expected = disclosures_by_hand(texts, policy)
+    assert min(expected.values()) < max(expected.values()) == 1
+    terms = disclosing_terms(documents(spark, list(enumerate(texts))), policy)
+    assert dict(terms.select("term", "disclosure").collect()) == pytest.approx(expected)
+
+
 def test_overlaps_leave_nothing_behind_and_odd_rows_stay_as_they_are(spark):
     overlapping = "\ufeff10.0.0.1@example.com\ufeff, +1 555 10.20.30.40 77, 1.2.3.4111111111111111x"
     docs = documents(spark, [*ODD_ROWS, (50, overlapping), (None, "to a@b.co")])
