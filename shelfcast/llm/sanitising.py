@@ -37,9 +37,12 @@ class DisclosurePolicy:
     ``min_support`` different texts, so that copies prove nothing, and must tell at least
     ``min_bits`` about the entity. From a disclosure of ``generalise_at`` it is cut down to its
     initial, and from ``remove_at`` it is removed.
+
+    The default generalises a name that comes with its address in 20 of its 30 documents, among
+    10,000 or more. Lower values catch looser ties, but also more rare words of harmless texts.
     """
 
-    generalise_at: float = 0.98
+    generalise_at: float = 0.93
     remove_at: float = 1.0
     min_support: int = 3
     min_bits: float = 1.0

@@ -82,7 +82,7 @@ def letters(spark):
 
 
 def test_disclosure_is_the_share_of_information_given_away(letters):
-    terms = disclosing_terms(letters, DisclosurePolicy(generalise_at=0.9))
+    terms = disclosing_terms(letters)
     oakby = pytest.approx(math.log(6 / 7 / 0.07) / -math.log(0.07))
     assert sorted(map(tuple, terms.collect())) == [
         ("oakby", oakby, "generalised"),
@@ -92,7 +92,7 @@ def test_disclosure_is_the_share_of_information_given_away(letters):
 
 
 def test_terms_are_taken_out_even_where_the_identifier_is_absent(letters):
-    cleaned = sanitise(letters, DisclosurePolicy(generalise_at=0.9))
+    cleaned = sanitise(letters)
     texts = dict(cleaned.select("doc_id", "text").collect())
     assert texts[0] == "the [REMOVED] of O* 0 writes from [EMAIL]"
     assert texts[10] == "the copied Notice has [EMAIL]"
@@ -101,6 +101,14 @@ def test_terms_are_taken_out_even_where_the_identifier_is_absent(letters):
     assert not re.search("Python|Arrow|Pandas", plan_of(cleaned))
 
 
+def test_the_default_generalises_a_name_that_mostly_comes_with_its_address(spark):
+    texts = [f"Mostley {n} {'from@example.com' * (n < 30)}" for n in range(40)]
+    texts += [f"Seldon {n} {'com@example.com' * (n < 10)}" for n in range(40)]
+    texts += [f"{prose(n, 3)} from example com" for n in range(10_000)]
+    terms = disclosing_terms(documents(spark, list(enumerate(texts))))
+    assert dict(terms.select("term", "action").collect()) == {"mostley": "generalised"}
+
+
 def among_others(spark, texts):
     others = [f"{prose(0, 60)} from example com {n}x" for n in range(60)]
     return documents(spark, list(enumerate([*texts, *others])))
