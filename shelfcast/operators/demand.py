@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_KEYS, WEEK_KEYS
+from shelfcast.columns import WEEK_KEYS
 from shelfcast.functions.text import null_if_missing, null_if_nan
 from shelfcast.operators.calendar import attach_week_start
 from shelfcast.operators.dimensions import attach_hierarchies, memberships
+from shelfcast.operators.tasks import by_series
 from shelfcast.sources.tables import TRANSACTION_FIELDS
 
 
@@ -54,22 +55,22 @@ def weekly_sales(lines: DataFrame, calendar: DataFrame, *split_by: str) -> DataF
     )
 
 
-def weekly_demand(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekly_demand(lines: DataFrame, calendar: DataFrame, tasks: int | None = None) -> DataFrame:
     """``weekly_sales`` with the week's promotion category.
 
     Spark can take the minimum of text only by sorting. Counting per category first keeps the raw
     lines in a hash aggregate, and leaves the sort to the far fewer weekly rows.
     """
-    return combine_demand(weekly_sales(lines, calendar, "promo_cat"))
+    return combine_demand(weekly_sales(lines, calendar, "promo_cat"), tasks)
 
 
-def combine_demand(parts: DataFrame) -> DataFrame:
+def combine_demand(parts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add up partial weekly rows into one row per series and week.
 
     The result is partitioned by series and sorted by date, which is just what gap filling needs,
     so it adds neither a shuffle nor a sort. A series is never longer than the calendar.
     """
-    return parts.repartition(*SERIES_KEYS).groupBy(*WEEK_KEYS).agg(*demand_measures(F.col("units")))
+    return by_series(parts, tasks).groupBy(*WEEK_KEYS).agg(*demand_measures(F.col("units")))
 
 
 def sales_by_group(

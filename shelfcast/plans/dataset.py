@@ -20,6 +20,7 @@ from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.grid import GridSales, WeekGrid
 from shelfcast.operators.selection import Split, split_by_date
 from shelfcast.operators.series import WeeklySeries
+from shelfcast.operators.tasks import by_series, series_tasks
 from shelfcast.sources.stages import Source
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import materialize
@@ -66,6 +67,11 @@ class RetailData:
         """The weeks from the first sale to the last, found from a single column of the lines."""
         return WeekGrid.spanning(attach_week_start(self.lines, self.calendar))
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """How many tasks the zero-filled series are shared among."""
+        return series_tasks(self.lines, self.grid)
+
     def sales(self) -> GridSales:
         """The lines themselves on the grid, for jobs that only add units up."""
         return GridSales.of_lines(attach_week_start(self.lines, self.calendar), self.grid)
@@ -76,7 +82,11 @@ class RetailData:
 
     def series(self, categories: bool = True) -> WeeklySeries:
         """Weekly demand as zero-filled series."""
-        return sales_series(self.demand(categories), grid=self.grid)
+        if categories:
+            demand = weekly_demand(self.lines, self.calendar, self.tasks)
+        else:
+            demand = by_series(self.demand(categories=False), self.tasks)
+        return sales_series(demand, grid=self.grid)
 
     def panel(self, categories: bool = True) -> WeeklySeries:
         """The series with store and product attributes, joined before any zero week is made."""
