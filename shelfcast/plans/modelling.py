@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FORECAST_COLUMNS, LISTING_KEYS, SERIES_KEYS
+from shelfcast.columns import FORECAST_COLUMNS, LISTING_KEYS
 from shelfcast.config import STANDARD_MODEL, DateRange, ModelConfig
 from shelfcast.features import FeatureSet
 from shelfcast.features.holidays import HolidayDays
@@ -28,6 +28,7 @@ from shelfcast.models.tree_settings import PRESETS
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.selection import split_by_date
+from shelfcast.operators.tasks import by_series
 from shelfcast.plans.dataset import FeaturedPanel, RetailData
 from shelfcast.plans.upkeep import late_lines_merge
 from shelfcast.sources.workspace import materialize, output_folder
@@ -79,7 +80,7 @@ def recent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     config = STANDARD_MODEL.with_params({**STANDARD_MODEL.params, "missing_value": -1}).held_out()
     features = FeatureSet((*plug_ins.features, *standard.features.features))
     # Gathering each series before its zero weeks are made spares the lags a shuffle of the panel.
-    panel = standard.panel.transform(lambda rows: rows.repartition(*SERIES_KEYS))
+    panel = standard.panel.transform(by_series, data.tasks)
     table = materialize(features.apply(panel.dense()))
     split = split_by_date(table, config, features.model_columns(config))
     return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
