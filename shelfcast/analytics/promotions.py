@@ -15,6 +15,7 @@ from shelfcast.functions.pricing import discount_or_zero, is_promoted, log_price
 from shelfcast.operators.dimensions import attach_hierarchies, memberships
 from shelfcast.operators.grid import WEEK, GridSales
 from shelfcast.operators.series import OPENS_SERIES, WeeklySeries
+from shelfcast.operators.tasks import by_keys
 
 # What is totalled over a set of series: their number, their usual weekly units, and how many of
 # them usually sell. The last tells a total of exactly 0 from the noise of subtracting doubles.
@@ -85,12 +86,14 @@ def promotion_pressure(sales: GridSales, stores: DataFrame, products: DataFrame)
     )
 
 
-def cannibalisation(sales: WeeklySeries, stores: DataFrame, products: DataFrame) -> DataFrame:
+def cannibalisation(
+    sales: WeeklySeries, stores: DataFrame, products: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """How unpromoted series sell against their usual level, by the number of promoted rivals.
 
     Rivals share a *shelf*: a subclass in one store. Zero weeks count, but follow by subtraction:
     in any week, the unpromoted series are the whole shelf less the promoted ones, and a week in
-    which the shelf sold nothing has no rivals.
+    which the shelf sold nothing has no rivals. The shelves are shared among so many ``tasks``.
     """
     shelf, promoted, opened = F.col("shelf"), F.col("promoted"), F.col("opened")
     this_week = F.struct(
@@ -105,7 +108,7 @@ def cannibalisation(sales: WeeklySeries, stores: DataFrame, products: DataFrame)
         *((opened[name] * sales.grid.weeks - shelf[name]).alias(name) for name in _SHELF_TOTALS),
     )
     return (
-        _shelf_weeks(sales, stores, products)
+        _shelf_weeks(sales, stores, products, tasks)
         .select("subclass", F.inline(F.array(this_week, quiet_weeks)))
         .groupBy("subclass", "rivals")
         .agg(
@@ -118,7 +121,9 @@ def cannibalisation(sales: WeeklySeries, stores: DataFrame, products: DataFrame)
     )
 
 
-def _shelf_weeks(sales: WeeklySeries, stores: DataFrame, products: DataFrame) -> DataFrame:
+def _shelf_weeks(
+    sales: WeeklySeries, stores: DataFrame, products: DataFrame, tasks: int | None
+) -> DataFrame:
     """Each shelf's selling weeks, with their unpromoted ``units`` and three structs of totals.
 
     ``shelf`` covers all its series, ``promoted`` those promoted in the week, and ``opened`` those
@@ -140,6 +145,7 @@ def _shelf_weeks(sales: WeeklySeries, stores: DataFrame, products: DataFrame) ->
         .withColumns({"series": F.lit(1), "sellers": (F.col("usual") > 0).cast("int")})
         .join(stores, "store_id", "left_semi")
         .join(memberships(products, "sku", "subclass"), "sku")
+        .transform(by_keys, tasks, "store_id", "subclass")
         .groupBy("store_id", "subclass", WEEK)
         .agg(
             sum_if(~promoted, "units").alias("units"),

@@ -69,7 +69,8 @@ def weekly_promoted_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def cannibalisation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full-price skus fare while others of their subclass are promoted in the same store."""
     data = RetailData.at(spark, data_dir)
-    return promotions.cannibalisation(data.series(categories=False), data.stores, data.products)
+    sales = data.series(categories=False)
+    return promotions.cannibalisation(sales, data.stores, data.products, data.tasks)
 
 
 def preferred_store_share(spark: SparkSession, data_dir: str) -> DataFrame:
