@@ -7,13 +7,16 @@ from typing import Any
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, NoTrainRowsError, Regressor, model_number
 from shelfcast.models.one_hot import OneHotLayout
+from shelfcast.operators.tasks import tasks_for
 from shelfcast.sources.files import join_path
 
 _FEATURES, _LABEL = "_features", "_label"
+_RUNS_PER_TASK = 500
 
 
 class OneHotRegressor(Regressor):
@@ -44,8 +47,12 @@ class OneHotRegressor(Regressor):
         layout = OneHotLayout.fit(train, columns)
         label = model_number(columns.target).alias(_LABEL)
         matrix = layout.encode(train, _FEATURES, self._missing_value, keep=[label])
-        if matrix.isEmpty():
+        if not (rows := matrix.count()):
             raise NoTrainRowsError()
+        if tasks := tasks_for(train.sparkSession, rows):
+            # An estimator holds its task's rows unpacked. Dealing out runs of them needs no sort.
+            run = F.monotonically_increasing_id() / max(1, rows // tasks // _RUNS_PER_TASK)
+            matrix = matrix.repartition(tasks, F.floor(run))
         fitted = PipelineModel([self._estimator.fit(matrix)])
         return OneHotModel(layout, fitted, self._missing_value)
 
