@@ -11,6 +11,7 @@ from shelfcast.columns import SERIES_KEYS, WEEK_KEYS
 from shelfcast.functions.dates import WEEKS_PER_QUARTER
 from shelfcast.operators.grid import WeekGrid
 from shelfcast.operators.series import WeeklySeries
+from shelfcast.operators.tasks import by_series
 from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes
 from shelfcast.sources.workspace import materialize
 
@@ -18,9 +19,13 @@ ADJUSTED_UNITS = "adjusted_units"
 
 # Added to both sides of a sku's weekly factor, which draws a thinly based one towards 1.
 _PRIOR_UNITS = 10
+# Leads the sort of the series, as one number is compared much faster than two texts.
+_SERIES_HASH = "_series_hash"
 
 
-def adjust_for_stockouts(sales: DataFrame, stock: DataFrame, grid: WeekGrid) -> DataFrame:
+def adjust_for_stockouts(
+    sales: DataFrame, stock: DataFrame, grid: WeekGrid, tasks: int | None = None
+) -> DataFrame:
     """Zero-filled weekly sales with ``on_hand``, ``out_of_stock`` and ``adjusted_units``.
 
     A week is out of stock if nothing sold and its lowest count is at most 0. It is then given the
@@ -28,23 +33,26 @@ def adjust_for_stockouts(sales: DataFrame, stock: DataFrame, grid: WeekGrid) ->
     such means in that week wherever it was available. Later weeks never affect a row.
     """
     units, on_hand, base = F.col("units"), F.col("on_hand"), F.col("base")
-    series = Window.partitionBy(*SERIES_KEYS)
-    # Sales and counts meet in a union, so the zero weeks are made after the last shuffle.
+    # Sales and counts meet in a union, so the zero weeks are made after the last shuffle and sort.
     reported = (
         sales.select(*WEEK_KEYS, "units")
-        .unionByName(stock.groupBy(*WEEK_KEYS).agg(F.min(on_hand).alias("on_hand")), True)
+        .unionByName(stock.select(*WEEK_KEYS, "on_hand").dropna(), True)
         .dropna(subset=SERIES_KEYS)
-        .repartition(*SERIES_KEYS)
-        .groupBy(*WEEK_KEYS)
+        .withColumn(_SERIES_HASH, F.xxhash64(*SERIES_KEYS))
+        .transform(by_series, tasks)
+        .groupBy(_SERIES_HASH, *WEEK_KEYS)
         .agg(F.sum(units).alias("units"), F.min(on_hand).alias("on_hand"))
     )
-    selling = reported.withColumn("sells", F.count(units).over(series) > 0).where("sells")
-    weeks = WeeklySeries.of(selling.drop("sells"), grid, SERIES_KEYS, {"units": 0, "on_hand": None})
-
+    keys = (_SERIES_HASH, *SERIES_KEYS)
+    series = Window.partitionBy(*keys).orderBy("date")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     available = (units > 0) | (on_hand > 0)
-    earlier = series.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    usual = F.avg(F.when(available, units)).over(earlier)
-    based = materialize(weeks.dense().withColumn("base", usual))
+    usual = F.avg(F.when(available & grid.holds(F.col("date")), F.coalesce(units, F.lit(0))))
+    known = reported.withColumns({"base": usual.over(earlier), "sales": F.count(units).over(whole)})
+    weeks = WeeklySeries.of(known, grid, keys, {"units": 0, "on_hand": None, "base": None})
+
+    based = materialize(weeks.dense().where(F.col("sales") > 0).drop("sales", _SERIES_HASH))
     factor = (F.sum(units) + _PRIOR_UNITS) / (F.sum(base) + _PRIOR_UNITS)
     factors = materialize(
         based.where(available & base.isNotNull()).groupBy("sku", "date").agg(factor.alias("factor"))

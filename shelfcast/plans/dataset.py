@@ -103,7 +103,7 @@ class RetailData:
     def adjusted_demand(self) -> DataFrame:
         """The zero-filled series, with expected demand in the weeks that were out of stock."""
         stock = attach_week_start(self.raw("weekly_stock"), self.calendar)
-        return adjust_for_stockouts(self.demand(categories=False), stock, self.grid)
+        return adjust_for_stockouts(self.demand(categories=False), stock, self.grid, self.tasks)
 
     def split(self, config: ModelConfig, carry: Sequence[str] = ()) -> Split:
         """The model's rows with the standard features. Its target may be ``adjusted_units``."""
