@@ -24,13 +24,19 @@ _SERIES_HASH = "_series_hash"
 
 
 def adjust_for_stockouts(
-    sales: DataFrame, stock: DataFrame, grid: WeekGrid, tasks: int | None = None
+    sales: DataFrame,
+    stock: DataFrame,
+    grid: WeekGrid,
+    tasks: int | None = None,
+    first_week: int = 0,
 ) -> DataFrame:
     """Zero-filled weekly sales with ``on_hand``, ``out_of_stock`` and ``adjusted_units``.
 
     A week is out of stock if nothing sold and its lowest count is at most 0. It is then given the
     series' mean over its earlier weeks with sales or stock, times the factor by which the sku beat
     such means in that week wherever it was available. Later weeks never affect a row.
+
+    Weeks before ``first_week`` count towards those means, but are not returned.
     """
     units, on_hand, base = F.col("units"), F.col("on_hand"), F.col("base")
     # Sales and counts meet in a union, so the zero weeks are made after the last shuffle and sort.
@@ -52,7 +58,8 @@ def adjust_for_stockouts(
     known = reported.withColumns({"base": usual.over(earlier), "sales": F.count(units).over(whole)})
     weeks = WeeklySeries.of(known, grid, keys, {"units": 0, "on_hand": None, "base": None})
 
-    based = materialize(weeks.dense().where(F.col("sales") > 0).drop("sales", _SERIES_HASH))
+    wanted = (F.col("sales") > 0) & (F.col("date") >= grid.date_of(first_week))
+    based = materialize(weeks.dense().where(wanted).drop("sales", _SERIES_HASH))
     factor = (F.sum(units) + _PRIOR_UNITS) / (F.sum(base) + _PRIOR_UNITS)
     factors = materialize(
         based.where(available & base.isNotNull()).groupBy("sku", "date").agg(factor.alias("factor"))

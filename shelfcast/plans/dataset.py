@@ -100,10 +100,11 @@ class RetailData:
         # The standard features learn only from promoted weeks, and a zero week is never promoted.
         return FeaturedPanel(panel, FeatureSet.of(STANDARD_FEATURES).learn(panel.observed()))
 
-    def adjusted_demand(self) -> DataFrame:
+    def adjusted_demand(self, first_week: int = 0) -> DataFrame:
         """The zero-filled series, with expected demand in the weeks that were out of stock."""
         stock = attach_week_start(self.raw("weekly_stock"), self.calendar)
-        return adjust_for_stockouts(self.demand(categories=False), stock, self.grid, self.tasks)
+        sales = self.demand(categories=False)
+        return adjust_for_stockouts(sales, stock, self.grid, self.tasks, first_week)
 
     def split(self, config: ModelConfig, carry: Sequence[str] = ()) -> Split:
         """The model's rows with the standard features. Its target may be ``adjusted_units``."""

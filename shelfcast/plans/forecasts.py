@@ -16,6 +16,7 @@ from shelfcast.forecasting.recursive import forecast_recursively
 from shelfcast.forecasting.smoothing import intermittent_smoothing, simple_smoothing
 from shelfcast.forecasting.stock import next_orders
 from shelfcast.forecasting.top_down import top_down
+from shelfcast.functions.dates import WEEKS_PER_QUARTER
 from shelfcast.models.intervals import WithIntervals
 from shelfcast.models.training import regressor_for
 from shelfcast.operators.calendar import attach_week_start
@@ -68,7 +69,8 @@ def replenishment_orders(
 ) -> DataFrame:
     """Save next week's order for every sku and store, from demand corrected for stock-outs."""
     data = RetailData.at(spark, data_dir)
-    orders = next_orders(data.adjusted_demand(), data.grid, weeks_of_cover, service_level)
+    last_quarter = data.adjusted_demand(first_week=data.grid.weeks - WEEKS_PER_QUARTER)
+    orders = next_orders(last_quarter, data.grid, weeks_of_cover, service_level)
     return save_output(orders, out_dir, "orders")
 
 

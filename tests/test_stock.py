@@ -38,3 +38,7 @@ def test_zero_weeks_are_made_after_the_only_sort(tables, monkeypatch):
     assert adjusted_units(stock.adjust_for_stockouts(*tables, GRID)) == [6, 0, 0, 3, 0]
     after_expansion, _, before = plans[0].partition("Generate explode")
     assert "Sort" not in after_expansion and before.count("- Sort [") == 1
+
+
+def test_the_latest_weeks_alone_still_rest_on_the_whole_history(tables):
+    assert adjusted_units(stock.adjust_for_stockouts(*tables, GRID, first_week=3)) == [3, 0]
