@@ -51,6 +51,20 @@ class TrailingMean(RowFeature):
         return F.when(complete, F.avg("units").over(_weeks_back(self.weeks, 1)))
 
 
+class CountedInRows(RowFeature):
+    """A demand feature for series with exactly one row per week, which needs no sliding frame."""
+
+    output_type = NUMERIC
+
+    def __init__(self, feature: LaggedUnits | TrailingMean) -> None:
+        self.lags = feature.lags
+        self.output_column = feature.output_column
+
+    def expression(self) -> Column:
+        series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+        return sum(F.lag("units", lag).over(series) for lag in self.lags) / len(self.lags)
+
+
 def _in_the_past(weeks: int) -> int:
     if weeks < 1:
         raise ValueError("A demand feature has to look back at least one week")

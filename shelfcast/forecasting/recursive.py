@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.features import FeatureSet
-from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES
+from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES, CountedInRows
 from shelfcast.models.base import PREDICTION, Regressor
 from shelfcast.operators.grid import units_in
 from shelfcast.operators.series import WeeklySeries
 
-_FEATURES = FeatureSet.of(RECENT_DEMAND_FEATURES)
+_FEATURES = FeatureSet(tuple(map(CountedInRows, RECENT_DEMAND_FEATURES.values())))
 _PREDICTORS = tuple(feature.output_column for feature in _FEATURES.features)
 
 

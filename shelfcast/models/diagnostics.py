@@ -42,17 +42,20 @@ def predictor_importance(
 ) -> DataFrame:
     """Fit one ensemble, and rank its predictors, each with its number of distinct train values."""
     trainer = TreeTrainer(train, columns)
-    importances = trainer.fit(settings).importances(trainer.cells(settings))
+    model = trainer.fit(settings)
+    importances = model.importances(trainer.cells(settings))
     ranked = sorted(importances.items(), key=lambda item: (-item[1], item[0]))
     ranks = small_table(
         train.sparkSession,
         [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)],
         "predictor string, importance double, importance_rank int",
     )
-    variety = (
-        train.select(per_level({name: name for name, _ in ranked}, "predictor", "value"))
-        .groupBy("predictor")
-        .agg(F.count_distinct("value").alias("distinct_values"))
+    values = model.inputs.codes.vocabulary.select("source_column", "category")
+    if levels := {name: name for name in columns.numeric}:
+        numbers = train.select(*levels).distinct()
+        values = values.union(numbers.select(per_level(levels, "source_column", "category")))
+    variety = values.groupBy(F.col("source_column").alias("predictor")).agg(
+        F.count_distinct("category").alias("distinct_values")
     )
     return variety.join(ranks, "predictor")
 

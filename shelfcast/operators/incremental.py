@@ -69,7 +69,7 @@ def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
     """Bring a stored zero-filled table in line with demand that has grown, and list the changes.
 
     A filled table is fixed by its grid, its series and its selling weeks, so only those are
-    compared; the zero rows are never joined. Only the changed rows are written.
+    compared; the zero rows are never joined. Only the changed rows are sorted and written.
     """
     stored = filled.read()
     old_grid, grid = WeekGrid.spanning(stored), WeekGrid.spanning(demand)
@@ -78,8 +78,12 @@ def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
     old_series = stored.where(F.col("date") == old_grid.start).select(
         *SERIES_KEYS, F.lit(True).alias("known")
     )
+    compared = demand.join(old_sales, list(WEEK_KEYS), "left")
+    changed_sales = compared.where(~content.eqNullSafe(F.col("before")))
+    # A row without a date fills no week, but lets a series gain the new ones.
+    every_series = demand.select(*SERIES_KEYS).distinct()
     target = (
-        sales_series(demand.join(old_sales, list(WEEK_KEYS), "left"), grid=grid)
+        sales_series(changed_sales.unionByName(every_series, allowMissingColumns=True), grid=grid)
         .transform(lambda rows: materialize(rows.join(old_series, list(SERIES_KEYS), "left")))
         .dense()
     )

@@ -17,7 +17,9 @@ from shelfcast.models.runs import RunStore
 from shelfcast.models.training import Forecast, checked_config, fit_and_score, score
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import fill_gaps
+from shelfcast.operators.grid import WeekGrid
 from shelfcast.operators.selection import Split, skus_below, split_by_date
+from shelfcast.operators.tasks import series_tasks
 from shelfcast.plans.dataset import RetailData
 from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import read_master_file
@@ -100,8 +102,10 @@ def data_stages(
 
 
 def _fill_on_all_cores(demand: DataFrame) -> DataFrame:
+    """Files of equal, bounded size in whole waves keep all cores busy in later stages too."""
     cores = demand.sparkSession.sparkContext.defaultParallelism
-    return fill_gaps(demand, tasks=max(cores, len(demand.inputFiles())))
+    grid = WeekGrid.spanning(demand)
+    return fill_gaps(demand, grid=grid, tasks=series_tasks(demand, grid) or cores)
 
 
 def split_from_files(

@@ -143,7 +143,10 @@ class WeeklyTable:
         return join_path(self.folder, "data", name, f"{_PERIOD}={period}")
 
     def _period_of(self) -> Column:
-        return F.trunc(_checked_date(), self._period).cast("string")
+        return self._period_start().cast("string")
+
+    def _period_start(self) -> Column:
+        return F.trunc(_checked_date(), self._period)
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
         return [period for (period,) in rows.select(self._period_of()).distinct().collect()]
@@ -179,7 +182,7 @@ class WeeklyTable:
         # Rebalancing gives few files per period, yet shares a crowded period among many tasks.
         (
             rows.to(StructType.fromDDL(self._schema))
-            .withColumn(_PERIOD, self._period_of())
+            .withColumn(_PERIOD, self._period_start())
             .hint("rebalance", _PERIOD)
             .write.parquet(join_path(self.folder, "data", name), partitionBy=_PERIOD)
         )
