@@ -8,9 +8,12 @@ length of the history, as the same week of different years mostly falls into one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ from shelfcast.models.evaluation import TargetSummary
 from shelfcast.sources.workspace import materialize
 
 FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
+ROWS_PER_MERGE = 500_000
+WORTHWHILE_SHARE = 0.75
+
+_SUM, _SQUARES = "_sum", "_squares"
 
 
 @dataclass(frozen=True)
@@ -58,25 +65,29 @@ class TreeInputs:
         return self._assemble(self.encode(rows))
 
     def cells(self, rows: DataFrame) -> Cells:
-        """Merge the rows with equal predictors."""
+        """Merge the rows with equal predictors.
+
+        Each task merges a block of its rows at a time, so its memory is bounded. A cell that is
+        left in several parts acts on a tree like the whole one. The parts are therefore shuffled
+        together only if that is cheap, or leaves clearly fewer.
+        """
         target = model_number(self.columns.target)
-        merged = materialize(
-            self.encode(rows)
-            .groupBy(*self.slots)
-            .agg(
-                F.count("*").alias(WEIGHT),
-                F.avg(target).alias(LABEL),
-                F.var_pop(target).alias("_variance"),
-            )
-        )
-        weight, label = F.col(WEIGHT), F.col(LABEL)
-        mean, square, inner = (
-            F.sum(weight * value) / F.sum(weight)
-            for value in (label, label * label, F.col("_variance"))
-        )
-        count, *moments, inner_mse = merged.agg(
-            F.sum(weight), mean, square - mean * mean + inner, inner
+        coded = self.encode(rows).select(*self.slots, target.alias(_SUM))
+        sums = materialize(_merge_in_blocks(coded, self.slots))
+        parts, distinct = sums.agg(
+            F.count("*"), F.approx_count_distinct(F.xxhash64(*self.slots))
+        ).first()
+        if parts <= ROWS_PER_MERGE or distinct <= WORTHWHILE_SHARE * parts:
+            totals = (F.sum(name).alias(name) for name in (WEIGHT, _SUM, _SQUARES))
+            sums = materialize(sums.groupBy(*self.slots).agg(*totals))
+
+        label = F.col(_SUM) / F.col(WEIGHT)
+        scatter = F.greatest(F.col(_SQUARES) - F.col(_SUM) * label, F.lit(0.0))
+        mean, square, inner = (F.sum(value) / F.sum(WEIGHT) for value in (_SUM, _SQUARES, scatter))
+        count, *moments, inner_mse = sums.agg(
+            F.sum(WEIGHT), mean, square - mean * mean, inner
         ).first()
+        merged = sums.select(*self.slots, WEIGHT, label.alias(LABEL))
         return Cells(merged, TargetSummary(count or 0, *moments), inner_mse)
 
     def write_parts(self, folder: str) -> dict[str, Any]:
@@ -104,3 +115,30 @@ class TreeInputs:
         vector = array_to_vector(F.array(*(F.col(slot).cast("double") for slot in self.slots)))
         described = vector.alias(FEATURES, metadata={"ml_attr": attributes})
         return coded.select("*", described).drop(*self.slots)
+
+
+def _merge_in_blocks(coded: DataFrame, slots: list[str]) -> DataFrame:
+    """The number, sum and sum of squares of the targets, for the equal rows of each block."""
+    block_size, amounts = ROWS_PER_MERGE, [WEIGHT, _SUM, _SQUARES]
+    totals = [(_SUM, "count"), (_SUM, "sum"), (_SQUARES, "sum")]
+
+    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        table = table.append_column(_SQUARES, pc.multiply(table[_SUM], table[_SUM]))
+        sums = table.group_by(slots, use_threads=False).aggregate(totals)
+        sums = sums.select([*slots, *map("_".join, totals)])
+        return sums.rename_columns([*slots, *amounts]).to_batches()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= block_size:
+                yield from merged(waiting)
+                waiting, size = [], 0
+        if size:
+            yield from merged(waiting)
+
+    examples = {WEIGHT: F.lit(0).cast("bigint"), _SUM: F.lit(0.0), _SQUARES: F.lit(0.0)}
+    return coded.mapInArrow(merge, coded.select(*slots).withColumns(examples).schema)

@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
-from shelfcast.models import boosting, cell_blocks
+from shelfcast.models import boosting, cell_blocks, tree_inputs
 from shelfcast.models.boosted_trees import BoostedTrees
 from shelfcast.models.evaluation import mean_squared_error
 from shelfcast.models.tree_inputs import FEATURES
@@ -68,3 +68,27 @@ def test_a_subsample_is_drawn_anew_for_each_tree(rows):
     model = BoostedTrees(max_depth=1, n_estimators=3, subsample=0.5).fit(rows, COLUMNS)
     roots = model.saved_nodes.where("nodeData.id = 0").select("nodeData.rawCount").collect()
     assert len(set(roots)) == 3 and all(1300 < drawn < 1700 for (drawn,) in roots)
+
+
+def test_cells_left_in_parts_grow_the_same_ensemble(rows, monkeypatch):
+    regressor = BoostedTrees(max_depth=2, n_estimators=2)
+    whole = regressor.fit(rows, COLUMNS)
+    merged = whole.inputs.cells(rows)
+    monkeypatch.setattr(tree_inputs, "ROWS_PER_MERGE", 100)
+    monkeypatch.setattr(tree_inputs, "WORTHWHILE_SHARE", 0)
+
+    model = regressor.fit(rows.repartition(3), COLUMNS)
+    parts = model.inputs.cells(rows.repartition(3))
+
+    assert merged.table.count() < parts.table.count() < parts.target.rows == 3000
+    assert predictions(model.predict(rows)) == pytest.approx(predictions(whole.predict(rows)))
+    assert model.error_curve(parts) == pytest.approx(whole.error_curve(merged))
+
+
+def test_cells_that_recur_in_every_task_are_brought_together(spark, monkeypatch):
+    monkeypatch.setattr(tree_inputs, "ROWS_PER_MERGE", 10)
+    table = spark.range(0, 400, 1, 4).selectExpr("id % 20 AS x", "id AS units")
+    stump = BoostedTrees(max_depth=1, n_estimators=1).fit(table, ModelColumns((), ("x",), "units"))
+    cells = stump.inputs.cells(table)
+    assert sorted(cells.table.collect()) == [(x, 20, 190 + x) for x in range(20)]
+    assert cells.inner_mse == pytest.approx(np.arange(0, 400, 20).var())
