@@ -7,6 +7,7 @@ weeks, so a task of the usual size would have to sort or hold many millions of t
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,24 @@ def tasks_for(spark: SparkSession, rows: int) -> int | None:
     return cores * math.ceil(rows / ROWS_PER_TASK / cores) if rows > ROWS_PER_TASK else None
 
 
+@dataclass(frozen=True)
+class SeriesLoad:
+    """The ``tasks_for`` some sales' zero-filled series, and whether the sales spread evenly too."""
+
+    tasks: int | None
+    is_even: bool
+
+    @classmethod
+    def of(cls, sales: DataFrame, grid: WeekGrid) -> SeriesLoad:
+        sizes = sales.groupBy(F.xxhash64(*SERIES_KEYS)).count()
+        series, rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+        tasks = tasks_for(sales.sparkSession, series * grid.weeks)
+        return cls(tasks, bool(tasks) and rows / tasks + largest <= ROWS_PER_TASK)
+
+
 def series_tasks(sales: DataFrame, grid: WeekGrid) -> int | None:
     """The ``tasks_for`` the zero-filled series of these sales."""
-    series = sales.select(F.xxhash64(*SERIES_KEYS)).distinct().count()
-    return tasks_for(sales.sparkSession, series * grid.weeks)
+    return SeriesLoad.of(sales, grid).tasks
 
 
 def by_series(rows: DataFrame, tasks: int | None = None) -> DataFrame:

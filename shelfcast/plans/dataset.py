@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import WEEK_KEYS
+from shelfcast.columns import SERIES_KEYS, WEEK_KEYS
 from shelfcast.config import STANDARD_FEATURES, ModelConfig
 from shelfcast.features import FeatureSet
 from shelfcast.forecasting.stock import ADJUSTED_UNITS, adjust_for_stockouts
@@ -20,7 +20,7 @@ from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.grid import GridSales, WeekGrid
 from shelfcast.operators.selection import Split, split_by_date
 from shelfcast.operators.series import WeeklySeries
-from shelfcast.operators.tasks import by_series, series_tasks
+from shelfcast.operators.tasks import SeriesLoad, by_series
 from shelfcast.sources.stages import Source
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import materialize
@@ -68,9 +68,13 @@ class RetailData:
         return WeekGrid.spanning(attach_week_start(self.lines, self.calendar))
 
     @cached_property
+    def load(self) -> SeriesLoad:
+        return SeriesLoad.of(self.lines.dropna(subset=SERIES_KEYS), self.grid)
+
+    @property
     def tasks(self) -> int | None:
         """How many tasks the zero-filled series are shared among."""
-        return series_tasks(self.lines, self.grid)
+        return self.load.tasks
 
     def sales(self) -> GridSales:
         """The lines themselves on the grid, for jobs that only add units up."""
@@ -81,11 +85,16 @@ class RetailData:
         return (weekly_demand if categories else weekly_sales)(self.lines, self.calendar)
 
     def series(self, categories: bool = True) -> WeeklySeries:
-        """Weekly demand as zero-filled series."""
+        """Weekly demand as zero-filled series.
+
+        Sparse lines hardly merge before a shuffle, so they go straight to their series' task, and
+        that is the only shuffle. Lines that would crowd a task are merged first.
+        """
+        lines = by_series(self.lines, self.tasks) if self.load.is_even else self.lines
         if categories:
-            demand = weekly_demand(self.lines, self.calendar, self.tasks)
+            demand = weekly_demand(lines, self.calendar, self.tasks)
         else:
-            demand = by_series(self.demand(categories=False), self.tasks)
+            demand = by_series(weekly_sales(lines, self.calendar), self.tasks)
         return sales_series(demand, grid=self.grid)
 
     def panel(self, categories: bool = True) -> WeeklySeries:
