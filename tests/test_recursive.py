@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
 
+from shelfcast.features.recent_demand import RECENT_DEMAND_FEATURES, CountedInRows
 from shelfcast.forecasting.recursive import forecast_recursively
 from shelfcast.models import Regressor
 from shelfcast.models.linear import LinearModel
 from shelfcast.operators.gap_fill import sales_series
 from shelfcast.sources.small_tables import small_table
+from tests.comparison import bag
 from tests.samples import week
 
 
@@ -35,3 +37,12 @@ def test_the_recursion_agrees_with_a_loop(spark, origin):
     assert rule.latest == week(origin)
     assert [row.prediction for row in rows] == pytest.approx(path[origin + 1 :])
     assert [row.units for row in rows] == (units + [None] * 6)[origin + 1 : origin + 7]
+
+
+@pytest.mark.parametrize("name", RECENT_DEMAND_FEATURES)
+def test_lags_counted_in_rows_equal_those_counted_in_days(spark, name):
+    sold = [(sku, "10", week(at), at + 1) for sku in "12" for at in (0, 2, 55 + int(sku))]
+    schema = "sku string, store_id string, date date, units bigint"
+    filled = sales_series(small_table(spark, sold, schema)).dense()
+    feature = RECENT_DEMAND_FEATURES[name]
+    assert bag(CountedInRows(feature).build(filled)) == bag(feature.build(filled))
