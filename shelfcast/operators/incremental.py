@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DEMAND_COLUMNS, SERIES_KEYS, WEEK_KEYS
 from shelfcast.functions.grouping import join_null_safe
 from shelfcast.operators.demand import combine_demand, distinct_lines, weekly_sales
-from shelfcast.operators.gap_fill import sales_series
+from shelfcast.operators.gap_fill import fill_gaps, sales_series
 from shelfcast.operators.grid import WeekGrid
+from shelfcast.operators.tasks import by_keys, series_tasks, tasks_for
 from shelfcast.sources.files import join_path
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.weekly_table import WeeklyTable
@@ -22,6 +24,9 @@ DEMAND_SCHEMA = (
 )
 FORECAST_SCHEMA = "sku string, store_id string, date date, origin_date date, forecast double"
 
+# A task writes a file per period, so it takes the rows of this many ordinary ones.
+TASKS_PER_WRITER = 3
+
 
 def merge_delivery(demand: WeeklyTable, feed: DataFrame, calendar: DataFrame) -> None:
     """Add cleaned feed lines to the stored demand, each ``line_id`` once over all deliveries.
@@ -65,25 +70,40 @@ def _seen_ids(table: WeeklyTable, labels: list[str]) -> DataFrame:
     return table.spark.read.schema("line_id bigint").parquet(*paths)
 
 
+def store_filled(filled: WeeklyTable, demand: DataFrame) -> None:
+    """Replace a table by the zero-filled demand. Zero weeks are written where they are made."""
+    grid, cores = WeekGrid.spanning(demand), demand.sparkSession.sparkContext.defaultParallelism
+    tasks = series_tasks(demand, grid)
+    writers = tasks and cores * math.ceil(tasks / TASKS_PER_WRITER / cores)
+    filled.overwrite(fill_gaps(demand, grid=grid, tasks=writers), rebalance=False)
+
+
 def refresh_filled(filled: WeeklyTable, demand: DataFrame) -> DataFrame:
     """Bring a stored zero-filled table in line with demand that has grown, and list the changes.
 
     A filled table is fixed by its grid, its series and its selling weeks, so only those are
-    compared; the zero rows are never joined. Only the changed rows are sorted and written.
+    compared; the zero rows are never joined. ``demand`` is read once: whatever it adds to the grid
+    or to the series shows in its changed rows, and only those are filled and written.
     """
     stored = filled.read()
-    old_grid, grid = WeekGrid.spanning(stored), WeekGrid.spanning(demand)
+    old_grid = WeekGrid.spanning(stored)
     content = F.struct("units", "promo_cat", "discount")
     old_sales = stored.where(F.col("units") > 0).select(*WEEK_KEYS, content.alias("before"))
     old_series = stored.where(F.col("date") == old_grid.start).select(
         *SERIES_KEYS, F.lit(True).alias("known")
     )
-    compared = demand.join(old_sales, list(WEEK_KEYS), "left")
-    changed_sales = compared.where(~content.eqNullSafe(F.col("before")))
+    # Tasks of bounded size can look their old sales up by hash, so neither side is sorted.
+    tasks = tasks_for(demand.sparkSession, old_sales.count())
+    lookup = by_keys(old_sales, tasks, *WEEK_KEYS).hint("shuffle_hash")
+    compared = by_keys(demand, tasks, *WEEK_KEYS).join(lookup, list(WEEK_KEYS), "left")
+    changed_sales = materialize(compared.where(~content.eqNullSafe(F.col("before"))))
+    old_weeks = filled.spark.range(old_grid.weeks)
+    old_dates = old_weeks.select(old_grid.dates_of(F.col("id").cast("int")))
+    grid = WeekGrid.spanning(changed_sales.select("date").union(old_dates))
     # A row without a date fills no week, but lets a series gain the new ones.
-    every_series = demand.select(*SERIES_KEYS).distinct()
+    undated = old_series.select(*SERIES_KEYS)
     target = (
-        sales_series(changed_sales.unionByName(every_series, allowMissingColumns=True), grid=grid)
+        sales_series(changed_sales.unionByName(undated, allowMissingColumns=True), grid=grid)
         .transform(lambda rows: materialize(rows.join(old_series, list(SERIES_KEYS), "left")))
         .dense()
     )

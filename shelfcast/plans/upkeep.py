@@ -12,7 +12,6 @@ from shelfcast.features import FeatureSet
 from shelfcast.forecasting.baselines import moving_average
 from shelfcast.operators import incremental
 from shelfcast.operators.demand import distinct_lines, weekly_demand
-from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.plans.dataset import RetailData
 from shelfcast.plans.staged import data_stages, describe_stages
 from shelfcast.sources.files import join_path
@@ -68,7 +67,7 @@ def gap_fill_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     demand = _stored_demand(spark, data, folder)
     filled = WeeklyTable(spark, join_path(folder, "current_filled"), incremental.DEMAND_SCHEMA)
     if not filled.revision().number:
-        filled.overwrite(fill_gaps(demand.read()))
+        incremental.store_filled(filled, demand.read())
     incremental.merge_delivery(demand, data.feed, data.calendar)
     return incremental.refresh_filled(filled, demand.read())
 

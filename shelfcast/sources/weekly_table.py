@@ -85,9 +85,10 @@ class WeeklyTable:
         """The rows as of now. Later updates do not show in the returned DataFrame."""
         return self._read(self.revision())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace all rows. Without ``rebalance``, each task writes its own, a file per period."""
         current = self.revision()
-        self._publish(replace(current, folders=self._settle(current, rows), deltas=[]))
+        self._publish(replace(current, folders=self._settle(current, rows, rebalance), deltas=[]))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of all stored rows with the same keys; null matches null.
@@ -177,15 +178,12 @@ class WeeklyTable:
         latest = changed.withColumn(_REVISION, is_latest).where(_REVISION).drop(_REVISION)
         return unchanged.unionByName(latest)
 
-    def _settle(self, base: Revision, rows: DataFrame) -> dict[str, str]:
+    def _settle(self, base: Revision, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         name = _new_name(base)
+        dated = rows.to(StructType.fromDDL(self._schema)).withColumn(_PERIOD, self._period_start())
         # Rebalancing gives few files per period, yet shares a crowded period among many tasks.
-        (
-            rows.to(StructType.fromDDL(self._schema))
-            .withColumn(_PERIOD, self._period_start())
-            .hint("rebalance", _PERIOD)
-            .write.parquet(join_path(self.folder, "data", name), partitionBy=_PERIOD)
-        )
+        dated = dated.hint("rebalance", _PERIOD) if rebalance else dated
+        dated.write.parquet(join_path(self.folder, "data", name), partitionBy=_PERIOD)
         return dict.fromkeys(self._periods_in(name), name)
 
     def _add_delta(

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators import tasks
 from shelfcast.operators.gap_fill import fill_gaps
 from shelfcast.operators.incremental import (
     DEMAND_SCHEMA,
@@ -12,6 +13,7 @@ from shelfcast.operators.incremental import (
     compact,
     publish_forecast,
     refresh_filled,
+    store_filled,
 )
 from shelfcast.plans import upkeep
 from shelfcast.plans.sql import plain_sql
@@ -96,6 +98,27 @@ def test_a_refresh_can_move_the_start_of_the_range(spark, tmp_path, days_earlier
     assert bag(filled.read()) == bag(fill_gaps(demand))
 
 
+def test_a_refresh_in_many_tasks_reads_the_demand_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 4)
+    old = [(str(sku), "10", week(sku), 1, None, None) for sku in range(6)]
+    late = [("0", "10", week(0), 2, "0", 0.5), ("new", "10", week(7), 1, None, None)]
+    filled = WeeklyTable(spark, tmp_path, DEMAND_SCHEMA)
+    store_filled(filled, small_table(spark, old, DEMAND_SCHEMA))
+    demand = small_table(spark, old[1:] + late, DEMAND_SCHEMA)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    changes = refresh_filled(filled, demand.mapInArrow(counted, DEMAND_SCHEMA))
+
+    assert bag(changes, "change_type") == {("insert",): 6 * 2 + 8, ("update",): 1}
+    assert bag(filled.read()) == bag(fill_gaps(demand))
+    assert rows_read.value == 7
+
+
 def test_only_a_later_origin_replaces_a_forecast(spark, tmp_path):
     table = WeeklyTable(spark, tmp_path, FORECAST_SCHEMA)
     published = [(week(1), 1.0), (week(2), 2.0), (week(2), 3.0), (week(0), 4.0)]
