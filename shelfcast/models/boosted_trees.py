@@ -18,7 +18,6 @@ from shelfcast.concurrency import side_by_side
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import PREDICTION, FittedModel, NoTrainRowsError, Regressor
 from shelfcast.models.boosting import boost
-from shelfcast.models.category_codes import CategoryCodes
 from shelfcast.models.cell_blocks import CellBlocks
 from shelfcast.models.mllib_trees import copy_ensemble, read_nodes, read_weights, write_ensemble
 from shelfcast.models.tree_inputs import LABEL, WEIGHT, Cells, TreeInputs
@@ -82,9 +81,7 @@ class TreeTrainer:
         key = settings.missing_value
         with self._preparing:
             if key not in self._prepared:
-                codes = CategoryCodes.fit(self._train, self._columns)
-                inputs = TreeInputs(self._columns, codes, settings.missing_value)
-                self._prepared[key] = inputs, inputs.cells(self._train)
+                self._prepared[key] = TreeInputs.fit(self._train, self._columns, key)
         return self._prepared[key]
 
 
@@ -135,17 +132,16 @@ class TreeModel(FittedModel):
         """The mean squared error of the rows behind ``cells`` after each tree, in one pass."""
         if not cells.target.rows:
             return [None] * len(self.tree_weights)
-        scores = self._scores
+        scores, slots = self._scores, self.inputs.slots
 
         def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 label, weight = batch[LABEL].to_numpy(), batch[WEIGHT].to_numpy()
-                sums = [(weight * (label - own) ** 2).sum() for own in scores(batch.columns[2:])]
+                running = scores(batch.select(slots).columns)
+                sums = [(weight * (label - own) ** 2).sum() for own in running]
                 yield pa.record_batch({"tree": range(len(sums)), "error": sums})
 
-        parts = cells.table.select(LABEL, WEIGHT, *self.inputs.slots).mapInArrow(
-            squared_errors, "tree bigint, error double"
-        )
+        parts = cells.map_batches(squared_errors, "tree bigint, error double")
         between_cells = sorted(parts.groupBy("tree").sum("error").collect())
         return [error / cells.target.rows + cells.inner_mse for _, error in between_cells]
 

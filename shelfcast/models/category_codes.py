@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
-from shelfcast.functions.grouping import per_level
-from shelfcast.models.base import NoTrainRowsError, model_number
+from shelfcast.functions.grouping import join_null_safe
+from shelfcast.models.base import NoTrainRowsError
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.files import join_path
 from shelfcast.sources.small_tables import broadcast_if_small, lookup_bytes, small_table
+from shelfcast.sources.workspace import materialize
 
 _VOCABULARY_SCHEMA = "source_column string, category string, place bigint"
 
@@ -48,16 +49,14 @@ class CategoryCodes:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: ModelColumns) -> CategoryCodes:
-        """Number all columns' values in one pass, by mean target and so whatever their spelling."""
+    def fit(cls, blocks: DataFrame, columns: ModelColumns) -> CategoryCodes:
+        """Number the values of merged train rows by mean target, and so whatever their spelling."""
         if not columns.categorical:
-            return cls({}, small_table(train.sparkSession, [], _VOCABULARY_SCHEMA))
-        levels = {name: name for name in columns.categorical}
+            return cls({}, small_table(blocks.sparkSession, [], _VOCABULARY_SCHEMA))
         means = (
-            train.withColumn("_target", model_number(columns.target))
-            .select("_target", per_level(levels, "source_column", "category"))
+            blocks.select(F.inline("categories"))
             .groupBy("source_column", "category")
-            .agg(F.avg("_target").alias("mean"))
+            .agg((F.sum("total") / F.sum("rows")).alias("mean"))
         )
         vocabulary = number_rows(means, ["source_column", "mean", "category"], "place").drop("mean")
         first, count = F.min("place"), F.count("*")
@@ -92,6 +91,26 @@ class CategoryCodes:
             )
         return rows
 
+    def encode_blocks(self, blocks: DataFrame) -> DataFrame:
+        """Swap the ``categories`` of each block of merged rows for their ``codes``."""
+        if not self.by_column:
+            return blocks.drop("categories").withColumn("codes", F.array().cast("array<int>"))
+        own_codes = (
+            F.when(
+                F.col("source_column") == name,
+                F.coalesce(F.col("place") - code.first_place, F.lit(code.fallback)),
+            )
+            for name, code in self.by_column.items()
+        )
+        placed = F.struct("pos", F.coalesce(*own_codes).cast("int").alias("code"))
+        listed = blocks.select("block", F.posexplode("categories")).select("block", "pos", "col.*")
+        codes = (
+            join_null_safe(listed, self.vocabulary, ("source_column", "category"), "left")
+            .groupBy("block")
+            .agg(F.sort_array(F.collect_list(placed))["code"].alias("codes"))
+        )
+        return materialize(blocks.drop("categories").join(codes.hint("merge"), "block"))
+
     def write_parts(self, folder: str) -> dict[str, Any]:
         self.vocabulary.write.parquet(join_path(folder, "vocabulary"))
         return {name: asdict(code) for name, code in self.by_column.items()}

@@ -10,17 +10,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.tree_inputs import LABEL, WEIGHT, Cells, TreeInputs
 
 FEWEST_CELLS_PER_TASK = 100_000
 MOST_CELLS_PER_TASK = 3_000_000
+# A range is sorted as a whole, but passed over block by block, so a pass can take several at once.
+RANGES_PER_PASS_TASK = 3
 CELLS_PER_BLOCK = 250_000
 MOST_COUNTED_VALUES = 100_000
 FEWEST_CELLS_PER_COMBINATION = 16
 
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+
 
 @dataclass(frozen=True)
 class CellBlocks:
@@ -42,49 +45,95 @@ class CellBlocks:
 
         Each task gets a range of the widest predictor, so the tasks' histograms hardly overlap
         there, and together are not much larger than their sum. In its order, a block holds few
-        combinations.
+        combinations. The cells travel to their range in packed pieces.
         """
         slots, categorical = inputs.slots, inputs.columns.categorical
         thresholds = {
-            number: _thresholds(cells.table, slots[number], max_bin)
+            number: _thresholds(cells, slots[number], max_bin)
             for number in range(len(categorical), len(slots))
         }
         widths = [inputs.codes.by_column[name].count for name in categorical]
         widths += [len(limits) + 1 for limits in thresholds.values()]
-        block_size, bundled = CELLS_PER_BLOCK, _bundler(widths)
-
-        def block_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table, bins = pa.Table.from_batches(batches), []
-            for number, slot in enumerate(slots):
-                values = table[slot].to_numpy()
-                own = thresholds[number].searchsorted(values) if number in thresholds else values
-                bins.append(own.astype(np.min_scalar_type(widths[number])))
-            weights = table[WEIGHT].to_numpy()
-            weights = weights.astype(np.min_scalar_type(weights.max()))
-            hashes = table["_hash"].to_numpy().view(np.uint64) if hashed else None
-            block = bundled(bins), weights, hashes, table[LABEL].to_numpy()
-            return pa.record_batch({"block": [pickle.dumps(block)]})
+        block_size, bundled, widest = CELLS_PER_BLOCK, _bundler(widths), int(np.argmax(widths))
+        cores = cells.blocks.sparkSession.sparkContext.defaultParallelism
+        ranges, binned = _range_count(cells.parts, cores), _binner(slots, widths, thresholds)
+        range_of = _dealer(_cells_by_bin(cells, binned, widest, widths[widest]), ranges)
 
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting, size = [], 0
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                waiting.append(batch)
-                size += len(batch)
-                if size >= block_size:
-                    yield block_of(waiting)
-                    waiting, size = [], 0
-            if size:
-                yield block_of(waiting)
-
-        cell_hash, widest = F.xxhash64(*slots), slots[np.argmax(widths)]
-        spread = (
-            cells.table.select(*slots, WEIGHT, LABEL)
-            .repartitionByRange(_task_count(cells.table), widest, cell_hash)
-            .sortWithinPartitions(widest)
-        )
-        spread = spread.withColumn("_hash", cell_hash) if hashed else spread
-        blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
-        return cls(blocks, widths, thresholds)
+                weights = batch[WEIGHT].to_numpy()
+                columns = [binned(batch, number) for number in range(len(slots))]
+                columns.append(weights.astype(np.min_scalar_type(weights.max())))
+                columns.append(batch[LABEL].to_numpy())
+                columns += [batch["_hash"].to_numpy().view(np.uint64)] if hashed else []
+                targets = range_of(columns[widest])
+                order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets)
+                used = np.flatnonzero(sizes)
+                pieces = [
+                    pickle.dumps([column.take(own) for column in columns])
+                    for own in np.split(order, sizes[used].cumsum()[:-1])
+                ]
+                yield pa.record_batch({"range": used.astype(np.int32), "piece": pieces})
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (pickle.loads(own.as_buffer()) for batch in batches for own in batch["piece"])
+            columns = [np.concatenate(parts) for parts in zip(*pieces)]
+            if not columns:
+                return
+            order = np.argsort(columns[widest], kind="stable")
+            for own in np.array_split(order, math.ceil(len(order) / block_size)):
+                taken = [column.take(own) for column in columns]
+                bins, (weights, labels, *hashes) = taken[: len(slots)], taken[len(slots) :]
+                block = bundled(bins), weights, hashes[0] if hashed else None, labels
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        schema = "range int, piece binary"
+        if hashed:
+            dealt = cells.table.withColumn("_hash", F.xxhash64(*slots)).mapInArrow(deal, schema)
+        else:
+            dealt = cells.map_batches(deal, schema)
+        packed = dealt.repartitionById(ranges, "range").mapInArrow(pack, "block binary")
+        packed = packed.coalesce(cores * math.ceil(ranges / RANGES_PER_PASS_TASK / cores))
+        return cls(packed.rdd.map(lambda row: pickle.loads(row[0])), widths, thresholds)
+
+
+def _binner(
+    slots: list[str], widths: list[int], thresholds: dict[int, np.ndarray]
+) -> Callable[[pa.RecordBatch, int], np.ndarray]:
+    """A function for tasks that gives the bins of a batch of cells under a slot number."""
+
+    def binned(batch: pa.RecordBatch, number: int) -> np.ndarray:
+        values = batch[slots[number]].to_numpy()
+        own = thresholds[number].searchsorted(values) if number in thresholds else values
+        return own.astype(np.min_scalar_type(widths[number]))
+
+    return binned
+
+
+def _cells_by_bin(cells: Cells, binned: Callable, number: int, width: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = np.zeros(width, np.int64)
+        for batch in batches:
+            sizes += np.bincount(binned(batch, number), minlength=width)
+        used = np.flatnonzero(sizes)
+        yield pa.record_batch({"bin": used, "cells": sizes[used]})
+
+    counted = cells.map_batches(count, "bin bigint, cells bigint").groupBy("bin").sum("cells")
+    bins, sizes = (column.to_numpy() for column in counted.toArrow().columns)
+    return np.bincount(bins, sizes, width)
+
+
+def _dealer(sizes: np.ndarray, ranges: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks from cells' bins to equal ranges. A bin on a border is shared out."""
+    borders = np.append(0, sizes.cumsum()) * (ranges / sizes.sum())
+
+    def range_of(bins: np.ndarray) -> np.ndarray:
+        start, end = borders[:-1].take(bins), borders[1:].take(bins)
+        evenly = np.arange(len(bins)) * _GOLDEN_RATIO
+        places = start + (evenly - np.floor(evenly)) * (end - start)
+        return places.clip(max=ranges - 1).astype(np.min_scalar_type(ranges))
+
+    return range_of
 
 
 def _bundler(widths: list[int]) -> Callable[[list[np.ndarray]], list[tuple]]:
@@ -116,21 +165,28 @@ def _bundler(widths: list[int]) -> Callable[[list[np.ndarray]], list[tuple]]:
     return bundled
 
 
-def _task_count(coded: DataFrame) -> int:
-    cells, cores = coded.count(), coded.sparkSession.sparkContext.defaultParallelism
+def _range_count(cells: int, cores: int) -> int:
     full_waves = cores * math.ceil(cells / MOST_CELLS_PER_TASK / cores)
     return min(full_waves, math.ceil(cells / FEWEST_CELLS_PER_TASK))
 
 
-def _thresholds(coded: DataFrame, slot: str, max_bin: int) -> np.ndarray:
+def _thresholds(cells: Cells, slot: str, max_bin: int) -> np.ndarray:
     """The midpoints between a number's values, thinned out to bins of about equal weight.
 
     A number with too many values to count one by one is cut at the quantiles of its cells.
     """
-    counted = coded.groupBy(slot).agg(F.sum(WEIGHT)).limit(MOST_COUNTED_VALUES + 1).collect()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch[slot].dictionary_encode()
+            weights = np.bincount(coded.indices.to_numpy(), batch[WEIGHT].to_numpy())
+            yield pa.record_batch({"value": coded.dictionary, "weight": weights})
+
+    weighed = cells.map_batches(weigh, "value double, weight double")
+    counted = weighed.groupBy("value").sum("weight").limit(MOST_COUNTED_VALUES + 1).collect()
     if len(counted) > MOST_COUNTED_VALUES:
         shares = [step / max_bin for step in range(1, max_bin)]
-        return np.unique(coded.approxQuantile(slot, shares, 1e-4))
+        return np.unique(cells.table.approxQuantile(slot, shares, 1e-4))
     values, weights = np.array(sorted(counted), float).T
     midpoints = (values[:-1] + values[1:]) / 2
     if len(values) <= max_bin:

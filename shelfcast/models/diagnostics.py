@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import side_by_side
 from shelfcast.config import ModelColumns
 from shelfcast.functions.grouping import per_level
-from shelfcast.models.base import Regressor
+from shelfcast.models.base import PREDICTION, Regressor
 from shelfcast.models.boosted_trees import TreeTrainer
-from shelfcast.models.evaluation import Baseline, mean_squared_error
+from shelfcast.models.evaluation import Baseline, TargetSummary, squared
+from shelfcast.models.training import fit_and_summarise
 from shelfcast.models.tree_settings import TreeSettings
 from shelfcast.operators.selection import Split
 from shelfcast.sources.small_tables import small_table
@@ -70,9 +71,11 @@ def rolling_errors(
 
     def evaluate(origin: date) -> tuple:
         split = split_at(origin)
-        model = regressor.fit(split.train, split.columns)
-        mse = mean_squared_error(model.predict(split.inference), split.columns.target)
-        baseline = Baseline.of(split)
+        model, train = fit_and_summarise(regressor, split.train, split.columns)
+        scored, target = model.predict(split.inference), split.columns.target
+        error = F.avg(squared(F.col(target) - F.col(PREDICTION)))
+        *held_out, mse = scored.agg(*TargetSummary.aggregates(target), error).first()
+        baseline = Baseline.between(train, TargetSummary(*held_out))
         return origin, baseline.train_rows, baseline.inference_rows, baseline.mse, mse
 
     return small_table(

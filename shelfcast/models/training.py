@@ -10,11 +10,11 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from shelfcast.config import ModelConfig
+from shelfcast.config import ModelColumns, ModelConfig
 from shelfcast.models.base import FittedModel, Regressor
-from shelfcast.models.boosted_trees import BoostedTrees
+from shelfcast.models.boosted_trees import BoostedTrees, TreeTrainer
 from shelfcast.models.estimators import OneHotRegressor
-from shelfcast.models.evaluation import mean_squared_error
+from shelfcast.models.evaluation import TargetSummary, mean_squared_error
 from shelfcast.operators.selection import Split
 from shelfcast.sources.stages import save_table
 from shelfcast.sources.workspace import materialize
@@ -54,6 +54,16 @@ def checked_config(config: ModelConfig | Mapping[str, Any]) -> ModelConfig:
     return config
 
 
+def fit_and_summarise(
+    regressor: Regressor, train: DataFrame, columns: ModelColumns
+) -> tuple[FittedModel, TargetSummary]:
+    """A fitted model and the summary of its train rows, which trees have from their own pass."""
+    if isinstance(regressor, BoostedTrees):
+        trainer = TreeTrainer(train, columns)
+        return trainer.fit(regressor.settings), trainer.cells(regressor.settings).target
+    return regressor.fit(train, columns), TargetSummary.of(train, columns.target)
+
+
 def fit_and_score(split: Split, config: ModelConfig, path: str | None = None) -> Forecast:
     """Fit the configured model on the train rows and ``score`` the inference rows."""
     regressor = regressor_for(config)

@@ -8,12 +8,12 @@ length of the history, as the same week of different years mostly falls into one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +22,83 @@ from shelfcast.config import ModelColumns
 from shelfcast.models.base import model_number
 from shelfcast.models.category_codes import CategoryCodes, code_column
 from shelfcast.models.evaluation import TargetSummary
-from shelfcast.sources.workspace import materialize
-
-FEATURES, LABEL, WEIGHT = "_features", "_label", "_weight"
+from shelfcast.models.merged_rows import (
+    LABEL,
+    SQUARES,
+    SUM,
+    WEIGHT,
+    Batches,
+    map_cells,
+    merge_parts,
+    merge_rows,
+)
+
+FEATURES = "_features"
 ROWS_PER_MERGE = 500_000
 WORTHWHILE_SHARE = 0.75
 
-_SUM, _SQUARES = "_sum", "_squares"
+_HASHES_COMPARED = 200_000
+_HASH_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Merged rows. ``inner_mse`` is the variance within cells, which no model can explain."""
+    """Merged rows in coded ``blocks``, where a cell may be left in several of the ``parts``.
+
+    ``inner_mse`` is the variance within cells, which no model can explain.
+    """
 
-    table: DataFrame
+    blocks: DataFrame
+    slot_types: dict[str, str]
+    parts: int
     target: TargetSummary
     inner_mse: float | None
 
+    @classmethod
+    def of(cls, blocks: DataFrame, slot_types: dict[str, str]) -> Cells:
+        mean, square, inner = (F.sum(name) / F.sum(WEIGHT) for name in (SUM, SQUARES, "scatter"))
+        parts, count, *moments, inner_mse = blocks.agg(
+            F.sum("parts"), F.sum(WEIGHT), mean, square - mean * mean, inner
+        ).first()
+        return cls(blocks, slot_types, parts or 0, TargetSummary(count or 0, *moments), inner_mse)
+
+    @property
+    def table(self) -> DataFrame:
+        """One row per part, with its slots, ``WEIGHT`` and ``LABEL``."""
+        return self._unpacked().drop(SUM, SQUARES)
+
+    def map_batches(self, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        """Like ``table.mapInArrow``, without making a Spark row of each cell on the way."""
+        return map_cells(self.blocks, list(self.slot_types), step, schema)
+
+    def brought_together(self) -> Cells:
+        """The same cells, each in one part."""
+        blocks = merge_parts(self._unpacked(), list(self.slot_types), ROWS_PER_MERGE)
+        return Cells.of(blocks, self.slot_types)
+
+    def distinct_share(self) -> float:
+        """About how many cells there are per part, judged by those with the lowest hashes."""
+        slots, limit = list(self.slot_types), _HASHES_COMPARED / self.parts * 2.0**64
+
+        def lowest_hashes(batches: Batches) -> Batches:
+            for batch in batches:
+                hashes = np.ones(len(batch), np.uint64)
+                for slot in slots:
+                    values = batch[slot].to_numpy()
+                    hashes += values.view(f"u{values.itemsize}")
+                    hashes ^= hashes >> np.uint64(32)
+                    hashes *= np.uint64(_HASH_MULTIPLIER)
+                yield pa.record_batch({"hash": hashes[hashes <= limit].view(np.int64)})
+
+        share = F.try_divide(F.approx_count_distinct("hash"), F.count("*"))
+        return self.map_batches(lowest_hashes, "hash bigint").agg(share).first()[0] or 0.0
+
+    def _unpacked(self) -> DataFrame:
+        amounts = {WEIGHT: "bigint", SUM: "double", SQUARES: "double", LABEL: "double"}
+        kinds = self.slot_types | amounts
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+        return self.map_batches(lambda batches: batches, schema)
+
 
 @dataclass(frozen=True, eq=False)
 class TreeInputs:
@@ -48,6 +108,15 @@ class TreeInputs:
     codes: CategoryCodes
     missing_value: float | None
 
+    @classmethod
+    def fit(
+        cls, train: DataFrame, columns: ModelColumns, missing_value: float | None
+    ) -> tuple[TreeInputs, Cells]:
+        """Learn the codes and make the cells, from a single pass over the train rows."""
+        blocks = merge_rows(train, columns, missing_value, ROWS_PER_MERGE)
+        inputs = cls(columns, CategoryCodes.fit(blocks, columns), missing_value)
+        return inputs, inputs._coded(blocks)
+
     @property
     def slots(self) -> list[str]:
         return [code_column(name) for name in self.columns.predictors]
@@ -71,24 +140,7 @@ class TreeInputs:
         left in several parts acts on a tree like the whole one. The parts are therefore shuffled
         together only if that is cheap, or leaves clearly fewer.
         """
-        target = model_number(self.columns.target)
-        coded = self.encode(rows).select(*self.slots, target.alias(_SUM))
-        sums = materialize(_merge_in_blocks(coded, self.slots))
-        parts, distinct = sums.agg(
-            F.count("*"), F.approx_count_distinct(F.xxhash64(*self.slots))
-        ).first()
-        if parts <= ROWS_PER_MERGE or distinct <= WORTHWHILE_SHARE * parts:
-            totals = (F.sum(name).alias(name) for name in (WEIGHT, _SUM, _SQUARES))
-            sums = materialize(sums.groupBy(*self.slots).agg(*totals))
-
-        label = F.col(_SUM) / F.col(WEIGHT)
-        scatter = F.greatest(F.col(_SQUARES) - F.col(_SUM) * label, F.lit(0.0))
-        mean, square, inner = (F.sum(value) / F.sum(WEIGHT) for value in (_SUM, _SQUARES, scatter))
-        count, *moments, inner_mse = sums.agg(
-            F.sum(WEIGHT), mean, square - mean * mean, inner
-        ).first()
-        merged = sums.select(*self.slots, WEIGHT, label.alias(LABEL))
-        return Cells(merged, TargetSummary(count or 0, *moments), inner_mse)
+        return self._coded(merge_rows(rows, self.columns, self.missing_value, ROWS_PER_MERGE))
 
     def write_parts(self, folder: str) -> dict[str, Any]:
         return {
@@ -102,6 +154,13 @@ class TreeInputs:
         codes = CategoryCodes.read_parts(spark, folder, content["codes"])
         return cls(ModelColumns(**content["columns"]), codes, content["missing_value"])
 
+    def _coded(self, blocks: DataFrame) -> Cells:
+        kinds = ["int"] * len(self.columns.categorical) + ["double"] * len(self.columns.numeric)
+        cells = Cells.of(self.codes.encode_blocks(blocks), dict(zip(self.slots, kinds)))
+        if cells.parts <= ROWS_PER_MERGE or cells.distinct_share() <= WORTHWHILE_SHARE:
+            return cells.brought_together()
+        return cells
+
     def _assemble(self, coded: DataFrame) -> DataFrame:
         """Pack the slots into a vector whose metadata tells MLlib which of them are unordered."""
         unordered = [
@@ -115,30 +174,3 @@ class TreeInputs:
         vector = array_to_vector(F.array(*(F.col(slot).cast("double") for slot in self.slots)))
         described = vector.alias(FEATURES, metadata={"ml_attr": attributes})
         return coded.select("*", described).drop(*self.slots)
-
-
-def _merge_in_blocks(coded: DataFrame, slots: list[str]) -> DataFrame:
-    """The number, sum and sum of squares of the targets, for the equal rows of each block."""
-    block_size, amounts = ROWS_PER_MERGE, [WEIGHT, _SUM, _SQUARES]
-    totals = [(_SUM, "count"), (_SUM, "sum"), (_SQUARES, "sum")]
-
-    def merged(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        table = table.append_column(_SQUARES, pc.multiply(table[_SUM], table[_SUM]))
-        sums = table.group_by(slots, use_threads=False).aggregate(totals)
-        sums = sums.select([*slots, *map("_".join, totals)])
-        return sums.rename_columns([*slots, *amounts]).to_batches()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += len(batch)
-            if size >= block_size:
-                yield from merged(waiting)
-                waiting, size = [], 0
-        if size:
-            yield from merged(waiting)
-
-    examples = {WEIGHT: F.lit(0).cast("bigint"), _SUM: F.lit(0.0), _SQUARES: F.lit(0.0)}
-    return coded.mapInArrow(merge, coded.select(*slots).withColumns(examples).schema)
