@@ -23,6 +23,7 @@ from shelfcast.operators.tasks import series_tasks
 from shelfcast.plans.dataset import RetailData
 from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import read_master_file
+from shelfcast.sources.small_tables import as_lookup
 from shelfcast.sources.stages import Source, Stage, StageFolder
 from shelfcast.sources.tables import TABLE_COLUMNS
 from shelfcast.sources.transaction_files import FILE_PATTERN, read_transaction_files
@@ -84,7 +85,7 @@ def data_stages(
     yield filled
     panel = folder.stage(
         "panel",
-        lambda: attach_hierarchies(filled.table, data.stores, data.products),
+        lambda: attach_hierarchies(filled.table, as_lookup(data.stores), as_lookup(data.products)),
         filled,
         sources=[data.source("stores"), data.source("products")],
     )

@@ -35,6 +35,13 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     return table.hint("broadcast") if measured_bytes <= BROADCAST_LIMIT_BYTES else table
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Measure a table with all its columns, and hint a broadcast if it is small."""
+    texts = table.select(F.concat_ws("", *table.columns).alias("row"))
+    (size,) = texts.agg(lookup_bytes("row")).first()
+    return broadcast_if_small(table, size or 0)
+
+
 def lookup_bytes(key_column: str) -> Column:
     """Aggregate: the size of a lookup table from this column to a number."""
     key_bytes = F.octet_length(F.col(key_column).cast("string"))
