@@ -55,13 +55,20 @@ def weekly_sales(lines: DataFrame, calendar: DataFrame, *split_by: str) -> DataF
     )
 
 
-def weekly_demand(lines: DataFrame, calendar: DataFrame, tasks: int | None = None) -> DataFrame:
+def weekly_demand(
+    lines: DataFrame, calendar: DataFrame, tasks: int | None = None, *, sparse: bool = False
+) -> DataFrame:
     """``weekly_sales`` with the week's promotion category.
 
     Spark can take the minimum of text only by sorting. Counting per category first keeps the raw
-    lines in a hash aggregate, and leaves the sort to the far fewer weekly rows.
+    lines in a hash aggregate, and leaves the sort to the far fewer weekly rows. ``sparse`` lines
+    would hardly become fewer, so they are sorted as they are.
     """
-    return combine_demand(weekly_sales(lines, calendar, "promo_cat"), tasks)
+    if sparse:
+        parts = attach_week_start(lines, calendar).withColumn("units", F.lit(1))
+    else:
+        parts = weekly_sales(lines, calendar, "promo_cat")
+    return combine_demand(parts, tasks)
 
 
 def combine_demand(parts: DataFrame, tasks: int | None = None) -> DataFrame:

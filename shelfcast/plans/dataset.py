@@ -90,10 +90,10 @@ class RetailData:
         Sparse lines hardly merge before a shuffle, so they go straight to their series' task, and
         that is the only shuffle. Lines that would crowd a task are merged first.
         """
-        lines = by_series(self.lines, self.tasks) if self.load.is_even else self.lines
         if categories:
-            demand = weekly_demand(lines, self.calendar, self.tasks)
+            demand = weekly_demand(self.lines, self.calendar, self.tasks, sparse=self.load.is_even)
         else:
+            lines = by_series(self.lines, self.tasks) if self.load.is_even else self.lines
             demand = by_series(weekly_sales(lines, self.calendar), self.tasks)
         return sales_series(demand, grid=self.grid)
 
