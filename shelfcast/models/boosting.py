@@ -10,6 +10,7 @@ What runs in tasks is defined inside functions, so executors need not have this
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -23,6 +24,7 @@ ROOT = 1
 # Residuals follow from those of the tree before. To bound that lineage, they start afresh so often.
 TREES_PER_LINEAGE = 40
 _ROUNDING = 1e-10
+_NODES_PER_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -138,35 +140,66 @@ def _choose(
     return next((cut for cut in cuts if cut.gain >= most * (1 - _ROUNDING)), None)
 
 
-def _router() -> Callable[..., Iterator[tuple[int, np.ndarray | slice]]]:
-    """A function that gives each wanted node with the places of a block's cells that reach it."""
+def _router() -> Callable[..., Iterator[tuple[list[int], np.ndarray | slice, np.ndarray]]]:
+    """A function that gives the wanted nodes in groups, each with the places of the cells above it.
 
-    def reaching(bundles: list[tuple], routes: dict, wanted: Sequence[int]) -> Iterator[tuple]:
-        on_the_way = {node >> up for node in wanted for up in range(node.bit_length())}
-        waiting = [(ROOT, slice(None))]
+    Those cells get the bit of the node that they reach, if any, or one scalar if no split lies
+    between. The splits are followed per combination, so a cell costs one lookup in each bundle.
+    """
+
+    def goes_left(route: tuple[int, np.ndarray], bins: dict) -> np.ndarray:
+        slot, packed = route
+        return np.unpackbits(packed).take(bins[slot])
+
+    def node_bits(
+        bundles: list[tuple], routes: dict, top: int, nodes: list[int], places: np.ndarray | slice
+    ) -> np.ndarray:
+        barring = defaultdict(lambda: np.zeros(2, np.uint8))
+        for bit, node in enumerate(nodes):
+            while node != top:
+                node, lies_right = divmod(node, 2)
+                barring[node][lies_right] |= 1 << bit
+        bits = np.uint8((1 << len(nodes)) - 1)
+        for numbers, bins in bundles:
+            splits = [split for split in barring if routes[split][0] in bins]
+            if barred := [barring[split].take(goes_left(routes[split], bins)) for split in splits]:
+                bits = bits & (~np.bitwise_or.reduce(barred)).take(numbers[places])
+        return bits
+
+    def routed(bundles: list[tuple], routes: dict, wanted: Sequence[int]) -> Iterator[tuple]:
+        waiting = [(ROOT, list(wanted), slice(None))]
         while waiting:
-            node, places = waiting.pop()
-            if node in wanted:
-                yield node, places
+            top, nodes, places = waiting.pop()
+            if len(nodes) <= _NODES_PER_BYTE:
+                yield nodes, places, node_bits(bundles, routes, top, nodes, places)
                 continue
-            slot, packed = routes[node]
-            numbers, bins = next(bundle for bundle in bundles if slot in bundle[1])
-            left = np.unpackbits(packed).view(bool).take(bins[slot]).take(numbers[places])
-            for child, own in ((2 * node, left), (2 * node + 1, ~left)):
-                if child in on_the_way:
+            numbers, bins = next(bundle for bundle in bundles if routes[top][0] in bundle[1])
+            left = goes_left(routes[top], bins).view(bool).take(numbers[places])
+            for child, own in ((2 * top, left), (2 * top + 1, ~left)):
+                depth = child.bit_length()
+                if below := [node for node in nodes if node >> node.bit_length() - depth == child]:
                     found = np.flatnonzero(own)
-                    waiting.append((child, found if node == ROOT else places.take(found)))
+                    waiting.append((child, below, found if top == ROOT else places.take(found)))
 
-    return reaching
+    return routed
 
 
 def _histograms(
     blocks: RDD, widths: list[int], tree: Tree, nodes: list[int], draw: tuple[np.uint64, float]
 ) -> dict[int, np.ndarray]:
     """Each node's (weights, sums) by bin, with the bins of all predictors laid end to end."""
-    reaching, routes, starts = _router(), tree.routes(), np.cumsum([0, *widths])
+    routed, routes, starts = _router(), tree.routes(), np.cumsum([0, *widths])
     multiplier, share = draw
 
+    def reaching(bundles: list[tuple]) -> Iterator[tuple[int, np.ndarray | slice]]:
+        for group, places, bits in routed(bundles, routes, nodes):
+            if np.isscalar(bits):
+                yield group[0], places
+                continue
+            for bit, node in enumerate(group):
+                found = np.flatnonzero(bits == 1 << bit)
+                yield node, found if isinstance(places, slice) else places.take(found)
+
     def add_bundle(histogram: np.ndarray, bins: dict, by_combination: list[np.ndarray]) -> None:
         used = np.flatnonzero(by_combination[0])
         if not len(used):
@@ -185,7 +218,7 @@ def _histograms(
         for bundles, weights, hashes, residuals in own_blocks:
             if share < 1:
                 weights = weights * (hashes * multiplier < share * 2.0**64)
-            for node, places in reaching(bundles, routes, nodes):
+            for node, places in reaching(bundles):
                 weight = weights[places].astype(float)
                 amounts = weight, weight * residuals[places]
                 for numbers, bins in bundles:
@@ -203,14 +236,16 @@ def _histograms(
 
 def _subtract(blocks: RDD, trees: list[Broadcast]) -> RDD:
     """The blocks with what these trees predict taken off their residuals."""
-    reaching = _router()
+    routed = _router()
 
     def subtract(block: tuple) -> tuple:
         bundles, weights, hashes, residuals = block
         residuals = residuals.copy()
         for routes, values in (tree.value for tree in trees):
-            for leaf, places in reaching(bundles, routes, values):
-                residuals[places] -= values[leaf]
+            for leaves, places, bits in routed(bundles, routes, values):
+                by_bit = np.zeros(1 << len(leaves))
+                by_bit[1 << np.arange(len(leaves))] = [values[leaf] for leaf in leaves]
+                residuals[places] -= by_bit.take(bits)
         return bundles, weights, hashes, residuals
 
     return blocks.map(subtract)
