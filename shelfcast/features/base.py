@@ -14,10 +14,12 @@ class Feature(ABC):
     """A step that adds ``output_column`` to the weekly panel.
 
     ``output_type`` is ``NUMERIC`` or ``CATEGORICAL``, and decides how models read the column.
+    Unless it ``reads_other_rows``, as a lag does, it may be built on just the weeks in demand.
     """
 
     output_column: str
     output_type: str
+    reads_other_rows: bool = True
 
     @abstractmethod
     def build(self, data: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ class PriceRatio(RowFeature):
 
     output_column = "_discount_rate"
     output_type = NUMERIC
+    reads_other_rows = False
 
     def expression(self) -> Column:
         return price_ratio()
@@ -30,6 +31,7 @@ class LogPriceRatio(RowFeature):
 
     output_column = "_log_discount_rate"
     output_type = NUMERIC
+    reads_other_rows = False
 
     def expression(self) -> Column:
         return log_price_ratio()
@@ -40,6 +42,7 @@ class SeasonWeek(RowFeature):
 
     output_column = "_week_of_year"
     output_type = CATEGORICAL
+    reads_other_rows = False
 
     def expression(self) -> Column:
         return week_of_year(F.col("date")).cast("string")
@@ -50,6 +53,7 @@ class SeasonMonth(RowFeature):
 
     output_column = "_month_of_year"
     output_type = CATEGORICAL
+    reads_other_rows = False
 
     def expression(self) -> Column:
         return F.month("date")
@@ -60,6 +64,7 @@ class PromotionKind(RowFeature):
 
     output_column = "_promo_category"
     output_type = CATEGORICAL
+    reads_other_rows = False
 
     def expression(self) -> Column:
         return F.col("promo_cat")
@@ -90,6 +95,10 @@ class PromotedCount(Feature):
         self.output_column = f"_promoted_{self.member}_{self.group}"
         self._counts: DataFrame | None = None
 
+    @property
+    def reads_other_rows(self) -> bool:
+        return self._counts is None
+
     def learn(self, history: DataFrame) -> PromotedCount:
         """Count once, write the counts down and measure them.
 

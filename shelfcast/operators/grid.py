@@ -43,6 +43,12 @@ class WeekGrid:
     def date_of(self, week: int) -> date:
         return self.start + timedelta(weeks=week)
 
+    def weeks_between(self, first: date, last: date) -> range:
+        """The grid's weeks that are dated from ``first`` to ``last``, both included."""
+        earliest = -((self.start - first).days // DAYS_PER_WEEK)
+        latest = (last - self.start).days // DAYS_PER_WEEK
+        return range(max(earliest, 0), min(latest + 1, self.weeks))
+
     def dates_of(self, week: Column) -> Column:
         return add_weeks(F.lit(self.start), week)
 

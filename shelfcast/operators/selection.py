@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.config import ModelColumns, ModelConfig
+from shelfcast.config import DateRange, ModelColumns, ModelConfig
 from shelfcast.functions.text import whole_number
 
 
@@ -32,11 +32,15 @@ class Split:
 
 
 def split_by_date(
-    table: DataFrame, config: ModelConfig, columns: ModelColumns, carry: Sequence[str] = ()
+    table: DataFrame | Callable[[DateRange], DataFrame],
+    config: ModelConfig,
+    columns: ModelColumns,
+    carry: Sequence[str] = (),
 ) -> Split:
     """Cut out the two configured date ranges, which are independent of each other.
 
     Besides the model's columns, ``date`` and the ``carry`` columns stay to identify predictions.
+    ``table`` may be a function that makes the rows of a range.
     """
     if config.train.overlaps(config.inference):
         warnings.warn(
@@ -44,8 +48,12 @@ def split_by_date(
             OverlappingRangesWarning,
             stacklevel=2,
         )
-    kept = table.select(*dict.fromkeys(("date", *columns.predictors, columns.target, *carry)))
-    return Split(kept.where(config.train.holds()), kept.where(config.inference.holds()), columns)
+    kept = dict.fromkeys(("date", *columns.predictors, columns.target, *carry))
+
+    def rows_in(dates: DateRange) -> DataFrame:
+        return (table(dates) if callable(table) else table).select(*kept).where(dates.holds())
+
+    return Split(rows_in(config.train), rows_in(config.inference), columns)
 
 
 def skus_below(table: DataFrame, limit: int) -> DataFrame:

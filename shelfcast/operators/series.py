@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,16 @@ class WeeklySeries(GridSales):
         """One row per series and grid week. This step moves no data between tasks."""
         return expand_spans(self.rows, self.measures, self.date_column, F.lit(self.grid.start))
 
+    def dense_between(self, first: date, last: date) -> DataFrame:
+        """The ``dense`` rows dated from ``first`` to ``last``. No other week is ever made."""
+        weeks = self.grid.weeks_between(first, last)
+        begin, end = F.col(_SPAN_FIRST), F.col(_SPAN_LAST)
+        earliest, latest = F.lit(weeks.start), F.lit(weeks.stop - 1)
+        spans = self.rows.where((end >= earliest) & (begin <= latest)).withColumns(
+            {_SPAN_FIRST: F.greatest(begin, earliest), _SPAN_LAST: F.least(end, latest)}
+        )
+        return replace(self, rows=spans).dense()
+
     def totalled_by(self, keys: Sequence[str], **totals: Column) -> WeeklySeries:
         """Coarser series of weekly ``totals``, each with the ``series_count`` that went into it."""
         weekly = self.rows.groupBy(*keys, self.date_column).agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES_KEYS, WEEK_KEYS
-from shelfcast.config import STANDARD_FEATURES, ModelConfig
+from shelfcast.config import STANDARD_FEATURES, DateRange, ModelConfig
 from shelfcast.features import FeatureSet
 from shelfcast.forecasting.stock import ADJUSTED_UNITS, adjust_for_stockouts
 from shelfcast.operators import dimensions
@@ -118,11 +118,11 @@ class RetailData:
     def split(self, config: ModelConfig, carry: Sequence[str] = ()) -> Split:
         """The model's rows with the standard features. Its target may be ``adjusted_units``."""
         featured = self.featured()
-        table = featured.table
-        if config.target == ADJUSTED_UNITS:
-            hidden = self.adjusted_demand().where("out_of_stock").select(*WEEK_KEYS, ADJUSTED_UNITS)
-            table = table.join(materialize(hidden), list(WEEK_KEYS), "left")
-            table = table.withColumn(ADJUSTED_UNITS, F.coalesce(ADJUSTED_UNITS, "units"))
+        if config.target != ADJUSTED_UNITS:
+            return featured.split(config, carry)
+        hidden = self.adjusted_demand().where("out_of_stock").select(*WEEK_KEYS, ADJUSTED_UNITS)
+        table = featured.table.join(materialize(hidden), list(WEEK_KEYS), "left")
+        table = table.withColumn(ADJUSTED_UNITS, F.coalesce(ADJUSTED_UNITS, "units"))
         return split_by_date(table, config, featured.features.model_columns(config), carry)
 
 
@@ -140,5 +140,11 @@ class FeaturedPanel:
     def table(self) -> DataFrame:
         return self.features.apply(self.panel.dense())
 
+    def rows_in(self, dates: DateRange) -> DataFrame:
+        """The ``table`` on these dates. Other weeks are made only if a feature needs them."""
+        if any(feature.reads_other_rows for feature in self.features.features):
+            return self.table.where(dates.holds())
+        return self.features.apply(self.panel.dense_between(dates.first, dates.last))
+
     def split(self, config: ModelConfig, carry: Sequence[str] = ()) -> Split:
-        return split_by_date(self.table, config, self.features.model_columns(config), carry)
+        return split_by_date(self.rows_in, config, self.features.model_columns(config), carry)
