@@ -27,7 +27,10 @@ class WeekGrid:
     @classmethod
     def spanning(cls, table: DataFrame, date_column: str = "date") -> WeekGrid:
         """The grid from a table's earliest date up to its latest; empty if it has no dates."""
-        first, last = table.agg(F.min(date_column), F.max(date_column)).first()
+        return cls.of(*table.agg(F.min(date_column), F.max(date_column)).first())
+
+    @classmethod
+    def of(cls, first: date | None, last: date | None) -> WeekGrid:
         if first is None:
             return cls(date(1970, 1, 1), 0)
         return cls(first, (last - first).days // DAYS_PER_WEEK + 1)

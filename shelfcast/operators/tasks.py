@@ -44,6 +44,14 @@ def series_tasks(sales: DataFrame, grid: WeekGrid) -> int | None:
     return SeriesLoad.of(sales, grid).tasks
 
 
+def grid_and_tasks(demand: DataFrame) -> tuple[WeekGrid, int | None]:
+    """The grid that weekly rows span and the ``tasks_for`` their series, from a single pass."""
+    about = F.approx_count_distinct(F.xxhash64(*SERIES_KEYS))
+    first, last, series = demand.agg(F.min("date"), F.max("date"), about).first()
+    grid = WeekGrid.of(first, last)
+    return grid, tasks_for(demand.sparkSession, series * grid.weeks)
+
+
 def by_series(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows with each series in a single one of ``tasks`` partitions."""
     return by_keys(rows, tasks, *SERIES_KEYS)

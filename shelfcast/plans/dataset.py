@@ -21,6 +21,7 @@ from shelfcast.operators.grid import GridSales, WeekGrid
 from shelfcast.operators.selection import Split, split_by_date
 from shelfcast.operators.series import WeeklySeries
 from shelfcast.operators.tasks import SeriesLoad, by_series
+from shelfcast.sources.small_tables import as_lookup
 from shelfcast.sources.stages import Source
 from shelfcast.sources.tables import read_table, table_path
 from shelfcast.sources.workspace import materialize
@@ -58,6 +59,11 @@ class RetailData:
     def products(self) -> DataFrame:
         return dimensions.conform_products(self.raw("products"))
 
+    @cached_property
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """Stores and products, measured so that they are broadcast while they are small."""
+        return as_lookup(self.stores), as_lookup(self.products)
+
     @cached_property
     def customers(self) -> DataFrame:
         return dimensions.conform_customers(self.raw("customers"))

@@ -28,7 +28,7 @@ from shelfcast.models.tree_settings import PRESETS
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import sales_series
 from shelfcast.operators.selection import split_by_date
-from shelfcast.operators.tasks import by_series
+from shelfcast.operators.tasks import by_series, grid_and_tasks
 from shelfcast.plans.dataset import FeaturedPanel, RetailData
 from shelfcast.plans.upkeep import late_lines_merge
 from shelfcast.sources.workspace import materialize, output_folder
@@ -230,9 +230,11 @@ def retrain_and_promote(
         first = tuning.track(in_use.runs, history.split(STANDARD_MODEL), STANDARD_MODEL)
         in_use.appoint(first.run_id)
 
-    series = sales_series(late_lines_merge(spark, data_dir, folder))
-    panel = series.transform(attach_hierarchies, data.stores, data.products).transform(materialize)
-    grid, first_tested = panel.grid, panel.grid.weeks - test_weeks
+    demand = late_lines_merge(spark, data_dir, folder)
+    grid, tasks = grid_and_tasks(demand)
+    series = sales_series(by_series(demand, tasks), grid=grid)
+    panel = series.transform(attach_hierarchies, *data.lookups).transform(materialize)
+    first_tested = grid.weeks - test_weeks
     if first_tested < 1:
         raise NoTrainRowsError()
     config = replace(
