@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from shelfcast.config import ModelColumns, ModelConfig
-from shelfcast.models.base import FittedModel, Regressor
+from shelfcast.models.base import PREDICTION, FittedModel, Regressor
 from shelfcast.models.boosted_trees import BoostedTrees, TreeTrainer
 from shelfcast.models.estimators import OneHotRegressor
 from shelfcast.models.evaluation import TargetSummary, mean_squared_error
@@ -64,17 +64,31 @@ def fit_and_summarise(
     return regressor.fit(train, columns), TargetSummary.of(train, columns.target)
 
 
-def fit_and_score(split: Split, config: ModelConfig, path: str | None = None) -> Forecast:
+def fit_and_score(
+    split: Split, config: ModelConfig, path: str | None = None, *, keep: Sequence[str] | None = None
+) -> Forecast:
     """Fit the configured model on the train rows and ``score`` the inference rows."""
     regressor = regressor_for(config)
     logger.info("Fitting %s", regressor.name)
     model = regressor.fit(split.train, split.columns)
-    return score(model, split.inference, split.columns.target, path)
+    return score(model, split.inference, split.columns.target, path, keep=keep)
 
 
-def score(model: FittedModel, rows: DataFrame, target: str, path: str | None = None) -> Forecast:
-    """Predict the rows once, keep the result (in ``path``, if given) and report its error."""
+def score(
+    model: FittedModel,
+    rows: DataFrame,
+    target: str,
+    path: str | None = None,
+    *,
+    keep: Sequence[str] | None = None,
+) -> Forecast:
+    """Predict the rows once, keep the result (in ``path``, if given) and report its error.
+
+    Beside the target and the prediction, the ``keep`` columns are written, or else all.
+    """
     scored = model.predict(rows)
+    if keep is not None:
+        scored = scored.select(*dict.fromkeys((*keep, target, PREDICTION)))
     predictions = save_table(scored, path) if path else materialize(scored)
     mse = mean_squared_error(predictions, target)
     logger.info("Mean squared error: %s", mse)

@@ -50,7 +50,7 @@ def train_and_forecast(
     """Fit one model for all series, by default boosted trees, and predict the inference weeks."""
     config = checked_config(config)
     split = RetailData.at(spark, data_dir).split(config, carry=(*LISTING_KEYS, "units"))
-    return fit_and_score(split, config).predictions.select(*FORECAST_COLUMNS)
+    return fit_and_score(split, config, keep=FORECAST_COLUMNS).predictions.select(*FORECAST_COLUMNS)
 
 
 def train_and_forecast_second_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrameWriter
 
+from shelfcast.columns import FORECAST_COLUMNS
 from shelfcast.config import ModelConfig
 from shelfcast.models import tuning
 from shelfcast.models.evaluation import mean_squared_error
 from shelfcast.models.linear import LeastSquares
 from shelfcast.models.runs import RunStore
 from shelfcast.operators.selection import Split
+from shelfcast.plans import modelling
 from tests.comparison import bag
 from tests.test_merged_rows import COLUMNS, sales
 
+ONE_SPLIT = ModelConfig("lgbm", {"max_depth": 1, "n_estimators": 1})
+
+
+def written_columns(table):
+    return tuple(table.sparkSession.read.parquet(*table.inputFiles()).columns)
+
 
 def test_kept_predictions_are_written_to_the_store_alone(spark, tmp_path, monkeypatch):
     paths, write = [], DataFrameWriter.parquet
@@ -31,3 +39,8 @@ def test_kept_predictions_are_written_to_the_store_alone(spark, tmp_path, monkey
         assert bag(stored, *rows.columns) == bag(rows) and bag(run.predictions) == bag(stored)
         assert run.mse == mean_squared_error(stored, "units")
         assert run.baseline.inference_rows == 60
+
+
+def test_a_forecast_writes_only_the_columns_that_it_returns(spark, messy_dir):
+    forecast = modelling.train_and_forecast(spark, messy_dir, ONE_SPLIT)
+    assert written_columns(forecast) == FORECAST_COLUMNS
