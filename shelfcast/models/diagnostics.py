@@ -52,7 +52,11 @@ def predictor_importance(
         "predictor string, importance double, importance_rank int",
     )
     values = model.inputs.codes.vocabulary.select("source_column", "category")
-    if levels := {name: name for name in columns.numeric}:
+    if settings.missing_value is None:
+        numbers = trainer.cells(settings).distinct_numbers(columns.numeric)
+        values = values.union(numbers.withColumn("value", F.col("value").cast("string")))
+    # The cells cannot tell a stand-in for missing numbers from a real value.
+    elif levels := {name: name for name in columns.numeric}:
         numbers = train.select(*levels).distinct()
         values = values.union(numbers.select(per_level(levels, "source_column", "category")))
     variety = values.groupBy(F.col("source_column").alias("predictor")).agg(

@@ -8,7 +8,7 @@ length of the history, as the same week of different years mostly falls into one
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -71,6 +71,19 @@ class Cells:
         """Like ``table.mapInArrow``, without making a Spark row of each cell on the way."""
         return map_cells(self.blocks, list(self.slot_types), step, schema)
 
+    def distinct_numbers(self, names: Sequence[str]) -> DataFrame:
+        """Each ``value`` of the named numeric predictors once, with its ``source_column``."""
+        slots = {name: code_column(name) for name in names}
+
+        def values_of(batches: Batches) -> Batches:
+            for batch in batches:
+                for name, slot in slots.items():
+                    values = batch[slot].unique()
+                    source = pa.repeat(name, len(values))
+                    yield pa.record_batch({"source_column": source, "value": values})
+
+        return self.map_batches(values_of, "source_column string, value double").distinct()
+
     def brought_together(self) -> Cells:
         """The same cells, each in one part."""
         blocks = merge_parts(self._unpacked(), list(self.slot_types), ROWS_PER_MERGE)
