@@ -25,16 +25,25 @@ _STEPS = 200
 
 
 class WithIntervals(Regressor):
-    """Fits ``regressor`` on the earlier train weeks and calibrates intervals on the later ones."""
+    """Fits ``regressor`` on the earlier train weeks and calibrates intervals on the later ones.
+
+    Pass the ``grid`` of the train rows if it is known, to save a pass over them.
+    """
 
     def __init__(
-        self, regressor: Regressor, coverage: float = 0.9, calibration_share: float = 0.2
+        self,
+        regressor: Regressor,
+        coverage: float = 0.9,
+        calibration_share: float = 0.2,
+        *,
+        grid: WeekGrid | None = None,
     ) -> None:
         if not (0 < coverage < 1 and 0 < calibration_share < 1):
             raise ValueError("coverage and calibration_share have to lie between 0 and 1")
         self._regressor = regressor
         self._coverage = coverage
         self._calibration_share = calibration_share
+        self._grid = grid
         self.params = {**regressor.params, "coverage": coverage}
 
     @property
@@ -57,7 +66,7 @@ class WithIntervals(Regressor):
 
     def _divide(self, train: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The weeks to fit on and to calibrate on. A single week has to serve for both."""
-        grid = WeekGrid.spanning(train)
+        grid = self._grid or WeekGrid.spanning(train)
         if grid.weeks < 2:
             return train, train
         fitted_weeks = max(1, math.floor(grid.weeks * (1 - self._calibration_share)))

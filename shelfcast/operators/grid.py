@@ -52,6 +52,11 @@ class WeekGrid:
         latest = (last - self.start).days // DAYS_PER_WEEK
         return range(max(earliest, 0), min(latest + 1, self.weeks))
 
+    def between(self, first: date, last: date) -> WeekGrid:
+        """The part of the grid that holds its ``weeks_between`` two dates."""
+        weeks = self.weeks_between(first, last)
+        return WeekGrid(self.date_of(weeks.start), len(weeks))
+
     def dates_of(self, week: Column) -> Column:
         return add_weeks(F.lit(self.start), week)
 

@@ -118,6 +118,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) ->
 
 def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
     """Predictions for the weeks after training, each with a range that should hold the actual."""
-    split = RetailData.at(spark, data_dir).featured().split(STANDARD_MODEL.held_out())
-    model = WithIntervals(_TREES, coverage).fit(split.train, split.columns)
+    featured = RetailData.at(spark, data_dir).featured()
+    split = featured.split(STANDARD_MODEL.held_out())
+    grid = featured.panel.grid.between(STANDARD_MODEL.train.first, STANDARD_MODEL.train.last)
+    model = WithIntervals(_TREES, coverage, grid=grid).fit(split.train, split.columns)
     return model.predict(split.inference).select(*FORECAST_COLUMNS, "lower_bound", "upper_bound")

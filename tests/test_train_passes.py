@@ -1,9 +1,15 @@
 """Models and diagnostics make no pass over the train rows for what is known without one."""
 
 from dataclasses import replace
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.models import diagnostics
+from shelfcast.models.intervals import WithIntervals
+from shelfcast.models.linear import LeastSquares
+from shelfcast.operators.grid import WeekGrid
 from tests.test_merged_rows import COLUMNS, STUMP, sales, watched
 
 
@@ -22,3 +28,16 @@ def test_the_stand_in_for_missing_numbers_is_not_counted_as_a_value(spark):
     columns = ModelColumns(("store",), ("season",), "units")
     settings = replace(STUMP.settings, missing_value=-1)
     assert variety(sales(spark, 300, 7), columns, settings) == {"store": 7, "season": 2}
+
+
+def test_intervals_on_known_weeks_read_the_rows_only_to_fit_and_to_calibrate(spark):
+    history, first, last = WeekGrid(date(2020, 1, 6), 15), date(2020, 1, 7), date(2020, 3, 20)
+    rows = sales(spark, 300, 7).withColumn("date", history.dates_of(F.expr("int(units % 15)")))
+    rows = rows.where(F.col("date").between(first, last))
+    train, reads = watched(rows)
+
+    model = WithIntervals(LeastSquares(), grid=history.between(first, last)).fit(train, COLUMNS)
+
+    assert reads.value == 2 * rows.count()
+    assert history.between(first, last) == WeekGrid.spanning(rows)
+    assert model.bounds == WithIntervals(LeastSquares()).fit(rows, COLUMNS).bounds
