@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from shelfcast.config import ModelColumns
 from shelfcast.models.explanations import split_rules
+from tests.comparison import bag
 from tests.test_merged_rows import COLUMNS, STUMP, sales
 from tests.test_plan_shapes import physical_plan
 
@@ -24,3 +26,15 @@ def test_splits_are_shared_among_tasks_before_their_categories_are_listed(model)
     listed, _, as_lists = physical_plan(rules).partition("Generate explode")
     assert "hashpartitioning(tree_no" in as_lists and "hashpartitioning" not in listed
     assert json.loads(rules.where("node_no = 1").first().left_values) == [None, "0", "2", "4", "6"]
+
+
+def test_scoring_looks_up_only_the_categories_that_are_split_on(model, rows):
+    scored = model.predict(rows)
+    assert physical_plan(scored).count("BroadcastHashJoin") == 1
+    assert scored.columns == [*rows.columns, "prediction"]
+    assert bag(scored, "units", "prediction") == {(0, 0.0): 240, (7, 7.0): 180}
+
+
+def test_a_model_that_needs_no_predictor_still_scores_every_row(rows):
+    flat = STUMP.fit(rows, ModelColumns(("season",), (), "units"))
+    assert bag(flat.predict(rows), "prediction") == {(3.0,): 420}
