@@ -184,7 +184,7 @@ def score_saved_model(
         run = tuning.track(store, split, STANDARD_MODEL)
         rows = run.model.predict(rows).withColumnRenamed(PREDICTION, "original_prediction")
         run_id, columns = run.run_id, (*columns, "original_prediction")
-    return score(store.load_model(run_id), rows, split.columns.target).predictions.select(*columns)
+    return score(store.load_model(run_id), rows, split.columns.target, keep=columns).predictions
 
 
 def model_split_rules(

@@ -44,3 +44,10 @@ def test_kept_predictions_are_written_to_the_store_alone(spark, tmp_path, monkey
 def test_a_forecast_writes_only_the_columns_that_it_returns(spark, messy_dir):
     forecast = modelling.train_and_forecast(spark, messy_dir, ONE_SPLIT)
     assert written_columns(forecast) == FORECAST_COLUMNS
+
+
+def test_a_loaded_model_writes_only_the_columns_that_it_returns(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(modelling, "STANDARD_MODEL", ModelConfig(LeastSquares))
+    scored = modelling.score_saved_model(spark, messy_dir)
+    expected = (*FORECAST_COLUMNS, "original_prediction")
+    assert written_columns(scored) == tuple(scored.columns) == expected
