@@ -11,7 +11,7 @@ from shelfcast.columns import LISTING_KEYS
 from shelfcast.features import FeatureSet
 from shelfcast.functions.dates import WEEKS_PER_QUARTER
 from shelfcast.models.base import PREDICTION, FittedModel
-from shelfcast.operators.series import WeeklySeries
+from shelfcast.operators.series import OPENS_SERIES, WeeklySeries
 
 DISCOUNT_PERCENTS = (0, 10, 25, 50)
 
@@ -54,7 +54,7 @@ def compare_discounts(
 
 
 def _listings(panel: WeeklySeries) -> DataFrame:
-    return panel.rows.select(*LISTING_KEYS).distinct()
+    return panel.rows.where(OPENS_SERIES).select(*LISTING_KEYS).distinct()
 
 
 def _plan(listings: DataFrame, day: Column, discount: Column) -> DataFrame:

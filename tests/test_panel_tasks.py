@@ -2,9 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from shelfcast.columns import LISTING_KEYS
+from shelfcast.forecasting.planning import compare_discounts
+from shelfcast.models.linear import LinearModel
 from shelfcast.models.promotion import ModelInUse
 from shelfcast.operators import tasks
-from shelfcast.plans import modelling
+from shelfcast.operators.series import OPENS_SERIES
+from shelfcast.plans import dataset, modelling
+from tests.comparison import bag
+from tests.test_plan_shapes import physical_plan
 
 
 def test_a_challenger_gets_its_series_in_files_sized_by_their_weeks(spark, messy_dir, monkeypatch):
@@ -19,3 +25,10 @@ def test_a_challenger_gets_its_series_in_files_sized_by_their_weeks(spark, messy
     train = modelling.retrain_and_promote(spark, messy_dir)
 
     assert len(train.inputFiles()) >= 0.5 * train.count() / tasks.ROWS_PER_TASK > 2
+
+
+def test_scenarios_start_from_one_row_of_each_series_and_miss_no_listing(spark, messy_dir):
+    featured = dataset.RetailData.at(spark, messy_dir).featured()
+    scenarios = compare_discounts(featured.panel, featured.features, LinearModel(1.0, {}), [0])
+    assert OPENS_SERIES in physical_plan(scenarios)
+    assert bag(scenarios, *LISTING_KEYS) == bag(featured.table.select(*LISTING_KEYS).distinct())
