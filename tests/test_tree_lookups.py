@@ -5,7 +5,7 @@ import json
 import pytest
 
 from shelfcast.config import ModelColumns
-from shelfcast.models.explanations import split_rules
+from shelfcast.models.explanations import explain, split_rules
 from tests.comparison import bag
 from tests.test_merged_rows import COLUMNS, STUMP, sales
 from tests.test_plan_shapes import physical_plan
@@ -38,3 +38,10 @@ def test_scoring_looks_up_only_the_categories_that_are_split_on(model, rows):
 def test_a_model_that_needs_no_predictor_still_scores_every_row(rows):
     flat = STUMP.fit(rows, ModelColumns(("season",), (), "units"))
     assert bag(flat.predict(rows), "prediction") == {(3.0,): 420}
+
+
+def test_a_category_without_a_split_contributes_zero_without_a_lookup(model, rows):
+    explained = explain(model, rows)
+    assert physical_plan(explained).count("BroadcastHashJoin") == 1
+    parts = bag(explained, "prediction", "base_value", "from_store", "from_season", "from_price")
+    assert sorted(parts) == [pytest.approx((0, 3, -3, 0, 0)), pytest.approx((7, 3, 4, 0, 0))]
