@@ -110,8 +110,12 @@ class RetailData:
         )
 
     def featured(self, partition_by: Sequence[str] = ()) -> FeaturedPanel:
-        """The panel with the standard features, for jobs that read it more than once."""
-        panel = self.panel().transform(materialize, partition_by)
+        """The panel with the standard features, for jobs that read it more than once.
+
+        A join by shuffle would take the series out of their even tasks, for every later pass too.
+        """
+        panel = self.series().transform(dimensions.attach_hierarchies, *self.lookups)
+        panel = panel.transform(materialize, partition_by)
         # The standard features learn only from promoted weeks, and a zero week is never promoted.
         return FeaturedPanel(panel, FeatureSet.of(STANDARD_FEATURES).learn(panel.observed()))
 

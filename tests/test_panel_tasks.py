@@ -10,7 +10,7 @@ from shelfcast.operators import tasks
 from shelfcast.operators.series import OPENS_SERIES
 from shelfcast.plans import dataset, modelling
 from tests.comparison import bag
-from tests.test_plan_shapes import physical_plan
+from tests.test_plan_shapes import physical_plan, shuffles
 
 
 def test_a_challenger_gets_its_series_in_files_sized_by_their_weeks(spark, messy_dir, monkeypatch):
@@ -32,3 +32,13 @@ def test_scenarios_start_from_one_row_of_each_series_and_miss_no_listing(spark,
     scenarios = compare_discounts(featured.panel, featured.features, LinearModel(1.0, {}), [0])
     assert OPENS_SERIES in physical_plan(scenarios)
     assert bag(scenarios, *LISTING_KEYS) == bag(featured.table.select(*LISTING_KEYS).distinct())
+
+
+def test_series_stay_in_their_tasks_while_the_master_lists_are_small(spark, messy_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(dataset, "materialize", lambda table, partition_by: table)
+    data = dataset.RetailData.at(session, messy_dir)
+    rows = data.featured().panel.rows
+    assert not {"store_id", "sku"} & set(shuffles(physical_plan(rows)))
+    assert bag(rows) == bag(data.panel().rows)
