@@ -17,9 +17,8 @@ from shelfcast.models.runs import RunStore
 from shelfcast.models.training import Forecast, checked_config, fit_and_score, score
 from shelfcast.operators.dimensions import attach_hierarchies
 from shelfcast.operators.gap_fill import fill_gaps
-from shelfcast.operators.grid import WeekGrid
 from shelfcast.operators.selection import Split, skus_below, split_by_date
-from shelfcast.operators.tasks import series_tasks
+from shelfcast.operators.tasks import grid_and_tasks
 from shelfcast.plans.dataset import RetailData
 from shelfcast.sources.files import join_path
 from shelfcast.sources.master_files import read_master_file
@@ -105,8 +104,8 @@ def data_stages(
 def _fill_on_all_cores(demand: DataFrame) -> DataFrame:
     """Files of equal, bounded size in whole waves keep all cores busy in later stages too."""
     cores = demand.sparkSession.sparkContext.defaultParallelism
-    grid = WeekGrid.spanning(demand)
-    return fill_gaps(demand, grid=grid, tasks=series_tasks(demand, grid) or cores)
+    grid, tasks = grid_and_tasks(demand)
+    return fill_gaps(demand, grid=grid, tasks=tasks or cores)
 
 
 def split_from_files(
@@ -142,10 +141,12 @@ def forecast_from_files(
     sku_limit: int | None = None,
     resume: bool = False,
     run_id: str | None = None,
+    keep: Sequence[str] | None = None,
 ) -> Forecast:
     """Run ``split_from_files``, fit the configured model, and save its predictions.
 
     With the ``run_id`` of a run tracked in ``out_dir``, its model is used and nothing is fitted.
+    Beside the target, the predictions are saved with the ``keep`` columns, or else with all.
     """
     saved = RunStore(spark, out_dir).load_model(run_id) if run_id else None
     split = split_from_files(
@@ -153,8 +154,8 @@ def forecast_from_files(
     )
     path = join_path(out_dir, "predictions")
     if saved:
-        return score(saved, split.inference, split.columns.target, path)
-    return fit_and_score(split, ModelConfig.of(model_config), path)
+        return score(saved, split.inference, split.columns.target, path, keep=keep)
+    return fit_and_score(split, ModelConfig.of(model_config), path, keep=keep)
 
 
 def describe_stages(stages: Sequence[Stage]) -> DataFrame:

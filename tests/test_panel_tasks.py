@@ -8,8 +8,9 @@ from shelfcast.models.linear import LinearModel
 from shelfcast.models.promotion import ModelInUse
 from shelfcast.operators import tasks
 from shelfcast.operators.series import OPENS_SERIES
-from shelfcast.plans import dataset, modelling
+from shelfcast.plans import dataset, modelling, staged
 from tests.comparison import bag
+from tests.test_merged_rows import watched
 from tests.test_plan_shapes import physical_plan, shuffles
 
 
@@ -42,3 +43,11 @@ def test_series_stay_in_their_tasks_while_the_master_lists_are_small(spark, mess
     rows = data.featured().panel.rows
     assert not {"store_id", "sku"} & set(shuffles(physical_plan(rows)))
     assert bag(rows) == bag(data.panel().rows)
+
+
+def test_the_filled_stage_is_planned_from_one_pass_over_the_demand(spark, messy_dir):
+    data = dataset.RetailData.at(spark, messy_dir)
+    demand, reads = watched(data.demand())
+    filled = staged._fill_on_all_cores(demand)
+    assert reads.value == data.demand().count()
+    assert bag(filled) == bag(data.series().dense())
