@@ -22,12 +22,16 @@ class PerGroup(Regressor):
     """Fits ``regressor`` to each group's own rows; null is a group like any other.
 
     Every fit is a distributed job of its own, so one group may hold most of the data. Store the
-    rows partitioned by ``group_column``, and each fit reads only its own files.
+    rows partitioned by ``group_column``, and each fit reads only its own files. To save the pass
+    that finds the groups, name a smaller table that they are all ``listed_in``.
     """
 
-    def __init__(self, regressor: Regressor, group_column: str) -> None:
+    def __init__(
+        self, regressor: Regressor, group_column: str, *, listed_in: DataFrame | None = None
+    ) -> None:
         self._regressor = regressor
         self._group_column = group_column
+        self._listed_in = listed_in
         self.params = regressor.params
 
     @property
@@ -36,14 +40,19 @@ class PerGroup(Regressor):
 
     def fit(self, train: DataFrame, columns: ModelColumns) -> GroupModels:
         group = _group(self._group_column)
-        found = collect_small(train.select(group).distinct(), MAX_GROUPS, "groups to model")
+        listing = train if self._listed_in is None else self._listed_in
+        found = collect_small(listing.select(group).distinct(), MAX_GROUPS, "groups to model")
         names = [name for (name,) in found]
 
-        def fit_group(name: str | None) -> FittedModel:
-            return self._regressor.fit(train.where(group.eqNullSafe(name)), columns)
+        def fit_group(name: str | None) -> FittedModel | None:
+            rows = train.where(group.eqNullSafe(name))
+            if listing is not train and rows.isEmpty():
+                return None
+            return self._regressor.fit(rows, columns)
 
-        models = side_by_side(train.sparkSession, fit_group, names)
-        return GroupModels(self._group_column, dict(zip(names, models)))
+        fitted = zip(names, side_by_side(train.sparkSession, fit_group, names))
+        models = {name: model for name, model in fitted if model is not None}
+        return GroupModels(self._group_column, models)
 
 
 @dataclass(frozen=True)

@@ -88,10 +88,10 @@ def recent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_dept_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every inference row with a model fitted on its own department alone."""
-    config = ModelConfig(model=PerGroup(regressor_for(STANDARD_MODEL), "dept"))
     featured = RetailData.at(spark, data_dir).featured(partition_by=["dept"])
-    forecast = fit_and_score(featured.split(config, carry=["dept"]), config)
-    return forecast.predictions.select("dept", *FORECAST_COLUMNS)
+    per_dept = PerGroup(regressor_for(STANDARD_MODEL), "dept", listed_in=featured.panel.rows)
+    config, columns = ModelConfig(model=per_dept), ("dept", *FORECAST_COLUMNS)
+    return fit_and_score(featured.split(config, carry=["dept"]), config, keep=columns).predictions
 
 
 def tracked_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

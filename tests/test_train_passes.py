@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ModelColumns
 from shelfcast.models import diagnostics
+from shelfcast.models.base import Regressor
 from shelfcast.models.intervals import WithIntervals
-from shelfcast.models.linear import LeastSquares
+from shelfcast.models.linear import LeastSquares, LinearModel
+from shelfcast.models.per_group import PerGroup
 from shelfcast.operators.grid import WeekGrid
 from tests.test_merged_rows import COLUMNS, STUMP, sales, watched
 
@@ -41,3 +43,22 @@ def test_intervals_on_known_weeks_read_the_rows_only_to_fit_and_to_calibrate(spa
     assert reads.value == 2 * rows.count()
     assert history.between(first, last) == WeekGrid.spanning(rows)
     assert model.bounds == WithIntervals(LeastSquares()).fit(rows, COLUMNS).bounds
+
+
+class AlwaysOne(Regressor):
+    def fit(self, train, columns):
+        return LinearModel(1.0, {})
+
+
+def test_listed_groups_are_found_without_reading_the_train_rows_to_their_end(spark):
+    guarded = F.when(F.col("units") < 299, F.col("season")).otherwise(F.raise_error("last row"))
+    train = sales(spark, 300, 7).withColumn("season", guarded)
+    fitted = PerGroup(AlwaysOne(), "season", listed_in=sales(spark, 3, 7)).fit(train, COLUMNS)
+    assert set(fitted.models) == {None, "1", "2"}
+
+
+def test_a_listed_group_without_train_rows_gets_no_model(spark):
+    rows = sales(spark, 3, 7)
+    fitted = PerGroup(AlwaysOne(), "season", listed_in=rows).fit(rows.where("units < 2"), COLUMNS)
+    scored = fitted.predict(rows).select("season", "prediction")
+    assert dict(scored.collect()) == {None: 1.0, 1: 1.0, 2: None}
