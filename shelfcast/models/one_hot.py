@@ -15,6 +15,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import LISTING_KEYS
 from shelfcast.config import ModelColumns
 from shelfcast.models.base import model_number
 from shelfcast.operators.ranking import number_rows
@@ -50,15 +51,16 @@ def one_hot_vocabulary(train: DataFrame, columns: ModelColumns) -> DataFrame:
     # A numeric column has its slot even if it is zero throughout.
     numeric_slots = small_table(
         train.sparkSession,
-        [(blocks[name], None, False) for name in columns.numeric],
-        "block int, category string, used boolean",
+        [(blocks[name], None, False, 0) for name in columns.numeric],
+        "block int, category string, used boolean, _rows bigint",
     )
     counts = (
-        train.select(F.inline(F.array(*map(use_of, blocks))))
+        _combinations(train, columns)
+        .select(F.inline(F.array(*map(use_of, blocks))), "_rows")
         .where("used")
         .unionByName(numeric_slots)
         .groupBy("block", "category")
-        .agg(F.count_if("used").alias("nonzero_rows"))
+        .agg(F.sum("_rows").alias("nonzero_rows"))
     )
     source_column = F.get(F.lit(list(columns.predictors)), "block")
     return number_rows(counts, ["block", "category"], "slot").select(
@@ -70,6 +72,19 @@ def one_hot_vocabulary(train: DataFrame, columns: ModelColumns) -> DataFrame:
     )
 
 
+def _combinations(train: DataFrame, columns: ModelColumns) -> DataFrame:
+    """The ``_rows`` of each listing, and of each combination of the other predictors.
+
+    Both recur in many rows, so a row is counted twice, not once per predictor. The columns of the
+    other kind are null, and a number only tells whether it is zero.
+    """
+    listing = [name for name in columns.predictors if name in LISTING_KEYS]
+    weekly = [name for name in columns.predictors if name not in listing]
+    flagged = train.withColumns({name: (F.col(name) != 0).cast("int") for name in columns.numeric})
+    kinds = [names for names in (listing, weekly) if names]
+    return flagged.groupingSets(kinds, *columns.predictors).agg(F.count("*").alias("_rows"))
+
+
 @dataclass(frozen=True)
 class OneHotLayout:
     """The slots of a design matrix, applied unchanged to train and inference rows."""
